@@ -1,36 +1,45 @@
-"""Typing the text cells of a statistical export. No text makes these expressions fail."""
+"""Typing the text cells of a statistical export. No text makes these expressions fail.
+
+They run on every row of the largest tables. Nearly all cells are tidy, so each expression first tries
+a cheap test on the cell as it is, and only the rest pay for trimming and the full pattern.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from highseason.functions.columns import ColumnOrName, first_match
+from highseason.functions.columns import ColumnOrName, as_column, first_match, recode
 
-# The characters with the Unicode White_Space property. Spark's own trim removes only spaces.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
 # What the offices write in place of a figure that they withhold or do not have.
 MISSING_MARKS = ("", ".", "..", "nan")
 
-_SPACES = r"\p{IsWhite_Space}+"
-_DECIMAL = r"^[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)\z"
-_PERIOD = r"^(?!0000)[0-9]{4}(?:M(?:0[1-9]|1[0-2])|T[1-4])?\z"
+# With the flag U, \s is any Unicode white space. Spark's own trim removes only plain spaces.
+_TRIMMED = r"(?sU)^\s*+(.*\S)?"
+_WITHOUT_CODE = r"(?sU)^\s*+(?:[0-9]{2}\s++(?=\S))?(.*\S)?"
+_NUMBER = r"\.*+[+-]?(?=[.,]*+[0-9])[0-9.]*+(?:,[0-9.]*+)?"
+_PERIOD = r"(?U)^\s*+(?!0000)([0-9]{4})(?:M(0[1-9]|1[0-2])|T([1-4]))?\s*+\z"
+_PLAIN_MONTH = r"^[1-9][0-9]{3}M(?:0[1-9]|1[0-2])\z"
 
 
 def trim(cell: ColumnOrName) -> Column:
     """Remove Unicode white space at both ends. A blank cell becomes empty, not null."""
-    return F.btrim(cell, F.lit(WHITE_SPACE))
+    return F.regexp_extract(cell, _TRIMMED, 1)
 
 
 def squeeze(cell: ColumnOrName) -> Column:
     """Trim, and turn each inner run of white space into one space."""
-    return F.regexp_replace(trim(cell), _SPACES, " ")
+    return F.regexp_replace(trim(cell), r"(?U)\s+", " ")
 
 
 def strip_code(label: ColumnOrName) -> Column:
     """Trim a label and drop its two-digit code: '05 Alta' gives 'Alta', '005 Alta' stays."""
-    return F.regexp_replace(trim(label), "^[0-9]{2}" + _SPACES, "")
+    return F.regexp_extract(label, _WITHOUT_CODE, 1)
+
+
+def parse_category(cell: ColumnOrName, meanings: Mapping[str, object]) -> Column:
+    """What a trimmed label means; null if it is none of the known ones."""
+    return F.coalesce(recode(cell, meanings), recode(trim(cell), meanings))
 
 
 def parse_number(cell: ColumnOrName) -> Column:
@@ -38,8 +47,11 @@ def parse_number(cell: ColumnOrName) -> Column:
 
     Anything but a signed run of digits with at most one comma is null, as is 10^12 or more.
     """
-    digits = F.replace(F.replace(trim(cell), F.lit(".")), F.lit(","), F.lit("."))
-    return F.regexp_extract(digits, _DECIMAL, 0).try_cast("decimal(20,8)")
+    text = as_column(cell)
+    number = F.when(text.rlike(rf"^{_NUMBER}\z"), text).otherwise(
+        F.regexp_extract(text, rf"(?U)^\s*+({_NUMBER})\s*+\z", 1)
+    )
+    return F.replace(F.replace(number, F.lit(".")), F.lit(","), F.lit(".")).try_cast("decimal(20,8)")
 
 
 def number_status(cell: ColumnOrName, value: Column) -> Column:
@@ -50,15 +62,15 @@ def number_status(cell: ColumnOrName, value: Column) -> Column:
 
 def parse_period(cell: ColumnOrName) -> Column:
     """The first month, as yyyyMM, of '2024M07', '2024T3' or '2024'; null for anything else."""
-    code = trim(cell)
-    part = F.substring(code, 6, 2).cast("int")
-    size = F.octet_length(code)
-    month = F.when(size == 7, part).when(size == 6, part * 3 - 2).otherwise(1)
-    return F.when(code.rlike(_PERIOD), F.substring(code, 1, 4).cast("int") * 100 + month)
-
-
-def period_grain(cell: ColumnOrName) -> Column:
-    """Whether a period code names a 'month', 'quarter' or 'year', or is 'invalid'."""
-    code = trim(cell)
-    cases = {"invalid": ~code.rlike(_PERIOD), "month": code.contains("M"), "quarter": code.contains("T")}
-    return first_match(cases).when(code.isNotNull(), "year").otherwise("invalid")
+    code, zero = as_column(cell), F.lit("0")
+    year, month, quarter = (F.concat(zero, F.regexp_extract(code, _PERIOD, part)).cast("int") for part in (1, 2, 3))
+    return F.when(code.rlike(_PLAIN_MONTH), F.replace(code, F.lit("M")).cast("int")).when(
+        code.rlike(_PERIOD), year * 100 + F.greatest(month, quarter * 3 - 2, F.lit(1))
+    )
+
+
+def period_grain(cell: ColumnOrName, date_key: Column) -> Column:
+    """Whether a code, parsed as `date_key`, names a 'month', 'quarter' or 'year', or is 'invalid'."""
+    code = as_column(cell)
+    cases = {"invalid": date_key.isNull(), "month": code.contains("M"), "quarter": code.contains("T")}
+    return first_match(cases).otherwise("year")

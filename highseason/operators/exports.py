@@ -5,11 +5,13 @@ it carries no broadcast hint: Spark broadcasts it while it is small, and beyond
 sides and splits the partitions of hot labels.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from highseason.functions import cells, months
-from highseason.functions.columns import first_match, recode, sum_where
+from highseason.functions.columns import first_match, sum_where
 from highseason.sources import layouts
 from highseason.sources.layouts import ARRIVALS, HOTELS, SPENDING
 from highseason.sources.schemas import CELL, HOTEL_MEASURES, INTERNATIONAL_MEASURES, PUBLISHED_AVERAGES, REGION_MONTH
@@ -24,20 +26,26 @@ FAULTS = {
 }
 
 
+def with_region_key(export: DataFrame, labels: DataFrame, survey: str) -> DataFrame:
+    """Add the `region_key` that each row's label means in its territory, null if it means none."""
+    label = cells.strip_code("region_label")
+    if survey == HOTELS:
+        label = F.coalesce(label, F.lit(layouts.WHOLE_TERRITORY))
+    known = labels.selectExpr("territory AS known_in", "raw_label", "region_key")
+    # No known label is null. With plain equality Spark would clean each label twice, once to test for null.
+    matches = F.expr("territory = known_in AND label <=> raw_label")
+    return export.withColumn("label", label).join(known, matches, "left").drop("label", "known_in", "raw_label")
+
+
 def interpret(export: DataFrame, labels: DataFrame, survey: str) -> DataFrame:
     """Add to each row the typed columns that its survey has, null where a cell has no meaning."""
-    typed = {
-        "raw_label": cells.strip_code("region_label"),
-        "date_key": cells.parse_period("periodo"),
-        "value": cells.parse_number("total"),
-    }
+    typed = {"date_key": cells.parse_period("periodo"), "value": cells.parse_number("total")}
     if survey in layouts.METRICS:
-        typed["measure"] = recode(cells.trim("metric"), layouts.METRICS[survey])
+        typed["measure"] = cells.parse_category("metric", layouts.METRICS[survey])
     if survey == HOTELS:
-        typed["raw_label"] = F.coalesce(typed["raw_label"], F.lit(layouts.WHOLE_TERRITORY))
-        residence = F.coalesce(cells.trim("residence"), F.lit(layouts.ANY_RESIDENCE))
-        typed["market_key"] = recode(residence, layouts.RESIDENCES)
-    return export.withColumns(typed).join(labels, ["territory", "raw_label"], "left")
+        residence = F.coalesce("residence", F.lit(layouts.ANY_RESIDENCE))
+        typed["market_key"] = cells.parse_category(residence, layouts.RESIDENCES)
+    return with_region_key(export.withColumns(typed), labels, survey)
 
 
 def placed_rows(export: DataFrame, labels: DataFrame, survey: str) -> DataFrame:
@@ -70,10 +78,10 @@ def arrivals(export: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def spending(export: DataFrame, labels: DataFrame) -> DataFrame:
-    """The four spending measures per `period_start` and region. A repeated cell takes its mean."""
+    """The four spending measures per month and region. A repeated cell takes its mean."""
     rows = _figures(export, labels, SPENDING)
     value = {name: F.when(F.col("measure") == name, F.col("value")) for name in layouts.METRICS[SPENDING].values()}
-    means = rows.groupBy(months.first_day().alias("period_start"), "region_key").agg(
+    means = rows.groupBy(*REGION_MONTH).agg(
         (F.sum(value["spend_meur"]) / F.count(value["spend_meur"])).cast("decimal(20,8)").alias("spend_meur"),
         *(F.avg(value[name].cast("double")).alias(name) for name in PUBLISHED_AVERAGES),
     )
@@ -84,20 +92,28 @@ def international_fact(arrivals_export: DataFrame, spending_export: DataFrame, l
     """Each arrivals row with the spending of its month and region, and the spending without arrivals.
 
     This is a full outer join, written in two halves because Spark can split a hot key in a left join
-    but not in a full one.
+    but not in a full one. For that it has to shuffle both sides, which it does because they meet on
+    the month's ordinal and not on the key by which spending is already partitioned.
     """
-    tourists = arrivals(arrivals_export, labels)
-    spend = spending(spending_export, labels).withColumn("date_key", months.key_of_date("period_start"))
+    tourists, spend = arrivals(arrivals_export, labels), spending(spending_export, labels)
+    same_cell = (months.ordinal() == months.ordinal("spent_in")) & F.expr("region_key = spent_at")
+    renamed = spend.withColumnsRenamed({"date_key": "spent_in", "region_key": "spent_at"})
+    matched = tourists.join(renamed, same_cell, "left")
     spend_alone = spend.join(tourists.select(*REGION_MONTH).distinct(), list(REGION_MONTH), "left_anti")
-    both = tourists.join(spend, list(REGION_MONTH), "left").unionByName(spend_alone, allowMissingColumns=True)
-    return both.select(*REGION_MONTH, *INTERNATIONAL_MEASURES)
+    return matched.unionByName(spend_alone, allowMissingColumns=True).select(*REGION_MONTH, *INTERNATIONAL_MEASURES)
+
+
+def rows_in_facts(by_survey: Mapping[str, DataFrame], labels: DataFrame) -> list[DataFrame]:
+    """The rows of each export that give a fact a row, for uses that need no sums."""
+    rows = {survey: _figures(export, labels, survey) for survey, export in by_survey.items()}
+    return [rows[HOTELS], rows[ARRIVALS], rows[SPENDING].where("value IS NOT NULL")]
 
 
 def _is_figure(survey: str) -> Column:
     """Provinces are already counted in their region, and other data types are derived from the figure."""
     if survey == HOTELS:
         return F.isnull("province_label")
-    return cells.trim("data_type").eqNullSafe(layouts.BASE_DATA)
+    return cells.parse_category("data_type", {layouts.BASE_DATA: True}).isNotNull()
 
 
 def _figures(export: DataFrame, labels: DataFrame, survey: str) -> DataFrame:

@@ -18,7 +18,7 @@ from highseason.functions import months
 from highseason.functions.columns import recode, sum_where
 from highseason.functions.months import DATE_ATTRIBUTES
 from highseason.functions.ratios import growth, per_tourist, ratio
-from highseason.operators.skew import with_totals
+from highseason.operators.skew import look_up, with_partner
 from highseason.settings import DEFAULTS, Settings
 from highseason.sources.schemas import MARKETS
 
@@ -103,9 +103,10 @@ def evaluate(
         by: Date, region and market attributes. Each measure fixes its own market, so the markets
             of a grouping all show the same values.
         filters: For some attributes, the value or the collection of values to keep.
-        regions: Needed for `share_of_total` and for every region attribute but a grouping by
-            `region_key`. A selection that names no region stands for the published totals, or for
-            the other regions if it uses `is_island`, so that no total is added to its own regions.
+        regions: The regions that count. Without them, `by` must hold `region_key`, and neither the
+            other region attributes nor `share_of_total` can be used. A selection that names no
+            region stands for the published totals, or for the other regions if it uses `is_island`,
+            so that no total is added to its own regions.
         calendar: If given, the year before counts only for the months in its `date_key`, so that a
             running year is compared with the same months.
     """
@@ -120,9 +121,8 @@ def evaluate(
     sums = {name: definition for name, definition in SUMS.items() if name in needed}
 
     per_region = _sum_per_region(figures, sums, selection, calendar, settings)
-    cells = _spread(_group_regions(per_region, sums, selection, regions), sums, selection).where("_selected")
-    if _TOTAL_NIGHTS in needed:
-        cells = _with_total_nights(cells, per_region, selection, regions)
+    combine = _cells_of_regions if "region_key" in by else _cells_of_groups
+    cells = combine(per_region, sums, selection, regions, with_total=_TOTAL_NIGHTS in needed)
     return _per_market(cells, selection).select(*by, *map(formula, measures))
 
 
@@ -187,48 +187,55 @@ def on_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(calendar.select("date_key").distinct()), "date_key", "left_semi")
 
 
-def _group_regions(
-    per_region: DataFrame, sums: dict[str, Sum], selection: _Selection, regions: DataFrame | None
+def _cells_of_regions(
+    per_region: DataFrame, sums: dict[str, Sum], selection: _Selection, regions: DataFrame | None, with_total: bool
+) -> DataFrame:
+    """The selected cells where each belongs to one region."""
+    cells = _spread(per_region, ["region_key"], sums, selection)
+    if regions is None:
+        return cells.where(selection.condition(["region_key"]))
+    if not with_total:
+        return cells.join(selection.regions(regions), "region_key")
+    dates = selection.grouped(DATE_ATTRIBUTES)
+    return with_partner(cells, selection.regions(regions), "total_key", dates, total_nights="hotel_nights")
+
+
+def _cells_of_groups(
+    per_region: DataFrame, sums: dict[str, Sum], selection: _Selection, regions: DataFrame, with_total: bool
 ) -> DataFrame:
-    if not selection.needs_regions:
-        return per_region.where(selection.condition(["region_key"]))
-    described = per_region.join(selection.regions(regions), "region_key")
-    if "region_key" in selection.by:
-        return described
-    return described.groupBy(*selection.grouped(DATE_ATTRIBUTES + REGION_ATTRIBUTES)).agg(
-        F.bool_or("_selected").alias("_selected"), *(F.sum(name).alias(name) for name in sums)
+    """The selected cells where each adds up several regions, and once each the totals that stand over them."""
+    places, chosen = selection.grouped(REGION_ATTRIBUTES), selection.regions(regions)
+    links = chosen.selectExpr(*places, "region_key", "true AS _is_own")
+    if with_total:
+        links = links.union(chosen.selectExpr(*places, "total_key", "false").distinct())
+    is_own = F.col("_is_own")
+    totals = [sum_where(~is_own, "hotel_nights").alias(_TOTAL_NIGHTS)] if with_total else []
+    cells = (
+        look_up(links, per_region, "region_key")
+        .groupBy(*places, *selection.grouped(DATE_ATTRIBUTES))
+        .agg(
+            F.bool_or(is_own & F.col("_selected")).alias("_selected"),
+            *(sum_where(is_own, name).alias(name) for name in sums),
+            *totals,
+        )
     )
+    return _spread(cells, places, sums, selection)
 
 
-def _spread(cells: DataFrame, sums: dict[str, Sum], selection: _Selection) -> DataFrame:
-    """Add a sum up over the date columns it ignores. The calendar bounds each such window."""
-    grain = selection.grouped(DATE_ATTRIBUTES + REGION_ATTRIBUTES)
-    kept = {
-        name: [column for column in grain if column not in definition.ignores]
+def _spread(cells: DataFrame, places: list[str], sums: dict[str, Sum], selection: _Selection) -> DataFrame:
+    """Add each sum up over the date columns it ignores, and then keep the selected cells.
+
+    The cells of one place are bounded by the calendar, and one shuffle serves all the windows.
+    """
+    dates = selection.grouped(DATE_ATTRIBUTES)
+    windows = {
+        name: Window.partitionBy(*places, *(column for column in dates if column not in definition.ignores))
         for name, definition in sums.items()
         if selection.grouped(definition.ignores)
     }
-    if kept and "region_key" in grain:
-        # One shuffle serves all the windows.
-        cells = cells.repartition("region_key")
-    return cells.withColumns({name: F.sum(name).over(Window.partitionBy(*columns)) for name, columns in kept.items()})
-
-
-def _with_total_nights(cells: DataFrame, per_region: DataFrame, selection: _Selection, regions: DataFrame) -> DataFrame:
-    """Add the nights of the published totals that stand over each cell's regions, each total once."""
-    dates, places = selection.grouped(DATE_ATTRIBUTES), selection.grouped(REGION_ATTRIBUTES)
-    published = per_region.where("_selected")
-    if "region_key" in selection.by:
-        if not selection.needs_regions:
-            cells = cells.join(regions.select("region_key", "total_key"), "region_key", "left")
-        return with_totals(cells, published, regions, dates, total_nights="hotel_nights")
-
-    links = selection.regions(regions).groupBy(*places, "total_key").agg(F.min("region_key").alias("region_key"))
-    linked = with_totals(links, published, links, total_nights="hotel_nights", **{name: name for name in dates})
-    totals = linked.groupBy(*places, *dates).agg(F.sum(_TOTAL_NIGHTS).alias(_TOTAL_NIGHTS))
-    if not places + dates:
-        return cells.withColumn(_TOTAL_NIGHTS, totals.scalar())
-    return cells.join(totals, places + dates, "left")
+    if windows and places:
+        cells = cells.repartition(*places)
+    return cells.withColumns({name: F.sum(name).over(window) for name, window in windows.items()}).where("_selected")
 
 
 def _per_market(cells: DataFrame, selection: _Selection) -> DataFrame:

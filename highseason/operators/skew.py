@@ -1,9 +1,9 @@
-"""Finding groups that are too large for one task, and joining on keys that have such groups."""
+"""Finding groups that are too large for one task, and looking up keys that have such groups."""
 
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 GROUP_ROWS_SETTING = "spark.highseason.maxGroupRows"
@@ -19,34 +19,57 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def hot_groups(rows: DataFrame, group: Sequence[str]) -> list[Row]:
-    """The largest groups above `max_group_rows`, with their `count`, largest first."""
-    sizes = rows.groupBy(*group).count().where(f"count > {max_group_rows(rows.sparkSession)}")
-    return sizes.orderBy(F.desc("count")).take(_LARGEST_GROUPS)
+    """The largest groups above `max_group_rows`, with their `count`, largest first.
 
+    The answer only chooses between plans that give the same rows. A table of fewer bytes than a group
+    may have rows is not counted at all.
+    """
+    limit = max_group_rows(rows.sparkSession)
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+        return []
+    return rows.groupBy(*group).count().where(f"count > {limit}").orderBy(F.desc("count")).take(_LARGEST_GROUPS)
 
-def look_up(
-    rows: DataFrame, table: DataFrame, key: str, regions: DataFrame, also_on: Sequence[str] = (), how: str = "left"
-) -> DataFrame:
-    """Join `table` on a key that very many regions may share, such as the key of their total.
 
-    `regions` has a row for each region that points to a key, and shows which keys are hot. The rows
-    of a hot key are salted by `region_key`, and its entries in `table` copied once for each salt.
-    """
-    hot = hot_groups(regions, [key])
-    if not hot:
-        return rows.join(table, [key, *also_on], how)
+def look_up(links: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Inner-join `table` on a key to which a large share of the `links` may point.
 
-    is_hot = F.col(key).isin([group[key] for group in hot]) | F.col(key).isNull()
-    salts = F.when(is_hot, ceil(hot[0]["count"] / max_group_rows(rows.sparkSession))).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash("region_key"), salts))
+    The links of a hot key are salted, and its rows in `table` are copied once for each salt.
+    """
+    salts = _salts(links, key)
+    if salts is None:
+        return links.join(table, key)
+    salted = links.withColumn("_salt", F.pmod(F.hash(*links.columns), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [key, *also_on, "_salt"], how).drop("_salt")
+    return salted.join(copied, [key, "_salt"]).drop("_salt")
 
 
-def with_totals(
-    rows: DataFrame, figures: DataFrame, regions: DataFrame, also_on: Sequence[str] = (), **columns: str
+def with_partner(
+    figures: DataFrame, regions: DataFrame, key: str, per: Sequence[str] = (), **columns: str
 ) -> DataFrame:
-    """Add the `figures` published under each row's `total_key`, as in `total_nights="nights"`."""
-    renamed = [F.col(column).alias(name) for name, column in columns.items()]
-    totals = figures.select(F.col("region_key").alias("total_key"), *also_on, *renamed)
-    return look_up(rows, totals, "total_key", regions, also_on)
+    """Join figures to their regions, and add figures of the region that each one's `key` names.
+
+    For example, `key="total_key", total_nights="nights"` adds the nights of each region's total.
+    `figures` has one row for each region and value of the columns `per`.
+
+    Joining the figures to themselves would compute them twice. Instead a partner's row is sent along
+    with the regions that name it, once for each salt if they are many, and a window hands it over.
+    """
+    salts = _salts(regions, key)
+    salt = F.lit(0) if salts is None else F.pmod(F.hash("region_key"), salts)
+    # A region without a partner meets nobody, in a place of its own.
+    askers = regions.withColumn("_salt", F.when(F.isnull(key), F.col("region_key")).otherwise(salt))
+    partners = askers.selectExpr(f"{key} AS region_key", key, "_salt", "true AS _is_partner").dropna().distinct()
+    rows = figures.join(askers.unionByName(partners, allowMissingColumns=True), "region_key")
+
+    is_partner, meeting = F.col("_is_partner"), Window.partitionBy(key, "_salt", *per)
+    handed = {name: F.max(F.when(is_partner, F.col(column))).over(meeting) for name, column in columns.items()}
+    return rows.withColumns(handed).where(is_partner.isNull()).drop("_salt", "_is_partner")
+
+
+def _salts(links: DataFrame, key: str) -> Column | None:
+    """Into how many parts the links of a key are to be split; None if no key is hot."""
+    hot = hot_groups(links.where(F.isnotnull(key)), [key])
+    if not hot:
+        return None
+    parts = ceil(hot[0]["count"] / max_group_rows(links.sparkSession))
+    return F.when(F.col(key).isin([group[key] for group in hot]), parts).otherwise(1)

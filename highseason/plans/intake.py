@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from highseason.functions import cells, delimited, months
-from highseason.functions.columns import recode, sum_where
+from highseason.functions.columns import recode
 from highseason.operators import exports
+from highseason.session import cached
 from highseason.sources import downloads
 from highseason.sources.layouts import COMMON_HEADERS, HEADERS, HOTELS
 from highseason.sources.outputs import publish
@@ -86,7 +87,7 @@ def parse_periods(spark: SparkSession, source: Source) -> DataFrame:
     return codes.select(
         F.col("periodo").alias("raw_text"),
         "row_count",
-        cells.period_grain("periodo").alias("grain"),
+        cells.period_grain("periodo", F.col("date_key")).alias("grain"),
         months.first_day().alias("period_start"),
         "date_key",
     )
@@ -112,26 +113,42 @@ def quarantine_export_rows(spark: SparkSession, source: Source, output: str | No
     rows = _stacked(
         {survey: exports.with_outcome(export, labels, survey) for survey, export in read_exports(spark, source).items()}
     )
-    publish(spark, output, quarantine=rows.where(F.col("outcome").isin(*exports.FAULTS.values())))
-    return rows.groupBy("territory", "survey", "outcome").agg(F.count("*").alias("row_count"))
+    # The exports are parsed once. Of the rows that have no fault, only what the count needs is kept.
+    tallied = ["territory", "survey", "outcome"]
+    faulty = F.when(F.col("outcome").isin(*exports.FAULTS.values()), F.struct(*downloads.EXPORT_COLUMNS))
+    with cached(rows.select(*tallied, faulty.alias("cells"))) as sorted_out:
+        version = publish(
+            spark,
+            output,
+            quarantine=sorted_out.where("cells IS NOT NULL").select(*tallied, "cells.*"),
+            row_outcomes=sorted_out.groupBy(*tallied).agg(F.count("*").alias("row_count")),
+        )
+    return version.read("row_outcomes")
 
 
 def reconcile_provinces(spark: SparkSession, source: Source) -> DataFrame:
     """Check that the provinces of the hotel export add up to their region, since a load drops them."""
-    export = read_table(spark, source, "hotel_export").withColumn("province", cells.trim("province_label"))
-    rows = exports.placed_rows(export, read_table(spark, source, "region_labels"), HOTELS)
-    is_province, is_region = F.col("province") != "", F.isnull("province")
-    return (
-        rows.groupBy("region_key", "date_key", "market_key", "measure")
+    export, labels = (read_table(spark, source, name) for name in ("hotel_export", "region_labels"))
+    key = ["region_key", "date_key", "market_key", "measure"]
+    provinces = export.withColumn("province", cells.trim("province_label")).where("province <> ''")
+    parts = (
+        exports.placed_rows(provinces, labels, HOTELS)
+        .groupBy(*key)
         .agg(
-            F.count_distinct(F.when(is_province, F.col("province"))).alias("provinces"),
-            F.count_if(is_province & F.isnull("value")).alias("missing_values"),
-            sum_where(is_province, "value").alias("province_sum"),
-            sum_where(is_region, "value").alias("region_value"),
+            F.count_distinct("province").alias("provinces"),
+            F.count_if(F.isnull("value")).alias("missing_values"),
+            F.sum("value").alias("province_sum"),
         )
-        .where("provinces > 0")
-        .withColumn("difference", F.expr("CAST(province_sum - region_value AS decimal(30,8))"))
     )
+    # Most regions have no provinces. Without their labels, their rows are dropped before the shuffle.
+    divided = exports.with_region_key(provinces.select("territory", "region_label").distinct(), labels, HOTELS)
+    wholes = (
+        exports.placed_rows(export.where("province_label IS NULL"), labels.join(divided, "region_key", "semi"), HOTELS)
+        .groupBy(*key)
+        .agg(F.sum("value").alias("region_value"))
+    )
+    difference = F.expr("CAST(province_sum - region_value AS decimal(30,8))")
+    return parts.join(wholes, key, "left").withColumn("difference", difference)
 
 
 def approx_export_profile(spark: SparkSession, source: Source) -> DataFrame:

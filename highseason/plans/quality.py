@@ -124,12 +124,18 @@ def total_coverage(spark: SparkSession, source: StarSource) -> DataFrame:
     """Show how much of each published total its regions cover per year, and flag totals they exceed."""
     star = Star.open(spark, source)
     years = star.all_guest_figures.groupBy("region_key", "year").agg(F.sum("nights").alias("nights"))
-    totals = years.selectExpr("region_key AS total_key", "year", "nights AS total_nights")
+    roles = star.members.selectExpr(
+        "total_key", "stack(2, region_key, true, total_key, false) AS (region_key, is_member)"
+    ).distinct()
     return (
-        years.join(star.members, "region_key")
+        years.join(roles, "region_key")
         .groupBy("total_key", "year")
-        .agg(F.count("*").alias("members"), F.sum("nights").alias("member_nights"))
-        .join(totals, ["total_key", "year"], "left")
+        .agg(
+            F.count_if("is_member").alias("members"),
+            F.expr("sum(nights) FILTER (WHERE is_member) AS member_nights"),
+            F.expr("sum(nights) FILTER (WHERE NOT is_member) AS total_nights"),
+        )
+        .where("members > 0")
         .select(
             "*",
             F.expr("total_nights - member_nights AS remainder"),

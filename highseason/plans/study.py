@@ -11,7 +11,7 @@ from highseason.functions.months import in_season, in_years
 from highseason.functions.ratios import MILLION, growth_pct, percent, ratio_sort_key
 from highseason.operators import annual, panel
 from highseason.operators.ordering import league_table
-from highseason.operators.skew import with_totals
+from highseason.operators.skew import with_partner
 from highseason.settings import DEFAULTS, Settings
 from highseason.sources.outputs import Output, Version
 from highseason.sources.schemas import ALL_GUESTS, DOMESTIC, HOTEL_MEASURES, INTERNATIONAL, REGION
@@ -26,7 +26,7 @@ def region_context(spark: SparkSession, source: StarSource, settings: Settings =
     star = Star.open(spark, source)
     sums = annual.headline_figures(star.figures.where(in_years(settings.report_year)), settings)
     covered = sums.where("has_nights OR has_international")
-    context = with_totals(star.with_region(covered), covered, star.regions, total_nights="nights").select(
+    context = with_partner(covered, star.regions, "total_key", total_nights="nights").select(
         *REGION,
         "nights",
         _rounded_ratio("nights", MILLION, 1).alias("hotel_nights_m"),

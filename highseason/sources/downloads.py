@@ -1,7 +1,8 @@
 """Reading downloaded files, each in its own encoding and with its own column order.
 
 Spark's CSV reader takes one encoding and one header for all its files, so it would need a scan per
-variant. Here the files are rows, and one pass without a shuffle turns them into lines and cells.
+variant. Here the files are rows, and one pass turns them into lines and cells. In between, the lines are
+dealt out in blocks, so that a very large file does not keep one task busy alone.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from highseason.sources.layouts import HEADERS
 
 EXPORT_COLUMNS = ("region_label", "province_label", "data_type", "metric", "residence", "periodo", "total")
 
+_LINES_PER_BLOCK = 10_000
+
 
 def latest_file_ids(files: DataFrame) -> DataFrame:
     """The `file_id` of the download that replaces all others of its name. No content is shuffled."""
@@ -47,27 +50,28 @@ def read_lines(files: DataFrame) -> DataFrame:
         "file_name",
         "territory",
         "survey",
-        "lines",
         F.size("header").alias("width"),
-        (F.size("missing") == 0).alias("accepted"),
         F.struct(*places).alias("place"),
+        F.expr("size(missing) = 0 AS accepted"),
+        F.expr("if(size(missing) = 0, lines, slice(lines, 1, 1)) AS lines"),
     )
-    line, accepted = F.col("line"), F.col("accepted")
-    readable = F.when(accepted, F.col("lines")).otherwise(F.slice("lines", 1, 1))
-    reason = first_match(
-        {"empty_file": line.isNull(), "missing_columns": ~accepted, "too_many_cells": F.expr("size(cells) > width")}
-    )
+    starts = f"sequence(0, greatest(size(lines) - 1, 0), {_LINES_PER_BLOCK})"
+    blocks = f"transform({starts}, start -> struct(start, slice(lines, start + 1, {_LINES_PER_BLOCK}) AS block))"
+    dealt = laid_out.select("*", F.inline(F.expr(blocks))).drop("lines").repartition("file_id", "start")
+
+    faults = {"empty_file": "line IS NULL", "missing_columns": "NOT accepted", "too_many_cells": "size(cells) > width"}
     return (
-        laid_out.select("*", F.posexplode_outer(readable).alias("line_index", "line"))
-        .where("line_index > 0 OR NOT accepted")
-        .withColumn("cells", delimited.split_cells(line))
-        .withColumn("reason", reason)
+        dealt.select("*", F.posexplode_outer("block").alias("offset", "line"))
+        .withColumn("line_no", F.expr("start + offset + 1L"))
+        .where("line_no > 1 OR NOT accepted")
+        .withColumn("cells", delimited.split_cells(F.col("line")))
+        .withColumn("reason", first_match({reason: F.expr(test) for reason, test in faults.items()}))
         .selectExpr(
             "file_id",
             "file_name",
             "territory",
             "survey",
-            "line_index + 1L AS line_no",
+            "line_no",
             "reason",
             "if(reason IS NULL, NULL, line) AS text",
             *(f"nullif(get(cells, place.{name} - 1), '') AS {name}" for name in EXPORT_COLUMNS),
@@ -75,10 +79,10 @@ def read_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def export_rows(lines: DataFrame, survey: str, *extra: str) -> DataFrame:
-    """The good lines of one survey as its export table, with any `extra` columns of the lines."""
+def export_rows(lines: DataFrame, survey: str) -> DataFrame:
+    """The good lines of one survey as its export table."""
     good = F.col("reason").isNull() & (F.col("survey") == survey)
-    return lines.where(good).select("territory", *HEADERS[survey], *extra)
+    return lines.where(good).select("territory", *HEADERS[survey])
 
 
 def rejects(lines: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def _follow_downloads(
             entries = renewed.drop("months_before").join(covered, "file_id", "left")
             touched = periods_in(rows.select("date_key").union(renewed.select(F.explode("months_before"))))
             current = swapped(held_rows, rows, touched)
-            labels = read_table(batch.sparkSession, source, "region_labels")
+            labels = read_table(spark, source, "region_labels")
             fact = build_fact(*(downloads.export_rows(current, survey) for survey in surveys), labels)
             writes = [
                 partial(draft.write_periods, table, fact.sortWithinPartitions(*REGION_MONTH), touched),
@@ -74,7 +74,7 @@ def _follow_downloads(
                 partial(draft.write, in_force, swapped(in_force, entries)),
                 partial(draft.write, rejects, swapped(rejects, downloads.rejects(lines))),
             ]
-            run_together(batch.sparkSession, writes)
+            run_together(spark, writes)
 
     return maintain(table, stream_table(spark, source, "export_files", pace.files_per_batch), apply, output, pace)
 

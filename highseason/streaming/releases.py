@@ -64,7 +64,7 @@ def stream_release_activity(
     """
 
     def summarise(releases: DataFrame) -> DataFrame:
-        located = releases.join(read_table(releases.sparkSession, source, "regions"), "region_key")
+        located = releases.join(read_table(spark, source, "regions"), "region_key")
         return located.groupBy("territory", "published_on", "published_month").agg(
             F.count("*").alias("releases"),
             F.expr(f"count_if(delay > {_MICROS_PER_DAY}) AS late_releases"),
@@ -113,7 +113,7 @@ def stream_year_to_date(
     )
 
     def with_stored_months(updates: DataFrame, years: list[int]) -> DataFrame:
-        history = Star.open(updates.sparkSession, source).all_guest_figures.where(months.in_years(*years))
+        history = Star.open(spark, source).all_guest_figures.where(months.in_years(*years))
         by_month = "transform(releases, (latest, slot) -> if(latest IS NULL, nights[slot], latest.overnight_stays))"
         nights, peak_nights = panel.total("by_month"), panel.total("by_month", settings.peak.months)
         return (
@@ -140,7 +140,7 @@ def stream_decline_alerts(
     released = _all_guests(spark, source, pace).groupBy(*REGION_MONTH).agg(current)
 
     def with_year_before(updates: DataFrame, date_keys: list[int]) -> DataFrame:
-        star = Star.open(updates.sparkSession, source)
+        star = Star.open(spark, source)
         year_before = (
             star.all_guest_figures.where(F.col("date_key").isin([key - 100 for key in date_keys]))
             .groupBy((F.col("date_key") + 100).alias("date_key"), "region_key")
