@@ -149,7 +149,8 @@ def _international(random: Random) -> list[tuple]:
 def _releases(random: Random) -> list[tuple]:
     rows = []
     for release_id in random.sample(range(1000), 400):
-        cell = random.choice([202512, 202601, 202607, 202610, 202701]), random.choice(WITH_FIGURES), random.randint(1, 3)
+        date_key = random.choice([202512, 202601, 202607, 202610, 202701])
+        cell = date_key, random.choice(WITH_FIGURES), random.randint(1, 3)
         published_at = _START + timedelta(hours=random.randrange(4))
         delay = timedelta(seconds=random.choice([-0.5, 1.75, 86_400, 86_400.000001, 2_000_000]))
         figures = random.choices([None, 0, 1, 2, 3, 5], k=2)

@@ -36,10 +36,11 @@ def write_tables(folder, **tables) -> str:
 def add_rows(folder, name, rows) -> None:
     """Add one file to an input table."""
     fields = [field.split() for field in INPUT_SCHEMAS[name].split(", ")]
-    columns = {column: pa.array([row[at] for row in rows], _ARROW_TYPES[kind]) for at, (column, kind) in enumerate(fields)}
+    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table(columns), table / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(pa.Table.from_pylist(records, schema), table / f"{uuid.uuid4().hex}.parquet")
 
 
 def query(folder, sql) -> list[dict]:
@@ -117,8 +118,9 @@ def _utc(value):
 
 
 def _order(row: dict):
-    exact = [str(value.normalize() if isinstance(value, Decimal) else value) for value in row.values() if not isinstance(value, float)]
-    return exact, [round(value, 4) for value in row.values() if isinstance(value, float)]
+    values = [value.normalize() if isinstance(value, Decimal) else value for value in row.values()]
+    exact = [str(value) for value in values if not isinstance(value, float)]
+    return exact, [round(value, 4) for value in values if isinstance(value, float)]
 
 
 def _same(found, wanted) -> bool:
