@@ -23,6 +23,8 @@ _JOBS = (
     intake.parse_locale_numbers,
     intake.parse_periods,
     intake.map_region_labels,
+    intake.suggest_region_labels,
+    intake.find_coarse_periods,
     intake.quarantine_export_rows,
     intake.reconcile_provinces,
     intake.approx_export_profile,
@@ -38,6 +40,8 @@ _JOBS = (
     updates.merge_hotel_releases,
     updates.compare_load_with_stored,
     updates.release_history,
+    updates.hotel_figures_as_of,
+    updates.revision_sizes,
     quality.run_quality_checks,
     quality.market_total_mismatches,
     quality.check_published_averages,
@@ -66,6 +70,8 @@ _JOBS = (
     seasonality.monthly_nights_crosstab,
     seasonality.fastest_growing_months,
     seasonality.seasonality_trend,
+    seasonality.seasonal_concentration,
+    seasonality.spend_growth_sources,
     seasonality.summer_saturation,
     seasonality.recovery_timing,
     seasonality.island_vs_mainland,

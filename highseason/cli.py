@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from highseason.catalog import JOBS
 from highseason.session import start_session
@@ -43,6 +44,8 @@ def _parser() -> argparse.ArgumentParser:
             option("--report-year", type=int, default=DEFAULTS.report_year)
         if "focus" in takes:
             option("--focus", type=int, metavar="REGION_KEY")
+        if "moment" in takes:
+            option("--moment", type=datetime.fromisoformat, help="a time such as 2026-07-01T00:00Z")
         if "statements" in takes:
             option("--sql", action="append", dest="statements", help="a statement; repeat for several")
         if "measures" in takes:

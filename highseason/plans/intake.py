@@ -104,6 +104,62 @@ def map_region_labels(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def suggest_region_labels(spark: SparkSession, source: Source) -> DataFrame:
+    """Propose entries for `region_labels`: unknown labels that are a known one but for case, accents or spaces.
+
+    A label that would fit several regions of its territory is not proposed. `row_count` is the number
+    of export rows that the entry would win back.
+    """
+
+    def loosely(label: str) -> Column:
+        return F.collate(cells.squeeze(label), "UNICODE_CI_AI").alias("loose_label")
+
+    unambiguous = (
+        read_table(spark, source, "region_labels")
+        .groupBy("territory", loosely("raw_label"))
+        .agg(
+            F.min("raw_label").alias("similar_to"),
+            F.min("region_key").alias("region_key"),
+            F.max("region_key").alias("last_key"),
+        )
+        .where("region_key = last_key")
+    )
+    unknown = (
+        map_region_labels(spark, source)
+        .where("region_key IS NULL")
+        .groupBy("territory", F.col("clean_label").alias("raw_label"))
+        .agg(F.sum("row_count").alias("row_count"))
+    )
+    proposals = unknown.select("*", loosely("raw_label")).join(unambiguous, ["territory", "loose_label"])
+    return proposals.select("territory", "raw_label", "region_key", "similar_to", "row_count")
+
+
+def find_coarse_periods(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the series and years of the hotel export that come by quarter or by year.
+
+    A load books such a figure on its period's first month, which distorts every monthly analysis. If
+    rows of different grains cover the same month, as `overlapping_months` counts, it is counted twice.
+    """
+    export, labels = (read_table(spark, source, name) for name in ("hotel_export", "region_labels"))
+    rows = exports.placed_rows(export.where("province_label IS NULL"), labels, HOTELS)
+    lengths = {"month": 1, "quarter": 3, "year": 12}
+    # For each grain, one bit for every month that its rows cover.
+    covered = [
+        f"bit_or(if(grain = '{grain}', shiftleft({2**length - 1}, date_key % 100), 0)) AS by_{grain}"
+        for grain, length in lengths.items()
+    ]
+    counts = [f"count_if(grain = '{grain}') AS {grain}_rows" for grain in lengths]
+    overlap = F.expr("bit_count((by_month & by_quarter) | (by_year & (by_month | by_quarter)))")
+    return (
+        rows.withColumn("grain", cells.period_grain("periodo", F.col("date_key")))
+        .groupBy("region_key", "market_key", "measure", months.year_of().alias("year"))
+        .agg(*map(F.expr, counts + covered))
+        .where("quarter_rows + year_rows > 0")
+        .withColumn("overlapping_months", overlap)
+        .drop(*(f"by_{grain}" for grain in lengths))
+    )
+
+
 def quarantine_export_rows(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Account for every raw row, by territory, survey and what a load does with it.
 

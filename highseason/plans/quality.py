@@ -64,7 +64,9 @@ def market_total_mismatches(spark: SparkSession, source: StarSource) -> DataFram
     return (
         _nights_by_market(Star.open(spark, source).hotel)
         .withColumns(counts)
-        .where(f"abs({scaled_difference}) > {ROUNDING_GAP} * {' * '.join(counts)}")
+        .selectExpr("*", f"{scaled_difference} AS numerator", f"{' * '.join(counts)} AS denominator")
+        .where(f"abs(numerator) > {ROUNDING_GAP} * denominator")
+        .withColumn("difference", ratio("numerator", "denominator"))
         .select(*REGION_MONTH, *MARKET_COLUMNS, "difference", "relative_gap")
     )
 

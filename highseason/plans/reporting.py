@@ -4,7 +4,7 @@ Shares and growth are unrounded fractions here, since the tool formats them.
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +13,8 @@ from highseason.functions import months
 from highseason.functions.columns import first_match
 from highseason.operators.dimensions import star_tables
 from highseason.operators.measures import MEASURES, SUMS, Filters, evaluate, formula, on_calendar
-from highseason.session import run_together
 from highseason.settings import DEFAULTS, Settings
-from highseason.sources.csv_tables import read_csv, write_csv
+from highseason.sources.csv_tables import export_csv, read_csv
 from highseason.sources.outputs import Output, publish, publish_table
 from highseason.sources.schemas import DOMESTIC, MARKETS, REGION
 from highseason.sources.star import Star, StarSource
@@ -39,8 +38,7 @@ def import_report_model(
     """
     tables = star_tables(Star.open(spark, source), settings)
     with Output(spark, output).publishing() as draft:
-        paths = {name: draft.new_export(f"csv/{name}") for name in tables}
-        run_together(spark, (partial(write_csv, rows, paths[name]) for name, rows in tables.items()))
+        paths = export_csv(draft, tables)
         model = {name: read_csv(spark, paths[name], rows.schema) for name, rows in tables.items()}
         keys = (model[name].selectExpr(f"'{key}' AS key_name", f"{key} AS key") for key, name in _DIMENSIONS.items())
         members = reduce(DataFrame.union, keys)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from highseason.functions import months
 from highseason.functions.columns import sum_where
 from highseason.functions.months import MONTHS, from_year, in_season, in_years
-from highseason.functions.ratios import growth_pct, per_tourist, percent, ratio_sort_key
+from highseason.functions.ratios import growth_pct, per_tourist, percent, ratio, ratio_sort_key
 from highseason.operators import annual, clustering, panel
 from highseason.operators.ordering import numbered
 from highseason.settings import DEFAULTS, Settings
@@ -65,6 +65,46 @@ def seasonality_trend(spark: SparkSession, source: StarSource, settings: Setting
     return star.with_region(trends.where("years_used >= 2")).select(*REGION, *trends.columns[1:])
 
 
+def seasonal_concentration(spark: SparkSession, source: StarSource, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure each complete year's seasonality wherever its peak lies, so that winter resorts count too.
+
+    `gini` is 0 for twelve equal months and 11/12 if one month has all nights.
+    """
+    star = Star.open(spark, source)
+    years = annual.complete_years(star.all_guest_figures, settings).withColumn("ascending", F.sort_array("nights"))
+    spread = " + ".join(f"{2 * rank - 13} * ascending[{rank - 1}]" for rank in MONTHS)
+    return star.with_region(years).select(
+        *REGION,
+        "year",
+        F.expr(f"({spread}) / (12 * year_nights) AS gini"),
+        F.expr("int(array_position(nights, ascending[11])) AS busiest_month"),
+        percent(F.expr("ascending[11]"), "year_nights").alias("busiest_share_pct"),
+    )
+
+
+def spend_growth_sources(spark: SparkSession, source: StarSource, settings: Settings = DEFAULTS) -> DataFrame:
+    """Split each region's change in spend since the base year into more tourists and more spend per tourist.
+
+    Each change is valued at the mean of the other figure in both years, so the two parts add up.
+    """
+    star = Star.open(spark, source)
+    both_years = star.international_figures.where(in_years(settings.base_year, settings.report_year))
+    sums = both_years.groupBy("region_key").agg(
+        *(
+            sum_where(in_years(year), name).alias(f"{prefix}{name}")
+            for prefix, year in (("base_", settings.base_year), ("", settings.report_year))
+            for name in ("tourists", "spend_meur")
+        )
+    )
+    each, base_each = ratio("spend_meur", "tourists"), ratio("base_spend_meur", "base_tourists")
+    return star.with_region(sums.dropna().where("tourists > 0 AND base_tourists > 0")).select(
+        *REGION,
+        F.expr("double(spend_meur - base_spend_meur) AS change_meur"),
+        (F.expr("tourists - base_tourists") * (each + base_each) / 2).alias("from_volume_meur"),
+        (F.expr("tourists + base_tourists") * (each - base_each) / 2).alias("from_value_meur"),
+    )
+
+
 def summer_saturation(spark: SparkSession, source: StarSource, settings: Settings = DEFAULTS) -> DataFrame:
     """Spot regions whose peak season shrinks in the running year while their other months still grow.
 

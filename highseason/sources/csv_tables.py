@@ -1,8 +1,14 @@
 """Comma-separated tables for reporting tools, written so that every value survives the trip."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
+from highseason.session import run_together
+from highseason.sources.outputs import Draft
+
 # RFC 4180 quoting. Spark's defaults escape quotes with a backslash and trim what they write.
 _DIALECT = {
     "header": True,
@@ -13,16 +19,25 @@ _DIALECT = {
 }
 
 
+def export_csv(draft: Draft, tables: Mapping[str, DataFrame]) -> dict[str, str]:
+    """Write each table as the export `csv/<name>`, and return where they are."""
+    paths = {name: draft.new_export(f"csv/{name}") for name in tables}
+    run_together(draft.spark, (partial(write_csv, rows, paths[name]) for name, rows in tables.items()))
+    return paths
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a table with a header. Null is an empty cell, and empty text a pair of quotes."""
     rows.write.csv(path, **_DIALECT)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Load a table with declared types, failing on a wrong header or a cell of the wrong type."""
+def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str | None = "\n") -> DataFrame:
+    """Load a table with declared types, failing on a wrong header or a cell of the wrong type.
+
+    Without a `line_end` any kind is accepted, at the price of changing those inside quoted text.
+    """
     # Only text can hold a line break, so tables without any, like the facts, stay splittable.
     has_text = any(isinstance(column.dataType, StringType) for column in schema)
     # With its default null marker, Spark would read quoted empty text as null too.
-    return spark.read.csv(
-        path, schema, multiLine=has_text, nullValue="\0", enforceSchema=False, mode="FAILFAST", **_DIALECT
-    )
+    options = _DIALECT | {"lineSep": line_end, "nullValue": "\0"}
+    return spark.read.csv(path, schema, multiLine=has_text, enforceSchema=False, mode="FAILFAST", **options)

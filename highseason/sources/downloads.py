@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from highseason.functions import cells, delimited
 from highseason.functions.columns import first_match, recode
-from highseason.sources.layouts import HEADERS
+from highseason.sources.layouts import EXPORT_TABLES, HEADERS
+from highseason.sources.outputs import Draft
 
 EXPORT_COLUMNS = ("region_label", "province_label", "data_type", "metric", "residence", "periodo", "total")
+REJECT_COLUMNS = ("file_id", "file_name", "line_no", "reason", "text")
 
 _LINES_PER_BLOCK = 10_000
 
@@ -87,7 +89,15 @@ def export_rows(lines: DataFrame, survey: str) -> DataFrame:
 
 def rejects(lines: DataFrame) -> DataFrame:
     """The files and lines that were turned away, and why."""
-    return lines.where("reason IS NOT NULL").select("file_id", "file_name", "line_no", "reason", "text")
+    return lines.where("reason IS NOT NULL").select(*REJECT_COLUMNS)
+
+
+def write_exports(draft: Draft, files: DataFrame) -> dict[str, DataFrame]:
+    """Parse the files once, into the three export tables and the `rejects`. Return the exports by survey."""
+    destination = F.when(F.isnull("reason"), recode("survey", EXPORT_TABLES)).otherwise("rejects")
+    tables = {table: ("file_id", "line_no", "territory", *HEADERS[survey]) for survey, table in EXPORT_TABLES.items()}
+    draft.write_apart(read_lines(files), destination, {"rejects": REJECT_COLUMNS, **tables})
+    return {survey: draft.read(table) for survey, table in EXPORT_TABLES.items()}
 
 
 def _header_name(column: str) -> Column:

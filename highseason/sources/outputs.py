@@ -8,12 +8,12 @@ nothing of it, and a run that stops halfway does no harm. Nothing is overwritten
 import json
 import logging
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,6 +63,11 @@ class Version:
         rows = reduce(DataFrame.union, parts)
         return rows if periods is None else rows.where(period.isin(list(periods)))
 
+    def folders_in_use(self) -> set[str]:
+        """The subfolders that hold this version's data. Once nobody reads an older one, the others can go."""
+        paths = [path for entry in self.tables.values() for path in (entry["folder"], *entry["rewritten"]) if path]
+        return {path.partition("/")[0] for path in (*paths, *self.exports.values())}
+
     def export_path(self, export: str) -> str:
         return self.root / self.exports[export]
 
@@ -81,6 +86,20 @@ class Draft(Version):
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         run_together(self.spark, (partial(self.write, name, rows) for name, rows in tables.items()))
 
+    def write_apart(
+        self, rows: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]], order: Sequence[str] = ()
+    ) -> None:
+        """Replace several tables in one pass, each with its own choice of the columns of `rows`.
+
+        `destination` names the table that a row goes to, and `order` sorts the rows within files.
+        """
+        folder = self._subfolder(next(iter(tables)))
+        routed = rows.withColumn("table", destination).sortWithinPartitions("table", *order)
+        routed.write.partitionBy("table").parquet(self.root / folder)
+        for table, columns in tables.items():
+            self.root.make_folder(f"{folder}/table={table}")
+            self._list(table, rows.select(*columns), f"{folder}/table={table}", "date_key", {})
+
     def write_periods(self, table: str, rows: DataFrame, periods: Collection[int], column: str = "date_key") -> None:
         """Replace some months or years of a table, if need be by no rows. The others stay where they are."""
         before = self.tables.get(table, {"folder": None, "rewritten": {}})

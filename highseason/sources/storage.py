@@ -47,6 +47,12 @@ class Folder:
     def has_folder(self, name: str) -> bool:
         return self._files.isDirectory(self._entry(name))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._entry(name))
+
+    def make_folder(self, name: str) -> None:
+        self._files.mkdirs(self._entry(name))
+
     def last_match(self, pattern: str) -> str | None:
         """The file name that sorts last among those a glob pattern matches."""
         matches = self._files.globStatus(self._entry(pattern))

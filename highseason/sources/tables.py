@@ -2,14 +2,17 @@
 
 A source is a folder that holds each table as `<name>.parquet`, a file or a folder of files, or else
 a mapping from table names to DataFrames. In place of the table `export_files`, a folder may hold
-the downloads themselves, as `downloads/<territory>/<survey>/<file name>`.
+the downloads themselves, as `downloads/<territory>/<survey>/<file name>`. The two tables that are
+kept by hand may be `regions.csv` and `region_labels.csv`.
 """
 
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from highseason.sources.csv_tables import read_csv
 from highseason.sources.layouts import EXPORT_TABLES
 from highseason.sources.schemas import INPUT_SCHEMAS
 from highseason.sources.storage import Folder
@@ -17,6 +20,7 @@ from highseason.sources.storage import Folder
 Source = str | Mapping[str, DataFrame]
 
 DOWNLOADS = "downloads"
+_KEPT_BY_HAND = ("regions", "region_labels")
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -26,7 +30,10 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
         return source[name]
     if name == "export_files" and Folder(spark, source).has_folder(DOWNLOADS):
         return _landed_files(spark.read, source)
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
+    path = _path(spark, source, name)
+    if path.endswith(".csv"):
+        return read_csv(spark, path, StructType.fromDDL(INPUT_SCHEMAS[name]), line_end=None)
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
 
 
 def read_exports(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
@@ -52,12 +59,17 @@ def stream_table(spark: SparkSession, source: Source, name: str, files_per_batch
 
 def fingerprint(spark: SparkSession, folder: str, names: Iterable[str]) -> str:
     """A text that changes when a file of these tables is added, dropped or rewritten. No content is read."""
-    paths = [f"{folder}/{name}.parquet" for name in names]
+    paths = [_path(spark, folder, name) for name in names]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return f"{count}:{digest}"
 
 
+def _path(spark: SparkSession, folder: str, name: str) -> str:
+    as_csv = name in _KEPT_BY_HAND and Folder(spark, folder).has(f"{name}.csv")
+    return f"{folder}/{name}.{'csv' if as_csv else 'parquet'}"
+
+
 def _landed_files(reader, folder: str) -> DataFrame:
     """Downloads on disk as rows of `export_files`.
 

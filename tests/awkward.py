@@ -40,12 +40,13 @@ LABELS = [
     ("Norte", "Vieja", 99),
     ("sur", "Total Nacional", 10),
     ("sur", "Alta", 11),
+    ("sur", "Altá", 12),
 ]
 
 _CELLS = {
     "region_label": [
         *(None, "Total", "Total Nacional", '02 Isla; "la Alta"', "Ávila", "03\xa0\tÁvila ", "05 Alta", "Vieja") * 2,
-        *("5 Alta", "005 Alta", "05Alta", "ALTA", "05 05 Alta", "05 ", " "),
+        *("5 Alta", "005 Alta", "05Alta", "ALTA", "avila", "Total  Nacional", "05 05 Alta", "05 ", " "),
     ],
     "province_label": [*[None] * 8, "01 Uno", " 01 Uno", "Dos", " "],
     "residence": [None, "Total", *("Residentes en España", "\tResidentes en el Extranjero") * 2, " ", "Otros"],

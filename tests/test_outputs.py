@@ -45,6 +45,10 @@ def test_periods_are_replaced_one_by_one(spark, output):
     assert sorted(current.read("fact").collect()) == [(1, 0), (2, 1), (5, 2)]
     assert sorted(current.read("fact", [2, 3]).collect()) == [(2, 1)]
 
+    with Output(spark, output).publishing() as draft:
+        draft.write_periods("fact", figures(spark), [2])
+    assert sorted(folder[:9] for folder in draft.folders_in_use()) == ["v00000001", "v00000003", "v00000005"]
+
 
 def test_an_unpublished_table_cannot_be_read(spark, output):
     with pytest.raises(KeyError, match="no published table"):
