@@ -4,39 +4,37 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from highseason.functions.columns import ColumnOrName, as_column
-from highseason.functions.ratios import MILLION, ratio, rounded_ratio
+from highseason.functions.ratios import MILLION, rounded_ratio
 
 
 def millions_text(count: ColumnOrName) -> Column:
     """A count as '1,204.5M'."""
-    return _ratio_text("%s%,.1fM", count, MILLION, places=1)
+    return F.concat(_ratio_text(count, MILLION, "#,##0.0"), F.lit("M"))
 
 
 def billions_text(spend_meur: ColumnOrName) -> Column:
     """Millions of euros as '€7.3bn'."""
-    return _ratio_text("€%s%.1fbn", spend_meur, 1000, places=1)
+    return F.concat(F.lit("€"), _ratio_text(spend_meur, 1000, "0.0"), F.lit("bn"))
 
 
 def per_tourist_text(spend_meur: ColumnOrName, tourists: ColumnOrName) -> Column:
     """Spend per tourist as '€1,275'."""
-    return _ratio_text("€%s%,.0f", spend_meur, tourists, scale=MILLION)
+    return F.concat(F.lit("€"), _ratio_text(spend_meur, tourists, "#,##0", scale=MILLION))
 
 
 def share_text(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """A share as '58%'."""
-    return _ratio_text("%s%.0f%%", part, whole, scale=100)
+    return F.concat(_ratio_text(part, whole, "0", scale=100), F.lit("%"))
 
 
 def growth_text(current: ColumnOrName, base: ColumnOrName) -> Column:
     """Growth as '+7%' or '-12%'. A slight fall reads '-0%'."""
-    return _ratio_text("%s%.0f%%", as_column(current) - as_column(base), base, scale=100, plus="+")
+    change = as_column(current) - as_column(base)
+    return F.concat(_ratio_text(change, base, "0", scale=100, plus="+"), F.lit("%"))
 
 
-def _ratio_text(
-    pattern: str, part: ColumnOrName, whole: ColumnOrName | int, places: int = 0, scale: int = 1, plus: str = ""
-) -> Column:
-    """Fill a pattern with the sign of the unrounded ratio and its exactly rounded size."""
-    unrounded = ratio(part, as_column(whole))
-    sign = F.when(unrounded < 0, "-").otherwise(plus)
-    size = F.abs(rounded_ratio(part, whole, places, scale))
-    return F.when(unrounded.isNotNull(), F.format_string(pattern, sign, size))
+def _ratio_text(part: ColumnOrName, whole: ColumnOrName | int, pattern: str, scale: int = 1, plus: str = "") -> Column:
+    """The sign of the unrounded ratio, and its size exactly rounded to the places of a number pattern."""
+    sign = F.when(F.signum(part) * F.signum(as_column(whole)) < 0, "-").otherwise(plus)
+    size = F.abs(rounded_ratio(part, whole, len(pattern.partition(".")[2]), scale))
+    return F.concat(sign, F.call_function("format_number", size, F.lit(pattern)))

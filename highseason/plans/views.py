@@ -77,6 +77,7 @@ def sql_over_star(
         raise ValueError("there is no statement to run")
     star = Star.open(spark, source)
     for name, table in star_tables(star, settings).items():
-        table.createOrReplaceTempView(name)
+        # The calendar is derived from the facts, so Spark cannot tell that it has under 120,000 rows.
+        (table.hint("broadcast") if name == "dim_date" else table).createOrReplaceTempView(name)
     register_views(spark, star, settings)
     return [spark.sql(statement) for statement in statements][-1]
