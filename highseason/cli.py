@@ -35,7 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         purpose, takes = inspect.getdoc(job), inspect.signature(job).parameters
         option = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose).add_argument
-        option("source", help="the folder of the input tables, or for an analysis that of a published star")
+        option("source", nargs="+", help="folders of input tables or of earlier outputs; the first with a table wins")
         option("--output", help="the folder to publish to")
         option("--show", type=int, default=20, metavar="ROWS", help="how many rows of the result to print")
         option("--master", help="the Spark master, if spark-submit does not set it")

@@ -32,7 +32,7 @@ def decode(content: Column) -> Column:
 
 def split_lines(text: Column) -> Column:
     """The non-empty lines of a text with LF or CRLF line ends."""
-    return F.array_remove(F.split(text, "\r?\n"), "")
+    return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
 def split_cells(line: Column) -> Column:

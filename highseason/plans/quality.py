@@ -48,7 +48,7 @@ def run_quality_checks(
         .groupBy("territory")
         .agg(*carried, F.expr("collect_list(struct(year, months)) FILTER (WHERE year IS NOT NULL) AS years"))
     )
-    results = territories.select("territory", F.inline(_checks(last_years)))
+    results = territories.select("territory", F.inline(_as_results(last_years)))
     return publish_table(output, "quality_checks", results.where("check_name <> 'missing' OR value > 0"))
 
 
@@ -172,7 +172,7 @@ def _row_counts(fact: str) -> list[Column]:
     return [F.expr(f"count(*) AS {fact}_count"), *nulls]
 
 
-def _checks(last_years: int) -> Column:
+def _as_results(last_years: int) -> Column:
     """A territory's aggregates as an array of results."""
     fixed = [
         *(("rows", fact, f"{fact}_count") for fact in _MEASURES),

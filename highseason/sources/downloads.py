@@ -5,6 +5,8 @@ variant. Here the files are rows, and one pass turns them into lines and cells.
 dealt out in blocks, so that a very large file does not keep one task busy alone.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,12 +94,13 @@ def rejects(lines: DataFrame) -> DataFrame:
     return lines.where("reason IS NOT NULL").select(*REJECT_COLUMNS)
 
 
-def write_exports(draft: Draft, files: DataFrame) -> dict[str, DataFrame]:
-    """Parse the files once, into the three export tables and the `rejects`. Return the exports by survey."""
+def write_exports(draft: Draft, files: DataFrame, surveys: Collection[str] = tuple(HEADERS)) -> dict[str, DataFrame]:
+    """Parse the files of some surveys once, into their export tables and the `rejects`. Return the exports."""
+    lines = read_lines(files.where(F.col("survey").isin(*surveys)))
     destination = F.when(F.isnull("reason"), recode("survey", EXPORT_TABLES)).otherwise("rejects")
-    tables = {table: ("file_id", "line_no", "territory", *HEADERS[survey]) for survey, table in EXPORT_TABLES.items()}
-    draft.write_apart(read_lines(files), destination, {"rejects": REJECT_COLUMNS, **tables})
-    return {survey: draft.read(table) for survey, table in EXPORT_TABLES.items()}
+    tables = {EXPORT_TABLES[survey]: ("file_id", "line_no", "territory", *HEADERS[survey]) for survey in surveys}
+    draft.write_apart(lines, destination, {**tables, "rejects": REJECT_COLUMNS})
+    return {survey: draft.read(EXPORT_TABLES[survey]) for survey in surveys}
 
 
 def _header_name(column: str) -> Column:

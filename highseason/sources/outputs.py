@@ -12,6 +12,7 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,11 +56,13 @@ class Version:
         if periods is None and not entry["rewritten"] and entry["folder"]:
             return scan(self.root / entry["folder"])
 
-        period = F.col(entry["period_column"])
-        parts = [scan(self.root / folder).where(period.isin(held)) for folder, held in entry["rewritten"].items()]
+        period, rewritten = F.col(entry["period_column"]), entry["rewritten"]
+        wanted = [folder for folder, held in rewritten.items() if periods is None or set(held) & set(periods)]
+        # If no folder has the periods, any one of them gives the empty table.
+        folders = wanted or list(rewritten)[:1]
+        parts = [scan(self.root / folder).where(period.isin(rewritten[folder])) for folder in folders]
         if entry["folder"]:
-            moved = [key for held in entry["rewritten"].values() for key in held]
-            parts.append(scan(self.root / entry["folder"]).where(~period.isin(moved)))
+            parts.append(scan(self.root / entry["folder"]).where(~period.isin([*chain(*rewritten.values())])))
         rows = reduce(DataFrame.union, parts)
         return rows if periods is None else rows.where(period.isin(list(periods)))
 
@@ -108,6 +111,13 @@ class Draft(Version):
         rewritten[self._store(table, rows)] = sorted(periods)
         self._list(table, rows, before["folder"], column, rewritten)
 
+    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write an intermediate result that several steps need, and read it back. It is not published.
+
+        Unlike a cache, it outlives executors, and Spark fits the number of its files to its size.
+        """
+        return self.spark.read.schema(rows.schema).parquet(self.root / self._store(f"staged/{name}", rows))
+
     def new_export(self, export: str) -> str:
         """The path at which to write an export that replaces the earlier one of that name."""
         self.exports[export] = self._subfolder(export)

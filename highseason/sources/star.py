@@ -1,18 +1,14 @@
 """The star as the analyses read it: two monthly facts and the regions."""
 
-from collections.abc import Callable, Mapping
-from functools import cached_property, partial
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from highseason.functions import months
-from highseason.sources.outputs import Output, Version
 from highseason.sources.schemas import ALL_GUESTS, CELL, INTERNATIONAL, REGION_MONTH
-from highseason.sources.tables import Source, read_table
-
-_PUBLISHED_AS = {"stored_hotel": "fact_hotel", "stored_international": "fact_international", "regions": "dim_region"}
-_SURROGATE_KEYS = ("surrogate_key", "total_surrogate_key", "region_surrogate_key")
+from highseason.sources.tables import Source, Tables
 
 
 class Star:
@@ -27,18 +23,7 @@ class Star:
 
     @classmethod
     def open(cls, spark: SparkSession, source: "StarSource") -> "Star":
-        """Open the stored facts of a source, or the output folder of a load."""
-        if isinstance(source, Star):
-            return source
-        if not isinstance(source, Mapping):
-            version = Output(spark, source).current()
-            if "dim_region" in version:
-                return cls.published(version)
-        return cls(partial(read_table, spark, source))
-
-    @classmethod
-    def published(cls, version: Version) -> "Star":
-        return cls(lambda name: version.read(_PUBLISHED_AS[name]).drop(*_SURROGATE_KEYS))
+        return source if isinstance(source, Star) else cls(Tables(spark, source).read)
 
     def only(self, region_key: int | None) -> "Star":
         """The star of one region; the whole star if none is given."""

@@ -1,76 +1,118 @@
 """Opening the input tables, as batches or as streams.
 
-A source is a folder that holds each table as `<name>.parquet`, a file or a folder of files, or else
-a mapping from table names to DataFrames. In place of the table `export_files`, a folder may hold
-the downloads themselves, as `downloads/<territory>/<survey>/<file name>`. The two tables that are
-kept by hand may be `regions.csv` and `region_labels.csv`.
+A source is one place or a list of places, of which the first that has a table supplies it. A place is
+
+- a folder that holds tables as `<name>.parquet`, each a file or a folder of files,
+- the output folder of a load or a merge, or one version of it, or
+- a mapping from table names to DataFrames.
+
+Instead of the table `export_files`, a folder may hold the downloads themselves, as
+`downloads/<territory>/<survey>/<file name>`. The two tables that are kept by hand may be CSV files.
 """
 
 from collections.abc import Iterable, Mapping
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from highseason.sources.csv_tables import read_csv
 from highseason.sources.layouts import EXPORT_TABLES
+from highseason.sources.outputs import Output, Version
 from highseason.sources.schemas import INPUT_SCHEMAS
 from highseason.sources.storage import Folder
 
-Source = str | Mapping[str, DataFrame]
+Place = str | Version | Mapping[str, DataFrame]
+Source = Place | list[Place]
+_Reader = DataFrameReader | DataStreamReader
 
 DOWNLOADS = "downloads"
 _KEPT_BY_HAND = ("regions", "region_labels")
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
+# The published tables that can serve as an input table, the most up to date first.
+_PUBLISHED_AS = {
+    "stored_hotel": ("hotel_with_releases", "hotel_from_files", "fact_hotel"),
+    "stored_international": ("fact_international",),
+    "regions": ("dim_region",),
+}
+
+
+class Tables:
+    """The tables of a source. Those of an output folder all come from one version of it."""
+
+    def __init__(self, spark: SparkSession, source: Source):
+        self.spark = spark
+        self._places = source if isinstance(source, list) else [source]
+        self._version_of = cache(lambda path: Output(spark, path).current())
+
+    def read(self, name: str) -> DataFrame:
+        """An input table with its declared schema."""
+        return self._open(name, self.spark.read)
+
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """An input table as a stream of the files that it has and that are added to it."""
+        # By default Spark passes over files that are dated a week before the newest one it has seen.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        return self._open(name, reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader)
+
+    def fingerprint(self, names: Iterable[str]) -> str | None:
+        """A text that changes when a file of these tables is added, dropped or rewritten. No content is read.
+
+        Only a source of folders has one, since DataFrames give no sign of having changed.
+        """
+        if any(isinstance(place, Mapping | Version) for place in self._places):
+            return None
+        folders = [Folder(self.spark, place) for place in self._places]
+        entries = [f"{name}.{kind}" for name in names for kind in ("parquet", "csv")]
+        paths = [folder / entry for folder in folders for entry in entries if folder.has(entry)]
+        files = self.spark.read.schema(_BINARY_FILE).load(paths, "binaryFile")
+        summary = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        return str([*summary, *(self._version_of(folder.path).number for folder in folders)])
+
+    def _open(self, name: str, reader: _Reader) -> DataFrame:
+        for place in self._places:
+            if isinstance(place, Mapping):
+                table = place.get(name)
+            elif isinstance(place, Version):
+                table = _published(place, name)
+            else:
+                table = self._in_folder(Folder(self.spark, place), name, reader)
+            if table is not None:
+                return table
+        raise FileNotFoundError(f"there is no table {name} in {', '.join(map(str, self._places))}")
+
+    def _in_folder(self, folder: Folder, name: str, reader: _Reader) -> DataFrame | None:
+        schema, parquet = INPUT_SCHEMAS[name], f"{name}.parquet"
+        if name == "export_files" and folder.has_folder(DOWNLOADS):
+            return _landed_files(reader, folder / DOWNLOADS)
+        if folder.has(parquet):
+            # A file stream takes a folder or a glob pattern, but not the plain path of a single file.
+            as_pattern = isinstance(reader, DataStreamReader) and not folder.has_folder(parquet)
+            return reader.schema(schema).parquet(folder / (f"{{{parquet}}}" if as_pattern else parquet))
+        if name in _KEPT_BY_HAND and folder.has(f"{name}.csv"):
+            return read_csv(self.spark, folder / f"{name}.csv", StructType.fromDDL(schema), line_end=None)
+        return _published(self._version_of(folder.path), name)
+
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """An input table with its declared schema."""
-    if isinstance(source, Mapping):
-        return source[name]
-    if name == "export_files" and Folder(spark, source).has_folder(DOWNLOADS):
-        return _landed_files(spark.read, source)
-    path = _path(spark, source, name)
-    if path.endswith(".csv"):
-        return read_csv(spark, path, StructType.fromDDL(INPUT_SCHEMAS[name]), line_end=None)
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+    return Tables(spark, source).read(name)
 
 
 def read_exports(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
     """The export table of each survey."""
-    return {survey: read_table(spark, source, table) for survey, table in EXPORT_TABLES.items()}
-
-
-def stream_table(spark: SparkSession, source: Source, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream of the files that it has and that are added to it."""
-    if isinstance(source, Mapping):
-        return source[name]
-    folder, reader = Folder(spark, source), spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark passes over files that are dated a week before the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    if name == "export_files" and folder.has_folder(DOWNLOADS):
-        return _landed_files(reader, source)
-    entry = f"{name}.parquet"
-    # A file stream takes a folder or a glob pattern, but not the path of a single file.
-    return reader.schema(INPUT_SCHEMAS[name]).parquet(folder / (entry if folder.has_folder(entry) else f"{{{entry}}}"))
-
-
-def fingerprint(spark: SparkSession, folder: str, names: Iterable[str]) -> str:
-    """A text that changes when a file of these tables is added, dropped or rewritten. No content is read."""
-    paths = [_path(spark, folder, name) for name in names]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return f"{count}:{digest}"
+    tables = Tables(spark, source)
+    return {survey: tables.read(name) for survey, name in EXPORT_TABLES.items()}
 
 
-def _path(spark: SparkSession, folder: str, name: str) -> str:
-    as_csv = name in _KEPT_BY_HAND and Folder(spark, folder).has(f"{name}.csv")
-    return f"{folder}/{name}.{'csv' if as_csv else 'parquet'}"
+def _published(version: Version, name: str) -> DataFrame | None:
+    table = next((table for table in _PUBLISHED_AS.get(name, (name,)) if table in version), None)
+    return table and version.read(table).select(StructType.fromDDL(INPUT_SCHEMAS[name]).names)
 
 
-def _landed_files(reader, folder: str) -> DataFrame:
+def _landed_files(reader: _Reader, path: str) -> DataFrame:
     """Downloads on disk as rows of `export_files`.
 
     Folders between the survey and the file name, such as one per day, keep repeated downloads of one
@@ -79,16 +121,12 @@ def _landed_files(reader, folder: str) -> DataFrame:
     surveys = "|".join(EXPORT_TABLES)
     layout = f"^.*/{DOWNLOADS}/([^/]+)/({surveys})/(?:.*/)?([^/]+)$"
     territory, survey, name = (F.regexp_extract("path", layout, group) for group in (1, 2, 3))
-    files = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
-    return (
-        files.load(f"{folder}/{DOWNLOADS}")
-        .where(F.col("path").rlike(layout))
-        .select(
-            F.xxhash64("path").alias("file_id"),
-            F.concat_ws("/", territory, survey, name).alias("file_name"),
-            territory.alias("territory"),
-            survey.alias("survey"),
-            F.col("modificationTime").alias("landed_at"),
-            "content",
-        )
+    files = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True).load(path)
+    return files.where(F.col("path").rlike(layout)).select(
+        F.xxhash64("path").alias("file_id"),
+        F.concat_ws("/", territory, survey, name).alias("file_name"),
+        territory.alias("territory"),
+        survey.alias("survey"),
+        F.col("modificationTime").alias("landed_at"),
+        "content",
     )

@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from highseason.functions import cells
 from highseason.operators import exports
 from highseason.operators.revisions import periods_in
-from highseason.session import cached, run_together
+from highseason.session import run_together
 from highseason.sources import downloads
 from highseason.sources.layouts import ARRIVALS, HOTELS, SPENDING
 from highseason.sources.outputs import Draft
-from highseason.sources.schemas import REGION_MONTH
-from highseason.sources.tables import Source, read_table, stream_table
+from highseason.sources.tables import Source, Tables, read_table
 from highseason.streaming.runner import CATCH_UP, Pace, maintain
 
 
@@ -51,32 +50,31 @@ def _follow_downloads(
     in_force, held_rows, rejects = (f"{table}_{part}" for part in ("downloads", "rows", "rejects"))
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        renewed = _renewals(batch, draft.read(in_force) if in_force in draft else None)
+        renewed = draft.stage("renewed", _renewals(batch, draft.read(in_force) if in_force in draft else None))
         files = batch.where(F.col("survey").isin(*surveys)).join(renewed, "file_id", "left_semi")
-        lines = downloads.read_lines(files).withColumn("date_key", cells.parse_period("periodo"))
+        lines = draft.stage("lines", downloads.read_lines(files).withColumn("date_key", cells.parse_period("periodo")))
+        rows = lines.where("reason IS NULL AND date_key IS NOT NULL").drop("text")
+        touched = periods_in(rows.select("date_key").union(renewed.select(F.explode("months_before"))))
 
         def swapped(name: str, new: DataFrame, months: list[int] | None = None) -> DataFrame:
             if name not in draft:
                 return new
             return new.unionByName(draft.read(name, months).join(renewed, "file_name", "left_anti"))
 
-        with cached(renewed), cached(lines):
-            rows = lines.where("reason IS NULL AND date_key IS NOT NULL").drop("text")
-            covered = rows.groupBy("file_id").agg(F.collect_set("date_key").alias("months"))
-            entries = renewed.drop("months_before").join(covered, "file_id", "left")
-            touched = periods_in(rows.select("date_key").union(renewed.select(F.explode("months_before"))))
-            current = swapped(held_rows, rows, touched)
-            labels = read_table(spark, source, "region_labels")
-            fact = build_fact(*(downloads.export_rows(current, survey) for survey in surveys), labels)
-            writes = [
-                partial(draft.write_periods, table, fact.sortWithinPartitions(*REGION_MONTH), touched),
-                partial(draft.write_periods, held_rows, current.sortWithinPartitions("date_key"), touched),
-                partial(draft.write, in_force, swapped(in_force, entries)),
-                partial(draft.write, rejects, swapped(rejects, downloads.rejects(lines))),
-            ]
-            run_together(spark, writes)
-
-    return maintain(table, stream_table(spark, source, "export_files", pace.files_per_batch), apply, output, pace)
+        covered = rows.groupBy("file_id").agg(F.collect_set("date_key").alias("months"))
+        entries = renewed.drop("months_before").join(covered, "file_id", "left")
+        current = swapped(held_rows, rows, touched)
+        by_survey = (downloads.export_rows(current, survey) for survey in surveys)
+        fact = build_fact(*by_survey, read_table(spark, source, "region_labels"))
+        writes = [
+            partial(draft.write_periods, table, fact.sortWithinPartitions("date_key"), touched),
+            partial(draft.write_periods, held_rows, current.sortWithinPartitions("date_key"), touched),
+            partial(draft.write, in_force, swapped(in_force, entries)),
+            partial(draft.write, rejects, swapped(rejects, downloads.rejects(lines))),
+        ]
+        run_together(spark, writes)
+
+    return maintain(table, Tables(spark, source).stream("export_files", pace.files_per_batch), apply, output, pace)
 
 
 def _renewals(batch: DataFrame, in_force: DataFrame | None) -> DataFrame:

@@ -29,7 +29,7 @@ from highseason.sources.schemas import (
     ROUNDING_GAP,
 )
 from highseason.sources.star import Star
-from highseason.sources.tables import Source, read_table, stream_table
+from highseason.sources.tables import Source, Tables, read_table
 from highseason.streaming.runner import CATCH_UP, Pace, maintain, maintain_by_key
 
 _MICROS_PER_SECOND = 1_000_000
@@ -160,7 +160,7 @@ def stream_decline_alerts(
 
 
 def _feed(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:
-    return stream_table(spark, source, "hotel_releases", pace.files_per_batch)
+    return Tables(spark, source).stream("hotel_releases", pace.files_per_batch)
 
 
 def _all_guests(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:

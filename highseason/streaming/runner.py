@@ -68,7 +68,7 @@ def maintain_by_key(
 ) -> DataFrame:
     """Upsert the rows that a streaming aggregation updates, rewriting only the periods they fall in.
 
-    Each batch is first written as `<table>_updates`, so that the state is advanced exactly once.
+    Each batch is staged first, so that the aggregation runs once however often its updates are read.
 
     Args:
         keys: The key of the aggregation and of the table. The first is a month or a year.
@@ -78,8 +78,7 @@ def maintain_by_key(
     period = keys[0]
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        draft.write(f"{table}_updates", batch)
-        updates = draft.read(f"{table}_updates")
+        updates = draft.stage("updates", batch)
         periods = periods_in(updates, period)
         rows = complete(updates, periods)
         if table in draft:

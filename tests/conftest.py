@@ -10,6 +10,8 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
+    # The tests run thousands of tiny stages, for which the JVM's quick compiler alone is much faster.
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=300m")
     session = start_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.sql.ui.retainedExecutions": "10"})
     session.sparkContext.setLogLevel("ERROR")
     yield session

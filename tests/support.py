@@ -119,7 +119,7 @@ def _utc(value):
 
 def _order(row: dict):
     values = [value.normalize() if isinstance(value, Decimal) else value for value in row.values()]
-    exact = [str(value) for value in values if not isinstance(value, float)]
+    exact = ["" if isinstance(value, float) else repr(value) for value in values]
     return exact, [round(value, 4) for value in values if isinstance(value, float)]
 
 

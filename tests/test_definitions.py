@@ -19,7 +19,7 @@ def results(request, spark):
         return rows_of(JOBS[job](spark.newSession(), folder))
 
     cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {
             (case["job"], case["data"]): pool.submit(run, case["job"], request.getfixturevalue(case["data"]))
             for case in cases
