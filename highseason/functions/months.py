@@ -3,10 +3,6 @@
 Every date attribute follows from the key, so no job has to join the date dimension.
 """
 
-from functools import reduce
-from itertools import groupby
-from operator import or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -74,10 +70,10 @@ def season_label(settings: Settings, month: ColumnOrName = "month") -> Column:
 
 def in_years(*years: int) -> Column:
     """Whether `date_key` lies in one of the years, as key ranges that reach the Parquet scan."""
-    key = F.col("date_key")
-    runs = groupby(enumerate(sorted(set(years))), lambda numbered: numbered[1] - numbered[0])
-    spans = [[year for _, year in run] for _, run in runs]
-    return reduce(or_, (key.between(span[0] * 100 + 1, span[-1] * 100 + 12) for span in spans), F.lit(False))
+    firsts = sorted({year for year in years if year - 1 not in years})
+    lasts = sorted({year for year in years if year + 1 not in years})
+    ranges = [f"(date_key >= {first}01 AND date_key <= {last}12)" for first, last in zip(firsts, lasts)]
+    return F.expr(" OR ".join(ranges) or "false")
 
 
 def from_year(year: int) -> Column:

@@ -2,7 +2,8 @@
 
 Rows are typed and narrowed before anything is shuffled. The label table grows with the regions, so
 it carries no broadcast hint: Spark broadcasts it while it is small, and beyond that shuffles both
-sides and splits the partitions of hot labels.
+sides and splits the partitions of hot labels. Any further column of the labels, such as a second key of
+the region, is carried into the facts, which spares them another join.
 """
 
 from collections.abc import Mapping
@@ -14,7 +15,7 @@ from highseason.functions import cells, months
 from highseason.functions.columns import first_match, sum_where
 from highseason.sources import layouts
 from highseason.sources.layouts import ARRIVALS, HOTELS, SPENDING
-from highseason.sources.schemas import CELL, HOTEL_MEASURES, INTERNATIONAL_MEASURES, PUBLISHED_AVERAGES, REGION_MONTH
+from highseason.sources.schemas import CELL, HOTEL_MEASURES, PUBLISHED_AVERAGES, REGION_MONTH
 
 # The typed columns of a row, and the fault of a row that lacks one, in the order they are checked.
 FAULTS = {
@@ -31,7 +32,7 @@ def with_region_key(export: DataFrame, labels: DataFrame, survey: str) -> DataFr
     label = cells.strip_code("region_label")
     if survey == HOTELS:
         label = F.coalesce(label, F.lit(layouts.WHOLE_TERRITORY))
-    known = labels.selectExpr("territory AS known_in", "raw_label", "region_key")
+    known = labels.withColumnRenamed("territory", "known_in")
     # No known label is null. With plain equality Spark would clean each label twice, once to test for null.
     matches = F.expr("territory = known_in AND label <=> raw_label")
     return export.withColumn("label", label).join(known, matches, "left").drop("label", "known_in", "raw_label")
@@ -67,21 +68,21 @@ def hotel_fact(export: DataFrame, labels: DataFrame) -> DataFrame:
     """Travellers and nights per cell. A withheld figure counts as 0, and a metric without a row is null."""
     rows = _figures(export, labels, HOTELS)
     measure, value = F.col("measure"), F.coalesce("value", F.lit(0))
-    return rows.groupBy(*CELL).agg(
+    return rows.groupBy(*CELL, *_carried(labels)).agg(
         *(sum_where(measure == name, value).cast("long").alias(name) for name in HOTEL_MEASURES)
     )
 
 
 def arrivals(export: DataFrame, labels: DataFrame) -> DataFrame:
     """Tourists by month and region, one row for each usable row of the export."""
-    return _figures(export, labels, ARRIVALS).select(*REGION_MONTH, F.col("value").cast("long").alias("tourists"))
+    return _figures(export, labels, ARRIVALS).selectExpr(*REGION_MONTH, *_carried(labels), "bigint(value) AS tourists")
 
 
 def spending(export: DataFrame, labels: DataFrame) -> DataFrame:
     """The four spending measures per month and region. A repeated cell takes its mean."""
     rows = _figures(export, labels, SPENDING)
     value = {name: F.when(F.col("measure") == name, F.col("value")) for name in layouts.METRICS[SPENDING].values()}
-    means = rows.groupBy(*REGION_MONTH).agg(
+    means = rows.groupBy(*REGION_MONTH, *_carried(labels)).agg(
         (F.sum(value["spend_meur"]) / F.count(value["spend_meur"])).cast("decimal(20,8)").alias("spend_meur"),
         *(F.avg(value[name].cast("double")).alias(name) for name in PUBLISHED_AVERAGES),
     )
@@ -97,10 +98,10 @@ def international_fact(arrivals_export: DataFrame, spending_export: DataFrame, l
     """
     tourists, spend = arrivals(arrivals_export, labels), spending(spending_export, labels)
     same_cell = (months.ordinal() == months.ordinal("spent_in")) & F.expr("region_key = spent_at")
-    renamed = spend.withColumnsRenamed({"date_key": "spent_in", "region_key": "spent_at"})
+    renamed = spend.withColumnsRenamed({"date_key": "spent_in", "region_key": "spent_at"}).drop(*_carried(labels))
     matched = tourists.join(renamed, same_cell, "left")
     spend_alone = spend.join(tourists.select(*REGION_MONTH).distinct(), list(REGION_MONTH), "left_anti")
-    return matched.unionByName(spend_alone, allowMissingColumns=True).select(*REGION_MONTH, *INTERNATIONAL_MEASURES)
+    return matched.drop("spent_in", "spent_at").unionByName(spend_alone, allowMissingColumns=True)
 
 
 def rows_in_facts(by_survey: Mapping[str, DataFrame], labels: DataFrame) -> list[DataFrame]:
@@ -109,6 +110,10 @@ def rows_in_facts(by_survey: Mapping[str, DataFrame], labels: DataFrame) -> list
     return [rows[HOTELS], rows[ARRIVALS], rows[SPENDING].where("value IS NOT NULL")]
 
 
+def _carried(labels: DataFrame) -> list[str]:
+    return [name for name in labels.columns if name not in ("territory", "raw_label", "region_key")]
+
+
 def _is_figure(survey: str) -> Column:
     """Provinces are already counted in their region, and other data types are derived from the figure."""
     if survey == HOTELS:

@@ -16,6 +16,8 @@ from highseason.sources.tables import Source, read_exports, read_table
 
 # Sketches of 2^14 hashes count exactly up to that size, and beyond it with a standard error of 0.8%.
 _SKETCH_BITS = 14
+# A large territory has sketches from very many input splits, so they are merged in two steps.
+_SKETCHES_PER_MERGE = 1000
 
 
 def detect_file_encodings(spark: SparkSession, source: Source) -> DataFrame:
@@ -208,31 +210,33 @@ def reconcile_provinces(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_export_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Size up each territory's exports in one pass: exact rows, estimated labels, periods and cells."""
-    profiles = {}
+    """Size up each territory's exports in one pass: exact rows, estimated labels, periods and cells.
+
+    A theta sketch keeps the smallest hashes it has seen, so neither repeats nor row order move it.
+    """
+    hashes = {}
     for survey, export in read_exports(spark, source).items():
         address = [name for name in HEADERS[survey] if name != "total"]
-        # A hash skips nulls, so the flags keep a value from matching the same value one column on.
-        cell = F.xxhash64(*address, *(F.isnull(name) for name in address))
-        profiles[survey] = export.select("territory", "region_label", "periodo", cell.alias("cell"))
+        hashes[survey] = export.select(
+            "territory",
+            F.when(F.isnotnull("region_label"), F.xxhash64("region_label")).alias("distinct_labels"),
+            F.when(F.isnotnull("periodo"), F.xxhash64("periodo")).alias("distinct_periods"),
+            # A hash skips nulls, so the flags keep a value from matching the same value one column on.
+            F.xxhash64(*address, *map(F.isnull, address)).alias("distinct_cells"),
+        )
+    counted = ("distinct_labels", "distinct_periods", "distinct_cells")
     return (
-        _stacked(profiles)
+        _stacked(hashes)
+        .groupBy("territory", "survey", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .agg(F.count("*").alias("rows"), *(F.theta_sketch_agg(name, _SKETCH_BITS).alias(name) for name in counted))
         .groupBy("territory", "survey")
         .agg(
-            F.count("*").alias("row_count"),
-            _estimate_distinct("region_label").alias("distinct_labels"),
-            _estimate_distinct("periodo").alias("distinct_periods"),
-            _estimate_distinct("cell").alias("distinct_cells"),
+            F.sum("rows").alias("row_count"),
+            *(F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name) for name in counted),
         )
     )
 
 
-def _estimate_distinct(column: str) -> Column:
-    """A theta sketch keeps the smallest hashes, so neither repeats nor row order move its estimate."""
-    hashed = F.when(F.isnotnull(column), F.xxhash64(column))
-    return F.theta_sketch_estimate(F.theta_sketch_agg(hashed, _SKETCH_BITS))
-
-
 def _stacked(by_survey: dict[str, DataFrame]) -> DataFrame:
     named = (rows.withColumn("survey", F.lit(survey)) for survey, rows in by_survey.items())
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)

@@ -14,6 +14,8 @@ from highseason.sources.schemas import REGION, SERIES
 from highseason.sources.star import Star, StarSource
 
 _PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+# A percentile may be off by one rank in this many.
+_RANK_ACCURACY = 1000
 # Clustering ends when no more than this share of the regions is nearer to another cluster's mean.
 _SETTLED_SHARE = 0.01
 
@@ -191,7 +193,7 @@ def approx_peak_share_quantiles(spark: SparkSession, source: StarSource, setting
     """Give yearly benchmarks of seasonality: percentiles of the peak share of islands and other regions."""
     star = Star.open(spark, source)
     shares = annual.complete_years(star.all_guest_figures, settings).join(star.members, "region_key")
-    percentiles = F.percentile_approx("peak_share_pct", list(_PERCENTILES.values()))
+    percentiles = F.percentile_approx("peak_share_pct", list(_PERCENTILES.values()), _RANK_ACCURACY)
     return shares.groupBy("year", "is_island").agg(
         F.count("*").alias("region_count"), *(percentiles[at].alias(name) for at, name in enumerate(_PERCENTILES))
     )

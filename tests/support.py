@@ -3,7 +3,6 @@
 import math
 import uuid
 from contextlib import contextmanager
-from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -59,8 +58,8 @@ def defined_rows(folder, job) -> list[dict]:
 
 def rows_of(frame) -> list[dict]:
     """A DataFrame's rows, with times in UTC."""
-    rows = [row.asDict(recursive=True) for row in frame.collect()]
-    return [{name: _utc(value) for name, value in row.items()} for row in rows]
+    table = frame.toArrow()
+    return table.cast(pa.schema(map(_without_zone, table.schema))).to_pylist()
 
 
 def by_key(frame, *key) -> dict:
@@ -113,8 +112,8 @@ def configured(spark, options):
                 spark.conf.set(name, value)
 
 
-def _utc(value):
-    return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
+def _without_zone(field: pa.Field) -> pa.Field:
+    return field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field
 
 
 def _order(row: dict):

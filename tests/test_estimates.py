@@ -8,7 +8,7 @@ import pytest
 
 from highseason.plans import intake, seasonality
 from highseason.sources.layouts import EXPORT_TABLES
-from tests.support import by_key, configured, defined_rows, query, series_rows, write_tables
+from tests.support import add_rows, by_key, configured, defined_rows, query, series_rows, write_tables
 
 
 def complete_profiles(folder) -> dict[tuple, np.ndarray]:
@@ -32,12 +32,14 @@ def test_small_exports_are_profiled_exactly(spark, awkward_data):
     assert {key: row[2:] for key, row in found.items()} == expected
 
 
-def test_a_large_export_is_estimated_closely_and_repeats_change_nothing(spark, tmp_path):
+def test_a_large_export_is_estimated_closely_and_repeats_change_nothing(spark, tmp_path, monkeypatch):
     rows = [("Norte", f"label {number}", "Dato base", None, "1") for number in range(100_000)]
-    once, repeated = (
-        intake.approx_export_profile(spark, write_tables(tmp_path / str(len(export)), arrivals_export=export)).first()
-        for export in (rows, rows[::-2] + rows)
-    )
+    once = intake.approx_export_profile(spark, write_tables(tmp_path / "once", arrivals_export=rows)).first()
+
+    scattered = write_tables(tmp_path / "scattered", arrivals_export=rows[::-2] + rows[:30_000])
+    add_rows(scattered, "arrivals_export", rows[30_000:])
+    monkeypatch.setattr(intake, "_SKETCHES_PER_MERGE", 1)
+    repeated = intake.approx_export_profile(spark, scattered).first()
     assert (once.row_count, repeated.row_count) == (100_000, 150_000)
     assert once[3:] == repeated[3:] == pytest.approx((100_000, 0, 100_000), rel=0.03)
 

@@ -1,4 +1,6 @@
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -12,17 +14,27 @@ from highseason.streaming.runner import Pace
 from tests import awkward
 from tests.support import add_rows, assert_same_rows, configured, defined_rows, rows_of, write_tables
 
+STREAMS = [name for name in JOBS if name.startswith("stream_")]
 NOON = datetime(2026, 8, 1, 12, tzinfo=UTC)
 
 
-@pytest.mark.parametrize("job", [name for name in JOBS if name.startswith("stream_")])
-def test_batches_in_any_order_with_a_stop_give_the_defined_result(spark, tmp_path, output, monkeypatch, job):
-    """The stream stops after publishing its second batch but before Spark notes that, so that batch comes twice."""
-    tables = awkward.tables(seed=3)
+def run_with_a_stop(spark, job: str, folder: Path) -> tuple[list[dict], list[dict]]:
+    """Feed a stream in shuffled thirds, with a stop after the second. Return its rows and the defined ones."""
+    tables, output = awkward.tables(seed=3), folder / "output"
     feed = "export_files" if job.endswith("_files") else "hotel_releases"
     rows = Random(0).sample(tables[feed], len(tables[feed]))
-    source = write_tables(tmp_path / "input", **tables | {feed: rows[0::3]})
+    source = write_tables(folder / "input", **tables | {feed: rows[0::3]})
     add_rows(source, feed, rows[1::3])
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        JOBS[job](spark, source, str(output), Pace(files_per_batch=1))
+
+    add_rows(source, feed, rows[2::3])
+    return rows_of(JOBS[job](spark, source, str(output))), defined_rows(source, job)
+
+
+@pytest.fixture(scope="module")
+def restarted(spark, tmp_path_factory) -> dict[str, Future]:
+    """All streams, each stopped after publishing its second batch but before Spark notes that, so it comes twice."""
     create_text = Folder.create_text
 
     def publish_and_stop(folder, name, text):
@@ -30,12 +42,14 @@ def test_batches_in_any_order_with_a_stop_give_the_defined_result(spark, tmp_pat
         if name.endswith("2.json"):
             raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(STREAMS)) as pool:
         patch.setattr(Folder, "create_text", publish_and_stop)
-        JOBS[job](spark, source, output, Pace(files_per_batch=1))
+        return {job: pool.submit(run_with_a_stop, spark, job, tmp_path_factory.mktemp(job)) for job in STREAMS}
 
-    add_rows(source, feed, rows[2::3])
-    assert_same_rows(rows_of(JOBS[job](spark, source, output)), defined_rows(source, job))
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_batches_in_any_order_with_a_stop_give_the_defined_result(restarted, job):
+    assert_same_rows(*restarted[job].result())
 
 
 def test_a_revision_withdraws_an_alert_and_a_late_release_does_not_bring_it_back(spark, tmp_path, output):
