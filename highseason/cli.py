@@ -22,10 +22,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = JOBS[options.job]
     keywords = _keywords(job, options)
     result = job(start_session(options.master), options.source, **keywords)
+    if options.focus is not None and "focus" not in keywords:
+        result = result.where(result["region_key"] == options.focus)
     if options.output and "output" not in keywords:
         result = publish_table(options.output, options.job, result)
     if options.show:
-        result.show(options.show, truncate=40)
+        (result.orderBy(*options.order_by) if options.order_by else result).show(options.show, truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -38,12 +40,16 @@ def _parser() -> argparse.ArgumentParser:
         option("source", nargs="+", help="folders of input tables or of earlier outputs; the first with a table wins")
         option("--output", help="the folder to publish to")
         option("--show", type=int, default=20, metavar="ROWS", help="how many rows of the result to print")
+        option("--order-by", nargs="+", metavar="COLUMN", help="the order in which to print them")
+        option("--focus", type=int, metavar="REGION_KEY", help="the one region to report on")
         option("--master", help="the Spark master, if spark-submit does not set it")
         if "settings" in takes:
             option("--base-year", type=int, default=DEFAULTS.base_year)
             option("--report-year", type=int, default=DEFAULTS.report_year)
-        if "focus" in takes:
-            option("--focus", type=int, metavar="REGION_KEY")
+        if "against" in takes:
+            option("--against", type=int, metavar="REGION_KEY")
+        if "year" in takes:
+            option("--year", type=int)
         if "moment" in takes:
             option("--moment", type=datetime.fromisoformat, help="a time such as 2026-07-01T00:00Z")
         if "statements" in takes:

@@ -64,10 +64,10 @@ def with_outcome(export: DataFrame, labels: DataFrame, survey: str) -> DataFrame
     return rows.select(*export.columns, first_match(cases).otherwise("ok").alias("outcome"))
 
 
-def hotel_fact(export: DataFrame, labels: DataFrame) -> DataFrame:
-    """Travellers and nights per cell. A withheld figure counts as 0, and a metric without a row is null."""
+def hotel_fact(export: DataFrame, labels: DataFrame, withheld: int | None = 0) -> DataFrame:
+    """Travellers and nights per cell. A missing number counts as `withheld`; a metric without a row is null."""
     rows = _figures(export, labels, HOTELS)
-    measure, value = F.col("measure"), F.coalesce("value", F.lit(0))
+    measure, value = F.col("measure"), F.coalesce("value", F.lit(withheld))
     return rows.groupBy(*CELL, *_carried(labels)).agg(
         *(sum_where(measure == name, value).cast("long").alias(name) for name in HOTEL_MEASURES)
     )

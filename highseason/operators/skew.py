@@ -40,7 +40,8 @@ def look_up(links: DataFrame, table: DataFrame, key: str) -> DataFrame:
         return links.join(table, key)
     salted = links.withColumn("_salt", F.pmod(F.hash(*links.columns), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [key, "_salt"]).drop("_salt")
+    # If Spark broadcast the links, all copies of a hot row would meet theirs in the task that made them.
+    return salted.join(copied.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
 def with_partner(

@@ -3,7 +3,7 @@
 A source is one place or a list of places, of which the first that has a table supplies it. A place is
 
 - a folder that holds tables as `<name>.parquet`, each a file or a folder of files,
-- the output folder of a load or a merge, or one version of it, or
+- the output folder of a load, a merge or a report model, or one version of it, or
 - a mapping from table names to DataFrames.
 
 Instead of the table `export_files`, a folder may hold the downloads themselves, as
@@ -108,8 +108,13 @@ def read_exports(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
 
 
 def _published(version: Version, name: str) -> DataFrame | None:
-    table = next((table for table in _PUBLISHED_AS.get(name, (name,)) if table in version), None)
-    return table and version.read(table).select(StructType.fromDDL(INPUT_SCHEMAS[name]).names)
+    schema = StructType.fromDDL(INPUT_SCHEMAS[name])
+    for table in _PUBLISHED_AS.get(name, (name,)):
+        if table in version:
+            return version.read(table).select(schema.names)
+        if f"csv/{table}" in version.exports:
+            return read_csv(version.spark, version.export_path(f"csv/{table}"), schema)
+    return None
 
 
 def _landed_files(reader: _Reader, path: str) -> DataFrame:

@@ -33,13 +33,14 @@ def write_tables(folder, **tables) -> str:
 
 
 def add_rows(folder, name, rows) -> None:
-    """Add one file to an input table."""
+    """Add one file to an input table. It appears whole, as a running stream requires."""
     fields = [field.split() for field in INPUT_SCHEMAS[name].split(", ")]
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), table / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(pa.Table.from_pylist(records, schema), table / "_incoming")
+    (table / "_incoming").rename(table / f"{uuid.uuid4().hex}.parquet")
 
 
 def query(folder, sql) -> list[dict]:

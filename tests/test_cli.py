@@ -22,6 +22,12 @@ def test_the_result_of_an_analysis_is_published_under_its_name(spark, awkward_da
     assert_same_rows(rows_of(Output(spark, output).current().read("evaluate_measures")), expected)
 
 
+def test_any_analysis_can_be_narrowed_to_one_region(spark, awkward_data, output):
+    main(["compare_series", awkward_data, "--output", output, "--focus", "2", "--against", "10", "--order-by", "date"])
+    lines = Output(spark, output).current().read("compare_series").select("region_key", "role", "series_name")
+    assert set(lines.collect()) == {(2, "focus", 'Isla, "la Alta"'), (2, "comparison", "")}
+
+
 def test_statements_run_in_order(spark, awkward_data, capsys):
     define = "CREATE OR REPLACE TEMP VIEW foreign_guests AS SELECT market FROM dim_market WHERE market_key = 3"
     main(["sql_over_star", awkward_data, "--sql", define, "--sql", "SELECT * FROM foreign_guests"])

@@ -3,7 +3,7 @@
 import pytest
 
 from highseason import Output, Season, Settings
-from highseason.plans import questions, study
+from highseason.plans import dashboard, questions, seasonality, study
 from highseason.sources.tables import read_table
 from tests.support import by_key, series_rows, write_tables
 
@@ -38,6 +38,20 @@ def test_seasonality(spark, panel):
     assert [rows[key][3:] for key in (SUMMER, TOTAL, FLAT)] == [(63.1, 14.7, 1), (33.3, 1.0, 2), (33.3, 1.0, 3)]
 
 
+def test_a_flat_year_has_no_concentration(spark, panel):
+    rows = by_key(seasonality.seasonal_concentration(spark, panel), "region_key", "year")
+    assert rows[FLAT, 2025].gini == 0
+    nights = NIGHTS[SUMMER, 2019]
+    gini = sum(abs(one - other) for one in nights for other in nights) / (2 * 12 * sum(nights))
+    assert rows[SUMMER, 2019][4:] == pytest.approx((gini, 7, 20.0))
+
+
+def test_profiles_for_a_chosen_year_and_region(spark, panel):
+    rows = by_key(dashboard.compare_seasonal_profiles(spark, panel, against=SUMMER, year=2019), "region_key", "month")
+    assert {key for key, _ in rows} == {TOTAL, SUMMER, FLAT}
+    assert rows[FLAT, 7] == pytest.approx((FLAT, 2019, 7, 100 / 12, SUMMER, 20.0))
+
+
 def test_findings_for_a_focus_region(spark, panel, output):
     (finding,) = study.destination_study(spark, panel, output, focus=SUMMER).collect()
     assert finding[4:9] == pytest.approx((20.3, 63.1, 122.0, 10.0, 50.0))

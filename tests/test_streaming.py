@@ -1,3 +1,4 @@
+import time
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -77,6 +78,24 @@ def test_a_rejected_download_withdraws_the_rows_of_the_one_before(spark, tmp_pat
     assert (reject.file_id, reject.reason) == (1, "missing_columns")
 
 
+def test_a_running_stream_takes_in_files_as_they_come(spark, tmp_path, output):
+    source = write_tables(tmp_path / "input", hotel_releases=[(1, 202607, 2, 1, 1, 30, NOON, NOON)])
+    parts = [(market_key, 202607, 2, market_key, 1, 15, NOON, NOON) for market_key in (2, 3)]
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(releases.stream_market_reconciliation, spark, source, output, Pace(every="1 second"))
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            assert Output(spark, output).current().read("market_reconciliation").first().status == "incomplete"
+            add_rows(source, "hotel_releases", parts)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert [row.status for row in running.result().collect()] == ["ok"]
+
+
 def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path, output):
     (tmp_path / "hotel_releases.parquet").mkdir()
     assert releases.stream_current_figures(spark, str(tmp_path), output).collect() == []
