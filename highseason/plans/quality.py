@@ -1,5 +1,7 @@
 """Checks of the stored facts: grain, gaps, and parts against their totals."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,24 @@ from highseason.sources.star import Star, StarSource
 _MEASURES = {"hotel": HOTEL_MEASURES, "international": INTERNATIONAL_MEASURES}
 
 
+class _Check(NamedTuple):
+    """A check with one value per territory: the column that feeds it, and the aggregate that rolls it up."""
+
+    name: str
+    subject: str
+    column: str
+    aggregate: str = "coalesce(sum({}), 0)"
+
+
+_CHECKS = [
+    *(_Check("rows", fact, f"{fact}_count") for fact in _MEASURES),
+    _Check("extent", "first", "first_key", "min({})"),
+    _Check("extent", "last", "last_key", "max({})"),
+    *(_Check("missing", f"{fact}.{name}", f"missing_{name}") for fact, names in _MEASURES.items() for name in names),
+    _Check("max_gap", "overnight_stays", "relative_gap", "max({})"),
+]
+
+
 def run_quality_checks(
     spark: SparkSession, source: StarSource, output: str | None = None, last_years: int = 4
 ) -> DataFrame:
@@ -32,21 +52,14 @@ def run_quality_checks(
     star = Star.open(spark, source)
     hotel = _nights_by_market(star.hotel, *_row_counts("hotel"))
     international = star.international.groupBy("region_key").agg(*_row_counts("international"))
-    rows = star.with_region(hotel.unionByName(international, allowMissingColumns=True))
-
-    counters = [f"{fact}_{name}" for fact, measures in _MEASURES.items() for name in ("count", *measures)]
-    carried = [
-        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counters),
-        F.expr("min(first_key) AS first_key"),
-        F.expr("max(last_key) AS last_key"),
-        F.expr("max(relative_gap) AS relative_gap"),
-    ]
+    rolled_up = [F.expr(check.aggregate.format(check.column)).alias(check.column) for check in _CHECKS]
     territories = (
-        rows.selectExpr("*", "date_key AS first_key", "date_key AS last_key")
+        star.with_region(hotel.unionByName(international, allowMissingColumns=True))
+        .selectExpr("*", "date_key AS first_key", "date_key AS last_key")
         .groupBy("territory", months.year_of().alias("year"))
-        .agg(*carried, F.expr("bit_count(bit_or(shiftleft(1, date_key % 100))) AS months"))
+        .agg(*rolled_up, F.expr("bit_count(bit_or(shiftleft(1, date_key % 100))) AS months"))
         .groupBy("territory")
-        .agg(*carried, F.expr("collect_list(struct(year, months)) FILTER (WHERE year IS NOT NULL) AS years"))
+        .agg(*rolled_up, F.expr("collect_list(struct(year, months)) FILTER (WHERE year IS NOT NULL) AS years"))
     )
     results = territories.select("territory", F.inline(_as_results(last_years)))
     return publish_table(output, "quality_checks", results.where("check_name <> 'missing' OR value > 0"))
@@ -168,22 +181,18 @@ def _nights_by_market(hotel: DataFrame, *more: Column) -> DataFrame:
 
 def _row_counts(fact: str) -> list[Column]:
     """The number of a fact's rows, and of the nulls in each of its measures."""
-    nulls = (F.expr(f"count_if({name} IS NULL) AS {fact}_{name}") for name in _MEASURES[fact])
+    nulls = (F.expr(f"count_if({name} IS NULL) AS missing_{name}") for name in _MEASURES[fact])
     return [F.expr(f"count(*) AS {fact}_count"), *nulls]
 
 
 def _as_results(last_years: int) -> Column:
     """A territory's aggregates as an array of results."""
-    fixed = [
-        *(("rows", fact, f"{fact}_count") for fact in _MEASURES),
-        ("extent", "first", "first_key"),
-        ("extent", "last", "last_key"),
-        *(("missing", f"{fact}.{name}", f"{fact}_{name}") for fact, names in _MEASURES.items() for name in names),
-        ("max_gap", "overnight_stays", "relative_gap"),
-    ]
-    result = "struct('{}' AS check_name, {} AS subject, double({}) AS value)".format
-    latest = f"slice(sort_array(years, false), 1, {last_years})"
+
+    def result(name: str, subject: Column, value: Column) -> Column:
+        return F.struct(F.lit(name), subject, value).cast("struct<check_name: string, subject: string, value: double>")
+
+    latest_years = F.slice(F.sort_array("years", asc=False), 1, last_years)
     return F.concat(
-        F.array(*(F.expr(result(check, f"'{subject}'", column)) for check, subject, column in fixed)),
-        F.expr(f"transform({latest}, entry -> {result('months_in_year', 'string(entry.year)', 'entry.months')})"),
+        F.array(*(result(check.name, F.lit(check.subject), F.col(check.column)) for check in _CHECKS)),
+        F.transform(latest_years, lambda entry: result("months_in_year", entry["year"], entry["months"])),
     )

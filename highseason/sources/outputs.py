@@ -104,11 +104,14 @@ class Draft(Version):
             self._list(table, rows.select(*columns), f"{folder}/table={table}", "date_key", {})
 
     def write_periods(self, table: str, rows: DataFrame, periods: Collection[int], column: str = "date_key") -> None:
-        """Replace some months or years of a table, if need be by no rows. The others stay where they are."""
+        """Replace some months or years of a table, if need be by no rows. The others stay where they are.
+
+        The files are sorted by period, so that reading some periods skips the Parquet pages of the others.
+        """
         before = self.tables.get(table, {"folder": None, "rewritten": {}})
         remaining = {folder: sorted(set(held) - set(periods)) for folder, held in before["rewritten"].items()}
         rewritten = {folder: held for folder, held in remaining.items() if held}
-        rewritten[self._store(table, rows)] = sorted(periods)
+        rewritten[self._store(table, rows.sortWithinPartitions(column))] = sorted(periods)
         self._list(table, rows, before["folder"], column, rewritten)
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:

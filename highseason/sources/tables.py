@@ -3,7 +3,7 @@
 A source is one place or a list of places, of which the first that has a table supplies it. A place is
 
 - a folder that holds tables as `<name>.parquet`, each a file or a folder of files,
-- the output folder of a load, a merge or a report model, or one version of it, or
+- the output folder of a load, a merge, a stream of downloads or a report model, or one version of it, or
 - a mapping from table names to DataFrames.
 
 Instead of the table `export_files`, a folder may hold the downloads themselves, as
@@ -34,8 +34,8 @@ _BINARY_FILE = "path string, modificationTime timestamp, length long, content bi
 
 # The published tables that can serve as an input table, the most up to date first.
 _PUBLISHED_AS = {
-    "stored_hotel": ("hotel_with_releases", "hotel_from_files", "fact_hotel"),
-    "stored_international": ("fact_international",),
+    "stored_hotel": ("hotel_with_releases", "hotel_from_files", "live_hotel", "fact_hotel"),
+    "stored_international": ("live_international", "fact_international"),
     "regions": ("dim_region",),
 }
 
@@ -68,7 +68,7 @@ class Tables:
         folders = [Folder(self.spark, place) for place in self._places]
         entries = [f"{name}.{kind}" for name in names for kind in ("parquet", "csv")]
         paths = [folder / entry for folder in folders for entry in entries if folder.has(entry)]
-        files = self.spark.read.schema(_BINARY_FILE).load(paths, "binaryFile")
+        files = self.spark.read.schema(_BINARY_FILE).load(paths, "binaryFile", recursiveFileLookup=True)
         summary = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
         return str([*summary, *(self._version_of(folder.path).number for folder in folders)])
 

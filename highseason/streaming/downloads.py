@@ -6,6 +6,7 @@ their rows. A batch swaps the rows of the names it renews and rebuilds only the
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,70 +27,76 @@ def stream_hotel_files(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the fact `live_hotel` equal to a load of the latest download of each hotel file."""
-    return _follow_downloads(spark, source, "live_hotel", [HOTELS], exports.hotel_fact, output, pace)
+    return _LiveFact("live_hotel", [HOTELS], exports.hotel_fact, source).follow(spark, output, pace)
 
 
 def stream_international_files(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the fact `live_international`, completing a month whenever its other survey arrives."""
-    surveys = [ARRIVALS, SPENDING]
-    return _follow_downloads(spark, source, "live_international", surveys, exports.international_fact, output, pace)
-
-
-def _follow_downloads(
-    spark: SparkSession,
-    source: Source,
-    table: str,
-    surveys: Sequence[str],
-    build_fact: Callable[..., DataFrame],
-    output: str | None,
-    pace: Pace,
-) -> DataFrame:
-    """Maintain `table`, and beside it `<table>_downloads`, `<table>_rows` and `<table>_rejects`."""
-    in_force, held_rows, rejects = (f"{table}_{part}" for part in ("downloads", "rows", "rejects"))
+    fact = _LiveFact("live_international", [ARRIVALS, SPENDING], exports.international_fact, source)
+    return fact.follow(spark, output, pace)
 
-    def apply(batch: DataFrame, draft: Draft) -> None:
-        renewed = draft.stage("renewed", _renewals(batch, draft.read(in_force) if in_force in draft else None))
-        files = batch.where(F.col("survey").isin(*surveys)).join(renewed, "file_id", "left_semi")
-        lines = draft.stage("lines", downloads.read_lines(files).withColumn("date_key", cells.parse_period("periodo")))
-        rows = lines.where("reason IS NULL AND date_key IS NOT NULL").drop("text")
-        touched = periods_in(rows.select("date_key").union(renewed.select(F.explode("months_before"))))
 
-        def swapped(name: str, new: DataFrame, months: list[int] | None = None) -> DataFrame:
-            if name not in draft:
-                return new
-            return new.unionByName(draft.read(name, months).join(renewed, "file_name", "left_anti"))
+@dataclass(frozen=True)
+class _LiveFact:
+    """A fact `table` that `build` makes from the exports of some `surveys` and the labels.
 
-        covered = rows.groupBy("file_id").agg(F.collect_set("date_key").alias("months"))
-        entries = renewed.drop("months_before").join(covered, "file_id", "left")
-        current = swapped(held_rows, rows, touched)
-        by_survey = (downloads.export_rows(current, survey) for survey in surveys)
-        fact = build_fact(*by_survey, read_table(spark, source, "region_labels"))
-        writes = [
-            partial(draft.write_periods, table, fact.sortWithinPartitions("date_key"), touched),
-            partial(draft.write_periods, held_rows, current.sortWithinPartitions("date_key"), touched),
-            partial(draft.write, in_force, swapped(in_force, entries)),
-            partial(draft.write, rejects, swapped(rejects, downloads.rejects(lines))),
-        ]
-        run_together(spark, writes)
+    Three tables go with it, each with rows by `file_name`: `<table>_downloads` has the latest download
+    of each name and the months it covers, `<table>_rows` its rows and `<table>_rejects` its rejects.
+    """
 
-    return maintain(table, Tables(spark, source).stream("export_files", pace.files_per_batch), apply, output, pace)
+    table: str
+    surveys: Sequence[str]
+    build: Callable[..., DataFrame]
+    source: Source
 
+    def follow(self, spark: SparkSession, output: str | None, pace: Pace) -> DataFrame:
+        landing = Tables(spark, self.source).stream("export_files", pace.files_per_batch)
+        return maintain(self.table, landing, self._apply, output, pace)
 
-def _renewals(batch: DataFrame, in_force: DataFrame | None) -> DataFrame:
-    """The batch's downloads that are now the latest of their name, and the months of those they replace.
+    def _apply(self, batch: DataFrame, draft: Draft) -> None:
+        renewed = draft.stage("renewed", self._renewals(batch, draft))
+        files = batch.where(F.col("survey").isin(*self.surveys)).join(renewed, "file_id", "left_semi")
+        lines = draft.stage("lines", downloads.read_lines(files).withColumn("date_key", cells.parse_period("periodo")))
+        new_rows = lines.where("reason IS NULL AND date_key IS NOT NULL").drop("text")
+        covered = new_rows.groupBy("file_id").agg(F.collect_set("date_key").alias("months"))
+        touched = periods_in(new_rows.select("date_key").union(renewed.select(F.explode("months_before"))))
 
-    Names of all surveys are tracked, since a download of one survey can replace that of another.
-    """
-    candidates = batch.selectExpr(
-        "file_name", "landed_at", "file_id", "false AS known", "CAST(NULL AS array<int>) AS months"
-    )
-    if in_force is not None:
-        candidates = candidates.unionByName(in_force.withColumn("known", F.lit(True)))
-    return (
-        candidates.groupBy("file_name")
-        .agg(F.max(F.struct("landed_at", "file_id", "known")).alias("latest"), F.max("months").alias("months_before"))
-        .where("NOT latest.known")
-        .select("file_name", "latest.landed_at", "latest.file_id", "months_before")
-    )
+        def swap_in(part: str, new: DataFrame, months: list[int] | None = None) -> DataFrame:
+            if f"{self.table}_{part}" not in draft:
+                return new
+            return new.unionByName(draft.read(f"{self.table}_{part}", months).join(renewed, "file_name", "left_anti"))
+
+        in_force = swap_in("downloads", renewed.drop("months_before").join(covered, "file_id", "left"))
+        rejects = swap_in("rejects", downloads.rejects(lines))
+        rows = swap_in("rows", new_rows, touched)
+        writes = [
+            partial(draft.write, f"{self.table}_downloads", in_force),
+            partial(draft.write, f"{self.table}_rejects", rejects),
+            partial(draft.write_periods, f"{self.table}_rows", rows, touched),
+            partial(draft.write_periods, self.table, self._fact_of(rows), touched),
+        ]
+        run_together(draft.spark, writes)
+
+    def _renewals(self, batch: DataFrame, draft: Draft) -> DataFrame:
+        """The batch's downloads that are now the latest of their name, and the months of those they replace.
+
+        Names of all surveys are tracked, since a download of one survey can replace that of another.
+        """
+        candidates = batch.selectExpr(
+            "file_name", "landed_at", "file_id", "false AS known", "CAST(NULL AS array<int>) AS months"
+        )
+        if f"{self.table}_downloads" in draft:
+            candidates = candidates.unionByName(draft.read(f"{self.table}_downloads").withColumn("known", F.lit(True)))
+        latest = F.max(F.struct("landed_at", "file_id", "known"))
+        return (
+            candidates.groupBy("file_name")
+            .agg(latest.alias("latest"), F.max("months").alias("months_before"))
+            .where("NOT latest.known")
+            .select("file_name", "latest.landed_at", "latest.file_id", "months_before")
+        )
+
+    def _fact_of(self, rows: DataFrame) -> DataFrame:
+        labels = read_table(rows.sparkSession, self.source, "region_labels")
+        return self.build(*(downloads.export_rows(rows, survey) for survey in self.surveys), labels)

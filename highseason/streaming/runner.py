@@ -83,6 +83,6 @@ def maintain_by_key(
         rows = complete(updates, periods)
         if table in draft:
             rows = replace_rows(draft.read(table, periods), rows, keys)
-        draft.write_periods(table, rows.where(keep).sortWithinPartitions(period), periods, period)
+        draft.write_periods(table, rows.where(keep), periods, period)
 
     return maintain(table, aggregation, apply, output, pace)

@@ -2,16 +2,21 @@
 
 import csv
 import os
+import re
 from datetime import UTC, date, datetime
-from itertools import product
+from itertools import product, zip_longest
 
+import pytest
 from pyspark.sql import functions as F
 
 from highseason import Output
 from highseason.functions.delimited import split_cells
 from highseason.plans import intake
+from highseason.sources.downloads import read_lines
+from highseason.sources.layouts import HEADERS
+from highseason.sources.tables import read_table
 from highseason.streaming.downloads import stream_international_files
-from tests.support import by_key, write_tables
+from tests.support import by_key, query, write_tables
 
 HEADER = "Comunidades  autónomas;Tipo de dato;Periodo;Total\n"
 TEXT = HEADER + "03 Ávila;Dato base;2026M07;1.234\n"
@@ -35,6 +40,28 @@ def test_cells_are_split_as_the_csv_module_splits_them(spark):
     assert dict(rows.select("line", split_cells(F.col("line"))).collect()) == expected
 
 
+@pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
+def test_files_are_read_as_plain_python_reads_them(request, spark, data):
+    folder, expected = request.getfixturevalue(data), {}
+    for file in query(folder, "SELECT file_id, survey, content FROM export_files"):
+        try:
+            text = file["content"].decode("utf-8-sig")
+        except UnicodeDecodeError:
+            text = file["content"].decode("latin-1")
+        header, *lines = [next(csv.reader([line], delimiter=";")) for line in re.split("\r?\n", text) if line] or [[]]
+        header, needed = [" ".join(name.split()) for name in header], HEADERS[file["survey"]]
+        for line_no, cells in enumerate(lines, start=2):
+            if set(needed.values()) <= set(header) and len(cells) <= len(header):
+                named = dict(reversed([*zip_longest(header, cells)]))
+                expected[file["file_id"], line_no] = {column: named[name] or None for column, name in needed.items()}
+
+    found = read_lines(read_table(spark, folder, "export_files")).where("reason IS NULL")
+    assert {
+        key: {column: row[column] for column in HEADERS[row.survey]}
+        for key, row in by_key(found, "file_id", "line_no").items()
+    } == expected
+
+
 def test_every_encoding_gives_the_same_rows(spark, tmp_path):
     variants = [TEXT.encode(), TEXT.encode("utf-8-sig"), TEXT.encode("latin-1"), TEXT.replace("\n", "\r\n").encode()]
     source = write_tables(tmp_path, export_files=downloads(*variants))
