@@ -11,7 +11,7 @@ from highseason.operators import exports
 from highseason.session import cached
 from highseason.sources import downloads
 from highseason.sources.layouts import COMMON_HEADERS, HEADERS, HOTELS
-from highseason.sources.outputs import publish
+from highseason.sources.outputs import Output, publish_table
 from highseason.sources.tables import Source, read_exports, read_table
 
 # Sketches of 2^14 hashes count exactly up to that size, and beyond it with a standard error of 0.8%.
@@ -40,7 +40,7 @@ def validate_export_files(spark: SparkSession, source: Source, output: str | Non
     Files and lines that a load would turn away are published as `rejects`, with the reason.
     """
     files = read_table(spark, source, "export_files")
-    publish(spark, output, rejects=downloads.rejects(downloads.read_lines(files)))
+    publish_table(output, "rejects", downloads.rejects(downloads.read_lines(files)))
 
     data_lines = F.slice("lines", 2, F.size("lines"))
     surplus = F.transform(data_lines, lambda line: F.size(delimited.split_cells(line)) - F.size("header"))
@@ -174,14 +174,10 @@ def quarantine_export_rows(spark: SparkSession, source: Source, output: str | No
     # The exports are parsed once. Of the rows that have no fault, only what the count needs is kept.
     tallied = ["territory", "survey", "outcome"]
     faulty = F.when(F.col("outcome").isin(*exports.FAULTS.values()), F.struct(*downloads.EXPORT_COLUMNS))
-    with cached(rows.select(*tallied, faulty.alias("cells"))) as sorted_out:
-        version = publish(
-            spark,
-            output,
-            quarantine=sorted_out.where("cells IS NOT NULL").select(*tallied, "cells.*"),
-            row_outcomes=sorted_out.groupBy(*tallied).agg(F.count("*").alias("row_count")),
-        )
-    return version.read("row_outcomes")
+    with Output(spark, output).publishing() as draft, cached(rows.select(*tallied, faulty.alias("cells"))) as slim:
+        draft.write("row_outcomes", slim.groupBy(*tallied).agg(F.count("*").alias("row_count")))
+        draft.write("quarantine", slim.where("cells IS NOT NULL").select(*tallied, "cells.*"))
+    return draft.read("row_outcomes")
 
 
 def reconcile_provinces(spark: SparkSession, source: Source) -> DataFrame:

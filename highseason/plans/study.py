@@ -12,6 +12,7 @@ from highseason.functions.ratios import MILLION, growth_pct, percent, ratio_sort
 from highseason.operators import annual, panel
 from highseason.operators.ordering import league_table
 from highseason.operators.skew import with_partner
+from highseason.session import run_together
 from highseason.settings import DEFAULTS, Settings
 from highseason.sources.outputs import Output, Version
 from highseason.sources.schemas import ALL_GUESTS, DOMESTIC, HOTEL_MEASURES, INTERNATIONAL, REGION
@@ -157,16 +158,16 @@ def destination_study(
     """
     star = Star.open(spark, source).around(focus)
     analyses = {
-        "region_context": region_context(spark, star, settings),
-        "seasonal_profile": seasonal_profile(spark, star),
-        "peak_share_ranking": peak_share_ranking(spark, star, settings),
-        "recovery_matrix": recovery_matrix(spark, star, settings),
-        "peak_vs_offpeak_growth": peak_vs_offpeak_growth(spark, star, settings),
-        "value_volume_index": value_volume_index(spark, star, settings),
-        "market_mix": market_mix(spark, star, settings),
+        "region_context": partial(region_context, spark, star, settings),
+        "seasonal_profile": partial(seasonal_profile, spark, star),
+        "peak_share_ranking": partial(peak_share_ranking, spark, star, settings),
+        "recovery_matrix": partial(recovery_matrix, spark, star, settings),
+        "peak_vs_offpeak_growth": partial(peak_vs_offpeak_growth, spark, star, settings),
+        "value_volume_index": partial(value_volume_index, spark, star, settings),
+        "market_mix": partial(market_mix, spark, star, settings),
     }
     with Output(spark, output).publishing() as draft:
-        draft.write_all(analyses)
+        draft.write_all(dict(zip(analyses, run_together(spark, analyses.values()))))
         findings = _findings(draft, settings.report_year)
         draft.write("findings", findings if focus is None else findings.where(F.col("region_key") == focus))
     return draft.read("findings")

@@ -3,10 +3,14 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from operator import call
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_Result = TypeVar("_Result")
+
 _SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -24,12 +28,11 @@ def start_session(master: str | None = None, options: dict[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], _Result]]) -> list[_Result]:
     """Run independent Spark actions side by side, so that none leaves the cluster idle."""
     actions = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        for outcome in [pool.submit(action) for action in actions]:
-            outcome.result()
+        return list(pool.map(call, actions))
 
 
 @contextmanager

@@ -1,9 +1,13 @@
+import subprocess
+import sys
 from collections import defaultdict
 from statistics import mean, median
 
 import pytest
+from pyspark import cloudpickle
 
 from highseason import Output
+from highseason.operators import holt_winters, smoothing
 from highseason.plans import forecasting
 from tests.support import by_key, defined_rows, month_keys, series_rows, write_tables
 
@@ -65,6 +69,16 @@ def test_unfit_series_fall_back_and_held_out_months_change_no_forecast(spark, pa
     assert held_out == list(zip(month_keys(202509, 12), SERIES[OTHER_ENDING][41:]))
 
 
+def test_executors_can_fit_without_this_package(spark, tmp_path):
+    fit = holt_winters._per_series(smoothing.robust_forecast, "forecast array<double>").func
+    script = (
+        "import pickle, sys, pandas; fit = pickle.load(sys.stdin.buffer); "
+        "assert 'highseason' not in sys.modules; print(fit(pandas.Series([[5] * 24])).forecast[0][0])"
+    )
+    answer = subprocess.check_output([sys.executable, "-c", script], input=cloudpickle.dumps(fit), cwd=tmp_path)
+    assert float(answer) == pytest.approx(5)
+
+
 def test_the_model_beats_the_baseline_on_held_out_months(spark, sample_data, sample_series):
     rows = forecasting.holt_winters_forecast(spark, sample_data).where("status = 'fitted' AND actual > 0").collect()
     model = median(abs(row.forecast - row.actual) / row.actual for row in rows)

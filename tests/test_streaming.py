@@ -101,6 +101,13 @@ def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path, output):
     assert releases.stream_current_figures(spark, str(tmp_path), output).collect() == []
 
 
+def test_state_can_be_kept_in_rocksdb(spark, awkward_data):
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    with configured(spark, {"spark.sql.streaming.stateStore.providerClass": provider}):
+        totals = rows_of(releases.stream_year_to_date(spark, awkward_data))
+    assert_same_rows(totals, defined_rows(awkward_data, "stream_year_to_date"))
+
+
 def test_publication_days_are_utc_in_any_session(spark, awkward_data):
     with configured(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         activity = rows_of(releases.stream_release_activity(spark, awkward_data))
