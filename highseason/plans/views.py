@@ -13,7 +13,7 @@ from highseason.sources.star import Star, StarSource
 
 HOTEL_VIEW, INTERNATIONAL_VIEW = "v_hotel", "v_intl"
 
-# The statement that is answered when none is given: foreign hotel nights per tourist in normal times.
+# The statement that is run when none is given: foreign hotel nights per tourist in normal times.
 NIGHTS_PER_TOURIST_SQL = """
 WITH normal_months AS (
     SELECT date FROM dim_date WHERE NOT is_covid_period

@@ -29,7 +29,8 @@ Source = Place | list[Place]
 _Reader = DataFrameReader | DataStreamReader
 
 DOWNLOADS = "downloads"
-_KEPT_BY_HAND = ("regions", "region_labels")
+# The tables that may be CSV files, and their keys.
+_KEPT_BY_HAND = {"regions": ["region_key"], "region_labels": ["territory", "raw_label"]}
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 # The published tables that can serve as an input table, the most up to date first.
@@ -93,7 +94,7 @@ class Tables:
             as_pattern = isinstance(reader, DataStreamReader) and not folder.has_folder(parquet)
             return reader.schema(schema).parquet(folder / (f"{{{parquet}}}" if as_pattern else parquet))
         if name in _KEPT_BY_HAND and folder.has(f"{name}.csv"):
-            return read_csv(self.spark, folder / f"{name}.csv", StructType.fromDDL(schema), line_end=None)
+            return _hand_kept(self.spark, folder / f"{name}.csv", name)
         return _published(self._version_of(folder.path), name)
 
 
@@ -107,6 +108,14 @@ def read_exports(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
     return {survey: tables.read(name) for survey, name in EXPORT_TABLES.items()}
 
 
+def _hand_kept(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a table that people edit, refusing a repeated key, which would double that region's figures."""
+    rows = read_csv(spark, path, StructType.fromDDL(INPUT_SCHEMAS[name]), line_end=None)
+    if repeated := rows.groupBy(_KEPT_BY_HAND[name]).count().where("count > 1").drop("count").first():
+        raise ValueError(f"{path} has more than one row for {repeated.asDict()}")
+    return rows
+
+
 def _published(version: Version, name: str) -> DataFrame | None:
     schema = StructType.fromDDL(INPUT_SCHEMAS[name])
     for table in _PUBLISHED_AS.get(name, (name,)):

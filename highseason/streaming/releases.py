@@ -185,7 +185,7 @@ def _recount(
     def apply(batch: DataFrame, draft: Draft) -> None:
         touched = periods_in(batch, period)
         releases = draft.read(seen, touched).unionByName(batch) if seen in draft else batch
-        draft.write_periods(seen, releases.distinct().sortWithinPartitions(period), touched, period)
+        draft.write_periods(seen, releases.distinct(), touched, period)
         draft.write_periods(table, summarise(draft.read(seen, touched)), touched, period)
 
     return maintain(table, feed, apply, output, pace)

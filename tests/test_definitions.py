@@ -18,7 +18,7 @@ def results(request, spark):
     def run(job, folder):
         return rows_of(JOBS[job](spark.newSession(), folder))
 
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(6) as pool:
         yield {
             (case["job"], case["data"]): pool.submit(run, case["job"], request.getfixturevalue(case["data"]))

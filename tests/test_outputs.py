@@ -55,14 +55,24 @@ def test_an_unpublished_table_cannot_be_read(spark, output):
         Output(spark, output).current().read("fact")
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
-        return SimpleNamespace(conf=settings, sparkContext=context)
+def session_on(master: str, settings: dict) -> SimpleNamespace:
+    """As much of a session as it takes to choose a shared folder."""
+    context = SimpleNamespace(master=master, folder=None)
+    context.getCheckpointDir = lambda: context.folder
+    context.setCheckpointDir = lambda folder: setattr(context, "folder", folder)
+    return SimpleNamespace(conf=settings, sparkContext=context)
+
 
-    assert new_work_folder(cluster({"spark.checkpoint.dir": "hdfs:///work/"})).startswith("hdfs:///work/highseason-")
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///work/"})
+    assert new_work_folder(cluster).startswith("hdfs:///work/highseason-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster({}))
+        shared_folder(session_on("yarn", {}))
+
+
+def test_a_local_session_gets_one_temporary_folder():
+    local = session_on("local[2]", {})
+    assert shared_folder(local) == shared_folder(local) == local.sparkContext.folder
 
 
 def test_csv_keeps_every_value(spark, output):
