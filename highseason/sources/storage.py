@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,3 +80,14 @@ class Folder:
 
     def _entry(self, name: str):
         return self._hadoop_path(self / name)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
+    """Make a new folder in the shared one, and remove it again when the block ends."""
+    folder = Folder(spark, new_work_folder(spark))
+    folder.make_folder(".")
+    try:
+        yield folder
+    finally:
+        folder._files.delete(folder._entry("."), True)

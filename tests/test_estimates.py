@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from highseason.plans import intake, seasonality
+from highseason.session import configured
 from highseason.sources.layouts import EXPORT_TABLES
-from tests.support import add_rows, by_key, configured, defined_rows, query, series_rows, write_tables
+from tests.support import add_rows, by_key, defined_rows, query, series_rows, write_tables
 
 
 def complete_profiles(folder) -> dict[tuple, np.ndarray]:

@@ -10,8 +10,9 @@ from highseason.catalog import JOBS
 from highseason.operators import exports
 from highseason.operators.ordering import in_order
 from highseason.operators.skew import GROUP_ROWS_SETTING, look_up, with_partner
+from highseason.session import configured
 from highseason.sources.tables import read_table
-from tests.support import add_rows, assert_same_rows, configured, defined_rows, final_plan, rows_of, write_tables
+from tests.support import add_rows, assert_same_rows, defined_rows, final_plan, rows_of, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 LARGE = NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}

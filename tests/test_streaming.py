@@ -9,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from highseason import Output
 from highseason.catalog import JOBS
+from highseason.session import configured
 from highseason.sources.storage import Folder
 from highseason.streaming import downloads, releases
 from highseason.streaming.runner import Pace
 from tests import awkward
-from tests.support import add_rows, assert_same_rows, configured, defined_rows, rows_of, write_tables
+from tests.support import add_rows, assert_same_rows, defined_rows, rows_of, write_tables
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 NOON = datetime(2026, 8, 1, 12, tzinfo=UTC)
