@@ -1,0 +1,37 @@
+"""Intermediate results as Parquet tables in the shared folder, where they outlive any executor.
+
+Staging an aggregate before it is joined back has a second use: Spark splits the rows of a hot key over
+many tasks only in a join whose two sides are both shuffled for it.
+"""
+
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from highseason.session import configured
+from highseason.sources.storage import new_work_folder, scratch_folder
+
+Stage = Callable[[DataFrame], DataFrame]
+
+# Once a table is written, the shuffle files that led to it only take up disk.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into a table that stays, so that a returned DataFrame can read it."""
+    return _written(rows, new_work_folder(rows.sparkSession))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Stage]:
+    """Give a function like `staged` whose tables are removed when the block ends."""
+    with scratch_folder(spark) as folder:
+        yield lambda rows: _written(rows, folder / uuid.uuid4().hex)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    with configured(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
