@@ -8,6 +8,8 @@ ordered by a hash of the text.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from highseason.llm.staging import Stage
+
 KEY = ["doc", "variant"]
 
 _NO_ID = 2**63 - 1
@@ -32,9 +34,14 @@ def packed(rows: DataFrame, *beside: Column) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *beside)
 
 
-def unpacked(rows: DataFrame, *names: str, **results: Column) -> DataFrame:
-    """The columns that `packed` put away, with the named and the given results in place of their namesakes."""
-    row = F.col("row")
-    for name, result in ({name: F.col(name) for name in names} | results).items():
-        row = row.withField(name, result)
-    return rows.select(row.alias("row")).select("row.*")
+def unpacked(rows: DataFrame, /, **results: Column) -> DataFrame:
+    """The columns that `packed` put away, with the results in place of their namesakes or after them."""
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
+    return rows.select(*(columns | {name: result.alias(name) for name, result in results.items()}).values())
+
+
+def with_labels(rows: DataFrame, labels: DataFrame, stage: Stage) -> DataFrame:
+    """The rows whose `doc_id` has a `label` of 0 or 1. Other values and ids that have both are passed over."""
+    valid = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)")
+    agreed = valid.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("top"))
+    return rows.join(stage(agreed.where("label = top").drop("top")), "doc_id")

@@ -6,7 +6,7 @@ many tasks only in a join whose two sides are both shuffled for it.
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +15,6 @@ from highseason.sources.storage import new_work_folder, scratch_folder
 
 Stage = Callable[[DataFrame], DataFrame]
 
-# Once a table is written, the shuffle files that led to it only take up disk.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 def staged(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a table that stays, so that a returned DataFrame can read it."""
@@ -31,7 +28,12 @@ def workspace(spark: SparkSession) -> Iterator[Stage]:
         yield lambda rows: _written(rows, folder / uuid.uuid4().hex)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, Spark drops the shuffle files of a write as soon as it is done."""
+    return configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    with configured(rows.sparkSession, _FREE_SHUFFLES):
+    with freeing_shuffles(rows.sparkSession):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
