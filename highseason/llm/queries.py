@@ -1,8 +1,51 @@
 """Each operator applied to a whole table of a data folder, with the settings meant for production."""
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+from collections.abc import Callable
+from dataclasses import dataclass
 
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from highseason.llm import bpe, quality_rules, url_filter
+from highseason.llm.decontamination import find_contamination
+from highseason.llm.jaccard_join import group_near_duplicates
 from highseason.llm.line_dedup import remove_repeated_lines
+from highseason.llm.quality_classifier import score_quality
+from highseason.llm.secret_scan import BASE_RULES, find_secrets
+from highseason.llm.staging import staged
+from highseason.llm.substring_dedup import remove_repeated_passages
+from highseason.llm.toxicity import score_toxicity
+from highseason.llm.url_filter import SiteRule
+from highseason.llm.words import in_chunks
+
+SITE_RULES = (
+    SiteRule("block", "net"),
+    SiteRule("allow", "example.net", "/en/"),
+    SiteRule("block", "example.com", "/de/"),
+    SiteRule("allow", "org", "/fr/"),
+)
+
+
+@dataclass(frozen=True)
+class Holdout:
+    """A column of the table `labels`, and the fold of documents whose labels are kept from training."""
+
+    column: str
+    folds: int
+    fold: int
+
+    def is_held_out(self) -> Column:
+        return (F.crc32(F.col("doc_id").cast("string")) % self.folds).eqNullSafe(self.fold)
+
+    def training_labels(self, spark: SparkSession, folder: str) -> DataFrame:
+        labels = read(spark, folder, "labels").where(~self.is_held_out())
+        return labels.select("doc_id", F.col(self.column).alias("label"))
+
+
+QUALITY = Holdout("quality", folds=5, fold=0)
+TOXICITY = Holdout("toxic", folds=3, fold=1)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -11,4 +54,104 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that are at least 80% like an earlier line of the corpus."""
-    return remove_repeated_lines(read(spark, folder, "documents").select("doc_id", "text"))
+    return remove_repeated_lines(_texts(spark, folder))
+
+
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier document has, and where they were."""
+    return remove_repeated_passages(_texts(spark, folder))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is good prose. A fifth of the labels is held out to check the model on."""
+    return _scores(spark, folder, score_quality, QUALITY)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of those that are linked by sharing 90% of their three-word shingles."""
+    grouped = group_near_duplicates(_texts(spark, folder), width=3, threshold=0.9)
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic. A third of the labels is held out to check the model on."""
+    return _scores(spark, folder, score_toxicity, TOXICITY)
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document has secrets, with counts and a digest of those that the base rules find."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        return F.concat_ws(",", F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)))
+
+    base = [rule.kind for rule in BASE_RULES]
+    return find_secrets(_texts(spark, folder)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the quality rules, with cutoffs that are calibrated for each language."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", "lang")
+    measured = staged(quality_rules.measure(docs).drop("text"))
+    labels = read(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    judged = quality_rules.judge(measured, quality_rules.calibrate(measured, labels, "lang"), "lang")
+    base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    return judged.select("doc_id", *base, "kept", F.concat_ws(",", "failed_rules").alias("failed_rules"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in a ten-word window of a benchmark item, and of which items."""
+    return find_contamination(_texts(spark, folder), read(spark, folder, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed.
+
+    Rules are mined from two kinds of label: the verdict of a site rule, and elsewhere whether the document
+    with the page's id is labelled toxic or of low quality.
+    """
+    pages, url = read(spark, folder, "pages").select("page_id", "url"), F.col("url")
+    reviewed = read(spark, folder, "labels").selectExpr("doc_id AS page_id", "quality = 0 OR toxic = 1 AS is_bad")
+    by_hand = url_filter.site_rule_for(url_filter.host_of(url), url_filter.path_of(url), SITE_RULES)["verdict"]
+    labelled = pages.join(reviewed.distinct(), "page_id", "left")
+    mined = url_filter.mine_rules(labelled.select("url", F.coalesce(by_hand == "block", "is_bad").alias("blocked")))
+    return url_filter.judge_urls(pages, mined, SITE_RULES).drop("url")
+
+
+def token_digests(spark: SparkSession, folder: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of their ids and of the text they decode to."""
+
+    def digests(id_lists: pa.ListArray) -> list[str]:
+        return [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in id_lists]
+
+    vocabulary = bpe.Vocabulary(vocabulary_file)
+    encoded = _texts(spark, folder).select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        in_chunks(digests, pa.string())("ids").alias("ids_sha256"),
+        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def _texts(spark: SparkSession, folder: str) -> DataFrame:
+    return read(spark, folder, "documents").select("doc_id", "text")
+
+
+def _scores(spark: SparkSession, folder: str, score: Callable[..., DataFrame], holdout: Holdout) -> DataFrame:
+    scored = score(_texts(spark, folder), holdout.training_labels(spark, folder))
+    return scored.select("doc_id", holdout.is_held_out().alias("held_out"), "score", "predicted")
