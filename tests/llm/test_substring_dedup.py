@@ -60,7 +60,7 @@ def planted(spark):
         [edited(rng, long, 200)],
         *([other] for _ in range(200)),
     ]
-    texts = {n: "\n".join(map(" ".join, [words(rng, 30), *own, words(rng, 30)])) for n, own in enumerate(parts)}
+    texts = {n: "\n".join(map(" ".join, [words(rng, 30, 6), *own, words(rng, 30, 6)])) for n, own in enumerate(parts)}
     rows = [*texts.items(), *ODD_ROWS, (None, " ".join(other)), (1, texts[1])]
     docs, others = with_clashing_columns(documents(spark, rows).selectExpr("*", "'stale' AS passages", "text AS before"))
     found = remove_repeated_passages(docs).collect()
