@@ -1,10 +1,12 @@
 """Removing lines that repeat an earlier line of the corpus, by an exact set-similarity join.
 
-Only native Spark expressions are used. Lines with equal token sets are merged first, so boilerplate
-costs one set however often it occurs, and the join moves small signatures instead of text.
-"""
+1. Tokens are counted, and each line gets a small signature: its size, its rarest tokens and a bitmap.
+2. Equal lines become one set, so boilerplate costs the same however often it occurs.
+3. A semi-join of the signatures finds the sets that pass the filters with any other. Most have no such partner.
+4. Only the words of those suspects are fetched, to verify their candidates.
 
-from functools import reduce
+Only native Spark expressions are used.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +14,15 @@ from pyspark.sql import functions as F
 from highseason.llm.jaccard import Jaccard
 from highseason.llm.rows import KEY, document_key, keyed_texts, packed, unpacked
 from highseason.llm.staging import Stage, staged, workspace
+from highseason.operators.skew import max_group_rows
 
 HAS_WORD = r"[^\x20\x09-\x0D]"
 
-# Together these identify a set of tokens.
-_SET = ["digest", "size", "even_bits", "odd_bits"]
+_PLACE = [*KEY, "line_no"]
+_SHAPE = ["size", "low_bits", "all_bits"]
 
 
-def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 1 << 20) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 20) -> DataFrame:
     """Remove every line whose tokens have a Jaccard similarity of `threshold` or more with an earlier line's.
 
     Lines end at a line feed, and their tokens are the distinct lower-cased words between ASCII white
@@ -30,36 +33,31 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, counters: int
     `removed_lines`, which counts from 0. A null text stays null and has no lines.
 
     Args:
-        counters: Tokens are counted over the whole corpus in so many hashed counters, which every task
-            gets at one byte each. More of them tell rare tokens apart better; the result is the same.
+        counter_bits: All tokens of the corpus are counted by so many bits of their hash. Every task gets four
+            bytes for each counter. More of them tell rare tokens apart better; the result is the same.
     """
     jaccard, lines = Jaccard(threshold), _lines(docs)
     with workspace(docs.sparkSession) as stage:
-        signed = stage(_signatures(lines, stage(_frequency_classes(lines, counters)), counters, jaccard))
+        rarity = stage(_rarity(lines, counter_bits))
+        signed = stage(_signatures(lines, rarity.select("masks"), counter_bits, jaccard))
         sets = stage(
-            signed.groupBy(_SET)
-            .agg(F.min("place").alias("place"), F.first("prefix").alias("prefix"), F.count("*").alias("copies"))
+            signed.groupBy("digest", *_SHAPE)
+            .agg(F.min(F.struct(*_PLACE)).alias("place"), F.first("prefix").alias("prefix"), F.count("*").alias("n"))
             .withColumn("set_id", F.monotonically_increasing_id())
         )
-        firsts = sets.where("copies > 1").select(*_SET, F.col("place").alias("first"))
-        equal = signed.join(firsts, _SET).where("place > first")
-
-        # One match is enough to remove a line. Trying a likely partner first settles the large groups of
-        # near copies, whose members then never have to meet each other in the join.
-        likely = stage(_likely_pairs(sets, jaccard, stage))
-        settled = stage(_later_of_similar(likely, sets, lines, jaccard, stage))
-        unsettled = stage(sets.drop("place", "digest").join(settled, "set_id", "anti"))
-        candidates = stage(_candidate_pairs(unsettled, stage(sets.join(settled, "set_id", "semi")), jaccard))
-        similar = _later_of_similar(candidates, sets, lines, jaccard, stage)
-
-        places = reduce(DataFrame.union, (found.select("place.*") for found in (equal, settled, similar)))
+        suspects = stage(_suspects(sets, rarity.select("crowded_from").first()[0], jaccard))
+        similar = _with_earlier_match(stage(_with_words(sets.join(suspects, "set_id"), lines)), jaccard, stage)
+
+        repeated = sets.where("n > 1").select("digest", *_SHAPE, "place")
+        equal = signed.join(repeated, ["digest", *_SHAPE]).where(F.struct(*_PLACE) > F.col("place"))
+        places = equal.select(*_PLACE).union(similar.select("place.*"))
         removed = staged(places.groupBy(KEY).agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
     return _without_lines(docs, removed)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     lines = keyed_texts(docs).select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(HAS_WORD)).select(F.struct(*KEY, "line_no").alias("place"), "line")
+    return lines.where(F.col("line").rlike(HAS_WORD))
 
 
 def _words() -> Column:
@@ -67,96 +65,107 @@ def _words() -> Column:
     return F.split(F.lower(F.regexp_replace("line", r"[\x09-\x0D]", " ")), " ")
 
 
-def _frequency_classes(lines: DataFrame, counters: int) -> DataFrame:
-    """One row with an array that holds twice the binary logarithm of each counter."""
-    words = lines.select(F.explode(_words()).alias("word"))
-    seen = words.select(F.pmod(F.xxhash64("word"), F.lit(counters)).alias("counter"), F.lit(1).alias("n"))
-    counts = seen.union(lines.sparkSession.range(counters).select("id", F.lit(1))).groupBy("counter").sum("n")
-    in_order = F.sort_array(F.collect_list(F.col("counter") * 128 + F.floor(2 * F.log2("sum(n)"))))
-    return counts.agg(F.transform(in_order, lambda entry: (entry % 128).cast("byte")).alias("classes"))
+def _rarity(lines: DataFrame, bits: int) -> DataFrame:
+    """One row that turns a word's 32-bit hash into its token, a number that is the smaller the rarer the word is.
+
+    The leading bits of the hash pick a counter. XOR with that counter's entry in `masks` replaces them by
+    its rank. Tokens from `crowded_from` on are so frequent that their lines may not fit one task.
+    """
+    counters, shift = 1 << bits, 32 - bits
+    seen = lines.select(F.explode(_words()).alias("word")).groupBy(F.shiftrightunsigned(F.hash("word"), shift)).count()
+    counts = lines.sparkSession.range(counters).withColumn("count", F.lit(0)).union(seen).groupBy("id").sum("count")
+    by_count = F.sort_array(F.collect_list(F.least("sum(count)", F.lit(2**62 >> bits)) * counters + F.col("id")))
+    by_counter = f"sort_array(transform(by_count, (entry, rank) -> entry % {counters} * {counters} + rank))"
+    mask = f"int((((entry % {counters}) ^ counter) << {shift}) - {2**31})"
+    crowd = f"greatest({max_group_rows(lines.sparkSession)}, 4 * (by_count[{counters // 2}] >> {bits}))"
+    return counts.agg(by_count.alias("by_count")).selectExpr(
+        f"transform({by_counter}, (entry, counter) -> {mask}) AS masks",
+        f"(bigint(size(filter(by_count, entry -> (entry >> {bits}) <= {crowd}))) << {shift}) - {2**31} AS crowded_from",
+    )
 
 
-def _signatures(lines: DataFrame, classes: DataFrame, counters: int, jaccard: Jaccard) -> DataFrame:
-    """For each line what identifies its set, and its rarest tokens.
+def _signatures(lines: DataFrame, masks: DataFrame, bits: int, jaccard: Jaccard) -> DataFrame:
+    """Each token flips one of 128 bits, so two sets differ in at least as many tokens as their bitmaps do in bits.
 
-    A token is its frequency class followed by its hash, so sorting puts rare ones first. Each token
-    also flips one of 128 bits: two sets differ in at least as many tokens as bits.
+    The upper half is kept XORed with the lower one, as `all_bits`. That takes a shorter function, and Spark
+    interprets functions of array elements node by node.
     """
 
     def ranked(hashed: Column) -> Column:
-        frequency = F.col("classes")[F.pmod(hashed, F.lit(counters))].cast("long")
-        return F.coalesce(F.shiftleft(frequency, 56), F.lit(0)).bitwiseOR(F.shiftrightunsigned(hashed, 8))
-
-    def bits(half: str) -> Column:
-        return F.expr(f"aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(({half} >> 6) & 1L, int(t & 63L)))")
-
-    hashes = F.transform(F.array_remove(_words(), ""), lambda word: F.xxhash64(word))
-    tokens = F.sort_array(F.array_distinct(F.transform(hashes, ranked)))
-    ordered = lines.withColumn("classes", classes.scalar()).select("place", tokens.alias("tokens"))
-    prefix = F.slice("tokens", 1, F.expr(jaccard.prefix_length("size(tokens)")))
-    return ordered.select(
-        "place",
-        F.xxhash64("tokens").alias("digest"),
-        F.size("tokens").cast("long").alias("size"),
-        bits("~t").alias("even_bits"),
-        bits("t").alias("odd_bits"),
-        F.transform(prefix, lambda token: F.shiftright(F.shiftleft(token, 8), 32).cast("int")).alias("prefix"),
+        # An array that can hold no null is sorted as plain integers.
+        return F.coalesce(F.col("masks")[F.shiftrightunsigned(hashed, 32 - bits)], F.lit(0)).bitwiseXOR(hashed)
+
+    hashes = F.array_remove(F.array_distinct(F.transform(_words(), lambda word: F.hash(word))), F.hash(F.lit("")))
+    tokens = F.transform(hashes, ranked)
+    ordered = lines.withColumn("masks", masks.scalar()).select(
+        *_PLACE, F.xxhash64("line").alias("digest"), F.sort_array(tokens).alias("tokens")
+    )
+    return ordered.selectExpr(
+        *_PLACE,
+        "digest",
+        "bigint(size(tokens)) AS size",
+        "aggregate(tokens, 0L, (bits, t) -> if((t & 64) = 0, bits ^ (1L << t), bits)) AS low_bits",
+        "aggregate(tokens, 0L, (bits, t) -> bits ^ (1L << t)) AS all_bits",
+        f"slice(tokens, 1, {jaccard.prefix_length('size(tokens)')}) AS prefix",
     )
 
 
-def _may_be_similar(jaccard: Jaccard) -> Column:
-    """The length filter and the bitmap filter on two sets `x` and `y`."""
-    sizes = F.col("x.size"), F.col("y.size")
-    unequal_bits = F.expr("bigint(bit_count(x.even_bits ^ y.even_bits) + bit_count(x.odd_bits ^ y.odd_bits))")
-    return jaccard.reachable(F.least(*sizes), F.greatest(*sizes)) & jaccard.tolerates(unequal_bits, *sizes)
+def _postings(sets: DataFrame, *carried: str) -> DataFrame:
+    """A row for each `token` of a prefix, with the number of tokens `remaining` in its set from there on."""
+    tokens = sets.select("set_id", *_SHAPE, *carried, F.posexplode("prefix").alias("position", "token"))
+    return tokens.withColumn("remaining", F.col("size") - F.col("position")).drop("position")
 
 
-def _likely_pairs(sets: DataFrame, jaccard: Jaccard, stage: Stage) -> DataFrame:
-    """Each set with the earliest one whose prefix ends alike. An edit mostly changes the rare start of a prefix."""
-    ending = F.xxhash64(F.try_element_at("prefix", F.lit(-2)), F.try_element_at("prefix", F.lit(-1)))
-    members = sets.select(ending.alias("ending"), F.struct("place", "set_id", *_SET[1:]).alias("x"))
-    earliest = members.groupBy("ending").agg(F.min("x").alias("y"), F.count("*").alias("n")).where("n > 1")
-    pairs = members.join(stage(earliest), "ending")
-    return pairs.where("x.set_id != y.set_id").where(_may_be_similar(jaccard)).select(_pair())
+def _passes_filters(jaccard: Jaccard) -> Column:
+    """The prefix, positional, length and bitmap filters on two postings `x` and `y`."""
+    sizes = F.col("x.size"), F.col("y.size")
+    low = "x.low_bits ^ y.low_bits"
+    unequal_bits = F.expr(f"bigint(bit_count({low}) + bit_count({low} ^ x.all_bits ^ y.all_bits))")
+    return (
+        (F.col("x.token") == F.col("y.token"))
+        & jaccard.reached(F.least("x.remaining", "y.remaining"), *sizes)
+        & jaccard.reachable(F.least(*sizes), F.greatest(*sizes))
+        & jaccard.tolerates(unequal_bits, *sizes)
+    )
 
 
-def _candidate_pairs(unsettled: DataFrame, settled: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """All pairs that pass the prefix, positional, length and bitmap filters, unless both sets are settled.
+def _suspects(sets: DataFrame, crowded_from: int, jaccard: Jaccard) -> DataFrame:
+    """The sets that have a candidate. A semi-join cannot split a crowded token, so its sets are all suspects."""
+    postings, is_crowded = _postings(sets), F.col("token") >= crowded_from
+    x, y = (postings.where(~is_crowded).alias(side) for side in "xy")
+    paired = x.join(y, _passes_filters(jaccard) & F.expr("x.set_id != y.set_id"), "semi")
+    return paired.union(postings.where(is_crowded)).select("set_id").distinct()
 
-    The first common token of two similar sets lies so early in the smaller one that an equally long set
-    could still match. So the later parts of two prefixes need not be joined with each other.
-    """
 
-    def postings(sets: DataFrame) -> DataFrame:
-        tokens = sets.select("set_id", *_SET[1:], F.posexplode("prefix").alias("position", "token"))
-        return tokens.withColumn("remaining", F.col("size") - F.col("position")).drop("position")
+def _with_words(sets: DataFrame, lines: DataFrame) -> DataFrame:
+    found = lines.join(sets.select("*", "place.*").hint("shuffle_hash"), _PLACE).dropDuplicates(["set_id"])
+    words = F.array_remove(F.array_distinct(_words()), "")
+    return found.select("set_id", "place", *_SHAPE, "prefix", words.alias("words"))
 
-    is_early = jaccard.reached(F.col("remaining"), F.col("size"), F.col("size"))
-    early, late = postings(unsettled).where(is_early), postings(unsettled).where(~is_early)
-    enough_left = jaccard.reached(F.least("x.remaining", "y.remaining"), F.col("x.size"), F.col("y.size"))
-    passes = F.expr("x.token = y.token") & enough_left & _may_be_similar(jaccard) & F.expr("x.set_id != y.set_id")
-    joins = [x.alias("x").join(y.alias("y"), passes) for x in (early, late) for y in (early, postings(settled))]
-    return reduce(DataFrame.union, (pairs.select(_pair()) for pairs in joins)).distinct()
 
+def _with_earlier_match(sets: DataFrame, jaccard: Jaccard, stage: Stage) -> DataFrame:
+    """The `set_id` and `place` of each set whose words are similar to those of an earlier one.
 
-def _pair() -> list[Column]:
-    return [F.least("x.set_id", "y.set_id").alias("one"), F.greatest("x.set_id", "y.set_id").alias("other")]
+    One match is enough. So a set first tries only the earliest set of each of its prefix tokens, which
+    settles large groups of near copies without pairing their members. The rest try all earlier sets.
+    """
 
+    def matched(probes: DataFrame, index: DataFrame) -> DataFrame:
+        candidates = probes.alias("x").join(index.alias("y"), _passes_filters(jaccard) & F.expr("x.place > y.place"))
+        pairs = stage(candidates.selectExpr("x.set_id", "y.set_id AS partner").distinct())
+        both = pairs.join(sets, "set_id").join(sets.selectExpr("set_id AS partner", "words AS others"), "partner")
+        sizes = [F.size(part).cast("long") for part in (F.array_intersect("words", "others"), "words", "others")]
+        return both.where(jaccard.reached(*sizes)).select("set_id", "place")
 
-def _later_of_similar(pairs: DataFrame, sets: DataFrame, lines: DataFrame, jaccard: Jaccard, stage: Stage) -> DataFrame:
-    """Verify pairs on the words themselves, and give the `place` and `set_id` of the later set of each."""
-    wanted = sets.join(pairs.select(F.explode(F.array("one", "other")).alias("set_id")).distinct(), "set_id", "semi")
-    found = lines.join(wanted.select("place", "set_id"), "place").dropDuplicates(["set_id"])
-    words = stage(found.select("place", "set_id", F.array_remove(F.array_distinct(_words()), "").alias("words")))
-    both = pairs.join(words.alias("x"), F.expr("one = x.set_id")).join(words.alias("y"), F.expr("other = y.set_id"))
-    sizes = [F.size(part).cast("long") for part in (F.array_intersect("x.words", "y.words"), "x.words", "y.words")]
-    later = F.greatest(F.struct("x.place", "x.set_id"), F.struct("y.place", "y.set_id"))
-    return both.where(jaccard.reached(*sizes)).select(later.alias("later")).select("later.*").distinct()
+    postings = _postings(sets, "place")
+    earliest = postings.groupBy("token").agg(F.min(F.struct("place", "set_id", *_SHAPE, "remaining")).alias("first"))
+    settled = stage(matched(postings, stage(earliest.select("token", "first.*"))))
+    return settled.union(matched(_postings(sets.join(settled, "set_id", "anti"), "place"), postings))
 
 
 def _without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
     gone = F.coalesce("removed", F.array().cast("array<int>"))
-    rows = packed(docs, *document_key()).join(removed, KEY, "left")
+    rows = packed(docs, *document_key()).join(removed.hint("shuffle_hash"), KEY, "left")
     rows = rows.select("row", gone.alias("gone"), F.split("row.text", "\n").alias("lines"))
     staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "gone")
     return unpacked(

@@ -3,15 +3,17 @@ from fractions import Fraction
 
 import pytest
 
-from highseason.llm import line_dedup
+from highseason.llm import line_dedup, staging
 from highseason.llm.jaccard import Jaccard
 from highseason.llm.line_dedup import remove_repeated_lines
+from highseason.operators.skew import GROUP_ROWS_SETTING
+from highseason.session import configured
 from tests.llm.corpus import ODD_ROWS, documents, edited, passes_columns_through, split, words
 from tests.support import final_plan
 
 
 def deduplicate(docs, threshold=0.8):
-    return remove_repeated_lines(docs, threshold, counters=512)
+    return remove_repeated_lines(docs, threshold, counter_bits=9)
 
 
 def by_brute_force(rows, threshold):
@@ -26,15 +28,17 @@ def by_brute_force(rows, threshold):
     return removed
 
 
-@pytest.mark.parametrize("threshold", ["0.8", "0.5"])
-def test_the_join_finds_what_comparing_all_lines_finds(spark, threshold):
+@pytest.mark.parametrize(("threshold", "group_rows"), [("0.8", "50000"), ("0.5", "1")])
+def test_the_join_finds_what_comparing_all_lines_finds(spark, threshold, group_rows):
     rng = random.Random(1)
     originals = [words(rng, rng.choice([1, 2, 4, 5, 9, 10, 20, 45, 300]), 2) for _ in range(60)]
     lines = [" ".join(edited(rng, rng.choice(originals), rng.randrange(5))) for _ in range(600)]
+    lines += [" ".join(rng.choices(["the", "of", "and", "to", "a"], k=rng.randint(1, 9))) for _ in range(400)]
     rows = [(number, "\n".join(lines[number::100])) for number in range(100)] + ODD_ROWS
     expected = by_brute_force(rows, Fraction(threshold))
 
-    found = deduplicate(documents(spark, rows).selectExpr("*", "text AS before"), float(threshold)).collect()
+    with configured(spark, {GROUP_ROWS_SETTING: group_rows}):
+        found = deduplicate(documents(spark, rows).selectExpr("*", "text AS before"), float(threshold)).collect()
 
     assert len(found) == len(rows)
     assert {(row.doc_id, row.before): row.removed_lines for row in found} == expected
@@ -52,8 +56,8 @@ def test_ties_chains_blank_lines_and_long_texts(spark):
         (4, " ".join(long_line[1000:]) + "\nmore" * 20_000),
         (5, None),
     ]
-    found = {row.doc_id: (row.text, row.n_lines, row.n_removed) for row in deduplicate(documents(spark, rows)).collect()}
-    assert found == {
+    found = deduplicate(documents(spark, rows)).collect()
+    assert {row.doc_id: (row.text, row.n_lines, row.n_removed) for row in found} == {
         1: ("a b c d\n\n", 4, 1),
         2: ("\na b c x", 4, 2),
         3: (rows[2][1], 1, 0),
@@ -63,23 +67,27 @@ def test_ties_chains_blank_lines_and_long_texts(spark):
 
 
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    rng, compared, verify = random.Random(3), [], line_dedup._later_of_similar
+    rng, compared, write = random.Random(3), [], staging._written
     original = words(rng, 60)
-    rows = [(number, " ".join(edited(rng, original, 1))) for number in range(1000)]
+    rows = [(number, " ".join(edited(rng, original, number % 7))) for number in range(1000)]
 
-    def counting(pairs, *arguments):
-        compared.append(pairs.count())
-        return verify(pairs, *arguments)
+    def counting(table, path):
+        written = write(table, path)
+        compared.append(written.count() if "partner" in table.columns else 0)
+        return written
 
-    monkeypatch.setattr(line_dedup, "_later_of_similar", counting)
-    assert remove_repeated_lines(documents(spark, rows), counters=1 << 14).where("n_removed = 0").count() == 1
-    assert sum(compared) < 20 * len(rows)
+    monkeypatch.setattr(staging, "_written", counting)
+    assert remove_repeated_lines(documents(spark, rows), counter_bits=14).where("n_removed = 0").count() == 1
+    assert 0 < sum(compared) < 5 * len(rows)
 
 
-def test_the_token_counts_are_not_copied_into_every_line(spark):
-    lines = line_dedup._lines(documents(spark, [(1, "a b")]))
-    classes = spark.sql("SELECT array(tinyint(id)) AS counted FROM range(1)")
-    assert " AS classes" not in final_plan(line_dedup._signatures(lines, classes, 1, Jaccard(0.8)))
+def test_tokens_are_ordered_by_rarity_and_the_counts_are_not_copied_into_every_line(spark):
+    lines = line_dedup._lines(documents(spark, [(1, "a\n" * 4 + "b\n" * 3 + "c\n" * 2 + "d")]))
+    masks = line_dedup._rarity(lines, 9).selectExpr("masks AS counted")
+    signed = line_dedup._signatures(lines, staging.staged(masks), 9, Jaccard(0.8))
+    tokens = [row.prefix[0] for row in signed.collect()]
+    assert tokens == sorted(tokens, reverse=True) and len(set(tokens)) == 4
+    assert " AS masks" not in final_plan(signed) and final_plan(signed).count("regexp_replace") == 1
 
 
 def test_other_columns_pass_through(spark):
