@@ -7,30 +7,30 @@ own, stay those two tokens (Berglund and van der Merwe 2023). That test runs for
 import heapq
 import json
 import os
-from array import array
-from collections.abc import Iterator, Sequence
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 
+from highseason.llm import pretokenizer
 from highseason.llm.words import in_chunks, offsets_of
 
-# How byte-level tokenizers cut text into words.
-_WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # The bytes that stand for themselves in a vocabulary file. The others are written from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 _NEVER = 1 << 30
-_REMEMBERED_WORDS = 400_000
+# Each distinct word of a chunk is encoded once, so large chunks save work.
+_CHUNK_BYTES = 6 << 20
+# Words of up to so many bytes are worked on side by side. For longer ones a guess would hardly be right.
+_SHORT = 48
 
 
 def encode(text: Column | str, vocabulary: "Vocabulary") -> Column:
     """The token ids of a whole text; none for null. Special tokens in the text are recognised, and none is added."""
-    return in_chunks(vocabulary.encode, pa.list_(pa.int32()))(text)
+    return in_chunks(vocabulary.encode, pa.list_(pa.int32()), _CHUNK_BYTES)(text)
 
 
 def decode(ids: Column | str, vocabulary: "Vocabulary") -> Column:
@@ -62,61 +62,53 @@ class Vocabulary:
         to_bytes = dict(enumerate(hidden, 0x100))
         spelled = {token: written.translate(to_bytes).encode("latin-1") for written, token in ids.items()}
 
-        self._special = {added["content"]: added["id"] for added in described["added_tokens"]}
-        longest_first = map(regex.escape, sorted(self._special, key=len, reverse=True))
-        self._at_special = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        everything = spelled | {token: text.encode() for text, token in self._special.items()}
-        self.spellings = pa.array([everything.get(token) for token in range(max(everything) + 1)], pa.binary())
+        self._special = {added["content"].encode(): added["id"] for added in described["added_tokens"]}
+        spelled |= {token: text for text, token in self._special.items()}
+        self.spellings = pa.array([spelled.get(token) for token in range(max(spelled) + 1)], pa.binary())
+        single = {spelling[0]: token for token, spelling in spelled.items() if len(spelling) == 1}
+        self._of_byte = np.array([single[value] for value in range(256)])
 
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
-        left, right, made = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int64).reshape(-1, 3).T
-        self._made = made.tolist()
-        self._ranks = dict(zip((left << 32 | right).tolist(), range(len(made))))
-        self._pair_keys, self._pair_ranks = np.array([*sorted(self._ranks.items()), (2**63 - 1, _NEVER)]).T.copy()
+        left, right, made = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int64).T.copy()
+        self._merges, self._made = pd.Index(left << 32 | right), made
+        self._rank_of = dict(zip(self._merges.tolist(), range(len(made))))
         self._left, self._right, self._born = np.full((3, len(self.spellings)), -1)
         self._left[made], self._right[made], self._born[made] = left, right, np.arange(len(made))
         in_order = np.maximum(self._born[left], self._born[right]) < self._born[made]
-        if len(set(self._made)) < len(made) or not (in_order & self.compatible(left, right, self._born[made])).all():
+        if len(np.unique(made)) < len(made) or not (in_order & self.compatible(left, right, self._born[made])).all():
             raise ValueError("the merges are not those of a trained BPE, where each token is made in one way")
 
-        self._prefixes = {spelling[:end]: -1 for spelling in spelled.values() for end in range(1, len(spelling))}
-        self._prefixes |= {spelled[token]: token for token in spelled if len(spelled[token]) == 1}
-        self._prefixes |= {spelled[token]: token for token in self._made}
-        self._remembered: dict[str, bytes] = {}
+        # A trie of the spellings. A node is the position of the edge that leads to it, and the root is -1.
+        proposed = {spelled[token]: token for token in [*single.values(), *made.tolist(), *self._special.values()]}
+        prefixes = list({spelling[:end] for spelling in proposed for end in range(1, len(spelling) + 1)})
+        nodes = {b"": -1} | {prefix: node for node, prefix in enumerate(prefixes)}
+        self._edges = pd.Index([nodes[prefix[:-1]] << 8 | prefix[-1] for prefix in prefixes])
+        self._token_at = np.array([proposed.get(prefix, -1) for prefix in prefixes], np.int32)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """Encode each distinct word once, and remember a bounded number of them for the next chunks."""
-        raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        words = [list(chain.from_iterable(self._words(text.decode(errors="replace")))) for text in raw]
-        if not 0 < len(self._remembered) <= _REMEMBERED_WORDS:
-            self._remembered = {text: array("i", [token]).tobytes() for text, token in self._special.items()}
-        new = list(set().union(*words).difference(self._remembered))
-        for word, tokens in zip(new, self.encode_words([word.encode() for word in new])):
-            self._remembered[word] = array("i", tokens).tobytes()
-        encoded = [b"".join(map(self._remembered.__getitem__, own)) for own in words]
-        offsets = offsets_of([len(own) // 4 for own in encoded]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
-
-    def encode_words(self, words: Sequence[bytes]) -> list[list[int]]:
-        guesses = [self.longest_matches(word) for word in words]
-        tokens = np.fromiter(chain.from_iterable(guesses), np.int64)
-        owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, guesses), np.int64))
-        inner = np.flatnonzero(owner[:-1] == owner[1:])
-        for wrong in np.unique(owner[inner[~self.compatible(tokens[inner], tokens[inner + 1])]]).tolist():
-            guesses[wrong] = self.merged(words[wrong])
-        return guesses
-
-    def longest_matches(self, word: bytes) -> list[int]:
-        tokens, start, look_up = [], 0, self._prefixes.get
-        while start < len(word):
-            for end in range(start + 1, len(word) + 1):
-                if (token := look_up(word[start:end])) is None:
-                    break
-                if token >= 0:
-                    longest, after = token, end
-            tokens.append(longest)
-            start = after
-        return tokens
+        words, firsts = pretokenizer.cut(texts, self._special)
+        words = words.dictionary_encode()
+        per_word = self.encode_words(words.dictionary).take(words.indices)
+        return pa.ListArray.from_arrays(per_word.offsets.take(firsts), per_word.values)
+
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Tokens are kept in an array with a slot for each byte. A word leaves -1 in those it does not need."""
+        lengths = pc.binary_length(words).to_numpy()
+        data, offsets = np.frombuffer(words.buffers()[2] or b"", np.uint8), offsets_of(lengths)
+        starts, ends, slots = offsets[:-1], offsets[1:], np.full(offsets[-1], -1)
+        self._guess(data, starts[lengths <= _SHORT], ends[lengths <= _SHORT], slots)
+
+        owner = np.repeat(np.arange(len(words)), lengths)
+        tokens, of_word = slots[slots >= 0], owner[slots >= 0]
+        inner, is_wrong = np.flatnonzero(of_word[:-1] == of_word[1:]), np.zeros(len(words), bool)
+        is_wrong[of_word[inner[~self.compatible(tokens[inner], tokens[inner + 1])]]] = True
+
+        slots[is_wrong[owner]] = -1
+        self._merge_side_by_side(data, starts[is_wrong], lengths[is_wrong], slots)
+        for start, end in zip(starts[lengths > _SHORT], ends[lengths > _SHORT]):
+            merged = self.merged(data[start:end].tobytes())
+            slots[start : start + len(merged)] = merged
+        return pa.ListArray.from_arrays(offsets_of(slots >= 0)[offsets], slots[slots >= 0].astype(np.int32))
 
     def compatible(self, left: np.ndarray, right: np.ndarray, until: np.ndarray | int = _NEVER) -> np.ndarray:
         """For pairs of tokens, whether no merge that ranks before `until` would reach across their border.
@@ -126,9 +118,7 @@ class Vocabulary:
         """
         verdicts, pending = np.ones(len(left), bool), np.arange(len(left))
         while len(pending):
-            keys = left << 32 | right
-            at = np.searchsorted(self._pair_keys, keys)
-            crosses = (self._pair_keys[at] == keys) & (self._pair_ranks[at] < until)
+            crosses = self._ranks(left, right) < until
             verdicts[pending[crosses]] = False
             goes_on = ~crosses & (np.maximum(self._born[left], self._born[right]) >= 0)
             pending, left, right = pending[goes_on], left[goes_on], right[goes_on]
@@ -139,7 +129,7 @@ class Vocabulary:
 
     def merged(self, word: bytes) -> list[int]:
         """Plain BPE. A heap of possible merges keeps it fast for a word of any length."""
-        tokens, rank_of = [self._prefixes[word[at : at + 1]] for at in range(len(word))] + [-1], self._ranks.get
+        tokens, rank_of = [*self._of_byte[list(word)].tolist(), -1], self._rank_of.get
         before, after = list(range(-1, len(word))), list(range(1, len(word) + 1))
         waiting = [(rank_of(a << 32 | b, _NEVER), at) for at, (a, b) in enumerate(pairwise(tokens))]
         heapq.heapify(waiting)
@@ -147,7 +137,7 @@ class Vocabulary:
             rank, at = heapq.heappop(waiting)
             if rank_of(tokens[at] << 32 | tokens[after[at]]) != rank:
                 continue
-            tokens[at], tokens[after[at]] = self._made[rank], -1
+            tokens[at], tokens[after[at]] = int(self._made[rank]), -1
             after[at] = after[after[at]]
             before[after[at]] = at
             for first, second in ((before[at], at), (at, after[at])):
@@ -155,9 +145,36 @@ class Vocabulary:
                     heapq.heappush(waiting, (rank, first))
         return [token for token in tokens if token >= 0]
 
-    def _words(self, text: str) -> Iterator[list[str]]:
-        for number, part in enumerate(self._at_special.split(text)):
-            yield [part] if number % 2 else _WORD.findall(part)
+    def _guess(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, slots: np.ndarray) -> None:
+        """Cut the longest token off the front of every word until nothing is left."""
+        while len(starts):
+            walking, at, nodes, after = np.arange(len(starts)), starts, np.full(len(starts), -1), starts.copy()
+            while len(walking):
+                nodes, at = self._edges.get_indexer(nodes << 8 | data[at]), at + 1
+                whole = np.flatnonzero((nodes >= 0) & (self._token_at[nodes] >= 0))
+                slots[starts[walking[whole]]], after[walking[whole]] = self._token_at[nodes[whole]], at[whole]
+                goes_on = np.flatnonzero((nodes >= 0) & (at < ends[walking]))
+                walking, at, nodes = walking[goes_on], at[goes_on], nodes[goes_on]
+            starts, ends = after[after < ends], ends[after < ends]
+
+    def _merge_side_by_side(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, slots: np.ndarray) -> None:
+        """Plain BPE on a table with a word in each row. Every merge takes a column, and shorter words join in."""
+        rows, table = starts[:0], np.zeros((0, lengths.max(initial=0)), np.int64)
+        for width in range(table.shape[1], 1, -1):
+            joining = starts[lengths == width]
+            rows, table = np.r_[rows, joining], np.r_[table, self._of_byte[data[joining[:, None] + np.arange(width)]]]
+            ranks = self._ranks(table[:, :-1], table[:, 1:])
+            at = ranks.argmin(axis=1)
+            best = ranks[np.arange(len(at)), at]
+            slots[rows[best == _NEVER, None] + np.arange(width)] = table[best == _NEVER]
+            rows, table, at, best = (values[best != _NEVER] for values in (rows, table, at, best))
+            table[np.arange(len(at)), at] = self._made[best]
+            table = table[np.arange(width) != at[:, None] + 1].reshape(-1, width - 1)
+        slots[rows] = table.ravel()
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        ranks = self._merges.get_indexer((left << 32 | right).ravel())
+        return np.where(ranks < 0, _NEVER, ranks).reshape(left.shape)
 
 
 def _require_plain_byte_level(described: dict) -> None:

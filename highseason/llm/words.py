@@ -24,25 +24,26 @@ NOT_BLANK = _alphabet(rb"[^\x20\x09-\x0D]")
 ALPHANUMERIC = _alphabet(rb"[0-9A-Za-z\x80-\xFF]")
 
 
-def in_chunks(compute: Callable[..., pa.Array | Sequence], result: pa.DataType) -> Callable[..., Column]:
+def in_chunks(compute: Callable, result: pa.DataType, size: int = _CHUNK_BYTES) -> Callable[..., Column]:
     """A column function that calls `compute` with a chunk of each column's values. No value is ever cut."""
 
     def typed(values: pa.Array | Sequence) -> pa.Array:
         return values.cast(result) if isinstance(values, pa.Array) else pa.array(values, result)
 
     def by_chunk(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([typed(compute(*(column[rows] for column in columns))) for rows in chunks(*columns)])
+        parts = ([column[rows] for column in columns] for rows in chunks(*columns, size=size))
+        return pa.concat_arrays([typed(compute(*part)) for part in parts])
 
     return F.arrow_udf(by_chunk, from_arrow_type(result))
 
 
-def chunks(*columns: pa.Array) -> Iterator[slice]:
-    """Runs of rows whose texts and lists have about a million bytes or elements together."""
+def chunks(*columns: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[slice]:
+    """Runs of rows whose texts and lists have about `size` bytes or elements together."""
     sizes = np.ones(len(columns[0]), np.int64)
     for column in (column for column in columns if not pa.types.is_struct(column.type)):
         length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
         sizes += length(column).fill_null(0).to_numpy()
-    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _CHUNK_BYTES, prepend=-1))
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // size, prepend=-1))
     return (slice(start, end) for start, end in pairwise([*cuts.tolist(), len(sizes)]))
 
 

@@ -55,8 +55,8 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, library):
     assert encoded.where("doc_id = -1").collect() == []
 
 
-@settings(max_examples=150, deadline=None, derandomize=True, database=None)
-@given(texts=st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text(" \nes't0=-"), max_size=5))
+@settings(max_examples=400, deadline=None, derandomize=True, database=None)
+@given(texts=st.lists(st.text(st.characters(exclude_categories=["Cs"])) | st.text(" \n\u2003elrs't0="), max_size=8))
 def test_any_text_is_encoded_as_the_tokenizers_library_does(vocabulary, library, texts):
     assert vocabulary.encode(pa.array(texts, pa.string())).to_pylist() == [expected_ids(library, t) for t in texts]
 
@@ -72,13 +72,21 @@ def test_two_tokens_are_compatible_exactly_if_merging_their_bytes_gives_them_bac
 
 
 def test_only_words_with_a_wrong_guess_are_merged(vocabulary, monkeypatch):
-    words = [f" {word}".encode() for word in "the weather thanedble ererthing of Menorca enungkeit tokenization".split()]
-    right = [vocabulary.merged(word) for word in words]
-    wrong = [word for word, tokens in zip(words, right) if vocabulary.longest_matches(word) != tokens]
-    merged = []
-    monkeypatch.setattr(bpe.Vocabulary, "merged", lambda _, word: merged.append(word) or right[words.index(word)])
-    assert vocabulary.encode_words(words) == right
-    assert merged == wrong and 0 < len(wrong) < len(words)
+    def greedily(word):
+        end = max(end for end in range(len(word) + 1) if word[:end] in ids or not end)
+        return [ids[word[:end]], *greedily(word[end:])] if word else []
+
+    def recording(self, data, starts, lengths, slots):
+        merged.extend(data[start : start + length].tobytes() for start, length in zip(starts, lengths))
+        merge(self, data, starts, lengths, slots)
+
+    ids = {spelling: token for token, spelling in enumerate(vocabulary.spellings.to_pylist())}
+    words = [f" {word}".encode() for word in "the weather thanedble ererthing of Menorca enungkeit tokenize".split()]
+    merged, merge = [], bpe.Vocabulary._merge_side_by_side
+    monkeypatch.setattr(bpe.Vocabulary, "_merge_side_by_side", recording)
+    assert vocabulary.encode_words(pa.array(words)).to_pylist() == [vocabulary.merged(word) for word in words]
+    assert merged == [word for word in words if greedily(word) != vocabulary.merged(word)]
+    assert 0 < len(merged) < len(words)
 
 
 def test_ids_that_are_no_text_decode_to_what_can_be_read(spark, vocabulary, library):
