@@ -1,13 +1,13 @@
 """The Holt-Winters recursion with damped additive trend and additive season, on NumPy arrays.
 
 The first axis of every array runs over series of equal length and the second over candidate weights,
-so one pass over the months advances them all. The model is that of Gardner and McKenzie (1985); the
-clipping of errors follows Gelper, Fried and Croux (2010).
+so one pass over the months advances them all. The model is that of Gardner and McKenzie (1985).
 """
 
 from itertools import product
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 PERIOD = 12
 
@@ -15,10 +15,11 @@ PERIOD = 12
 GRID = np.array(list(product((0.1, 0.3, 0.5, 0.7), (0.01, 0.1), (0.1, 0.3, 0.5), (0.8, 0.9, 0.98))))
 
 _TIED_ERRORS = 1e-9
-_CLIP_AT_DEVIATIONS = 3
+_SPIKE_DEVIATIONS = 4
 _LEAST_DEVIATION = 0.005
-# Turns the median absolute deviation of a difference of two errors into the deviation of one.
-_MAD_TO_DEVIATION = 1.4826 / np.sqrt(2)
+_USUAL_GROWTH = 0.05
+# Turns the median size of a signed sum of four errors into the deviation of one.
+_MAD_TO_DEVIATION = 1.4826 / 2
 
 
 class Smoother:
@@ -39,28 +40,24 @@ class Smoother:
 
     @classmethod
     def from_medians(cls, logs: np.ndarray, weights: np.ndarray) -> "Smoother":
-        """Start before the first month, from medians over all years, which one odd month cannot move."""
-        trend = np.median(_yearly_changes(logs), axis=1) / PERIOD
-        flat = logs - np.outer(trend, np.arange(1, logs.shape[1] + 1))
-        typical = np.stack([np.median(flat[:, slot::PERIOD], axis=1) for slot in range(PERIOD)], axis=1)
-        level = typical.mean(axis=1)
-        return cls(level, trend, typical - level[:, None], 0, weights)
-
-    def observe(self, value: np.ndarray, limit: np.ndarray | None = None) -> np.ndarray:
+        """Start before the first month, from medians, which neither one odd month nor a change of level moves."""
+        trend, season = _typical_year(logs)
+        flat = _without(logs, trend, season)
+        return cls(np.median(flat[:, : PERIOD // 2], axis=1), trend, season, 0, weights)
+
+    def observe(self, value: np.ndarray) -> np.ndarray:
         """Take in the next month, and return the error of the forecast for it."""
         slot, damped = self.month % PERIOD, self.phi * self.trend
         error = value[:, None] - (self.level + damped + self.season[slot])
-        if limit is not None:
-            error = np.clip(error, -limit, limit)
         self.level = self.level + damped + self.alpha * error
         self.trend = damped + self.alpha * self.beta * error
         self.season[slot] = self.season[slot] + self.gamma * error
         self.month += 1
         return error
 
-    def fit(self, logs: np.ndarray, limit: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def fit(self, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Take in all remaining months. Return each series' best weights and their squared error."""
-        errors = sum(self.observe(value, limit) ** 2 for value in logs.T[self.month :])
+        errors = sum(self.observe(value) ** 2 for value in logs.T[self.month :])
         best = np.argmax(errors <= errors.min(axis=1, keepdims=True) + _TIED_ERRORS, axis=1)
         return best, errors[np.arange(len(best)), best]
 
@@ -94,13 +91,48 @@ def grid_search(logs: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def robust_forecast(logs: np.ndarray) -> dict[str, np.ndarray]:
-    """Twelve months ahead from a fit in which an outlier, such as a month loaded twice, counts little."""
-    changes = _yearly_changes(logs)
-    spread = np.median(np.abs(changes - np.median(changes, axis=1, keepdims=True)), axis=1, keepdims=True)
-    smoother = Smoother.from_medians(logs, GRID)
-    best, _ = smoother.fit(logs, _CLIP_AT_DEVIATIONS * np.maximum(spread * _MAD_TO_DEVIATION, _LEAST_DEVIATION))
-    return {"forecast": smoother.next_year(best)}
+    """Twelve months ahead. Isolated spikes are mended first; then the plain model is fitted to all errors."""
+    mended = without_spikes(logs)
+    smoother = Smoother.from_medians(mended, GRID)
+    return {"forecast": smoother.next_year(smoother.fit(mended)[0])}
+
+
+def without_spikes(logs: np.ndarray) -> np.ndarray:
+    """Bring a month that lies far above or below both its neighbours, such as one loaded twice, to the nearer one.
+
+    A change that has lasted for two months is left alone, however large it is.
+    """
+    changes = logs[:, PERIOD:] - logs[:, :-PERIOD]
+    spread = np.median(np.abs(np.diff(changes)), axis=1, keepdims=True) * _MAD_TO_DEVIATION
+    flat = _without(logs, *_typical_year(logs))
+    excess = flat - _running_median(flat, 3)
+    return np.where(np.abs(excess) > _SPIKE_DEVIATIONS * np.maximum(spread, _LEAST_DEVIATION), logs - excess, logs)
+
+
+def _typical_year(logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The monthly trend and the season. They start from the steps between months, as a new level spoils only one."""
+    steps = _by_month(np.diff(logs))
+    # Over a year the steps should cancel. What is left is growth, unless the years disagree about some step.
+    doubts = _by_month(np.abs(_without(np.diff(logs), np.zeros(len(logs)), steps))) ** 2
+    steps -= steps.sum(axis=1, keepdims=True) * doubts / (doubts.sum(axis=1, keepdims=True) + _USUAL_GROWTH**2)
+    trend = steps.mean(axis=1)
+    season = np.roll(np.cumsum(steps - trend[:, None], axis=1), 1, axis=1)
+    flat = _without(logs, trend, season)
+    season += _by_month(flat - _running_median(flat, PERIOD + 1))
+    # Of two estimates the weaker is taken: the first is noisy, and the second may take a new level for growth.
+    yearly = np.median(logs[:, PERIOD:] - logs[:, :-PERIOD], axis=1) / PERIOD
+    return np.median([trend, yearly, 0 * trend], axis=0), season - season.mean(axis=1, keepdims=True)
+
+
+def _without(logs: np.ndarray, trend: np.ndarray, season: np.ndarray) -> np.ndarray:
+    months = np.arange(logs.shape[1])
+    return logs - np.outer(trend, months + 1) - season[:, months % PERIOD]
+
+
+def _by_month(values: np.ndarray) -> np.ndarray:
+    return np.stack([np.median(values[:, slot::PERIOD], axis=1) for slot in range(PERIOD)], axis=1)
 
 
-def _yearly_changes(logs: np.ndarray) -> np.ndarray:
-    return logs[:, PERIOD:] - logs[:, :-PERIOD]
+def _running_median(values: np.ndarray, width: int) -> np.ndarray:
+    medians = np.median(sliding_window_view(values, width, axis=1), axis=2)
+    return np.pad(medians, [(0, 0), (width // 2, width // 2)], "edge")

@@ -1,6 +1,9 @@
+import math
 import subprocess
 import sys
 from collections import defaultdict
+from itertools import product
+from random import Random
 from statistics import mean, median
 
 import pytest
@@ -122,3 +125,52 @@ def test_the_outlook_follows_the_backtest(spark, sample_data, sample_series, out
         else:
             near_baseline.append(0.5 <= row.forecast / row.baseline <= 2)
     assert mean(near_baseline) > 0.99
+
+
+@pytest.mark.parametrize("factor, months", [(1.3, range(36, 53)), (0.7, range(36, 53)), (2, [33]), (2, [40])])
+def test_a_new_level_is_followed_and_a_single_spike_is_not(spark, tmp_path, factor, months):
+    rng = Random(1)
+    changed = [value * (factor if month in months else 1) for month, value in enumerate(STEADY)]
+    series = [[round(value * rng.gauss(1, 0.01)) for value in changed] for _ in range(30)]
+    rows = [row for key, nights in enumerate(series) for row in series_rows(key, 202204, nights)]
+    source = write_tables(tmp_path, stored_hotel=rows)
+
+    for job, allowed in ((forecasting.backtest_forecast_models, 1.25), (forecasting.rolling_backtest, 1.5)):
+        scores = job(spark, source).collect()
+        assert median(row.model_mape for row in scores) <= allowed * median(row.naive_mape for row in scores)
+    ahead = forecasting.holt_winters_forecast(spark, source).collect()
+    baseline = median(abs(series[row.region_key][28 + row.horizon] / row.actual - 1) for row in ahead)
+    assert median(abs(row.forecast / row.actual - 1) for row in ahead) <= min(0.05, 1.25 * baseline)
+
+
+def textbook_recursion(nights: list[int], alpha: float, beta: float, gamma: float, phi: float):
+    """The state after each month from the 13th on, the squared error, and the total of the next year."""
+    logs = [math.log(value) for value in nights]
+    level = mean(logs[:12])
+    trend, season, states, error = (mean(logs[12:24]) - level) / 12, [y - level for y in logs[:12]], [], 0
+    for y in logs[12:]:
+        expected, before = level + phi * trend, level
+        level = alpha * (y - season[-12]) + (1 - alpha) * expected
+        trend = beta * (level - before) + (1 - beta) * phi * trend
+        season.append(gamma * (y - expected) + (1 - gamma) * season[-12])
+        states.append([math.exp(part) for part in (expected + season[-13], level, trend, season[-1])])
+        error += (y - expected - season[-13]) ** 2
+    ahead = (level + sum(phi**step for step in range(1, h + 1)) * trend + season[h - 13] for h in range(1, 13))
+    return states, error, sum(map(math.exp, ahead))
+
+
+def test_smoothing_and_grid_search_follow_the_textbook_recursion(spark, tmp_path):
+    rng = Random(2)
+    nights = [round(value * rng.gauss(1 + month / 100, 0.05)) for month, value in enumerate(STEADY)]
+    source = write_tables(tmp_path, stored_hotel=series_rows(1, 202204, nights))
+
+    smoothed = forecasting.holt_winters_smoothing(spark, source).orderBy("date_key")
+    found = smoothed.select("fitted", "level", "trend_factor", "season_factor").collect()
+    assert found == [pytest.approx(state) for state in textbook_recursion(nights, 0.3, 0.1, 0.3, 0.9)[0]]
+
+    grid = product((0.1, 0.3, 0.5, 0.7), (0.01, 0.1), (0.1, 0.3, 0.5), (0.8, 0.9, 0.98))
+    best = min(grid, key=lambda weights: textbook_recursion(nights, *weights)[1])
+    _, error, total = textbook_recursion(nights, *best)
+    row = forecasting.holt_winters_grid_search(spark, source).first()
+    assert (row.alpha, row.beta, row.gamma, row.phi) == best
+    assert (row.error_factor, row.next_year_nights) == pytest.approx((math.exp(math.sqrt(error / 41)), total))
