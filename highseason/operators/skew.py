@@ -1,16 +1,13 @@
 """Finding groups that are too large for one task, and looking up keys that have such groups."""
 
 from collections.abc import Sequence
-from math import ceil
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 GROUP_ROWS_SETTING = "spark.highseason.maxGroupRows"
 _DEFAULT_GROUP_ROWS = 50_000
-
-# Any group that is not among the thousand largest holds at most a thousandth of the rows.
-_LARGEST_GROUPS = 1000
+_BROADCAST_GROUPS = 100_000
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -18,16 +15,16 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(_DEFAULT_GROUP_ROWS)))
 
 
-def hot_groups(rows: DataFrame, group: Sequence[str]) -> list[Row]:
-    """The largest groups above `max_group_rows`, with their `count`, largest first.
+def hot_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame | None:
+    """Every group above `max_group_rows`, with the number of `_parts` that it needs; None if there is none.
 
-    The answer only chooses between plans that give the same rows. A table of fewer bytes than a group
-    may have rows is not counted at all.
+    The answer only chooses between plans that give the same rows.
     """
-    limit = max_group_rows(rows.sparkSession)
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
-        return []
-    return rows.groupBy(*group).count().where(f"count > {limit}").orderBy(F.desc("count")).take(_LARGEST_GROUPS)
+    parts = F.ceil(F.count("*") / max_group_rows(rows.sparkSession))
+    hot = rows.groupBy(*group).agg(parts.alias("_parts")).where("_parts > 1")
+    if hot.isEmpty():
+        return None
+    return F.broadcast(hot) if hot.count() <= _BROADCAST_GROUPS else hot
 
 
 def look_up(links: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -35,13 +32,13 @@ def look_up(links: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
     The links of a hot key are salted, and its rows in `table` are copied once for each salt.
     """
-    salts = _salts(links, key)
-    if salts is None:
+    hot = hot_groups(links.where(F.isnotnull(key)), [key])
+    if hot is None:
         return links.join(table, key)
-    salted = links.withColumn("_salt", F.pmod(F.hash(*links.columns), salts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = _with_parts(links, hot, key).withColumn("_salt", F.pmod(F.hash(*links.columns), "_parts"))
+    copied = _with_parts(table, hot, key).withColumn("_salt", F.expr("explode(sequence(0, _parts - 1))"))
     # If Spark broadcast the links, all copies of a hot row would meet theirs in the task that made them.
-    return salted.join(copied.hint("merge"), [key, "_salt"]).drop("_salt")
+    return salted.join(copied.hint("merge"), [key, "_salt"]).drop("_salt", "_parts")
 
 
 def with_partner(
@@ -55,10 +52,10 @@ def with_partner(
     Joining the figures to themselves would compute them twice. Instead a partner's row is sent along
     with the regions that name it, once for each salt if they are many, and a window hands it over.
     """
-    salts = _salts(regions, key)
-    salt = F.lit(0) if salts is None else F.pmod(F.hash("region_key"), salts)
+    hot = hot_groups(regions.where(F.isnotnull(key)), [key])
     # A region without a partner meets nobody, in a place of its own.
-    askers = regions.withColumn("_salt", F.when(F.isnull(key), F.col("region_key")).otherwise(salt))
+    salt = F.when(F.isnull(key), F.col("region_key")).otherwise(F.pmod(F.hash("region_key"), "_parts"))
+    askers = _with_parts(regions, hot, key).withColumn("_salt", salt).drop("_parts")
     partners = askers.selectExpr(f"{key} AS region_key", key, "_salt", "true AS _is_partner").dropna().distinct()
     rows = figures.join(askers.unionByName(partners, allowMissingColumns=True), "region_key")
 
@@ -67,10 +64,6 @@ def with_partner(
     return rows.withColumns(handed).where(is_partner.isNull()).drop("_salt", "_is_partner")
 
 
-def _salts(links: DataFrame, key: str) -> Column | None:
-    """Into how many parts the links of a key are to be split; None if no key is hot."""
-    hot = hot_groups(links.where(F.isnotnull(key)), [key])
-    if not hot:
-        return None
-    parts = ceil(hot[0]["count"] / max_group_rows(links.sparkSession))
-    return F.when(F.col(key).isin([group[key] for group in hot]), parts).otherwise(1)
+def _with_parts(rows: DataFrame, hot: DataFrame | None, key: str) -> DataFrame:
+    """Add into how many `_parts` the rows of each key are split."""
+    return rows.withColumn("_parts", F.lit(1)) if hot is None else rows.join(hot, key, "left").fillna({"_parts": 1})

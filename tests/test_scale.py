@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from highseason.catalog import JOBS
 from highseason.operators import exports
 from highseason.operators.ordering import in_order
-from highseason.operators.skew import GROUP_ROWS_SETTING, look_up, with_partner
+from highseason.operators.skew import GROUP_ROWS_SETTING, hot_groups, look_up, with_partner
 from highseason.session import configured
 from highseason.sources.tables import read_table
 from tests.support import add_rows, assert_same_rows, defined_rows, final_plan, rows_of, write_tables
@@ -49,6 +49,23 @@ def test_a_group_with_most_rows_is_ranked_by_many_tasks(spark):
     assert largest_share(ranked) < 0.3
 
 
+@pytest.mark.parametrize("limit", ["2", "100"])
+def test_a_null_key_is_a_group_at_every_size(spark, limit):
+    rows = spark.range(9).selectExpr("id", "CASE WHEN id < 4 THEN NULL WHEN id < 8 THEN 'a' ELSE 'b' END AS team")
+    with configured(spark, {GROUP_ROWS_SETTING: limit}):
+        ranked = in_order(rows, ["team"], ["id"], neighbours={"next": ("id", 1)}).orderBy("id").collect()
+    assert [row.position for row in ranked] == [1, 2, 3, 4, 1, 2, 3, 4, 1]
+    assert [row.next for row in ranked] == [1, 2, 3, None, 5, 6, 7, None, None]
+
+
+def test_every_hot_key_is_found_with_its_own_size_however_well_it_compresses(spark, output):
+    spark.range(300_000).selectExpr("greatest(id div 150, 499) AS key").coalesce(1).write.parquet(output)
+    rows = spark.read.parquet(output)
+    assert hot_groups(rows, ["key"]).collect() == [(499, 2)]
+    with configured(spark, {GROUP_ROWS_SETTING: "100"}):
+        assert Counter(row[1] for row in hot_groups(rows, ["key"]).collect()) == {750: 1, 2: 1500}
+
+
 def test_a_total_of_most_regions_is_looked_up_by_many_tasks(spark):
     regions = spark.range(9000).selectExpr("id AS region_key", "if(id < 6000, 1, NULL) AS total_key")
     figures = spark.range(9000).selectExpr("id AS region_key", "id + 10 AS nights")
