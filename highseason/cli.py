@@ -22,8 +22,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = JOBS[options.job]
     keywords = _keywords(job, options)
     result = job(start_session(options.master), options.source, **keywords)
-    if options.focus is not None and "focus" not in keywords:
-        result = result.where(result["region_key"] == options.focus)
+    if getattr(options, "where", None):
+        result = result.where(options.where)
     if options.output and "output" not in keywords:
         result = publish_table(options.output, options.job, result)
     if options.show:
@@ -41,8 +41,11 @@ def _parser() -> argparse.ArgumentParser:
         option("--output", help="the folder to publish to")
         option("--show", type=int, default=20, metavar="ROWS", help="how many rows of the result to print")
         option("--order-by", nargs="+", metavar="COLUMN", help="the order in which to print them")
-        option("--focus", type=int, metavar="REGION_KEY", help="the one region to report on")
         option("--master", help="the Spark master, if spark-submit does not set it")
+        if "focus" in takes:
+            option("--focus", type=int, metavar="REGION_KEY", help="the one region to report on")
+        if "output" not in takes:
+            option("--where", metavar="CONDITION", help="the rows to publish and print, such as 'region_key = 2'")
         if "settings" in takes:
             option("--base-year", type=int, default=DEFAULTS.base_year)
             option("--report-year", type=int, default=DEFAULTS.report_year)
@@ -53,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
         if "moment" in takes:
             option("--moment", type=datetime.fromisoformat, help="a time such as 2026-07-01T00:00Z")
         if "statements" in takes:
-            option("--sql", action="append", dest="statements", help="a statement; repeat for several")
+            option("--sql", action="append", dest="statements", help="statements with semicolons between them")
         if "measures" in takes:
             option("--measures", nargs="+")
             option("--by", nargs="*", metavar="ATTRIBUTE")
@@ -72,7 +75,7 @@ def _keywords(job: Callable, options: argparse.Namespace) -> dict[str, object]:
         keywords["settings"] = Settings(options.base_year, options.report_year)
     if "pace" in takes:
         keywords["pace"] = Pace(options.files_per_batch, options.every)
-    if "filters" in takes:
+    if "filters" in takes and options.filter:
         keywords["filters"] = defaultdict(list)
         for attribute, _, value in (text.partition("=") for text in options.filter):
             keywords["filters"][attribute].append(value)

@@ -2,8 +2,8 @@
 
 Every measure is a formula over sums, and some sums look past a part of the selection: growth needs
 the base year even when the year is filtered, and a share of the year needs all its months. The facts
-are therefore not filtered first. One aggregation takes each sum under its own condition, and a window
-over the aggregated rows spreads the sums that ignore a grouping column.
+are therefore narrowed only to what some sum needs. One aggregation takes each sum under its own
+condition, and a window over the aggregated rows spreads the sums that ignore a grouping column.
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -27,6 +27,9 @@ MARKET_ATTRIBUTES = ("market_key", "market")
 
 Filters = Mapping[str, object]
 
+# Up to so many chosen regions are named to the scan. More are left to the join with the regions.
+_NAMED_REGIONS = 1000
+
 
 @dataclass(frozen=True)
 class Sum:
@@ -120,6 +123,7 @@ def evaluate(
         needed.add("hotel_nights")
     sums = {name: definition for name, definition in SUMS.items() if name in needed}
 
+    figures = figures.where(_needed_regions(selection, regions, _TOTAL_NIGHTS in needed))
     per_region = _sum_per_region(figures, sums, selection, calendar, settings)
     combine = _cells_of_regions if "region_key" in by else _cells_of_groups
     cells = combine(per_region, sums, selection, regions, with_total=_TOTAL_NIGHTS in needed)
@@ -146,6 +150,18 @@ class _Selection:
         tests = (F.col(name).isin(kept) for name, kept in self.filters.items() if name in attributes)
         return reduce(and_, tests, F.lit(True))
 
+    def date_keys(self, lags: Sequence[int] = (0,), other_years: Sequence[int] = ()) -> Column:
+        """What the filters say about `date_key` itself, and so to the scan, for months some years back."""
+        tests = []
+        if "year" in self.filters:
+            years = (int(year) - lag for year in self.filters["year"] for lag in lags)
+            tests.append(months.in_years(*years, *other_years))
+        for name, key_of in {"date_key": lambda key: key.cast("int"), "date": months.key_of_date}.items():
+            if name in self.filters:
+                keys = [key_of(F.lit(value)) - 100 * lag for value in self.filters[name] for lag in lags]
+                tests.append(F.col("date_key").isin(keys))
+        return reduce(and_, tests, F.lit(True))
+
     def regions(self, regions: DataFrame) -> DataFrame:
         chosen = regions.where(self.condition(REGION_ATTRIBUTES))
         if self.attributes & {"region_key", "region"}:
@@ -153,21 +169,28 @@ class _Selection:
         return chosen.where("total_key <> region_key" if "is_island" in self.attributes else "total_key = region_key")
 
 
+def _needed_regions(selection: _Selection, regions: DataFrame | None, with_total: bool) -> Column:
+    """A condition on `region_key` that the chosen regions meet, and their totals if these are needed."""
+    if regions is not None and set(selection.filters) & set(REGION_ATTRIBUTES):
+        chosen = selection.regions(regions).select("region_key", "total_key").take(_NAMED_REGIONS + 1)
+        if len(chosen) <= _NAMED_REGIONS:
+            return F.col("region_key").isin({key for row in chosen for key in row[: 1 + with_total]} - {None})
+    return F.lit(True) if with_total else selection.condition(["region_key"])
+
+
 def _sum_per_region(
     figures: DataFrame, sums: dict[str, Sum], selection: _Selection, calendar: DataFrame | None, settings: Settings
 ) -> DataFrame:
     """The sums per region and date grouping, and whether any row is `_selected`, from one scan."""
     lags = sorted({0, *(definition.years_back for definition in sums.values())})
-    if "year" in selection.filters:
-        years = [int(year) - lag for year in selection.filters["year"] for lag in lags]
-        figures = figures.where(months.in_years(*years, *([settings.base_year] if "nights_base" in sums else [])))
+    figures = figures.where(selection.date_keys(lags, [settings.base_year] if "nights_base" in sums else []))
 
     # A row counts for its own month and, moved ahead, as the year before of a later one.
     rows = figures.withColumn("_years_back", F.explode(F.lit(lags)) if any(lags) else F.lit(0))
     if any(lags):
         rows = rows.withColumn("date_key", F.expr("date_key + 100 * _years_back"))
         if calendar is not None:
-            rows = on_calendar(rows, calendar)
+            rows = on_calendar(rows, calendar.where(selection.date_keys()))
     used = [name for name in DATE_ATTRIBUTES if name in selection.attributes]
     rows = rows.withColumns({name: months.date_attribute(name, settings) for name in used})
 

@@ -65,11 +65,13 @@ def measures_under_slicers(
 ) -> DataFrame:
     """Evaluate all measures per region under slicers, each measure looking past those that it must.
 
-    By default the slicers are the report year, the shoulder season and domestic guests.
+    By default the slicers are the report year, the shoulder season and domestic guests. Other slicers may
+    name a running year, which is then compared with the same months of the year before.
     """
     star = Star.open(spark, source)
-    slicers = filters or {"year": settings.report_year, "season": settings.shoulder.label, "market": MARKETS[DOMESTIC]}
-    cells = evaluate(star.figures, list(MEASURES), REGION, slicers, star.regions, settings=settings)
+    usual = {"year": settings.report_year, "season": settings.shoulder.label, "market": MARKETS[DOMESTIC]}
+    slicers, calendar = (usual, None) if filters is None else (filters, star.calendar)
+    cells = evaluate(star.figures, list(MEASURES), REGION, slicers, star.regions, calendar, settings)
     return _spend_as_double(cells.drop("territory", "region"))
 
 
@@ -134,12 +136,17 @@ def measures_at_all_grains(
 ) -> DataFrame:
     """Publish the additive measures and their ratios per region by month, quarter, season, year and in all."""
     season = first_match({season.name: months.in_season(season) for season in settings.seasons}).alias("season")
-    figures = Star.open(spark, source).figures.select("*", months.date_attribute("quarter", settings), season)
+    shown = ("hotel_nights", "hotel_guests", "tourists", "spend_meur")
+    # Grouping sets copy each row once per grain, so the rows are summed to months first.
+    figures = (
+        Star.open(spark, source)
+        .figures.groupBy("region_key", "year", "month", months.date_attribute("quarter", settings), season)
+        .agg(*(F.sum(SUMS[name].column).alias(name) for name in (*shown, "foreign_nights")))
+    )
     within_year = ("month", "quarter", "season")
     grains = [*(["region_key", "year", part] for part in within_year), ["region_key", "year"], ["region_key"]]
-    shown = ("hotel_nights", "hotel_guests", "tourists", "spend_meur")
     sums = figures.groupingSets(grains, "region_key", "year", *within_year).agg(
-        *(F.sum(SUMS[name].column).alias(name) for name in (*shown, "foreign_nights"))
+        *(F.sum(name).cast(figures.schema[name].dataType).alias(name) for name in (*shown, "foreign_nights"))
     )
     part = F.coalesce(months.padded("month", 2), F.concat(F.lit("Q"), "quarter"), "season")
     table = sums.select(
@@ -153,10 +160,14 @@ def measures_at_all_grains(
 
 
 def overview_report(
-    spark: SparkSession, source: StarSource, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: StarSource,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    focus: int | None = None,
 ) -> DataFrame:
     """Publish the overview page's monthly series and its five cards per region and year; return the cards."""
-    star = Star.open(spark, source)
+    star = Star.open(spark, source).only(focus)
     measures = ["hotel_nights", "tourists", "spend_meur", "spend_per_tourist_eur", "peak_season_share"]
     cards = evaluate(star.figures, measures, [*REGION, "year"], regions=star.regions, settings=settings)
     series = evaluate(star.all_guest_figures, ["hotel_nights"], [*REGION, "date"], regions=star.regions)
@@ -164,10 +175,14 @@ def overview_report(
 
 
 def seasonality_report(
-    spark: SparkSession, source: StarSource, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: StarSource,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    focus: int | None = None,
 ) -> DataFrame:
     """Publish the seasonality page: each month's share of the report year and its growth over the base year."""
-    star = Star.open(spark, source)
+    star = Star.open(spark, source).only(focus)
     page = evaluate(
         star.all_guest_figures,
         ["share_of_year", "growth_vs_base"],
@@ -180,10 +195,14 @@ def seasonality_report(
 
 
 def benchmark_report(
-    spark: SparkSession, source: StarSource, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: StarSource,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    focus: int | None = None,
 ) -> DataFrame:
     """Publish the benchmark page: regions side by side on size, growth, value and seasonality."""
-    star = Star.open(spark, source)
+    star = Star.open(spark, source).only(focus)
     measures = ["hotel_nights", "growth_vs_base", "tourists", "spend_per_tourist_eur", "peak_season_share"]
     page = evaluate(star.figures, measures, REGION, {"year": settings.report_year}, star.regions, settings=settings)
     return publish_table(output, "benchmark_page", page)

@@ -1,5 +1,6 @@
 """The star for analysts who write SQL: its five tables and a readable view of each fact."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,16 @@ from highseason.functions.columns import recode
 from highseason.functions.months import date_attribute
 from highseason.operators.dimensions import star_tables
 from highseason.settings import DEFAULTS, Settings
+from highseason.sources.outputs import publish
 from highseason.sources.schemas import HOTEL_MEASURES, INTERNATIONAL_MEASURES, MARKETS, REGION, REGION_MONTH
 from highseason.sources.star import Star, StarSource
 
 HOTEL_VIEW, INTERNATIONAL_VIEW = "v_hotel", "v_intl"
 
+# Quoted text and comments, in which a semicolon does not end a statement.
+_QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
+_COMMENT = r"--[^\n]*|/\*.*?\*/"
+
 # The statement that is run when none is given: foreign hotel nights per tourist in normal times.
 NIGHTS_PER_TOURIST_SQL = """
 WITH normal_months AS (
@@ -70,9 +76,26 @@ def sql_over_star(
     source: StarSource,
     statements: str | Sequence[str] = NIGHTS_PER_TOURIST_SQL,
     settings: Settings = DEFAULTS,
+    output: str | None = None,
 ) -> DataFrame:
-    """Register the five tables and both views, run SQL statements in order and return the last result."""
-    statements = [statements] if isinstance(statements, str) else statements
+    """Run SQL scripts over the five tables and both views, and return the last answer.
+
+    With an `output`, or if there are several answers, all are published, as `answer_1` and so on.
+    """
+    answers = answers_to(spark, source, statements, settings)
+    if output is None and len(answers) == 1:
+        return answers[0]
+    named = {f"answer_{number}": answer for number, answer in enumerate(answers, 1)}
+    return publish(spark, output, **named).read(f"answer_{len(answers)}")
+
+
+def answers_to(
+    spark: SparkSession, source: StarSource, scripts: str | Sequence[str], settings: Settings = DEFAULTS
+) -> list[DataFrame]:
+    """Run the statements of the scripts in order, and give the result of each that has columns, or else the last."""
+    text = scripts if isinstance(scripts, str) else "\n;".join(scripts)
+    pieces = re.findall(f"(?s)(?:{_QUOTED}|{_COMMENT}|[^;])+", text)
+    statements = [piece for piece in pieces if re.sub(f"(?s){_COMMENT}", "", piece).strip()]
     if not statements:
         raise ValueError("there is no statement to run")
     star = Star.open(spark, source)
@@ -80,4 +103,5 @@ def sql_over_star(
         # The calendar is derived from the facts, so Spark cannot tell that it has under 120,000 rows.
         (table.hint("broadcast") if name == "dim_date" else table).createOrReplaceTempView(name)
     register_views(spark, star, settings)
-    return [spark.sql(statement) for statement in statements][-1]
+    results = [spark.sql(statement) for statement in statements]
+    return [result for result in results if result.columns] or results[-1:]

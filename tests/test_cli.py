@@ -23,7 +23,8 @@ def test_the_result_of_an_analysis_is_published_under_its_name(spark, awkward_da
 
 
 def test_any_analysis_can_be_narrowed_to_one_region(spark, awkward_data, output):
-    main(["compare_series", awkward_data, "--output", output, "--focus", "2", "--against", "10", "--order-by", "date"])
+    options = ["--where", "region_key = 2", "--against", "10", "--order-by", "date"]
+    main(["compare_series", awkward_data, "--output", output, *options])
     lines = Output(spark, output).current().read("compare_series").select("region_key", "role", "series_name")
     assert set(lines.collect()) == {(2, "focus", 'Isla, "la Alta"'), (2, "comparison", "")}
 
@@ -32,3 +33,31 @@ def test_statements_run_in_order(spark, awkward_data, capsys):
     define = "CREATE OR REPLACE TEMP VIEW foreign_guests AS SELECT market FROM dim_market WHERE market_key = 3"
     main(["sql_over_star", awkward_data, "--sql", define, "--sql", "SELECT * FROM foreign_guests"])
     assert "International" in capsys.readouterr().out
+
+
+def test_a_focus_narrows_what_is_written_or_is_refused_at_once(spark, awkward_data, output):
+    main(["overview_report", awkward_data, "--output", output, "--focus", "2"])
+    for table in ("overview_cards", "overview_series"):
+        assert {row.region_key for row in Output(spark, output).current().read(table).collect()} == {2}
+    with pytest.raises(SystemExit):
+        main(["island_vs_mainland", awkward_data, "--focus", "2"])
+
+
+def test_every_answer_of_a_script_is_published(spark, awkward_data, output):
+    script = """
+        -- A comment; it's no statement.
+        CREATE OR REPLACE TEMP VIEW markets AS SELECT * FROM dim_market;
+        SELECT count(*) AS `n;` FROM markets; /* ; */
+        SELECT 'a;b\\';' AS text;
+        -- The end.
+    """
+    main(["sql_over_star", awkward_data, "--sql", script, "--output", output])
+    current = Output(spark, output).current()
+    assert {table: current.read(table).first()[0] for table in current.tables} == {"answer_1": 3, "answer_2": "a;b';"}
+
+
+def test_both_measure_jobs_compare_a_running_year_with_the_same_months(spark, sample_data, output):
+    main(["measures_under_slicers", sample_data, "--output", output, "--filter", "year=2026"])
+    found = Output(spark, output).current().read("measures_under_slicers").select("region_key", "yoy")
+    expected = evaluate_measures(spark, sample_data, ["yoy"], ["region_key"], {"year": 2026})
+    assert_same_rows(rows_of(found), rows_of(expected))
