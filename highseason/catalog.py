@@ -20,6 +20,7 @@ _JOBS = (
     intake.detect_file_encodings,
     intake.validate_export_files,
     intake.read_export_files,
+    intake.read_any_export,
     intake.parse_locale_numbers,
     intake.parse_periods,
     intake.map_region_labels,

@@ -23,11 +23,12 @@ def has_byte_order_mark(content: Column) -> Column:
 def decode(content: Column) -> Column:
     """The text of a file: UTF-8 without its byte order mark if it is valid, else Latin-1."""
     after_mark = F.substr(content, F.lit(len(codecs.BOM_UTF8) + 1))
-    return (
-        F.when(has_byte_order_mark(content), after_mark.cast("string"))
-        .when(is_utf8(content), content.cast("string"))
-        .otherwise(F.decode(content, "ISO-8859-1"))
-    )
+    marked = F.when(has_byte_order_mark(content), after_mark.cast("string"))
+    return marked.otherwise(decode_as(content, is_utf8(content)))
+
+
+def decode_as(content: Column, as_utf8: Column) -> Column:
+    return F.when(as_utf8, content.cast("string")).otherwise(F.decode(content, "ISO-8859-1"))
 
 
 def split_lines(text: Column) -> Column:

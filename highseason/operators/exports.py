@@ -2,12 +2,10 @@
 
 Rows are typed and narrowed before anything is shuffled. The label table grows with the regions, so
 it carries no broadcast hint: Spark broadcasts it while it is small, and beyond that shuffles both
-sides and splits the partitions of hot labels. Any further column of the labels, such as a second key of
-the region, is carried into the facts, which spares them another join.
+sides and splits the partitions of hot labels. If the labels have a second key of the region, it is
+carried into the facts, which spares them another join.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +15,8 @@ from highseason.sources import layouts
 from highseason.sources.layouts import ARRIVALS, HOTELS, SPENDING
 from highseason.sources.schemas import CELL, HOTEL_MEASURES, PUBLISHED_AVERAGES, REGION_MONTH
 
+SECOND_KEY = "region_surrogate_key"
+
 # The typed columns of a row, and the fault of a row that lacks one, in the order they are checked.
 FAULTS = {
     "region_key": "unknown_region",
@@ -46,7 +46,9 @@ def interpret(export: DataFrame, labels: DataFrame, survey: str) -> DataFrame:
     if survey == HOTELS:
         residence = F.coalesce("residence", F.lit(layouts.ANY_RESIDENCE))
         typed["market_key"] = cells.parse_category(residence, layouts.RESIDENCES)
-    return with_region_key(export.withColumns(typed), labels, survey)
+    # Spark would push a filter below a plain projection, and so parse the cells twice. It stops at a generator.
+    parsed = F.inline(F.array(F.struct(*(column.alias(name) for name, column in typed.items()))))
+    return with_region_key(export.select("*", parsed), labels, survey)
 
 
 def placed_rows(export: DataFrame, labels: DataFrame, survey: str) -> DataFrame:
@@ -64,54 +66,53 @@ def with_outcome(export: DataFrame, labels: DataFrame, survey: str) -> DataFrame
     return rows.select(*export.columns, first_match(cases).otherwise("ok").alias("outcome"))
 
 
-def hotel_fact(export: DataFrame, labels: DataFrame, withheld: int | None = 0) -> DataFrame:
+def figures(export: DataFrame, labels: DataFrame, survey: str) -> DataFrame:
+    """The typed rows from which a fact is made, without the texts they came from."""
+    rows = placed_rows(export.where(_is_figure(survey)), labels, survey)
+    return rows.drop("territory", *layouts.HEADERS[survey])
+
+
+def hotel_fact(rows: DataFrame, withheld: int | None = 0) -> DataFrame:
     """Travellers and nights per cell. A missing number counts as `withheld`; a metric without a row is null."""
-    rows = _figures(export, labels, HOTELS)
     measure, value = F.col("measure"), F.coalesce("value", F.lit(withheld))
-    return rows.groupBy(*CELL, *_carried(labels)).agg(
+    return rows.groupBy(*CELL, *_carried(rows)).agg(
         *(sum_where(measure == name, value).cast("long").alias(name) for name in HOTEL_MEASURES)
     )
 
 
-def arrivals(export: DataFrame, labels: DataFrame) -> DataFrame:
-    """Tourists by month and region, one row for each usable row of the export."""
-    return _figures(export, labels, ARRIVALS).selectExpr(*REGION_MONTH, *_carried(labels), "bigint(value) AS tourists")
+def arrivals(rows: DataFrame) -> DataFrame:
+    """Tourists by month and region, one row for each of the `figures`."""
+    return rows.selectExpr(*REGION_MONTH, *_carried(rows), "bigint(value) AS tourists")
 
 
-def spending(export: DataFrame, labels: DataFrame) -> DataFrame:
+def spending(rows: DataFrame) -> DataFrame:
     """The four spending measures per month and region. A repeated cell takes its mean."""
-    rows = _figures(export, labels, SPENDING)
     value = {name: F.when(F.col("measure") == name, F.col("value")) for name in layouts.METRICS[SPENDING].values()}
-    means = rows.groupBy(*REGION_MONTH, *_carried(labels)).agg(
+    means = rows.groupBy(*REGION_MONTH, *_carried(rows)).agg(
         (F.sum(value["spend_meur"]) / F.count(value["spend_meur"])).cast("decimal(20,8)").alias("spend_meur"),
         *(F.avg(value[name].cast("double")).alias(name) for name in PUBLISHED_AVERAGES),
     )
     return means.dropna(how="all", subset=list(value))
 
 
-def international_fact(arrivals_export: DataFrame, spending_export: DataFrame, labels: DataFrame) -> DataFrame:
+def international_fact(arrivals_rows: DataFrame, spending_rows: DataFrame) -> DataFrame:
     """Each arrivals row with the spending of its month and region, and the spending without arrivals.
 
     This is a full outer join, written in two halves because Spark can split a hot key in a left join
     but not in a full one. For that it has to shuffle both sides, which it does because they meet on
-    the month's ordinal and not on the key by which spending is already partitioned.
+    the month's ordinal and not on the key by which spending is already partitioned. Both halves read
+    `arrivals_rows`, so stage them first.
     """
-    tourists, spend = arrivals(arrivals_export, labels), spending(spending_export, labels)
+    tourists, spend = arrivals(arrivals_rows), spending(spending_rows)
     same_cell = (months.ordinal() == months.ordinal("spent_in")) & F.expr("region_key = spent_at")
-    renamed = spend.withColumnsRenamed({"date_key": "spent_in", "region_key": "spent_at"}).drop(*_carried(labels))
+    renamed = spend.withColumnsRenamed({"date_key": "spent_in", "region_key": "spent_at"}).drop(*_carried(spend))
     matched = tourists.join(renamed, same_cell, "left")
     spend_alone = spend.join(tourists.select(*REGION_MONTH).distinct(), list(REGION_MONTH), "left_anti")
     return matched.drop("spent_in", "spent_at").unionByName(spend_alone, allowMissingColumns=True)
 
 
-def rows_in_facts(by_survey: Mapping[str, DataFrame], labels: DataFrame) -> list[DataFrame]:
-    """The rows of each export that give a fact a row, for uses that need no sums."""
-    rows = {survey: _figures(export, labels, survey) for survey, export in by_survey.items()}
-    return [rows[HOTELS], rows[ARRIVALS], rows[SPENDING].where("value IS NOT NULL")]
-
-
-def _carried(labels: DataFrame) -> list[str]:
-    return [name for name in labels.columns if name not in ("territory", "raw_label", "region_key")]
+def _carried(rows: DataFrame) -> list[str]:
+    return [SECOND_KEY] if SECOND_KEY in rows.columns else []
 
 
 def _is_figure(survey: str) -> Column:
@@ -119,7 +120,3 @@ def _is_figure(survey: str) -> Column:
     if survey == HOTELS:
         return F.isnull("province_label")
     return cells.parse_category("data_type", {layouts.BASE_DATA: True}).isNotNull()
-
-
-def _figures(export: DataFrame, labels: DataFrame, survey: str) -> DataFrame:
-    return placed_rows(export.where(_is_figure(survey)), labels, survey)

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from highseason.functions import cells, delimited, months
-from highseason.functions.columns import recode
+from highseason.functions.columns import recode, sum_where
 from highseason.operators import exports
 from highseason.session import cached
 from highseason.sources import downloads
 from highseason.sources.layouts import COMMON_HEADERS, HEADERS, HOTELS
-from highseason.sources.outputs import Output, publish_table
+from highseason.sources.lines import numbered_lines
+from highseason.sources.outputs import Output
 from highseason.sources.tables import Source, read_exports, read_table
 
 # Sketches of 2^14 hashes count exactly up to that size, and beyond it with a standard error of 0.8%.
@@ -40,22 +41,24 @@ def validate_export_files(spark: SparkSession, source: Source, output: str | Non
     Files and lines that a load would turn away are published as `rejects`, with the reason.
     """
     files = read_table(spark, source, "export_files")
-    publish_table(output, "rejects", downloads.rejects(downloads.read_lines(files)))
-
-    data_lines = F.slice("lines", 2, F.size("lines"))
-    surplus = F.transform(data_lines, lambda line: F.size(delimited.split_cells(line)) - F.size("header"))
-    checked = (
-        downloads.with_layout(files)
-        .withColumn("surplus", surplus)
-        .select(
-            "file_id",
-            F.transform("header", lambda name: F.coalesce(recode(name, COMMON_HEADERS), name)).alias("header"),
-            F.size("missing").alias("missing_count"),
-            (F.size("missing") == 0).alias("accepted"),
-            F.size("surplus").cast("long").alias("data_lines"),
-            F.size(F.filter("surplus", lambda extra: extra < 0)).cast("long").alias("short_lines"),
-            F.size(F.filter("surplus", lambda extra: extra > 0)).cast("long").alias("long_lines"),
-        )
+    counts = {"data_lines": "true", "short_lines": "size(cells) < width", "long_lines": "size(cells) > width"}
+    rejected = F.when(F.isnotnull("reason"), F.struct(*downloads.REJECT_COLUMNS)).alias("rejected")
+    header = F.when(F.col("is_first"), F.col("header")).alias("header")
+    # One pass leaves a row for each header and each reject, and one for all other lines of a file.
+    tallies = (
+        downloads.checked_lines(files)
+        .groupBy("file_id", "missing", header, rejected)
+        .agg(*(F.expr(f"count_if(NOT is_first AND {test}) AS {name}") for name, test in counts.items()))
+    )
+    with Output(spark, output).publishing() as draft:
+        tallies = draft.stage("tallies", tallies)
+        draft.write("rejects", tallies.where("rejected IS NOT NULL").select("rejected.*"))
+
+    checked = tallies.groupBy("file_id").agg(
+        F.transform(F.max("header"), lambda name: F.coalesce(recode(name, COMMON_HEADERS), name)).alias("header"),
+        F.max("missing").alias("missing_count"),
+        (F.max("missing") == 0).alias("accepted"),
+        *(F.sum(name).alias(name) for name in counts),
     )
     latest = downloads.latest_file_ids(files).withColumn("is_latest", F.lit(True))
     return checked.join(latest, "file_id", "left").fillna({"is_latest": False})
@@ -76,6 +79,37 @@ def read_export_files(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def read_any_export(spark: SparkSession, source: Source) -> DataFrame:
+    """Read every download that has a period and a figure, whatever its survey, keeping all its label columns.
+
+    `labels` lists the other cells of a line with their header names. Lines with too many cells are left out.
+    """
+
+    def cell(place: Column) -> Column:
+        return F.nullif(F.get("cells", place), F.lit(""))
+
+    def with_common_names(files: DataFrame) -> DataFrame:
+        return downloads.with_header(files).where(F.size(F.array_except(F.lit([*COMMON_HEADERS]), "header")) == 0)
+
+    period, figure = (cell(F.array_position("header", name) - 1) for name in COMMON_HEADERS)
+    named = F.transform("header", lambda name, at: F.struct(name.alias("name"), cells.trim(cell(at)).alias("label")))
+    return (
+        numbered_lines(read_table(spark, source, "export_files"), with_common_names)
+        .withColumn("cells", delimited.split_cells(F.col("line")))
+        .where("line_no > 1 AND size(cells) <= size(header)")
+        .withColumn("date_key", cells.parse_period(period))
+        .select(
+            "file_id",
+            "file_name",
+            "line_no",
+            F.filter(named, lambda entry: ~entry["name"].isin(*COMMON_HEADERS)).alias("labels"),
+            period.alias("period_text"),
+            months.first_day().alias("period_start"),
+            cells.parse_number(figure).alias("value"),
+        )
+    )
+
+
 def parse_locale_numbers(spark: SparkSession, source: Source) -> DataFrame:
     """Show how each distinct figure of the exports is read: as a number, as withheld or as junk."""
     texts = _distinct_cells(spark, source, "total").withColumn("value", cells.parse_number("total"))
@@ -184,25 +218,20 @@ def reconcile_provinces(spark: SparkSession, source: Source) -> DataFrame:
     """Check that the provinces of the hotel export add up to their region, since a load drops them."""
     export, labels = (read_table(spark, source, name) for name in ("hotel_export", "region_labels"))
     key = ["region_key", "date_key", "market_key", "measure"]
-    provinces = export.withColumn("province", cells.trim("province_label")).where("province <> ''")
-    parts = (
-        exports.placed_rows(provinces, labels, HOTELS)
+    rows = export.withColumn("province", cells.trim("province_label")).where("province IS DISTINCT FROM ''")
+    is_part, value = F.isnotnull("province"), F.col("value")
+    sums = (
+        exports.placed_rows(rows, labels, HOTELS)
         .groupBy(*key)
         .agg(
             F.count_distinct("province").alias("provinces"),
-            F.count_if(F.isnull("value")).alias("missing_values"),
-            F.sum("value").alias("province_sum"),
+            F.count_if(is_part & value.isNull()).alias("missing_values"),
+            sum_where(is_part, value).alias("province_sum"),
+            sum_where(~is_part, value).alias("region_value"),
         )
     )
-    # Most regions have no provinces. Without their labels, their rows are dropped before the shuffle.
-    divided = exports.with_region_key(provinces.select("territory", "region_label").distinct(), labels, HOTELS)
-    wholes = (
-        exports.placed_rows(export.where("province_label IS NULL"), labels.join(divided, "region_key", "semi"), HOTELS)
-        .groupBy(*key)
-        .agg(F.sum("value").alias("region_value"))
-    )
     difference = F.expr("CAST(province_sum - region_value AS decimal(30,8))")
-    return parts.join(wholes, key, "left").withColumn("difference", difference)
+    return sums.where("provinces > 0").withColumn("difference", difference)
 
 
 def approx_export_profile(spark: SparkSession, source: Source) -> DataFrame:

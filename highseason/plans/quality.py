@@ -53,11 +53,16 @@ def run_quality_checks(
     hotel = _nights_by_market(star.hotel, *_row_counts("hotel"))
     international = star.international.groupBy("region_key").agg(*_row_counts("international"))
     rolled_up = [F.expr(check.aggregate.format(check.column)).alias(check.column) for check in _CHECKS]
-    territories = (
-        star.with_region(hotel.unionByName(international, allowMissingColumns=True))
+    region_years = (
+        hotel.unionByName(international, allowMissingColumns=True)
         .selectExpr("*", "date_key AS first_key", "date_key AS last_key")
-        .groupBy("territory", months.year_of().alias("year"))
-        .agg(*rolled_up, F.expr("bit_count(bit_or(shiftleft(1, date_key % 100))) AS months"))
+        .groupBy("region_key", months.year_of().alias("year"))
+        .agg(*rolled_up, F.expr("bit_or(shiftleft(1, date_key % 100)) AS month_bits"))
+    )
+    territories = (
+        star.with_region(region_years)
+        .groupBy("territory", "year")
+        .agg(*rolled_up, F.expr("bit_count(bit_or(month_bits)) AS months"))
         .groupBy("territory")
         .agg(*rolled_up, F.expr("collect_list(struct(year, months)) FILTER (WHERE year IS NOT NULL) AS years"))
     )

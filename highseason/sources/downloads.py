@@ -1,9 +1,4 @@
-"""Reading downloaded files, each in its own encoding and with its own column order.
-
-Spark's CSV reader takes one encoding and one header for all its files, so it would need a scan per
-variant. Here the files are rows, and one pass turns them into lines and cells. In between, the lines are
-dealt out in blocks, so that a very large file does not keep one task busy alone.
-"""
+"""Reading downloaded files into cells, each file in its own encoding and with its own column order."""
 
 from collections.abc import Collection
 
@@ -13,13 +8,12 @@ from pyspark.sql import functions as F
 from highseason.functions import cells, delimited
 from highseason.functions.columns import first_match, recode
 from highseason.sources.layouts import EXPORT_TABLES, HEADERS
+from highseason.sources.lines import FILE, numbered_lines
 from highseason.sources.outputs import Draft
 
 EXPORT_COLUMNS = ("region_label", "province_label", "data_type", "metric", "residence", "periodo", "total")
 REJECT_COLUMNS = ("file_id", "file_name", "line_no", "reason", "text")
 
-_LINES_PER_BLOCK = 10_000
-
 
 def latest_file_ids(files: DataFrame) -> DataFrame:
     """The `file_id` of the download that replaces all others of its name. No content is shuffled."""
@@ -27,66 +21,48 @@ def latest_file_ids(files: DataFrame) -> DataFrame:
     return files.groupBy("file_name").agg(newest.alias("file_id")).select("file_id")
 
 
-def latest_downloads(files: DataFrame) -> DataFrame:
-    return files.join(latest_file_ids(files), "file_id", "left_semi")
+def with_header(files: DataFrame) -> DataFrame:
+    """Add the normalised names of the `first_line` as `header`."""
+    names = F.transform(delimited.split_cells(F.col("first_line")), cells.squeeze)
+    return files.withColumn("header", F.coalesce(names, F.array()))
 
 
-def with_layout(files: DataFrame) -> DataFrame:
-    """Add each file's non-empty `lines`, its normalised `header` and the needed names it is `missing`."""
-    needed = F.split(recode("survey", {survey: ";".join(names.values()) for survey, names in HEADERS.items()}), ";")
-    names = F.transform(delimited.split_cells(F.get("lines", 0)), cells.squeeze)
+def checked_lines(files: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Every line with its `cells`, its file's `header`, and how many needed names that is `missing`.
+
+    Where a load turns something away, `reason` is 'misplaced_file', 'empty_file' or 'missing_columns' on a
+    file's first line, or 'too_many_cells' on a data line, and `text` holds that line.
+    """
+    faults = {
+        "misplaced_file": "is_first AND survey IS NULL",
+        "empty_file": "line IS NULL",
+        "missing_columns": "is_first AND missing > 0",
+        "too_many_cells": "missing = 0 AND size(cells) > width",
+    }
     return (
-        files.withColumn("lines", delimited.split_lines(delimited.decode(F.col("content"))))
-        .withColumn("header", F.coalesce(names, F.array()))
-        .withColumn("missing", F.array_except(needed, "header"))
+        numbered_lines(files, _with_layout, wanted)
+        .withColumns({"cells": delimited.split_cells(F.col("line")), "is_first": F.expr("coalesce(line_no, 1) = 1")})
+        .withColumn("reason", first_match({reason: F.expr(test) for reason, test in faults.items()}))
+        .withColumn("text", F.expr("if(reason IS NULL, NULL, line)"))
     )
 
 
-def read_lines(files: DataFrame) -> DataFrame:
-    """One row per data line with its cells as text, and one row for each file that cannot be read.
+def read_lines(files: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """One row per data line with its cells as text, and one row for each file that cannot be read."""
+    export = (f"nullif(get(cells, place.{name} - 1), '') AS {name}" for name in EXPORT_COLUMNS)
+    lines = checked_lines(files, wanted).where("is_first = (missing > 0)")
+    return lines.selectExpr(*FILE, "line_no", "reason", "text", *export)
 
-    `reason` is null on good lines. Otherwise it is 'empty_file', 'missing_columns' or
-    'too_many_cells', and `text` holds the offending header or line.
-    """
-    places = [F.array_position("header", _header_name(name)).cast("int").alias(name) for name in EXPORT_COLUMNS]
-    laid_out = with_layout(files).select(
-        "file_id",
-        "file_name",
-        "territory",
-        "survey",
-        F.size("header").alias("width"),
-        F.struct(*places).alias("place"),
-        F.expr("size(missing) = 0 AS accepted"),
-        F.expr("if(size(missing) = 0, lines, slice(lines, 1, 1)) AS lines"),
-    )
-    starts = f"sequence(0, greatest(size(lines) - 1, 0), {_LINES_PER_BLOCK})"
-    blocks = f"transform({starts}, start -> struct(start, slice(lines, start + 1, {_LINES_PER_BLOCK}) AS block))"
-    dealt = laid_out.select("*", F.inline(F.expr(blocks))).drop("lines").repartition("file_id", "start")
 
-    faults = {"empty_file": "line IS NULL", "missing_columns": "NOT accepted", "too_many_cells": "size(cells) > width"}
-    return (
-        dealt.select("*", F.posexplode_outer("block").alias("offset", "line"))
-        .withColumn("line_no", F.expr("start + offset + 1L"))
-        .where("line_no > 1 OR NOT accepted")
-        .withColumn("cells", delimited.split_cells(F.col("line")))
-        .withColumn("reason", first_match({reason: F.expr(test) for reason, test in faults.items()}))
-        .selectExpr(
-            "file_id",
-            "file_name",
-            "territory",
-            "survey",
-            "line_no",
-            "reason",
-            "if(reason IS NULL, NULL, line) AS text",
-            *(f"nullif(get(cells, place.{name} - 1), '') AS {name}" for name in EXPORT_COLUMNS),
-        )
-    )
+def of_surveys(files: DataFrame, surveys: Collection[str]) -> DataFrame:
+    """The files of some surveys, and the misplaced ones, which may have been meant for them."""
+    return files.where(F.col("survey").isin(*surveys) | F.isnull("survey"))
 
 
 def export_rows(lines: DataFrame, survey: str) -> DataFrame:
     """The good lines of one survey as its export table."""
     good = F.col("reason").isNull() & (F.col("survey") == survey)
-    return lines.where(good).select("territory", *HEADERS[survey])
+    return lines.where(good).select("file_name", "territory", *HEADERS[survey])
 
 
 def rejects(lines: DataFrame) -> DataFrame:
@@ -95,14 +71,22 @@ def rejects(lines: DataFrame) -> DataFrame:
 
 
 def write_exports(draft: Draft, files: DataFrame, surveys: Collection[str] = tuple(HEADERS)) -> dict[str, DataFrame]:
-    """Parse the files of some surveys once, into their export tables and the `rejects`. Return the exports."""
-    lines = read_lines(files.where(F.col("survey").isin(*surveys)))
+    """Parse the latest files of some surveys once, into their export tables and the `rejects`. Return the exports."""
+    lines = read_lines(of_surveys(files, surveys), latest_file_ids(files))
     destination = F.when(F.isnull("reason"), recode("survey", EXPORT_TABLES)).otherwise("rejects")
     tables = {EXPORT_TABLES[survey]: ("file_id", "line_no", "territory", *HEADERS[survey]) for survey in surveys}
     draft.write_apart(lines, destination, {**tables, "rejects": REJECT_COLUMNS})
     return {survey: draft.read(EXPORT_TABLES[survey]) for survey in surveys}
 
 
+def _with_layout(files: DataFrame) -> DataFrame:
+    """Add the header, its `width`, the `place` of each export column in it, and how many of them are `missing`."""
+    needed = F.split(recode("survey", {survey: ";".join(names.values()) for survey, names in HEADERS.items()}), ";")
+    places = [F.array_position("header", _header_name(name)).cast("int").alias(name) for name in EXPORT_COLUMNS]
+    missing = F.coalesce(F.array_size(F.array_except(needed, "header")), F.lit(len(EXPORT_COLUMNS)))
+    return with_header(files).withColumns({"width": F.size("header"), "place": F.struct(*places), "missing": missing})
+
+
 def _header_name(column: str) -> Column:
     """What a file of the row's survey calls an export column; null if the survey has none."""
     return recode("survey", {survey: names[column] for survey, names in HEADERS.items() if column in names})

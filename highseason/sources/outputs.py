@@ -2,13 +2,15 @@
 
 A run writes plain Parquet, CSV or JSON into a new subfolder of its output folder, and then adds a
 small listing under `_published/`. Readers follow the newest listing, so they see all of a run or
-nothing of it, and a run that stops halfway does no harm. Nothing is overwritten or deleted.
+nothing of it, and a run that stops halfway does no harm. No data is overwritten or deleted.
+
+For tools that lack this library, `current/<export>.txt` always names the files of a CSV or JSON export.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial, reduce
@@ -31,10 +33,11 @@ class Version:
     """One state of an output folder.
 
     Attributes:
-        tables: For each table its schema, the folder of its last full write and, for the periods
-            rewritten since then, the folder that holds each of them now.
+        tables: For each table its schema, the version that last wrote to it, the folder of its last full
+            write and, for the parts rewritten since then, the folder that holds each of them now.
         exports: The folder of each CSV or JSON export.
         run_id: The run that published this version, if that run gave itself a name.
+        notes: What jobs want to remember until their next run.
     """
 
     spark: SparkSession
@@ -43,28 +46,37 @@ class Version:
     tables: dict[str, dict] = field(default_factory=dict)
     exports: dict[str, str] = field(default_factory=dict)
     run_id: str | None = None
+    notes: dict[str, object] = field(default_factory=dict)
 
     def __contains__(self, table: str) -> bool:
         return table in self.tables
 
-    def read(self, table: str, periods: Collection[int] | None = None) -> DataFrame:
-        """A table, or only some periods of it."""
+    def read(self, table: str, parts: Collection[int] | None = None) -> DataFrame:
+        """A table, or only some parts of it."""
         if table not in self:
             raise KeyError(f"{self.root.path} has no published table {table!r}")
         entry = self.tables[table]
         scan = self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet
-        if periods is None and not entry["rewritten"] and entry["folder"]:
+        if parts is None and not entry["rewritten"] and entry["folder"]:
             return scan(self.root / entry["folder"])
 
-        period, rewritten = F.col(entry["period_column"]), entry["rewritten"]
-        wanted = [folder for folder, held in rewritten.items() if periods is None or set(held) & set(periods)]
-        # If no folder has the periods, any one of them gives the empty table.
-        folders = wanted or list(rewritten)[:1]
-        parts = [scan(self.root / folder).where(period.isin(rewritten[folder])) for folder in folders]
+        def among(values: Iterable[int]) -> Column:
+            listed = ", ".join(map(str, values))
+            return F.expr(f"{entry['period_column']} IN ({listed})" if listed else "false")
+
+        rewritten = entry["rewritten"]
+        wanted = [folder for folder, held in rewritten.items() if parts is None or set(held) & set(parts)]
+        # If no folder has the parts, any one of them gives the empty table.
+        pieces = [scan(self.root / folder).where(among(rewritten[folder])) for folder in wanted or list(rewritten)[:1]]
         if entry["folder"]:
-            parts.append(scan(self.root / entry["folder"]).where(~period.isin([*chain(*rewritten.values())])))
-        rows = reduce(DataFrame.union, parts)
-        return rows if periods is None else rows.where(period.isin(list(periods)))
+            pieces.append(scan(self.root / entry["folder"]).where(~among(chain(*rewritten.values()))))
+        rows = reduce(DataFrame.union, pieces)
+        return rows if parts is None else rows.where(among(parts))
+
+    def newest(self, tables: Iterable[str]) -> str | None:
+        """The one of these tables that was written last, if there is any."""
+        present = (table for table in tables if table in self)
+        return max(present, key=lambda table: self.tables[table].get("written", 0), default=None)
 
     def folders_in_use(self) -> set[str]:
         """The subfolders that hold this version's data. Once nobody reads an older one, the others can go."""
@@ -103,15 +115,15 @@ class Draft(Version):
             self.root.make_folder(f"{folder}/table={table}")
             self._list(table, rows.select(*columns), f"{folder}/table={table}", "date_key", {})
 
-    def write_periods(self, table: str, rows: DataFrame, periods: Collection[int], column: str = "date_key") -> None:
-        """Replace some months or years of a table, if need be by no rows. The others stay where they are.
+    def write_parts(self, table: str, rows: DataFrame, parts: Collection[int], column: str = "date_key") -> None:
+        """Replace the rows with some values of an integer column, if need be by none. The others stay where they are.
 
-        The files are sorted by period, so that reading some periods skips the Parquet pages of the others.
+        The files are sorted by that column, so that reading some parts skips the Parquet pages of the others.
         """
         before = self.tables.get(table, {"folder": None, "rewritten": {}})
-        remaining = {folder: sorted(set(held) - set(periods)) for folder, held in before["rewritten"].items()}
+        remaining = {folder: sorted(set(held) - set(parts)) for folder, held in before["rewritten"].items()}
         rewritten = {folder: held for folder, held in remaining.items() if held}
-        rewritten[self._store(table, rows.sortWithinPartitions(column))] = sorted(periods)
+        rewritten[self._store(table, rows.sortWithinPartitions(column))] = sorted(parts)
         self._list(table, rows, before["folder"], column, rewritten)
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
@@ -135,8 +147,8 @@ class Draft(Version):
         return folder
 
     def _list(self, table: str, rows: DataFrame, folder: str | None, column: str, rewritten: dict) -> None:
-        schema = rows.schema.jsonValue()
-        self.tables[table] = {"folder": folder, "period_column": column, "rewritten": rewritten, "schema": schema}
+        layout = {"folder": folder, "period_column": column, "rewritten": rewritten}
+        self.tables[table] = {**layout, "written": self.number, "schema": rows.schema.jsonValue()}
 
 
 class Output:
@@ -156,10 +168,14 @@ class Output:
     def publishing(self, run_id: str | None = None) -> Iterator[Draft]:
         """Give a draft to write to, and publish it if the block ends without an error."""
         current = self.current()
-        draft = Draft(self.spark, self.root, current.number + 1, current.tables, current.exports, run_id)
+        tables, exports, notes = current.tables, current.exports, current.notes
+        draft = Draft(self.spark, self.root, current.number + 1, tables, exports, run_id, notes)
         yield draft
-        listing = {"number": draft.number, "run_id": run_id, "exports": draft.exports, "tables": draft.tables}
+        listing = {"number": draft.number, "run_id": run_id, "exports": exports, "tables": tables, "notes": notes}
         self.root.create_text(f"{_LISTINGS}/{draft.number:08d}.json", json.dumps(listing))
+        for export, folder in exports.items():
+            files = self.root.paths(f"{folder}/part-*")
+            self.root.write_text(f"current/{export}.txt", "".join(f"{path}\n" for path in files))
         log.info("published version %d of %s", draft.number, self.root.path)
 
 

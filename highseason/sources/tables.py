@@ -10,8 +10,9 @@ Instead of the table `export_files`, a folder may hold the downloads themselves,
 `downloads/<territory>/<survey>/<file name>`. The two tables that are kept by hand may be CSV files.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +32,9 @@ _Reader = DataFrameReader | DataStreamReader
 DOWNLOADS = "downloads"
 # The tables that may be CSV files, and their keys.
 _KEPT_BY_HAND = {"regions": ["region_key"], "region_labels": ["territory", "raw_label"]}
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_FILE_STATUS = "path string, modificationTime timestamp, length long"
 
-# The published tables that can serve as an input table, the most up to date first.
+# The published tables that can serve as an input table. Of those in one folder, the last written does.
 _PUBLISHED_AS = {
     "stored_hotel": ("hotel_with_releases", "hotel_from_files", "live_hotel", "fact_hotel"),
     "stored_international": ("live_international", "fact_international"),
@@ -42,10 +43,14 @@ _PUBLISHED_AS = {
 
 
 class Tables:
-    """The tables of a source. Those of an output folder all come from one version of it."""
+    """The tables of a source. Those of an output folder all come from one version of it.
 
-    def __init__(self, spark: SparkSession, source: Source):
+    A published table that is named in `passing_over` is taken not to exist.
+    """
+
+    def __init__(self, spark: SparkSession, source: Source, passing_over: str | None = None):
         self.spark = spark
+        self._passing_over = passing_over
         self._places = source if isinstance(source, list) else [source]
         self._version_of = cache(lambda path: Output(spark, path).current())
 
@@ -59,26 +64,23 @@ class Tables:
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         return self._open(name, reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader)
 
-    def fingerprint(self, names: Iterable[str]) -> str | None:
-        """A text that changes when a file of these tables is added, dropped or rewritten. No content is read.
+    def fingerprint(self, name: str) -> str:
+        """A text that changes when the table does.
 
-        Only a source of folders has one, since DataFrames give no sign of having changed.
+        For folders the names, sizes and times of the files are enough. DataFrames give no such sign, so
+        their rows are hashed.
         """
-        if any(isinstance(place, Mapping | Version) for place in self._places):
-            return None
-        folders = [Folder(self.spark, place) for place in self._places]
-        entries = [f"{name}.{kind}" for name in names for kind in ("parquet", "csv")]
-        paths = [folder / entry for folder in folders for entry in entries if folder.has(entry)]
-        files = self.spark.read.schema(_BINARY_FILE).load(paths, "binaryFile", recursiveFileLookup=True)
-        summary = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-        return str([*summary, *(self._version_of(folder.path).number for folder in folders)])
+        rows = self.read(name)
+        if not any(isinstance(place, Mapping) and name in place for place in self._places):
+            rows = self.spark.read.schema(_FILE_STATUS).load([unquote(uri) for uri in rows.inputFiles()], "binaryFile")
+        return str([*rows.selectExpr("count(*)", "string(sum(decimal(0) + xxhash64(to_json(struct(*)))))").first()])
 
     def _open(self, name: str, reader: _Reader) -> DataFrame:
         for place in self._places:
             if isinstance(place, Mapping):
                 table = place.get(name)
             elif isinstance(place, Version):
-                table = _published(place, name)
+                table = _published(place, name, self._passing_over)
             else:
                 table = self._in_folder(Folder(self.spark, place), name, reader)
             if table is not None:
@@ -95,7 +97,7 @@ class Tables:
             return reader.schema(schema).parquet(folder / (f"{{{parquet}}}" if as_pattern else parquet))
         if name in _KEPT_BY_HAND and folder.has(f"{name}.csv"):
             return _hand_kept(self.spark, folder / f"{name}.csv", name)
-        return _published(self._version_of(folder.path), name)
+        return _published(self._version_of(folder.path), name, self._passing_over)
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
@@ -116,31 +118,34 @@ def _hand_kept(spark: SparkSession, path: str, name: str) -> DataFrame:
     return rows
 
 
-def _published(version: Version, name: str) -> DataFrame | None:
+def _published(version: Version, name: str, passing_over: str | None) -> DataFrame | None:
     schema = StructType.fromDDL(INPUT_SCHEMAS[name])
-    for table in _PUBLISHED_AS.get(name, (name,)):
-        if table in version:
-            return version.read(table).select(schema.names)
+    candidates = [table for table in _PUBLISHED_AS.get(name, (name,)) if table != passing_over]
+    if newest := version.newest(candidates):
+        return version.read(newest).select(schema.names)
+    for table in candidates:
         if f"csv/{table}" in version.exports:
             return read_csv(version.spark, version.export_path(f"csv/{table}"), schema)
     return None
 
 
 def _landed_files(reader: _Reader, path: str) -> DataFrame:
-    """Downloads on disk as rows of `export_files`.
+    """Downloads on disk as rows of `export_files`, with their `path`. Spark opens a file only if `content` is used.
 
     Folders between the survey and the file name, such as one per day, keep repeated downloads of one
-    name apart. A file's modification time is the time it landed.
+    name apart. A file's modification time is the time it landed. A file in any other place has no survey.
     """
-    surveys = "|".join(EXPORT_TABLES)
-    layout = f"^.*/{DOWNLOADS}/([^/]+)/({surveys})/(?:.*/)?([^/]+)$"
-    territory, survey, name = (F.regexp_extract("path", layout, group) for group in (1, 2, 3))
-    files = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True).load(path)
-    return files.where(F.col("path").rlike(layout)).select(
-        F.xxhash64("path").alias("file_id"),
-        F.concat_ws("/", territory, survey, name).alias("file_name"),
+    layout = f"^.*/{DOWNLOADS}/([^/]+)/({'|'.join(EXPORT_TABLES)})/(?:.*/)?([^/]+)$"
+    is_placed = F.col("path").rlike(layout)
+    territory, survey, name = (F.when(is_placed, F.regexp_extract("path", layout, group)) for group in (1, 2, 3))
+    as_found = F.substring_index("path", f"/{DOWNLOADS}/", -1)
+    files = reader.format("binaryFile").schema(f"{_FILE_STATUS}, content binary").option("recursiveFileLookup", True)
+    return files.load(path).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.when(is_placed, F.concat_ws("/", territory, survey, name)).otherwise(as_found).alias("file_name"),
         territory.alias("territory"),
         survey.alias("survey"),
         F.col("modificationTime").alias("landed_at"),
         "content",
+        "path",
     )

@@ -2,25 +2,24 @@
 
 A newer download withdraws everything that the older one of its name gave, which no streaming
 aggregation can express. So each stream publishes, together with its fact, the downloads in force and
-their rows. A batch swaps the rows of the names it renews and rebuilds only the months they touch.
+their typed rows. A batch swaps the rows of the names it renews and rebuilds only the parts they touch.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from highseason.functions import cells
 from highseason.operators import exports
-from highseason.operators.revisions import periods_in
+from highseason.operators.revisions import parts_in
 from highseason.session import run_together
 from highseason.sources import downloads
 from highseason.sources.layouts import ARRIVALS, HOTELS, SPENDING
 from highseason.sources.outputs import Draft
 from highseason.sources.tables import Source, Tables, read_table
-from highseason.streaming.runner import CATCH_UP, Pace, maintain
+from highseason.streaming.runner import CATCH_UP, PART, Pace, maintain, part_of
 
 
 def stream_hotel_files(
@@ -40,10 +39,11 @@ def stream_international_files(
 
 @dataclass(frozen=True)
 class _LiveFact:
-    """A fact `table` that `build` makes from the exports of some `surveys` and the labels.
+    """A fact `table` that `build` makes from the typed rows of some `surveys`.
 
     Three tables go with it, each with rows by `file_name`: `<table>_downloads` has the latest download
-    of each name and the months it covers, `<table>_rows` its rows and `<table>_rejects` its rejects.
+    of each name and the parts it covers, `<table>_rows` its rows and `<table>_rejects` its rejects.
+    A row keeps the region that its label meant when it landed.
     """
 
     table: str
@@ -56,47 +56,52 @@ class _LiveFact:
         return maintain(self.table, landing, self._apply, output, pace)
 
     def _apply(self, batch: DataFrame, draft: Draft) -> None:
-        renewed = draft.stage("renewed", self._renewals(batch, draft))
-        files = batch.where(F.col("survey").isin(*self.surveys)).join(renewed, "file_id", "left_semi")
-        lines = draft.stage("lines", downloads.read_lines(files).withColumn("date_key", cells.parse_period("periodo")))
-        new_rows = lines.where("reason IS NULL AND date_key IS NOT NULL").drop("text")
-        covered = new_rows.groupBy("file_id").agg(F.collect_set("date_key").alias("months"))
-        touched = periods_in(new_rows.select("date_key").union(renewed.select(F.explode("months_before"))))
-
-        def swap_in(part: str, new: DataFrame, months: list[int] | None = None) -> DataFrame:
-            if f"{self.table}_{part}" not in draft:
-                return new
-            return new.unionByName(draft.read(f"{self.table}_{part}", months).join(renewed, "file_name", "left_anti"))
-
-        in_force = swap_in("downloads", renewed.drop("months_before").join(covered, "file_id", "left"))
-        rejects = swap_in("rejects", downloads.rejects(lines))
-        rows = swap_in("rows", new_rows, touched)
-        writes = [
-            partial(draft.write, f"{self.table}_downloads", in_force),
-            partial(draft.write, f"{self.table}_rejects", rejects),
-            partial(draft.write_periods, f"{self.table}_rows", rows, touched),
-            partial(draft.write_periods, self.table, self._fact_of(rows), touched),
-        ]
-        run_together(draft.spark, writes)
-
-    def _renewals(self, batch: DataFrame, draft: Draft) -> DataFrame:
-        """The batch's downloads that are now the latest of their name, and the months of those they replace.
+        of_name, of_cell = part_of(draft, "file_name"), part_of(draft, "region_key", "date_key")
+        names = parts_in(batch.select(of_name), PART)
+        renewed = draft.stage("renewed", self._renewals(batch, draft, names))
+        lines = draft.stage("lines", downloads.read_lines(downloads.of_surveys(batch, self.surveys), renewed))
+        new_rows = draft.stage("typed", self._typed(lines).select("*", of_cell))
+        covered = new_rows.groupBy("file_name").agg(F.collect_set(PART).alias("covers"))
+        touched = parts_in(new_rows.select(PART).union(renewed.select(F.explode("covered_before"))), PART)
+
+        def swap_in(kind: str, rows: DataFrame, parts: list[int]) -> None:
+            if (table := f"{self.table}_{kind}") in draft:
+                rows = rows.unionByName(draft.read(table, parts).join(renewed, "file_name", "left_anti"))
+            draft.write_parts(table, rows, parts, PART)
+
+        def rebuild() -> None:
+            swap_in("rows", new_rows, touched)
+            rows = draft.read(f"{self.table}_rows", touched)
+            fact = self.build(*(rows.where(F.col("survey") == survey) for survey in self.surveys))
+            draft.write_parts(self.table, fact.select("*", of_cell), touched, PART)
+
+        in_force = renewed.drop("covered_before").join(covered, "file_name", "left")
+        by_name = {"downloads": in_force, "rejects": downloads.rejects(lines)}
+        swaps = (partial(swap_in, kind, rows.select("*", of_name), names) for kind, rows in by_name.items())
+        run_together(draft.spark, [rebuild, *swaps])
+
+    def _renewals(self, batch: DataFrame, draft: Draft, names: list[int]) -> DataFrame:
+        """The batch's downloads that are now the latest of their name, and the parts of those they replace.
 
         Names of all surveys are tracked, since a download of one survey can replace that of another.
         """
         candidates = batch.selectExpr(
-            "file_name", "landed_at", "file_id", "false AS known", "CAST(NULL AS array<int>) AS months"
+            "file_name", "landed_at", "file_id", "false AS known", "CAST(NULL AS array<long>) AS covers"
         )
-        if f"{self.table}_downloads" in draft:
-            candidates = candidates.unionByName(draft.read(f"{self.table}_downloads").withColumn("known", F.lit(True)))
+        if (table := f"{self.table}_downloads") in draft:
+            candidates = candidates.unionByName(draft.read(table, names).drop(PART).withColumn("known", F.lit(True)))
         latest = F.max(F.struct("landed_at", "file_id", "known"))
         return (
             candidates.groupBy("file_name")
-            .agg(latest.alias("latest"), F.max("months").alias("months_before"))
+            .agg(latest.alias("latest"), F.max("covers").alias("covered_before"))
             .where("NOT latest.known")
-            .select("file_name", "latest.landed_at", "latest.file_id", "months_before")
+            .select("file_name", "latest.landed_at", "latest.file_id", "covered_before")
         )
 
-    def _fact_of(self, rows: DataFrame) -> DataFrame:
-        labels = read_table(rows.sparkSession, self.source, "region_labels")
-        return self.build(*(downloads.export_rows(rows, survey) for survey in self.surveys), labels)
+    def _typed(self, lines: DataFrame) -> DataFrame:
+        labels = read_table(lines.sparkSession, self.source, "region_labels")
+        typed = (
+            exports.figures(downloads.export_rows(lines, survey), labels, survey).withColumn("survey", F.lit(survey))
+            for survey in self.surveys
+        )
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), typed)

@@ -2,7 +2,7 @@
 
 A release may arrive any time after its successor, so there is no watermark. Where a table needs only
 the current release, that is Spark's aggregation state: one release per cell, however many arrive.
-Where it counts releases, they are kept once each in a table, and the months that a batch touches are
+Where it counts releases, they are kept once each in a table, and the parts that a batch touches are
 counted again; unlike a streaming `dropDuplicates`, this merges redeliveries before the shuffle.
 """
 
@@ -16,7 +16,7 @@ from highseason.functions.columns import first_match
 from highseason.functions.months import MONTHS
 from highseason.functions.ratios import growth_pct, percent
 from highseason.operators import panel
-from highseason.operators.revisions import periods_in, release
+from highseason.operators.revisions import parts_in, release
 from highseason.settings import DEFAULTS, Settings
 from highseason.sources.outputs import Draft
 from highseason.sources.schemas import (
@@ -30,7 +30,7 @@ from highseason.sources.schemas import (
 )
 from highseason.sources.star import Star
 from highseason.sources.tables import Source, Tables, read_table
-from highseason.streaming.runner import CATCH_UP, Pace, maintain, maintain_by_key
+from highseason.streaming.runner import CATCH_UP, PART, Pace, maintain, maintain_by_key, part_of
 
 _MICROS_PER_SECOND = 1_000_000
 _MICROS_PER_DAY = 24 * 60 * 60 * _MICROS_PER_SECOND
@@ -51,8 +51,7 @@ def stream_current_figures(
         revision = growth_pct("current.overnight_stays", "first_nights").alias("revision_pct")
         return cells.select(*CELL, *current, "versions", "first_nights", revision)
 
-    feed = _feed(spark, source, pace).drop("received_at")
-    return _recount("current_figures", feed, "date_key", summarise, output, pace)
+    return _recount("current_figures", _feed(spark, source, pace), "region_key", "date_key", summarise, output, pace)
 
 
 def stream_release_activity(
@@ -60,26 +59,26 @@ def stream_release_activity(
 ) -> DataFrame:
     """Keep `release_activity`: per territory and UTC day, how many figures came out and how late they came.
 
-    A release is late if it was received more than a day after it was published.
+    A release is late if it was first received more than a day after it was published.
     """
 
     def summarise(releases: DataFrame) -> DataFrame:
-        located = releases.join(read_table(spark, source, "regions"), "region_key")
-        return located.groupBy("territory", "published_on", "published_month").agg(
+        delayed = releases.withColumn("delay", F.unix_micros("received_at") - F.unix_micros("published_at"))
+        return delayed.groupBy("territory", "published_on", "published_month").agg(
             F.count("*").alias("releases"),
             F.expr(f"count_if(delay > {_MICROS_PER_DAY}) AS late_releases"),
             F.expr(f"max(delay) div {_MICROS_PER_SECOND} AS max_delay_seconds"),
             F.max("date_key").alias("latest_date_key"),
         )
 
-    feed = _feed(spark, source, pace).selectExpr(
-        "release_id",
-        *REGION_MONTH,
-        f"date_from_unix_date(int(floor(unix_micros(published_at) / {_MICROS_PER_DAY}))) AS published_on",
-        "unix_micros(received_at) - unix_micros(published_at) AS delay",
-    )
-    by_month = feed.withColumn("published_month", months.key_of_date("published_on"))
-    return _recount("release_activity", by_month, "published_month", summarise, output, pace).drop("published_month")
+    def locate(batch: DataFrame) -> DataFrame:
+        day = F.expr(f"date_from_unix_date(int(floor(unix_micros(published_at) / {_MICROS_PER_DAY})))")
+        located = batch.join(read_table(spark, source, "regions").select("region_key", "territory"), "region_key")
+        return located.withColumns({"published_on": day, "published_month": months.key_of_date(day)})
+
+    feed = _feed(spark, source, pace)
+    activity = _recount("release_activity", feed, "territory", "published_month", summarise, output, pace, locate)
+    return activity.drop("published_month")
 
 
 def stream_market_reconciliation(
@@ -174,18 +173,24 @@ def _current_where(condition: str) -> Column:
 def _recount(
     table: str,
     feed: DataFrame,
+    key: str,
     period: str,
     summarise: Callable[[DataFrame], DataFrame],
     output: str | None,
     pace: Pace,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> DataFrame:
-    """Keep each release once, and summarise anew the periods in which a batch has any."""
+    """Keep each release once, as first received, and summarise anew the parts in which a batch has any."""
     seen = f"{table}_releases"
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        touched = periods_in(batch, period)
-        releases = draft.read(seen, touched).unionByName(batch) if seen in draft else batch
-        draft.write_periods(seen, releases.distinct(), touched, period)
-        draft.write_periods(table, summarise(draft.read(seen, touched)), touched, period)
+        part = part_of(draft, key, period)
+        releases = prepare(batch).select("*", part)
+        touched = parts_in(releases, PART)
+        if seen in draft:
+            releases = releases.unionByName(draft.read(seen, touched))
+        once = releases.groupBy(releases.drop("received_at").columns).agg(F.min("received_at").alias("received_at"))
+        draft.write_parts(seen, once, touched, PART)
+        draft.write_parts(table, summarise(draft.read(seen, touched)).select("*", part), touched, PART)
 
     return maintain(table, feed, apply, output, pace)

@@ -1,13 +1,22 @@
-"""Running a stream whose batches are each published as one version of an output folder."""
+"""Running a stream whose batches are each published as one version of an output folder.
+
+The tables grow with the regions, and nearly every batch concerns the same few months. So a table is kept
+in parts, each a period and a bucket of regions or territories, and a batch rewrites only those it touches.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from highseason.operators.revisions import periods_in, replace_rows
+from highseason.operators.revisions import replace_rows
 from highseason.sources.outputs import Draft, Output
 
+PART = "part"
+BUCKETS_SETTING = "spark.highseason.streamBuckets"
+_DEFAULT_BUCKETS = 128
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -26,6 +35,12 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def part_of(draft: Draft, key: str, period: str | None = None) -> Column:
+    """The part that a row belongs to. The first batch of an output folder fixes the number of buckets."""
+    buckets = draft.notes.setdefault("buckets", int(draft.spark.conf.get(BUCKETS_SETTING, str(_DEFAULT_BUCKETS))))
+    return F.expr(f"{period or 0} * {buckets}L + pmod(xxhash64({key}), {buckets})").alias(PART)
+
+
 def maintain(
     table: str, stream: DataFrame, apply: Callable[[DataFrame, Draft], None], output: str | None, pace: Pace
 ) -> DataFrame:
@@ -54,7 +69,7 @@ def maintain(
         query.stop()
     if table not in target.current():
         publish_batch(spark.createDataFrame([], stream.schema), 0)
-    return target.current().read(table)
+    return target.current().read(table).drop(PART)
 
 
 def maintain_by_key(
@@ -66,23 +81,24 @@ def maintain_by_key(
     complete: Callable[[DataFrame, list[int]], DataFrame] = lambda updates, periods: updates,
     keep: str = "true",
 ) -> DataFrame:
-    """Upsert the rows that a streaming aggregation updates, rewriting only the periods they fall in.
+    """Upsert the rows that a streaming aggregation updates, rewriting only the parts they fall in.
 
     Each batch is staged first, so that the aggregation runs once however often its updates are read.
 
     Args:
-        keys: The key of the aggregation and of the table. The first is a month or a year.
+        keys: The key of the aggregation and of the table: a month or a year, and a region.
         complete: Turns a batch's updates, given their periods, into rows of the table.
         keep: A condition on those rows. A key whose new row fails it leaves the table.
     """
-    period = keys[0]
+    period, region = keys
 
     def apply(batch: DataFrame, draft: Draft) -> None:
+        part = part_of(draft, region, period)
         updates = draft.stage("updates", batch)
-        periods = periods_in(updates, period)
-        rows = complete(updates, periods)
+        periods, touched = updates.agg(F.collect_set(period), F.collect_set(part)).first()
+        rows = complete(updates, periods).select("*", part)
         if table in draft:
-            rows = replace_rows(draft.read(table, periods), rows, keys)
-        draft.write_periods(table, rows.where(keep), periods, period)
+            rows = replace_rows(draft.read(table, touched), rows, keys)
+        draft.write_parts(table, rows.where(keep), touched, PART)
 
     return maintain(table, aggregation, apply, output, pace)

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from highseason import Output
 from highseason.functions.delimited import split_cells
-from highseason.plans import intake
-from highseason.sources.downloads import read_lines
+from highseason.plans import intake, load
+from highseason.session import configured
+from highseason.sources.downloads import latest_file_ids, read_lines
 from highseason.sources.layouts import HEADERS
 from highseason.sources.tables import read_table
 from highseason.streaming.downloads import stream_international_files
-from tests.support import by_key, query, write_tables
+from tests.support import by_key, final_plan, query, write_tables
 
 HEADER = "Comunidades  autónomas;Tipo de dato;Periodo;Total\n"
 TEXT = HEADER + "03 Ávila;Dato base;2026M07;1.234\n"
@@ -113,6 +114,47 @@ def test_downloads_can_be_files_in_a_landing_folder(spark, tmp_path, output):
     assert sorted(row.value for row in intake.read_export_files(spark, source).collect()) == [5, 9, 1234]
 
 
+def landing_folder(folder, files: dict[str, bytes]) -> str:
+    for name, content in files.items():
+        (path := folder / "downloads" / name).parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+    return write_tables(folder)
+
+
+def test_a_plain_file_is_read_in_splits_with_one_encoding_and_unbroken_line_numbers(spark, tmp_path):
+    text = "\r\n" * 9000 + HEADER + "".join(f"Ã¡;Dato base;2026M07;{line_no}\r\n\n" for line_no in range(2, 3002))
+    files = {"Norte/arrivals/a [1].csv": text.encode("utf-8-sig"), "El Sur/arrivals/b%20.csv": text.encode("latin-1")}
+    limits = {"spark.sql.files.maxPartitionBytes": "10k", "spark.sql.sources.binaryFile.maxLength": "1000"}
+    with configured(spark, limits):
+        lines = read_lines(read_table(spark, landing_folder(tmp_path, files), "export_files")).collect()
+    assert {(row.reason, row.region_label) for row in lines} == {(None, "Ã¡")}
+    expected = [(territory, number, str(number)) for territory in ("El Sur", "Norte") for number in range(2, 3002)]
+    assert sorted((row.territory, row.line_no, row.total) for row in lines) == expected
+
+
+def test_misplaced_and_empty_files_are_rejected_by_a_load(spark, tmp_path, output):
+    files = {"Norte/arrival/a.csv": TEXT.encode(), "b.csv": TEXT.encode(), "Norte/arrivals/c.csv": b"\n"}
+    load.load_star_from_files(spark, landing_folder(tmp_path / "input", files), output)
+    assert {row.file_name: row.reason for row in Output(spark, output).current().read("rejects").collect()} == {
+        "Norte/arrival/a.csv": "misplaced_file",
+        "b.csv": "misplaced_file",
+        "Norte/arrivals/c.csv": "empty_file",
+    }
+
+
+def test_the_text_of_downloads_in_a_table_is_shuffled_once(spark, awkward_data):
+    files = read_table(spark, awkward_data, "export_files")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(read_lines(files, latest_file_ids(files)))
+    assert plan[: re.search(r"FileScan parquet \[[^\]]*content", plan).start()].count("Exchange") == 1
+
+
+def test_an_export_of_another_layout_keeps_all_its_labels(spark, tmp_path):
+    files = {"prices.csv": "Índice;Periodo; Grupo ;Total\n General ;2024T3;;101,5\n".encode(), "other.csv": b"a;b\n1;2"}
+    (row,) = intake.read_any_export(spark, landing_folder(tmp_path, files)).collect()
+    assert row[1:] == ("prices.csv", 2, [("Índice", "General"), ("Grupo", None)], "2024T3", date(2024, 7, 1), 101.5)
+
+
 def test_faulty_rows_are_quarantined_unchanged(spark, tmp_path, output):
     faulty = {
         "unknown_region": ("Norte", " ALTA ", None, "Viajero", None, "2024M13", "1"),

@@ -1,11 +1,12 @@
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from highseason import Output
-from highseason.sources.csv_tables import read_csv, write_csv
+from highseason.sources.csv_tables import export_csv, read_csv, write_csv
 from highseason.sources.outputs import publish
 from highseason.sources.storage import new_work_folder, shared_folder
 from tests.support import data_files
@@ -40,13 +41,13 @@ def test_periods_are_replaced_one_by_one(spark, output):
     publish(spark, output, fact=figures(spark, (1, 0), (2, 0), (3, 0), (4, 0)))
     for periods, rows in [([2, 3], [(2, 1), (3, 1)]), ([3, 4, 5], [(5, 2)]), ([], [])]:
         with Output(spark, output).publishing() as draft:
-            draft.write_periods("fact", figures(spark, *rows), periods)
+            draft.write_parts("fact", figures(spark, *rows), periods)
     current = Output(spark, output).current()
     assert sorted(current.read("fact").collect()) == [(1, 0), (2, 1), (5, 2)]
     assert sorted(current.read("fact", [2, 3]).collect()) == [(2, 1)]
 
     with Output(spark, output).publishing() as draft:
-        draft.write_periods("fact", figures(spark), [2])
+        draft.write_parts("fact", figures(spark), [2])
     assert sorted(folder[:9] for folder in draft.folders_in_use()) == ["v00000001", "v00000003", "v00000005"]
 
 
@@ -83,3 +84,11 @@ def test_csv_keeps_every_value(spark, output):
     table = spark.createDataFrame(rows, schema)
     write_csv(table.coalesce(1), output)
     assert read_csv(spark, output, table.schema).orderBy("at").collect() == rows
+
+
+def test_a_fixed_name_leads_to_the_files_of_the_current_export(spark, output):
+    for value in (1, 2):
+        with Output(spark, output).publishing() as draft:
+            export_csv(draft, {"fact": figures(spark, (202501, value))})
+    files = Path(output, "current/csv/fact.txt").read_text().splitlines()
+    assert [Path(file.removeprefix("file:")).read_text() for file in files] == ["date_key,value\n202501,2\n"]

@@ -11,11 +11,35 @@ from highseason.operators import exports
 from highseason.operators.ordering import in_order
 from highseason.operators.skew import GROUP_ROWS_SETTING, hot_groups, look_up, with_partner
 from highseason.session import configured
+from highseason.sources.layouts import ARRIVALS, EXPORT_TABLES, HOTELS, SPENDING
+from highseason.sources.outputs import Draft
 from highseason.sources.tables import read_table
 from tests.support import add_rows, assert_same_rows, defined_rows, final_plan, rows_of, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 LARGE = NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+SMALL_PARTITIONS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of everything that a job writes."""
+    plans, store = [], Draft._store
+
+    def recording(draft, table, rows):
+        plans.append(final_plan(rows))
+        return store(draft, table, rows)
+
+    monkeypatch.setattr(Draft, "_store", recording)
+    return plans
+
+
+def figures(spark, source, survey):
+    export, labels = (read_table(spark, source, name) for name in (EXPORT_TABLES[survey], "region_labels"))
+    return exports.figures(export, labels, survey)
 
 
 def largest_share(rows) -> float:
@@ -87,13 +111,8 @@ def test_spark_can_split_both_joins_of_a_much_repeated_arrivals_cell(spark, tmp_
     for part in range(4):
         hot = [("Norte", "Region 0", "Dato base", "2025M07", str(value * 7919 + part)) for value in range(5000)]
         add_rows(source, "arrivals_export", hot)
-    small_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with configured(spark, NO_BROADCAST | small_partitions):
-        tables = (read_table(spark, source, name) for name in ("arrivals_export", "spending_export", "region_labels"))
-        plan = final_plan(exports.international_fact(*tables))
+    with configured(spark, NO_BROADCAST | SMALL_PARTITIONS):
+        plan = final_plan(exports.international_fact(*(figures(spark, source, name) for name in (ARRIVALS, SPENDING))))
     assert re.search(r"Join\(skew=true\).*Inner", plan) and re.search(r"Join\(skew=true\).*LeftOuter", plan)
     assert len(re.findall(r"FileScan parquet \[[^\]]*metric", plan)) == 1
 
@@ -127,8 +146,51 @@ def test_year_and_market_reach_the_scan(spark, sample_data):
     assert "travellers" not in plan
 
 
-@pytest.mark.parametrize("build, table", [(exports.hotel_fact, "hotel_export"), (exports.spending, "spending_export")])
-def test_parsing_code_stays_small_enough_for_the_jvm_to_compile(spark, sample_data, capsys, build, table):
+@pytest.mark.parametrize("build, survey", [(exports.hotel_fact, HOTELS), (exports.spending, SPENDING)])
+def test_parsing_code_stays_small_enough_for_the_jvm_to_compile(spark, sample_data, capsys, build, survey):
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
-        build(*(read_table(spark, sample_data, name) for name in (table, "region_labels"))).explain("codegen")
+        build(figures(spark, sample_data, survey)).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_spark_can_split_the_rows_of_a_hot_hotel_label_and_of_a_hot_region_in_a_view(spark, tmp_path):
+    regions = [(5, "Norte", "Alta", False, 5, None)]
+    source = write_tables(tmp_path, region_labels=[("Norte", "Alta", 5)], regions=regions)
+    for part in range(4):
+        values = [value * 7919 + part for value in range(5000)]
+        add_rows(source, "hotel_export", [("Norte", "Alta", None, "Viajero", None, "2025M07", str(n)) for n in values])
+        add_rows(source, "stored_hotel", [(202507, 5, 1, n, n) for n in values])
+    with configured(spark, NO_BROADCAST | SMALL_PARTITIONS):
+        assert "Join(skew=true)" in final_plan(exports.hotel_fact(figures(spark, source, HOTELS)))
+        assert "Join(skew=true)" in final_plan(JOBS["hotel_view"](spark, source))
+
+
+@pytest.mark.parametrize(
+    "job, read", [("build_hotel_fact", 1), ("build_international_fact", 2), ("reconcile_provinces", 1)]
+)
+def test_each_export_is_scanned_and_parsed_once(spark, awkward_data, written_plans, job, read):
+    with configured(spark, NO_BROADCAST):
+        plans = "".join([final_plan(JOBS[job](spark, awkward_data)), *written_plans])
+    assert len(re.findall(r"FileScan parquet \[[^\]]*periodo", plans)) == plans.count("replace(periodo") == read
+
+
+def test_quality_checks_meet_the_regions_with_a_row_per_year(spark, awkward_data, written_plans):
+    with configured(spark, NO_BROADCAST):
+        JOBS["run_quality_checks"](spark, awkward_data)
+    below_the_join = written_plans[0].partition("SortMergeJoin")[2]
+    assert re.search(r"keys=\[region_key#\w+, (?!date_key)\w+#\w+\].*bit_or", below_the_join)
+
+
+@pytest.mark.parametrize(
+    "filters, pushed",
+    [
+        ({"date_key": 202507}, "In(date_key, [202407,202507])"),
+        ({"date": "2025-07-01"}, "In(date_key, [202407,202507])"),
+        ({"region_key": 2}, "In(region_key, [1,2])"),
+    ],
+)
+def test_filters_of_measures_reach_the_scans_of_both_facts(spark, awkward_data, filters, pushed):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = JOBS["evaluate_measures"](spark, awkward_data, filters=filters)._jdf.queryExecution().executedPlan()
+        scans = re.findall(r"FileScan parquet \[[^\]]*(?:travellers|tourists).*", plan.toString())
+    assert len(scans) == 2 and all(pushed in scan for scan in scans)

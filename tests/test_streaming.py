@@ -4,6 +4,7 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,7 +15,7 @@ from highseason.sources.storage import Folder
 from highseason.streaming import downloads, releases
 from highseason.streaming.runner import Pace
 from tests import awkward
-from tests.support import add_rows, assert_same_rows, defined_rows, rows_of, write_tables
+from tests.support import add_rows, assert_same_rows, data_files, defined_rows, rows_of, write_tables
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 NOON = datetime(2026, 8, 1, 12, tzinfo=UTC)
@@ -113,3 +114,34 @@ def test_publication_days_are_utc_in_any_session(spark, awkward_data):
     with configured(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         activity = rows_of(releases.stream_release_activity(spark, awkward_data))
     assert_same_rows(activity, defined_rows(awkward_data, "stream_release_activity"))
+
+
+def test_a_release_that_is_delivered_again_days_later_counts_once(spark, tmp_path, output):
+    source = write_tables(tmp_path / "input", regions=awkward.REGIONS)
+    for delay in (timedelta(days=3), timedelta(hours=1)):
+        add_rows(source, "hotel_releases", [(1, 202607, 2, 1, 1, 30, NOON, NOON + delay)])
+    (day,) = releases.stream_release_activity(spark, source, output, Pace(files_per_batch=1)).collect()
+    assert (day.releases, day.late_releases, day.max_delay_seconds) == (1, 0, 3600)
+
+
+def rows_written_by_two_batches(spark, job: str, folder: Path) -> list[int]:
+    """The first batch brings one month of 300 territories, and the second that month of one of them."""
+    # The files are made up.
+    header = "Comunidades y Ciudades Autónomas;Provincias;Viajeros y pernoctaciones;Residencia: Nivel 2;Periodo;Total"
+    content, keys, counts = f"{header}\nAlta;;Viajero;;2026M07;12\n".encode(), range(300), []
+    regions = [(key, f"T{key}", "Alta", False, key, None) for key in keys]
+    source = write_tables(folder / "input", regions=regions, region_labels=[(f"T{key}", "Alta", key) for key in keys])
+    for first_id, batch in ((0, keys), (1000, [7])):
+        add_rows(source, "export_files", [(first_id + n, f"{n}.csv", f"T{n}", "hotels", NOON, content) for n in batch])
+        add_rows(source, "hotel_releases", [(first_id + n, 202607, n, 1, 1, 30, NOON, NOON) for n in batch])
+        before = data_files(folder / "output")
+        assert JOBS[job](spark, source, str(folder / "output")).count() == len(keys)
+        counts.append(sum(pq.read_metadata(path).num_rows for path in data_files(folder / "output") - before))
+    return counts
+
+
+def test_a_small_batch_rewrites_a_small_share_of_the_rows(spark, tmp_path):
+    jobs = ["stream_hotel_files", "stream_current_figures", "stream_release_activity", "stream_market_reconciliation"]
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        for first, second in pool.map(lambda job: rows_written_by_two_batches(spark, job, tmp_path / job), jobs):
+            assert 0 < second < first / 30
