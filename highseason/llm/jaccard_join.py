@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from highseason.llm.components import roots
 from highseason.llm.jaccard import Jaccard
 from highseason.llm.prefix_tree import connect
-from highseason.llm.rows import KEY, document_key, id_of, keyed_texts, packed, unpacked
+from highseason.llm.rows import KEY, by_hash, document_key, id_of, keyed_texts, packed, unpacked
 from highseason.llm.staging import Stage, staged, workspace
 from highseason.llm.words import Words, in_chunks, window_hashes
 
@@ -60,7 +60,7 @@ def group_near_duplicates(
         found = staged(members.join(classes, "digest", "left").drop("digest"))
 
     first = F.coalesce("first", F.struct(*KEY))
-    rows = packed(docs, *document_key()).join(found, KEY, "left")
+    rows = packed(docs, *document_key()).join(by_hash(found), KEY, "left")
     return unpacked(rows, n_shingles=F.col("size"), component_id=id_of(first["doc"]), is_first=first == F.struct(*KEY))
 
 
@@ -85,7 +85,7 @@ def _distinct_sets(texts: DataFrame, width: int, jaccard: Jaccard, stage: Stage)
         sets = members.where("size > 0").groupBy("digest", "size").agg(F.min(F.struct(*KEY)).alias("first"))
         sets = stage(sets.select("digest", "size", "first.*", F.monotonically_increasing_id().alias("set_id")))
 
-        lowest = summaries.join(sets, KEY).select("set_id", F.explode("lowest").alias("shingle"))
+        lowest = summaries.join(by_hash(sets), KEY).select("set_id", F.explode("lowest").alias("shingle"))
         owners = lowest.groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"))
         own = owners.where("set_id = last").groupBy("set_id").count()
         shared_at_most = F.col("size") - F.coalesce("count", F.lit(0))
@@ -94,10 +94,11 @@ def _distinct_sets(texts: DataFrame, width: int, jaccard: Jaccard, stage: Stage)
 
 
 def _in_global_order(sets: DataFrame, texts: DataFrame, width: int, jaccard: Jaccard, stage: Stage) -> DataFrame:
-    """Each set's `size`, the shingles that it has `shared` with others, rarest first, and which are in its `prefix`."""
+    """Each set's `size`, the shingles that it has `shared` with others, rarest first, and those in its `prefix`."""
     shingles = in_chunks(partial(_shingle_sets, width), _SHINGLES)
     with workspace(texts.sparkSession) as briefly:
-        whole = briefly(texts.join(sets, KEY).dropDuplicates(["set_id"]).select("set_id", shingles("text").alias("all")))
+        fetched = texts.join(by_hash(sets), KEY).dropDuplicates([*KEY, "set_id"])
+        whole = briefly(fetched.select("set_id", shingles("text").alias("all")))
         postings = whole.select("set_id", F.size("all").cast("long").alias("size"), F.explode("all").alias("shingle"))
         counts = briefly(postings.groupBy("shingle").count().where("count > 1"))
         # The frequency class takes the place of the hash's top byte, so that sorting the numbers sorts by rarity.
@@ -168,7 +169,7 @@ def _shingle_sets(width: int, texts: pa.Array) -> list[np.ndarray]:
     hashes, sets = words.hashes(), []
     runs = window_hashes(hashes, width)
     for first, count in zip(words.first.tolist(), words.counts.tolist()):
-        own = runs[first : first + count - width + 1] if count >= width else window_hashes(hashes[first:][:count], count)
+        own = runs[first:][: count - width + 1] if count >= width else window_hashes(hashes[first:][:count], count)
         own = np.sort(own >> 1).view(np.int64)
         sets.append(own[np.diff(own, prepend=-1) != 0])
     return sets

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from highseason.llm.jaccard import Jaccard
-from highseason.llm.rows import KEY, document_key, keyed_texts, packed, unpacked
+from highseason.llm.rows import KEY, by_hash, document_key, keyed_texts, packed, unpacked
 from highseason.llm.staging import Stage, staged, workspace
 from highseason.operators.skew import max_group_rows
 
@@ -138,7 +138,7 @@ def _suspects(sets: DataFrame, crowded_from: int, jaccard: Jaccard) -> DataFrame
 
 
 def _with_words(sets: DataFrame, lines: DataFrame) -> DataFrame:
-    found = lines.join(sets.select("*", "place.*").hint("shuffle_hash"), _PLACE).dropDuplicates(["set_id"])
+    found = lines.join(by_hash(sets.select("*", "place.*")), _PLACE).dropDuplicates(["set_id"])
     words = F.array_remove(F.array_distinct(_words()), "")
     return found.select("set_id", "place", *_SHAPE, "prefix", words.alias("words"))
 
@@ -165,7 +165,7 @@ def _with_earlier_match(sets: DataFrame, jaccard: Jaccard, stage: Stage) -> Data
 
 def _without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
     gone = F.coalesce("removed", F.array().cast("array<int>"))
-    rows = packed(docs, *document_key()).join(removed.hint("shuffle_hash"), KEY, "left")
+    rows = packed(docs, *document_key()).join(by_hash(removed), KEY, "left")
     rows = rows.select("row", gone.alias("gone"), F.split("row.text", "\n").alias("lines"))
     staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "gone")
     return unpacked(

@@ -29,6 +29,11 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*document_key(), "text")
 
 
+def by_hash(findings: DataFrame) -> DataFrame:
+    """Have a join look these rows up in a hash table for each partition, so that the texts need no sorting."""
+    return findings.hint("shuffle_hash")
+
+
 def packed(rows: DataFrame, *beside: Column) -> DataFrame:
     """All columns as the fields of one struct `row`, so that no name of theirs can clash with a working column."""
     return rows.select(F.struct("*").alias("row"), *beside)
