@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from highseason.llm.chaining import Match, chains, condensed, passages
-from highseason.llm.rows import KEY, document_key, id_of, keyed_texts, packed, unpacked
+from highseason.llm.rows import KEY, by_hash, document_key, id_of, keyed_texts, packed, unpacked
 from highseason.llm.staging import Stage, staged, workspace
 from highseason.llm.words import Words, in_chunks, offsets_of, window_hashes
 
@@ -82,12 +82,13 @@ def remove_repeated_passages(docs: DataFrame, search: Search = Search()) -> Data
         pairs = stage(per_document.select(*KEY, F.inline(computed(_chain, _PER_SOURCE, "anchors"))))
 
         wording = involved.select(*KEY, "text")
-        both = pairs.join(wording, KEY).join(wording.toDF(*_SOURCE, "source_text"), _SOURCE)
-        aligned = both.select(*KEY, "source_doc", F.inline(computed(_align, _PASSAGES, "text", "source_text", "chains")))
+        both = by_hash(pairs).join(wording, KEY).join(wording.toDF(*_SOURCE, "source_text"), _SOURCE)
+        alignments = computed(_align, _PASSAGES, "text", "source_text", "chains")
+        aligned = both.select(*KEY, "source_doc", F.inline(alignments))
         passage = F.struct(*_PASSAGES.value_type.names, id_of(F.col("source_doc")).alias("source_id"))
         found = staged(aligned.groupBy(KEY).agg(F.sort_array(F.collect_list(passage)).alias("found")))
 
-    rows = packed(docs, *document_key()).join(found, KEY, "left")
+    rows = packed(docs, *document_key()).join(by_hash(found), KEY, "left")
     rows = rows.withColumn("left", in_chunks(_cut, _REMAINDER)("row.text", "found.start", "found.end"))
     remainder = {name: F.col("left")[name] for name in _REMAINDER.names}
     return unpacked(rows, **remainder, passages=F.coalesce("found", F.array()))
