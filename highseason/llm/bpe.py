@@ -21,30 +21,31 @@ from highseason.llm.words import in_chunks, offsets_of
 # The bytes that stand for themselves in a vocabulary file. The others are written from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
+_IDS = pa.list_(pa.int32())
 _NEVER = 1 << 30
 # Each distinct word of a chunk is encoded once, so large chunks save work.
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 3 << 20
 # Words of up to so many bytes are worked on side by side. For longer ones a guess would hardly be right.
 _SHORT = 48
 
 
 def encode(text: Column | str, vocabulary: "Vocabulary") -> Column:
     """The token ids of a whole text; none for null. Special tokens in the text are recognised, and none is added."""
-    return in_chunks(vocabulary.encode, pa.list_(pa.int32()), _CHUNK_BYTES)(text)
+    return in_chunks(vocabulary.encode, _IDS, _CHUNK_BYTES)(text)
 
 
 def decode(ids: Column | str, vocabulary: "Vocabulary") -> Column:
     """The text of token ids; empty for null. Null and unknown ids are skipped, broken characters become U+FFFD."""
-    spellings = vocabulary.spellings
+    return in_chunks(vocabulary.decode, pa.string())(ids)
 
-    def spell(lists: pa.ListArray) -> list[str]:
-        tokens = lists.flatten().fill_null(-1).to_numpy()
-        pieces = spellings.take(pa.array(tokens, mask=(tokens < 0) | (tokens >= len(spellings)))).fill_null(b"")
-        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        texts = pc.binary_join(pa.LargeListArray.from_arrays(offsets, pieces), b"")
-        return [text.decode(errors="replace") for text in texts.to_pylist()]
 
-    return in_chunks(spell, pa.string())(ids)
+def round_trip(text: Column | str, vocabulary: "Vocabulary") -> Column:
+    """A text's `ids` and what they are `decoded` to. This takes one Python process where the two steps take two."""
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        return pa.StructArray.from_arrays([ids := vocabulary.encode(texts), vocabulary.decode(ids)], ["ids", "decoded"])
+
+    return in_chunks(there_and_back, pa.struct([("ids", _IDS), ("decoded", pa.string())]), _CHUNK_BYTES)(text)
 
 
 class Vocabulary:
@@ -91,6 +92,13 @@ class Vocabulary:
         per_word = self.encode_words(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(per_word.offsets.take(firsts), per_word.values)
 
+    def decode(self, id_lists: pa.ListArray) -> pa.StringArray:
+        ids = id_lists.flatten().fill_null(-1).to_numpy()
+        pieces = self.spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.spellings)))).fill_null(b"")
+        offsets = offsets_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
+        texts = pc.binary_join(pa.LargeListArray.from_arrays(offsets, pieces), b"")
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         """Tokens are kept in an array with a slot for each byte. A word leaves -1 in those it does not need."""
         lengths = pc.binary_length(words).to_numpy()

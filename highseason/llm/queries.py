@@ -1,8 +1,8 @@
 """Each operator applied to a whole table of a data folder, with the settings meant for production."""
 
-import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -135,17 +135,15 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str, vocabulary_file: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text they decode to."""
 
-    def digests(id_lists: pa.ListArray) -> list[str]:
-        return [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in id_lists]
+    def digests(id_lists: pa.ListArray) -> list[tuple]:
+        ids = [own.values.to_numpy().astype("<u4") for own in id_lists]
+        texts = vocabulary.decode(id_lists).cast(pa.binary()).to_pylist()
+        return [(len(own), sha256(own).hexdigest(), sha256(text).hexdigest()) for own, text in zip(ids, texts)]
 
     vocabulary = bpe.Vocabulary(vocabulary_file)
-    encoded = _texts(spark, folder).select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        in_chunks(digests, pa.string())("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+    columns = pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
+    found = in_chunks(digests, columns)(bpe.encode("text", vocabulary))
+    return _texts(spark, folder).select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
