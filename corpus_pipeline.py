@@ -47,13 +47,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text again."""
-    vocabulary = bpe.Vocabulary()
-    encoded = docs.select("doc_id", "text", bpe.encode("text", vocabulary).alias("token_ids"))
-    return encoded.select(
+    return docs.select("doc_id", "text", bpe.round_trip("text", bpe.Vocabulary()).alias("tokens")).select(
         "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (bpe.decode("token_ids", vocabulary) == F.coalesce("text", F.lit(""))).alias("round_trips"),
+        F.col("tokens.ids").alias("token_ids"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        (F.col("tokens.decoded") == F.coalesce("text", F.lit(""))).alias("round_trips"),
     )
 
 
