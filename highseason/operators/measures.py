@@ -150,7 +150,7 @@ class _Selection:
         tests = (F.col(name).isin(kept) for name, kept in self.filters.items() if name in attributes)
         return reduce(and_, tests, F.lit(True))
 
-    def date_keys(self, lags: Sequence[int] = (0,), other_years: Sequence[int] = ()) -> Column:
+    def date_keys(self, lags: Sequence[int], other_years: Sequence[int]) -> Column:
         """What the filters say about `date_key` itself, and so to the scan, for months some years back."""
         tests = []
         if "year" in self.filters:
@@ -183,14 +183,15 @@ def _sum_per_region(
 ) -> DataFrame:
     """The sums per region and date grouping, and whether any row is `_selected`, from one scan."""
     lags = sorted({0, *(definition.years_back for definition in sums.values())})
-    figures = figures.where(selection.date_keys(lags, [settings.base_year] if "nights_base" in sums else []))
+    base_years = [settings.base_year] if "nights_base" in sums else []
+    figures = figures.where(selection.date_keys(lags, base_years))
 
     # A row counts for its own month and, moved ahead, as the year before of a later one.
     rows = figures.withColumn("_years_back", F.explode(F.lit(lags)) if any(lags) else F.lit(0))
     if any(lags):
         rows = rows.withColumn("date_key", F.expr("date_key + 100 * _years_back"))
         if calendar is not None:
-            rows = on_calendar(rows, calendar.where(selection.date_keys()))
+            rows = on_calendar(rows, calendar.where(selection.date_keys([0], base_years)))
     used = [name for name in DATE_ATTRIBUTES if name in selection.attributes]
     rows = rows.withColumns({name: months.date_attribute(name, settings) for name in used})
 

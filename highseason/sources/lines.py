@@ -4,13 +4,13 @@ Spark's CSV reader takes one encoding and one header for all its files, so it wo
 variant. Here every line travels with what has been worked out once from its file's first line.
 """
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from highseason.functions import delimited
+from highseason.sources.storage import as_literal
 
 FILE = ("file_id", "file_name", "territory", "survey")
 Describe = Callable[[DataFrame], DataFrame]
@@ -60,7 +60,7 @@ def _raw_lines(files: DataFrame) -> DataFrame:
 
     Only the paths are collected, of which Spark keeps a list for every scan anyway.
     """
-    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in files.select("path").collect()]
+    paths = [as_literal(row.path) for row in files.select("path").collect()]
     return (
         files.sparkSession.read.schema("value string")
         .text(paths, lineSep="\n")

@@ -1,5 +1,6 @@
 """Small files and shared folders, on any file system that Hadoop can reach."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -35,6 +36,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_literal(path: str) -> str:
+    """Keep Spark's readers from taking any character of a path for a glob pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder whose entries are addressed by relative name."""
 
@@ -46,6 +52,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The same however the path was written."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def has_folder(self, name: str) -> bool:
         return self._files.isDirectory(self._entry(name))
 

@@ -23,7 +23,7 @@ from highseason.sources.csv_tables import read_csv
 from highseason.sources.layouts import EXPORT_TABLES
 from highseason.sources.outputs import Output, Version
 from highseason.sources.schemas import INPUT_SCHEMAS
-from highseason.sources.storage import Folder
+from highseason.sources.storage import Folder, as_literal
 
 Place = str | Version | Mapping[str, DataFrame]
 Source = Place | list[Place]
@@ -32,7 +32,7 @@ _Reader = DataFrameReader | DataStreamReader
 DOWNLOADS = "downloads"
 # The tables that may be CSV files, and their keys.
 _KEPT_BY_HAND = {"regions": ["region_key"], "region_labels": ["territory", "raw_label"]}
-_FILE_STATUS = "path string, modificationTime timestamp, length long"
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 # The published tables that can serve as an input table. Of those in one folder, the last written does.
 _PUBLISHED_AS = {
@@ -45,12 +45,12 @@ _PUBLISHED_AS = {
 class Tables:
     """The tables of a source. Those of an output folder all come from one version of it.
 
-    A published table that is named in `passing_over` is taken not to exist.
+    `passing_over` may name, for the URI of an output folder, a table that is taken not to exist there.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, passing_over: str | None = None):
+    def __init__(self, spark: SparkSession, source: Source, passing_over: Mapping[str, str] | None = None):
         self.spark = spark
-        self._passing_over = passing_over
+        self._passing_over = passing_over or {}
         self._places = source if isinstance(source, list) else [source]
         self._version_of = cache(lambda path: Output(spark, path).current())
 
@@ -72,8 +72,9 @@ class Tables:
         """
         rows = self.read(name)
         if not any(isinstance(place, Mapping) and name in place for place in self._places):
-            rows = self.spark.read.schema(_FILE_STATUS).load([unquote(uri) for uri in rows.inputFiles()], "binaryFile")
-        return str([*rows.selectExpr("count(*)", "string(sum(decimal(0) + xxhash64(to_json(struct(*)))))").first()])
+            paths = [as_literal(unquote(uri)) for uri in rows.inputFiles()]
+            rows = self.spark.read.schema(_BINARY_FILE).load(paths, "binaryFile").drop("content")
+        return digest(rows)
 
     def _open(self, name: str, reader: _Reader) -> DataFrame:
         for place in self._places:
@@ -100,6 +101,12 @@ class Tables:
         return _published(self._version_of(folder.path), name, self._passing_over)
 
 
+def digest(rows: DataFrame) -> str:
+    """A text that depends on the rows, but not on their order. The flags tell apart the nulls that a hash skips."""
+    hashed = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return str([*rows.agg(F.count("*"), F.bit_xor(hashed), F.sum(hashed % 65_537)).first()])
+
+
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return Tables(spark, source).read(name)
 
@@ -118,9 +125,9 @@ def _hand_kept(spark: SparkSession, path: str, name: str) -> DataFrame:
     return rows
 
 
-def _published(version: Version, name: str, passing_over: str | None) -> DataFrame | None:
+def _published(version: Version, name: str, passing_over: Mapping[str, str]) -> DataFrame | None:
     schema = StructType.fromDDL(INPUT_SCHEMAS[name])
-    candidates = [table for table in _PUBLISHED_AS.get(name, (name,)) if table != passing_over]
+    candidates = [table for table in _PUBLISHED_AS.get(name, (name,)) if table != passing_over.get(version.root.uri)]
     if newest := version.newest(candidates):
         return version.read(newest).select(schema.names)
     for table in candidates:
@@ -139,7 +146,7 @@ def _landed_files(reader: _Reader, path: str) -> DataFrame:
     is_placed = F.col("path").rlike(layout)
     territory, survey, name = (F.when(is_placed, F.regexp_extract("path", layout, group)) for group in (1, 2, 3))
     as_found = F.substring_index("path", f"/{DOWNLOADS}/", -1)
-    files = reader.format("binaryFile").schema(f"{_FILE_STATUS}, content binary").option("recursiveFileLookup", True)
+    files = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
     return files.load(path).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.when(is_placed, F.concat_ws("/", territory, survey, name)).otherwise(as_found).alias("file_name"),

@@ -150,7 +150,7 @@ def test_the_text_of_downloads_in_a_table_is_shuffled_once(spark, awkward_data):
 
 
 def test_an_export_of_another_layout_keeps_all_its_labels(spark, tmp_path):
-    files = {"prices.csv": "Índice;Periodo; Grupo ;Total\n General ;2024T3;;101,5\n".encode(), "other.csv": b"a;b\n1;2"}
+    files = {"prices.csv": "Índice;Periodo; Grupo ;Total\n General ;2024T3;;101,5\n".encode(), "x.csv": b"a;b\n1;2"}
     (row,) = intake.read_any_export(spark, landing_folder(tmp_path, files)).collect()
     assert row[1:] == ("prices.csv", 2, [("Índice", "General"), ("Grupo", None)], "2024T3", date(2024, 7, 1), 101.5)
 
