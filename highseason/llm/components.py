@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from highseason.llm.staging import Stage
+from highseason.sources.staging import Stage
 
 
 def roots(links: DataFrame, stage: Stage) -> DataFrame:

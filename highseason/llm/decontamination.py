@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from highseason.llm.rows import packed, unpacked
-from highseason.llm.staging import staged
 from highseason.llm.words import ALPHANUMERIC, Words, in_chunks, offsets_of
+from highseason.sources.staging import staged
 
 _SPAN = pa.struct([(name, pa.int64()) for name in ("start", "end", "first_word", "n_words")])
 _FOUND = pa.struct(

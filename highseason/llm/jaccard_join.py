@@ -23,8 +23,8 @@ from highseason.llm.components import roots
 from highseason.llm.jaccard import Jaccard
 from highseason.llm.prefix_tree import connect
 from highseason.llm.rows import KEY, by_hash, document_key, id_of, keyed_texts, packed, unpacked
-from highseason.llm.staging import Stage, staged, workspace
 from highseason.llm.words import Words, in_chunks, window_hashes
+from highseason.sources.staging import Stage, staged, workspace
 
 _SHINGLES = pa.list_(pa.int64())
 _SUMMARY = pa.struct([("size", pa.int64()), ("digest", pa.binary()), ("lowest", _SHINGLES)])

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from highseason.llm.jaccard import Jaccard
 from highseason.llm.rows import KEY, by_hash, document_key, keyed_texts, packed, unpacked
-from highseason.llm.staging import Stage, staged, workspace
 from highseason.operators.skew import max_group_rows
+from highseason.sources.staging import Stage, staged, workspace
 
 HAS_WORD = r"[^\x20\x09-\x0D]"
 

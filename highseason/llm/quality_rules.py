@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from highseason.llm.rows import packed, unpacked, with_labels
-from highseason.llm.staging import staged, workspace
 from highseason.llm.words import Words, covered_by, in_chunks, window_hashes
+from highseason.sources.staging import staged, workspace
 
 # Each rule is a share that is high in junk: a measure over another.
 RULES = {

@@ -14,11 +14,11 @@ from highseason.llm.jaccard_join import group_near_duplicates
 from highseason.llm.line_dedup import remove_repeated_lines
 from highseason.llm.quality_classifier import score_quality
 from highseason.llm.secret_scan import BASE_RULES, find_secrets
-from highseason.llm.staging import staged
 from highseason.llm.substring_dedup import remove_repeated_passages
 from highseason.llm.toxicity import score_toxicity
 from highseason.llm.url_filter import SiteRule
 from highseason.llm.words import in_chunks
+from highseason.sources.staging import staged
 
 SITE_RULES = (
     SiteRule("block", "net"),

@@ -8,7 +8,7 @@ ordered by a hash of the text.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from highseason.llm.staging import Stage
+from highseason.sources.staging import Stage
 
 KEY = ["doc", "variant"]
 

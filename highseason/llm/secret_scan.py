@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from highseason.llm.rows import packed, unpacked
-from highseason.llm.staging import freeing_shuffles, staged
+from highseason.sources.staging import freeing_shuffles, staged
 from highseason.sources.storage import Folder, new_work_folder
 
 _ENTRY = "blob binary, rules array<string>, findings array<struct<rule: string, start: long, end: long>>"
@@ -36,8 +36,9 @@ class Rule:
         return f"{self.kind}@{hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:12]}"
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 2),
+    Rule("assign", _ASSIGNMENT, min_length=12, group=2),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
@@ -85,7 +86,8 @@ def find_secrets(versions: DataFrame, ledger: Ledger | None = None, rules: Seque
 
     position = F.array_position(F.lit([rule.version for rule in rules]), F.col("rule")).cast("int")
     findings = ledger.entries().select("blob", F.inline("findings")).withColumn("rule", position).where("rule > 0")
-    per_blob = findings.groupBy("blob").agg(F.sort_array(F.collect_set(F.struct("start", "rule", "end"))).alias("found"))
+    in_order = F.sort_array(F.collect_set(F.struct("start", "rule", "end")))
+    per_blob = findings.groupBy("blob").agg(in_order.alias("found"))
 
     def described(finding: Column) -> Column:
         kind = F.element_at(F.lit([rule.kind for rule in rules]), finding["rule"])

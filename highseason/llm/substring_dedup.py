@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from highseason.llm.chaining import Match, chains, condensed, passages
 from highseason.llm.rows import KEY, by_hash, document_key, id_of, keyed_texts, packed, unpacked
-from highseason.llm.staging import Stage, staged, workspace
 from highseason.llm.words import Words, in_chunks, offsets_of, window_hashes
+from highseason.sources.staging import Stage, staged, workspace
 
 
 def _integers(*names: str) -> pa.StructType:

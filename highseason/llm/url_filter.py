@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from highseason.llm.rows import packed, unpacked
-from highseason.llm.staging import staged, workspace
+from highseason.sources.staging import staged, workspace
 
 _RULE = "items array<string>, rarest string, support long, confidence double"
 _BROADCAST_RULES = 100_000
@@ -74,7 +74,8 @@ def mine_rules(
     """
     spark = labelled.sparkSession
     with workspace(spark) as stage:
-        urls = stage(labelled.select("url", "blocked").dropna().distinct().withColumn("tokens", tokens_of(F.col("url"))))
+        distinct = labelled.select("url", "blocked").dropna().distinct()
+        urls = stage(distinct.withColumn("tokens", tokens_of(F.col("url"))))
         blocked = urls.where("blocked")
         least = max(min_urls, math.ceil(min_support * blocked.count()))
         figures = F.count_if("blocked").alias("support"), F.avg(F.col("blocked").cast("int")).alias("confidence")

@@ -31,7 +31,8 @@ def text_with(rng, extra):
 def corpus(spark):
     rng = random.Random(1)
     rows = [(number, text_with(rng, rng.choices(INSULTS, k=2) if number % 5 == 0 else [])) for number in range(400)]
-    marks = [(number, int(number % 5 == 0)) for number in range(400)] + [(0, 1), (1, 1), (2, None), (None, 1), (9001, 1)]
+    marks = [(number, int(number % 5 == 0)) for number in range(400)]
+    marks += [(0, 1), (1, 1), (2, None), (None, 1), (9001, 1)]
     return documents(spark, rows + ODD_ROWS), labels(spark, marks)
 
 
@@ -59,7 +60,8 @@ def test_held_out_documents_are_classified_well(spark, sample_data, query, colum
 
 @pytest.mark.parametrize("holdout", [queries.QUALITY, queries.TOXICITY])
 def test_held_out_labels_do_not_reach_training(spark, sample_data, holdout):
-    folds = {zlib.crc32(str(row.doc_id).encode()) % holdout.folds for row in holdout.training_labels(spark, sample_data).collect()}
+    rows = holdout.training_labels(spark, sample_data).collect()
+    folds = {zlib.crc32(str(row.doc_id).encode()) % holdout.folds for row in rows}
     assert folds == set(range(holdout.folds)) - {holdout.fold}
 
 
@@ -72,12 +74,14 @@ def test_unseen_misspellings_are_caught_wherever_they_stand(model):
 
 def test_a_score_is_the_softmax_of_the_mean_of_all_vectors(model):
     bags = subwords._Bags(text := pa.array(["Crudmonger, né né"]), model.features)
-    grams = Counter(f" {word} "[at : at + n] for word in ("crudmonger", "né", "né") for n in range(3, 7) for at in range(len(word) + 3 - n))
+    marked = (" crudmonger ", " né ", " né ")
+    grams = Counter(word[at : at + n] for word in marked for n in range(3, 7) for at in range(len(word) - n + 1))
     _, buckets, shares = bags.shares()
     assert bags.sizes == [grams.total() + 3 + model.features.padding]
     assert sorted(np.round(shares * bags.sizes)) == sorted([*grams.values(), 1, 2])
     vectors = dict(zip(model.buckets, model.vectors))
-    odds = np.exp(sum(share * vectors.get(bucket, 0) for bucket, share in zip(buckets, shares)) @ model.output + model.bias)
+    mean = sum(share * vectors.get(bucket, 0) for bucket, share in zip(buckets, shares))
+    odds = np.exp(mean @ model.output + model.bias)
     assert model.probabilities(text) == pytest.approx([odds[1] / odds.sum()], rel=1e-4)
 
 

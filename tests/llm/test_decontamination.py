@@ -39,7 +39,8 @@ def test_one_automaton_or_several_find_what_trying_every_window_finds(spark, ben
     rng = random.Random(1)
     tests = [words(rng, count, 1) for count in (1, 2, 3, 9, 10, 11, 25, 25)]
     benchmark = [(number * 3, " ".join(item)) for number, item in enumerate(tests)]
-    benchmark += [(100, benchmark[6][1].upper()), benchmark[5], (None, "without any"), (7, None), (8, "?!"), (8, "école")]
+    benchmark += [(100, benchmark[6][1].upper()), benchmark[5], (None, "without any")]
+    benchmark += [(7, None), (8, "?!"), (8, "école")]
 
     def document():
         parts = [rng.choice(tests)[rng.randrange(3) :][: rng.randrange(30)] + words(rng, 2, 1) for _ in range(3)]
@@ -47,7 +48,8 @@ def test_one_automaton_or_several_find_what_trying_every_window_finds(spark, ben
 
     rows = [(number, document()) for number in range(150)] + ODD_ROWS
     rows += [(200, " ".join(tests[4][:5])), (201, " ".join(tests[4][5:])), (202, "é " * 50_000 + benchmark[6][1])]
-    found = find_contamination(documents(spark, rows), items(spark, benchmark), benchmark_bytes=benchmark_bytes).collect()
+    docs = documents(spark, rows)
+    found = find_contamination(docs, items(spark, benchmark), benchmark_bytes=benchmark_bytes).collect()
     assert len(found) == len(rows)
     for row in found:
         assert (row.n_words, row.n_hit, row["items"]) == by_brute_force(row.text, benchmark)
@@ -64,7 +66,8 @@ def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
 
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), items(spark, [(1, "a b")])).collect() == []
-    assert not any(row.contaminated for row in find_contamination(documents(spark, ODD_ROWS), items(spark, [])).collect())
+    found = find_contamination(documents(spark, ODD_ROWS), items(spark, [])).collect()
+    assert [row.contaminated for row in found] == [False] * len(ODD_ROWS)
 
 
 def test_other_columns_pass_through(spark):

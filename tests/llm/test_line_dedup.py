@@ -3,11 +3,12 @@ from fractions import Fraction
 
 import pytest
 
-from highseason.llm import line_dedup, staging
+from highseason.llm import line_dedup
 from highseason.llm.jaccard import Jaccard
 from highseason.llm.line_dedup import remove_repeated_lines
 from highseason.operators.skew import GROUP_ROWS_SETTING
 from highseason.session import configured
+from highseason.sources import staging
 from tests.llm.corpus import ODD_ROWS, documents, edited, passes_columns_through, split, words
 from tests.support import final_plan
 

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from highseason.llm.staging import staged
+from highseason.sources.staging import staged
 from highseason.sources.storage import shared_folder
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns, words
 

@@ -40,7 +40,8 @@ def test_the_sample_is_measured_right_and_good_documents_are_kept(spark, sample_
         assert [result[name] for name in BASE] == expected
         assert result.base_failed == (expected[0] < 50 or 2 * expected[4] > expected[0])
         assert result.kept == (not result.base_failed and not result.failed_rules)
-    good = [found[row["doc_id"]] for row in pq.read_table(f"{sample_data}/labels.parquet").to_pylist() if row["quality"]]
+    marks = pq.read_table(f"{sample_data}/labels.parquet").to_pylist()
+    good = [found[row["doc_id"]] for row in marks if row["quality"]]
     assert np.mean([row.kept for row in good if not row.base_failed]) >= 0.95
 
 
@@ -57,7 +58,8 @@ def test_odd_rows_and_ties_of_the_base_rules(spark):
 def test_each_stratum_gets_the_cutoffs_that_its_own_labels_prove_safe(spark):
     rng, rows = random.Random(2), []
     # Symbols mark junk in two strata and are normal in one. The last has too few labels to prove anything.
-    for kind, good, has_symbols in (("prose", 300, False), (None, 300, False), ("code", 300, True), ("rare", 20, False)):
+    strata = [("prose", 300, False), (None, 300, False), ("code", 300, True), ("rare", 20, False)]
+    for kind, good, has_symbols in strata:
         for label, suffix in [(1, "##" * has_symbols)] * good + [(0, "##")] * 30:
             rows.append((len(rows), " ".join(word + suffix for word in words(rng, 60)), kind, label))
     measured = measure(spark.createDataFrame(rows, "doc_id long, text string, kind string, truth int").coalesce(2))

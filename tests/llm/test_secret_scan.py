@@ -37,9 +37,11 @@ def test_the_sample_has_the_spans_that_a_plain_search_finds(spark, sample_data):
 
 def test_awkward_texts_have_the_spans_that_a_plain_search_finds(spark):
     rng = random.Random(1)
-    pieces = [KEY, KEY[:17], KEY[:18], HEX, HEX[1:], "Token", "API_KEY", "secret", "ſecret", *"=: \"'\né🙂", " = ", "x" * 11]
+    pieces = [KEY, KEY[:17], KEY[:18], HEX, HEX[1:], "Token", "API_KEY", "secret", "ſecret"]
+    pieces += [*"=: \"'\né🙂", " = ", "x" * 11]
     rows = [(number, "".join(rng.choices(pieces, k=rng.randrange(40)))) for number in range(400)] + ODD_ROWS
-    rows += [(400, "token=secret: not-found-after-a-failing-match"), (401, f"{HEX} 🙂 " * 20_000), (402, HEX), (403, HEX)]
+    rows += [(400, "token=secret: not-found-after-a-failing-match")]
+    rows += [(401, f"{HEX} 🙂 " * 20_000), (402, HEX), (403, HEX)]
     result = find_secrets(documents(spark, rows), rules=BASE_RULES)
     found = result.collect()
     assert len(found) == len(rows)
@@ -61,7 +63,8 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
         ledger = Ledger(spark, str(tmp_path / "ledger"))
         rows = find_secrets(spark.createDataFrame(versions, ["path", "commit", "text"]).coalesce(1), ledger, rules)
         found = {key: [secret.kind for secret in row.secrets] for key, row in by_key(rows, "path", "commit").items()}
-        return {key: kinds for key, kinds in found.items() if kinds}, sum(len(e.rules) for e in ledger.entries().collect())
+        scans_so_far = sum(len(entry.rules) for entry in ledger.entries().collect())
+        return {key: kinds for key, kinds in found.items() if kinds}, scans_so_far
 
     leaks = {("a.py", 1): ["access"], ("copy.py", 1): ["access"]}
     assert scan(history, access, hexadecimal) == (leaks, 4)

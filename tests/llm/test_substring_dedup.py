@@ -60,10 +60,11 @@ def planted(spark):
         [edited(rng, long, 200)],
         *([other] for _ in range(200)),
     ]
-    texts = {n: "\n".join(map(" ".join, [words(rng, 30, 6), *own, words(rng, 30, 6)])) for n, own in enumerate(parts)}
+    framed = ([words(rng, 30, 6), *own, words(rng, 30, 6)] for own in parts)
+    texts = {doc_id: "\n".join(map(" ".join, lines)) for doc_id, lines in enumerate(framed)}
     rows = [*texts.items(), *ODD_ROWS, (None, " ".join(other)), (1, texts[1])]
-    docs, others = with_clashing_columns(documents(spark, rows).selectExpr("*", "'stale' AS passages", "text AS before"))
-    found = remove_repeated_passages(docs).collect()
+    docs, others = with_clashing_columns(documents(spark, rows))
+    found = remove_repeated_passages(docs.selectExpr("*", "'stale' AS passages", "text AS before")).collect()
     assert len(found) == len(rows) and all(row[name] == name for row in found for name in others)
     return texts, {row.doc_id: row for row in found}, found
 
@@ -98,7 +99,8 @@ def test_odd_rows_stay_as_they_are_and_a_row_without_an_id_comes_last(planted):
 
 def test_every_verbatim_repeat_of_the_sample_is_cut_and_most_documents_stay_whole(spark, sample_data):
     found = by_key(queries.deduplicated_passages(spark, sample_data), "doc_id")
-    check_against_all_runs({row.doc_id: row.text for row in queries.read(spark, sample_data, "documents").collect()}, found)
+    rows = queries.read(spark, sample_data, "documents").collect()
+    check_against_all_runs({row.doc_id: row.text for row in rows}, found)
     assert 0.05 < np.mean([bool(row.passages) for row in found.values()]) < 0.3
 
 
