@@ -19,6 +19,8 @@ _BUCKET_BITS = 21
 _BUCKETS = 1 << _BUCKET_BITS
 # Among so many buckets, some reach this chi-squared statistic with the label by chance.
 _CHANCE = 2 * np.log(_BUCKETS)
+# Listing the features of texts takes some hundred times their bytes.
+_TRAINING_CHUNK = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -92,11 +94,15 @@ def train(docs: DataFrame, labels: DataFrame, features: Features, training: Trai
     Null and empty texts teach nothing. Without texts of both labels there is nothing to tell apart: all
     texts then get the score (ones + 1) / (texts + 2), which is 0.5 if there are no labels at all.
     """
-    texts, is_one = _sample(docs, labels, training)
+    return _fit(*_sample(docs, labels, training), features, training)
+
+
+def _fit(texts: pa.Array, is_one: np.ndarray, features: Features, training: Training) -> Model:
     if is_one.all() or not is_one.any():
         bias = np.log([(~is_one).sum() + 1, is_one.sum() + 1])
         return Model(features, np.arange(0), np.zeros((0, 1)), np.zeros((1, 2)), bias)
-    buckets, shares, evidence = _telling_features(texts, is_one, features, training.max_features)
+    buckets, evidence = _telling_buckets(texts, is_one, features, training.max_features)
+    shares = _shares_of(texts, features, buckets)
     scales = _step_sizes(shares, evidence)
     shares *= scales
     vectors, output, bias = _descend(shares, is_one, training)
@@ -117,27 +123,33 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[pa.
     return sample["text"].combine_chunks(), sample["label"].to_numpy() == 1
 
 
-def _telling_features(texts: pa.Array, is_one: np.ndarray, features: Features, limit: int) -> tuple[np.ndarray, ...]:
-    """The buckets that correlate most with the label, their share of each text, and their chi-squared statistic."""
-    bags = [(np.arange(len(texts))[rows], *_Bags(texts[rows], features).shares()) for rows in chunks(texts)]
+def _telling_buckets(texts: pa.Array, is_one: np.ndarray, features: Features, limit: int) -> tuple[np.ndarray, ...]:
+    """The buckets that correlate most with the label, and their chi-squared statistic."""
     deviation = is_one - is_one.mean()
     sums, squares, products = np.zeros((3, _BUCKETS))
-    for rows, counts, buckets, shares in bags:
-        sums += np.bincount(buckets, np.sqrt(shares), _BUCKETS)
-        squares += np.bincount(buckets, shares, _BUCKETS)
-        products += np.bincount(buckets, np.sqrt(shares) * np.repeat(deviation[rows], counts), _BUCKETS)
+    for owner, buckets, shares in _entries(texts, features, np.ones(_BUCKETS, bool)):
+        np.add.at(sums, buckets, np.sqrt(shares))
+        np.add.at(squares, buckets, shares)
+        np.add.at(products, buckets, np.sqrt(shares) * deviation[owner])
     seen = np.flatnonzero(squares)
-    spread = np.maximum(squares[seen] - sums[seen] ** 2 / len(texts), 1e-12)
-    evidence = products[seen] ** 2 / (spread * is_one.var())
+    evidence = products[seen] ** 2 / np.maximum(squares[seen] - sums[seen] ** 2 / len(texts), 1e-12) / is_one.var()
     best = np.argsort(-evidence, kind="stable")[:limit]
+    return seen[best], evidence[best]
+
 
-    column = np.full(_BUCKETS, -1, np.int32)
-    column[seen[best]] = np.arange(len(best))
-    table = np.zeros((len(texts), len(best)), np.float32)
-    for rows, counts, buckets, shares in bags:
-        wanted = column[buckets] >= 0
-        table[np.repeat(rows, counts)[wanted], column[buckets[wanted]]] = shares[wanted]
-    return seen[best], table, evidence[best]
+def _shares_of(texts: pa.Array, features: Features, chosen: np.ndarray) -> np.ndarray:
+    """A table with a row for each text and a column for each chosen bucket."""
+    column, table = np.full(_BUCKETS, -1, np.int32), np.zeros((len(texts), len(chosen)), np.float32)
+    column[chosen] = np.arange(len(chosen))
+    for owner, buckets, shares in _entries(texts, features, column >= 0):
+        table[owner, column[buckets]] = shares
+    return table
+
+
+def _entries(texts: pa.Array, features: Features, is_wanted: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    for rows in chunks(texts, size=_TRAINING_CHUNK):
+        owner, buckets, shares = _Bags(texts[rows], features).shares(is_wanted)
+        yield rows.start + owner, buckets, shares
 
 
 def _step_sizes(shares: np.ndarray, evidence: np.ndarray) -> np.ndarray:
@@ -196,17 +208,20 @@ class _Bags:
         """For each text, the sum over its features of a value that each bucket has."""
         return self._per_text(np.bincount(self._part_of, values[self._parts]), values[self._pairs])
 
-    def shares(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """How many distinct buckets each text has, and text by text each bucket and its share of the mean."""
+    def shares(self, is_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text and each of the wanted buckets that it has: the two, and the bucket's share of the mean."""
+        part_of, parts = (values[is_wanted[self._parts]] for values in (self._part_of, self._parts))
+        pair_of, pairs = (values[is_wanted[self._pairs]] for values in (self._pair_of, self._pairs))
+        offsets = offsets_of(np.bincount(part_of, minlength=len(self._part_counts)))
+        per_word = pa.LargeListArray.from_arrays(offsets, parts[np.argsort(part_of, kind="stable")])
+
         uses, times = np.unique(self._words.owner << 32 | self._codes, return_counts=True)
-        lengths, firsts = self._part_counts[uses & 0xFFFFFFFF], offsets_of(self._part_counts)[uses & 0xFFFFFFFF]
-        at = np.repeat(firsts - offsets_of(lengths)[:-1], lengths) + np.arange(lengths.sum())
-        parts = self._parts[np.argsort(self._part_of, kind="stable")][at]
-        keys = np.r_[np.repeat(uses >> 32, lengths), self._pair_of] << _BUCKET_BITS | np.r_[parts, self._pairs]
+        used = per_word.take(uses & 0xFFFFFFFF)
+        use = used.value_parent_indices().to_numpy()
+        keys = np.r_[uses[use] >> 32, pair_of] << _BUCKET_BITS | np.r_[used.flatten().to_numpy(), pairs]
         keys, inverse = np.unique(keys, return_inverse=True)
         owner, buckets = np.divmod(keys, _BUCKETS)
-        counts = np.bincount(inverse, np.r_[np.repeat(times, lengths), np.ones(len(self._pairs))])
-        return self._words.per_text(owner), buckets.astype(np.int32), (counts / self.sizes[owner]).astype(np.float32)
+        return owner, buckets, np.bincount(inverse, np.r_[times[use], np.ones(len(pairs))]) / self.sizes[owner]
 
     def _per_text(self, per_word: np.ndarray, per_pair: np.ndarray | None) -> np.ndarray:
         words = self._words

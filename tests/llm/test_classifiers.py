@@ -76,7 +76,7 @@ def test_a_score_is_the_softmax_of_the_mean_of_all_vectors(model):
     bags = subwords._Bags(text := pa.array(["Crudmonger, né né"]), model.features)
     marked = (" crudmonger ", " né ", " né ")
     grams = Counter(word[at : at + n] for word in marked for n in range(3, 7) for at in range(len(word) - n + 1))
-    _, buckets, shares = bags.shares()
+    _, buckets, shares = bags.shares(np.ones(subwords._BUCKETS, bool))
     assert bags.sizes == [grams.total() + 3 + model.features.padding]
     assert sorted(np.round(shares * bags.sizes)) == sorted([*grams.values(), 1, 2])
     vectors = dict(zip(model.buckets, model.vectors))
