@@ -30,7 +30,8 @@ class Features:
     Attributes:
         alphabet, lower: How words are read; see `words.Words`. Each word is a feature.
         gram_lengths: So are its runs of these numbers of characters, with a mark for its start and its end.
-        word_pairs: Whether neighbouring words are a feature. All pairs of a word with itself share one.
+        word_pairs: Whether neighbouring words are a feature. A word that repeats the one before counts
+            only as that pair, and all such pairs share a bucket.
         padding: So many zero vectors join each mean, so that a handful of words is not taken for certainty.
     """
 
@@ -47,7 +48,8 @@ class Training:
 
     Attributes:
         max_texts, max_bytes: The most texts of each label, and the most bytes of them, that are learnt from.
-            They are chosen by a hash of the text and taken whole; copies count once.
+            They are chosen by a hash of the text and taken whole. Copies count once, and no text may
+            use up more than a quarter of the bytes.
         max_features: So many features get a vector: those that go most clearly with a label.
         steps: The number of steps of gradient descent. Each sees `batch` texts of either label, so a score
             does not depend on how rare a label is.
@@ -101,9 +103,9 @@ def _fit(texts: pa.Array, is_one: np.ndarray, features: Features, training: Trai
     if is_one.all() or not is_one.any():
         bias = np.log([(~is_one).sum() + 1, is_one.sum() + 1])
         return Model(features, np.arange(0), np.zeros((0, 1)), np.zeros((1, 2)), bias)
-    buckets, evidence = _telling_buckets(texts, is_one, features, training.max_features)
+    buckets, trust, effect = _telling_buckets(texts, is_one, features, training.max_features)
     shares = _shares_of(texts, features, buckets)
-    scales = _step_sizes(shares, evidence)
+    scales = _step_sizes(shares, trust, effect)
     shares *= scales
     vectors, output, bias = _descend(shares, is_one, training)
     return Model(features, buckets, scales[:, None] * vectors, output, bias)
@@ -124,7 +126,10 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[pa.
 
 
 def _telling_buckets(texts: pa.Array, is_one: np.ndarray, features: Features, limit: int) -> tuple[np.ndarray, ...]:
-    """The buckets that correlate most with the label, and their chi-squared statistic."""
+    """The buckets whose share differs most between the labels.
+
+    Each comes with a trust from 0 to 1 that the difference is no chance, and the size of its effect.
+    """
     deviation = is_one - is_one.mean()
     sums, squares, products = np.zeros((3, _BUCKETS))
     for owner, buckets, shares in _entries(texts, features, np.ones(_BUCKETS, bool)):
@@ -133,8 +138,10 @@ def _telling_buckets(texts: pa.Array, is_one: np.ndarray, features: Features, li
         np.add.at(products, buckets, np.sqrt(shares) * deviation[owner])
     seen = np.flatnonzero(squares)
     evidence = products[seen] ** 2 / np.maximum(squares[seen] - sums[seen] ** 2 / len(texts), 1e-12) / is_one.var()
-    best = np.argsort(-evidence, kind="stable")[:limit]
-    return seen[best], evidence[best]
+    trust = evidence**4 / (evidence**4 + _CHANCE**4)
+    effect = trust * products[seen] ** 2
+    best = np.argsort(-effect, kind="stable")[:limit]
+    return seen[best], trust[best], effect[best]
 
 
 def _shares_of(texts: pa.Array, features: Features, chosen: np.ndarray) -> np.ndarray:
@@ -152,19 +159,19 @@ def _entries(texts: pa.Array, features: Features, is_wanted: np.ndarray) -> Iter
         yield rows.start + owner, buckets, shares
 
 
-def _step_sizes(shares: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+def _step_sizes(shares: np.ndarray, trust: np.ndarray, effect: np.ndarray) -> np.ndarray:
     """How fast each vector learns.
 
-    A rare feature is a tiny part of a mean and needs large steps. One that may be chance gets small
-    ones, and features that always come together, like the parts of one word, share a step.
+    A rare feature is a tiny part of a mean and needs large steps. One that is weak or may be chance gets
+    small ones, and features that always come together, like the parts of one word, share a step.
     """
-    trust = evidence**4 / (evidence**4 + _CHANCE**4)
     profile = np.sqrt(shares[:: len(shares) // 1000 + 1])
     profile -= profile.mean(axis=0)
     profile /= np.maximum(np.linalg.norm(profile, axis=0), 1e-9)
     twins = np.maximum((profile.T @ profile) ** 2 @ trust.astype(np.float32) ** 2, 1)
     mean_square = np.einsum("ij,ij->j", shares, shares) / len(shares)
-    return (3 * trust / np.sqrt(mean_square * twins)).astype(np.float32)
+    weight = 9 * trust * (effect / effect.max(initial=1e-30)) ** 0.25
+    return (weight / np.sqrt(mean_square * twins)).astype(np.float32)
 
 
 def _descend(inputs: np.ndarray, is_one: np.ndarray, training: Training) -> list[np.ndarray]:
@@ -193,15 +200,16 @@ class _Bags:
 
     def __init__(self, texts: pa.Array, features: Features):
         self._words = words = Words(texts, features.alphabet, features.lower)
-        self._codes, vocabulary = words.encoded()
+        codes, vocabulary = words.encoded()
         whole = hashed(vocabulary)
         owners, hashes = zip((np.arange(len(whole)), whole), *_character_grams(vocabulary, features.gram_lengths))
         self._part_of, self._parts = np.concatenate(owners), _bucket(np.concatenate(hashes))
         self._part_counts = np.bincount(self._part_of)
 
         starts = words.window_starts(2) if features.word_pairs else np.arange(0)
-        first, second = whole[self._codes[starts]], whole[self._codes[starts + 1]]
-        self._pair_of, self._pairs = words.owner[starts], _bucket(first - second)
+        self._pair_of, self._pairs = words.owner[starts], _bucket(whole[codes[starts]] - whole[codes[starts + 1]])
+        repeats = starts[codes[starts] == codes[starts + 1]] + 1
+        self._codes, self._owner = np.delete(codes, repeats), np.delete(words.owner, repeats)
         self.sizes = self._per_text(self._part_counts, None) + features.padding
 
     def sums(self, values: np.ndarray) -> np.ndarray:
@@ -215,7 +223,7 @@ class _Bags:
         offsets = offsets_of(np.bincount(part_of, minlength=len(self._part_counts)))
         per_word = pa.LargeListArray.from_arrays(offsets, parts[np.argsort(part_of, kind="stable")])
 
-        uses, times = np.unique(self._words.owner << 32 | self._codes, return_counts=True)
+        uses, times = np.unique(self._owner << 32 | self._codes, return_counts=True)
         used = per_word.take(uses & 0xFFFFFFFF)
         use = used.value_parent_indices().to_numpy()
         keys = np.r_[uses[use] >> 32, pair_of] << _BUCKET_BITS | np.r_[used.flatten().to_numpy(), pairs]
@@ -225,7 +233,7 @@ class _Bags:
 
     def _per_text(self, per_word: np.ndarray, per_pair: np.ndarray | None) -> np.ndarray:
         words = self._words
-        return words.per_text(words.owner, per_word[self._codes]) + words.per_text(self._pair_of, per_pair)
+        return words.per_text(self._owner, per_word[self._codes]) + words.per_text(self._pair_of, per_pair)
 
 
 def _character_grams(vocabulary: pa.Array, lengths: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
