@@ -15,15 +15,15 @@ def is_utf8(content: Column) -> Column:
     return F.is_valid_utf8(content.cast("string"))
 
 
-def has_byte_order_mark(content: Column) -> Column:
-    """Whether the content is UTF-8 and starts with that encoding's mark."""
-    return (F.substring(content, 1, len(codecs.BOM_UTF8)) == F.lit(codecs.BOM_UTF8)) & is_utf8(content)
+def is_marked(content: Column) -> Column:
+    """Whether the content starts with the byte order mark of UTF-8."""
+    return F.substring(content, 1, len(codecs.BOM_UTF8)) == F.lit(codecs.BOM_UTF8)
 
 
 def decode(content: Column) -> Column:
     """The text of a file: UTF-8 without its byte order mark if it is valid, else Latin-1."""
     after_mark = F.substr(content, F.lit(len(codecs.BOM_UTF8) + 1))
-    marked = F.when(has_byte_order_mark(content), after_mark.cast("string"))
+    marked = F.when(is_marked(content) & is_utf8(content), after_mark.cast("string"))
     return marked.otherwise(decode_as(content, is_utf8(content)))
 
 

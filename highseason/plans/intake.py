@@ -11,7 +11,7 @@ from highseason.operators import exports
 from highseason.session import cached
 from highseason.sources import downloads
 from highseason.sources.layouts import COMMON_HEADERS, HEADERS, HOTELS
-from highseason.sources.lines import numbered_lines
+from highseason.sources.lines import byte_profile, numbered_lines
 from highseason.sources.outputs import Output
 from highseason.sources.tables import Source, read_exports, read_table
 
@@ -23,15 +23,13 @@ _SKETCHES_PER_MERGE = 1000
 
 def detect_file_encodings(spark: SparkSession, source: Source) -> DataFrame:
     """Tell the encoding of every download, so that accented labels are not damaged unnoticed."""
-    content = F.col("content")
-    decoded = read_table(spark, source, "export_files").withColumn("text", delimited.decode(content))
-    return decoded.select(
+    return byte_profile(read_table(spark, source, "export_files")).selectExpr(
         "file_id",
-        F.when(delimited.is_utf8(content), "UTF-8").otherwise("ISO-8859-1").alias("encoding"),
-        delimited.has_byte_order_mark(content).alias("has_bom"),
-        F.length(content).cast("long").alias("byte_count"),
-        F.length("text").cast("long").alias("char_count"),
-        F.length(F.regexp_replace("text", r"\p{ASCII}+", "")).cast("long").alias("non_ascii_count"),
+        "if(is_utf8, 'UTF-8', 'ISO-8859-1') AS encoding",
+        "is_utf8 AND is_marked AS has_bom",
+        "length AS byte_count",
+        "if(is_utf8, length - wide_bytes + wide_chars - int(is_marked), length) AS char_count",
+        "if(is_utf8, wide_chars - int(is_marked), wide_bytes) AS non_ascii_count",
     )
 
 

@@ -31,6 +31,34 @@ def numbered_lines(files: DataFrame, describe: Describe, wanted: DataFrame | Non
     return read(files, describe, wanted)
 
 
+def byte_profile(files: DataFrame) -> DataFrame:
+    """Each file's `length`, whether it `is_utf8` and `is_marked` as such, and how much of it lies beyond ASCII.
+
+    `wide_bytes` counts those bytes, and `wide_chars` the characters that they are if read as UTF-8.
+    """
+    wide = F.regexp_replace(F.decode("content", "ISO-8859-1"), r"\p{ASCII}+", "")
+    measures = {
+        "is_utf8": delimited.is_utf8(F.col("content")),
+        "wide_bytes": F.length(wide).cast("long"),
+        "wide_chars": F.length(F.regexp_replace(wide, r"[\x80-\xBF]+", "")).cast("long"),
+    }
+    if "path" not in files.columns:
+        whole = {"length": F.length("content").cast("long"), "is_marked": delimited.is_marked(F.col("content"))}
+        return files.withColumns(measures | whole)
+
+    sums = (
+        _raw_lines(files)
+        .withColumns(measures)
+        .groupBy("file_id")
+        .agg(F.bool_and("is_utf8"), F.sum("wide_bytes"), F.sum("wide_chars"), F.sum(F.length("content") + 1))
+        .toDF("file_id", *measures, "in_lines")
+    )
+    # The mark that Hadoop has dropped shows in three bytes too few.
+    marks = F.expr("int(length - in_lines >= 2)")
+    restored = {"wide_bytes": F.col("wide_bytes") + 3 * marks, "wide_chars": F.col("wide_chars") + marks}
+    return files.join(sums, "file_id", "left").fillna(0).fillna(True).withColumns(restored | {"is_marked": marks == 1})
+
+
 def _of_plain_files(files: DataFrame, describe: Describe, wanted: DataFrame | None) -> DataFrame:
     """A first scan finds each file's encoding and header and counts the lines of each split. No row holds a file."""
     files = (files if wanted is None else files.join(wanted, "file_id", "semi")).select(*FILE, "path")

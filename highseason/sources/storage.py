@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,6 +58,10 @@ class Folder:
         """The same however the path was written."""
         return self._files.makeQualified(self._hadoop_path(self.path)).toString()
 
+    def modified_at(self) -> datetime:
+        milliseconds = self._files.getFileStatus(self._hadoop_path(self.path)).getModificationTime()
+        return datetime.fromtimestamp(milliseconds / 1000, UTC)
+
     def has_folder(self, name: str) -> bool:
         return self._files.isDirectory(self._entry(name))
 

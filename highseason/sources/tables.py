@@ -12,7 +12,7 @@ Instead of the table `export_files`, a folder may hold the downloads themselves,
 
 from collections.abc import Mapping
 from functools import cache
-from urllib.parse import unquote
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -137,7 +137,7 @@ def _published(version: Version, name: str, passing_over: Mapping[str, str]) ->
 
 
 def _landed_files(reader: _Reader, path: str) -> DataFrame:
-    """Downloads on disk as rows of `export_files`, with their `path`. Spark opens a file only if `content` is used.
+    """Downloads on disk as rows of `export_files`, with their `path` and `length` in place of the content.
 
     Folders between the survey and the file name, such as one per day, keep repeated downloads of one
     name apart. A file's modification time is the time it landed. A file in any other place has no survey.
@@ -147,12 +147,22 @@ def _landed_files(reader: _Reader, path: str) -> DataFrame:
     territory, survey, name = (F.when(is_placed, F.regexp_extract("path", layout, group)) for group in (1, 2, 3))
     as_found = F.substring_index("path", f"/{DOWNLOADS}/", -1)
     files = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
-    return files.load(path).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
+    listed = files.load(path).select("path", "modificationTime", "length", F.col("_metadata.file_path").alias("uri"))
+    return (listed if listed.isStreaming else _with_empty_files(listed)).select(
+        F.xxhash64("uri").alias("file_id"),
         F.when(is_placed, F.concat_ws("/", territory, survey, name)).otherwise(as_found).alias("file_name"),
         territory.alias("territory"),
         survey.alias("survey"),
         F.col("modificationTime").alias("landed_at"),
-        "content",
         "path",
+        "length",
     )
+
+
+def _with_empty_files(listed: DataFrame) -> DataFrame:
+    """Spark lists a file of no bytes, but gives it no row. These few are looked up one by one."""
+    spark = listed.sparkSession
+    scanned = {urlparse(row.uri).path for row in listed.select("uri").collect()}
+    empty = [Folder(spark, unquote(uri)) for uri in listed.inputFiles() if urlparse(uri).path not in scanned]
+    rows = [(file.uri, file.modified_at(), 0, file.uri) for file in empty]
+    return listed.union(spark.createDataFrame(rows, listed.schema)) if rows else listed

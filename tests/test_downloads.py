@@ -132,6 +132,16 @@ def test_a_plain_file_is_read_in_splits_with_one_encoding_and_unbroken_line_numb
     assert sorted((row.territory, row.line_no, row.total) for row in lines) == expected
 
 
+def test_encodings_are_told_alike_for_plain_files_and_for_bytes_in_a_table(spark, tmp_path):
+    marked = TEXT.encode("utf-8-sig")
+    contents = [b"", marked, marked[:3], marked[:-1], marked + b"\xff", TEXT.encode("latin-1"), "🏝\r\n\n".encode()]
+    in_a_table = write_tables(tmp_path / "table", export_files=downloads(*contents))
+    plain = landing_folder(tmp_path / "plain", {f"{number}.csv": content for number, content in enumerate(contents)})
+    with configured(spark, {"spark.sql.sources.binaryFile.maxLength": "1"}):
+        one, other = (intake.detect_file_encodings(spark, source).drop("file_id") for source in (in_a_table, plain))
+        assert sorted(one.collect()) == sorted(other.collect())
+
+
 def test_misplaced_and_empty_files_are_rejected_by_a_load(spark, tmp_path, output):
     files = {"Norte/arrival/a.csv": TEXT.encode(), "b.csv": TEXT.encode(), "Norte/arrivals/c.csv": b"\n"}
     load.load_star_from_files(spark, landing_folder(tmp_path / "input", files), output)
