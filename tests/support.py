@@ -43,11 +43,10 @@ def add_rows(folder, name, rows) -> None:
 
 
 def query(folder, sql) -> list[dict]:
-    """Run DuckDB over the input tables of a folder."""
+    """Run DuckDB over the tables of a folder."""
     with duckdb.connect(config={"threads": 2}) as connection:
-        for name in INPUT_SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         result = connection.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
