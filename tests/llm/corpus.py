@@ -3,10 +3,6 @@
 import random
 import re
 
-import duckdb
-
-from highseason.definitions import definition
-
 _SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu vá wé xi yo zü".split()
 
 # Null and blank texts, rows without an id, a repeated row and an id with two texts.
@@ -63,12 +59,3 @@ def passes_columns_through(operator, rows, *results: str) -> bool:
     found = [row.asDict() for row in result.collect()]
     assert len(found) == rows.count() and len({name.lower() for name in result.columns}) == len(result.columns)
     return all(row[name] == name for row in found for name in expected) and "stale" not in str(found)
-
-
-def defined_rows(folder: str, name: str) -> list[dict]:
-    """What a query's reference SQL gives over the tables of a folder."""
-    with duckdb.connect(config={"threads": 2}) as connection:
-        for table in ("documents", "labels", "benchmark", "pages"):
-            connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-        result = connection.sql(definition(name))
-        return [dict(zip(result.columns, row)) for row in result.fetchall()]

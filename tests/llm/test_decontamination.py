@@ -5,8 +5,8 @@ import pytest
 
 from highseason.llm import queries
 from highseason.llm.decontamination import find_contamination
-from tests.llm.corpus import ODD_ROWS, defined_rows, documents, lower_ascii, passes_columns_through, words
-from tests.support import assert_same_rows, rows_of
+from tests.llm.corpus import ODD_ROWS, documents, lower_ascii, passes_columns_through, words
+from tests.support import assert_same_rows, defined_rows, rows_of
 
 
 def items(spark, rows):
