@@ -33,6 +33,7 @@ _PER_SOURCE = pa.list_(pa.struct([("source_doc", pa.int64()), ("source_variant",
 _PASSAGES = pa.list_(_integers("start", "end", "source_start", "source_end", "n_words", "n_edits"))
 _REMAINDER = pa.struct([("text", pa.string()), *_integers("n_words", "n_removed_words")])
 _SOURCE = ["source_doc", "source_variant"]
+_WORD = r"[^\x20\x09-\x0D]+"
 
 
 @dataclass(frozen=True)
@@ -73,11 +74,15 @@ def remove_repeated_passages(docs: DataFrame, search: Search = Search()) -> Data
 
     with workspace(docs.sparkSession) as stage:
         short = _with_first_occurrence(texts, computed(_short_seeds, _SEEDS, "text"), stage)
-        shared = short.groupBy(KEY).agg(F.collect_set("at").alias("shared")).where("size(shared) > 1")
-        involved = stage(texts.dropDuplicates(KEY).join(shared, KEY))
-        long = _with_first_occurrence(involved, computed(_long_seeds, _SEEDS, "text", "shared"), stage)
+        shared = short.groupBy(KEY).agg(F.sort_array(F.collect_set("at")).alias("shared")).where("size(shared) > 1")
+        involved = stage(texts.dropDuplicates(KEY).join(shared, KEY).join(_copies(texts, stage), KEY, "left"))
+        # Long seeds are not needed for a copy, which matches as a whole, nor where too few short ones lie together.
+        open_to_doubt = involved.where(F.isnull("original") & _has_dense_run(search))
+        long = _with_first_occurrence(open_to_doubt, computed(_long_seeds, _SEEDS, "text", "shared"), stage)
 
+        whole_text = F.array("original", "variant", F.lit(0), F.regexp_count("text", F.lit(_WORD)), F.lit(0))
         anchors = _anchors(short, search.seed_words).union(_anchors(long, search.min_words))
+        anchors = anchors.union(involved.where(F.isnotnull("original")).select(*KEY, whole_text))
         per_document = anchors.groupBy(KEY).agg(F.collect_list("anchor").alias("anchors"))
         pairs = stage(per_document.select(*KEY, F.inline(computed(_chain, _PER_SOURCE, "anchors"))))
 
@@ -102,6 +107,19 @@ def _with_first_occurrence(texts: DataFrame, seeds: Column, stage: Stage) -> Dat
         return stage(occurrences.join(briefly(firsts.where("n > 1")), "seed").select(*KEY, "at", "first"))
 
 
+def _copies(texts: DataFrame, stage: Stage) -> DataFrame:
+    """The documents whose whole text an earlier one has, with that `original`."""
+    hashed, text = stage(texts.select(*KEY, F.xxhash64("text").alias("digest")).distinct()), ["variant", "digest"]
+    firsts = hashed.groupBy(text).agg(F.min("doc").alias("original"), F.count("*").alias("n")).where("n > 1")
+    return hashed.join(stage(firsts), text).where("doc > original").select(*KEY, "original")
+
+
+def _has_dense_run(search: Search) -> Column:
+    """Whether the `shared` seeds are somewhere as close together as those of a verbatim passage must be."""
+    steps = (search.min_words - search.seed_words - search.window + 1) // search.window
+    return F.expr(f"size(filter(shared, (at, n) -> get(shared, n + {steps}) - at <= {steps * search.window})) > 0")
+
+
 def _anchors(matches: DataFrame, width: int) -> DataFrame:
     """Matches with other documents as (source key, start, end, shift). Seeds that overlap are partly merged here."""
     shift, stretch = (F.col("first.at") - F.col("at")).alias("shift"), F.floor(F.col("at") / width)
