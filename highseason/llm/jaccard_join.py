@@ -7,8 +7,8 @@
 4. The followers of a leader are joined in prefix trees, in blocks of bounded size.
 5. The links are closed into components.
 
-Shingles are compared by their hashes. Links between sets that are already connected are not looked for,
-so a large group of near copies costs time in proportion to its size.
+Shingles are compared by their hashes. For grouping, links between sets that are already connected are not
+looked for, so a large group of near copies costs time in proportion to its size.
 """
 
 from functools import partial
@@ -16,12 +16,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from highseason.llm.components import roots
 from highseason.llm.jaccard import Jaccard
-from highseason.llm.prefix_tree import connect
+from highseason.llm.prefix_tree import PrefixTree
 from highseason.llm.rows import KEY, by_hash, document_key, id_of, keyed_texts, packed, unpacked
 from highseason.llm.words import Words, in_chunks, window_hashes
 from highseason.sources.staging import Stage, staged, workspace
@@ -71,6 +71,42 @@ def keep_one_per_group(docs: DataFrame, width: int = 5, threshold: float = 0.8)
     return unpacked(packed(firsts, *document_key()).dropDuplicates(KEY))
 
 
+def similar_pairs(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_shingles: int = 1_000_000
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, and which documents have which set. Its first document stands for a set.
+
+    The links have `doc_id`, `earlier_id` and `jaccard`; the members have `doc_id` and `representative_id`,
+    and leave out documents without words. Unlike the groups, the links grow with the square of a group's size.
+    """
+    jaccard, texts = Jaccard(threshold), keyed_texts(docs)
+
+    def links_in(block: pa.Table) -> pa.Table:
+        found = _tree(block, jaccard).pairs(block["group"].to_numpy())
+        one, other, overlap = np.fromiter(found, (np.int64, 3)).T
+        ids, sizes = block["set_id"].to_numpy(), block["size"].to_numpy()
+        return pa.table([ids[one], ids[other], overlap / (sizes[one] + sizes[other] - overlap)], ["a", "b", "jaccard"])
+
+    with workspace(docs.sparkSession) as stage:
+        members, sets, hopeful = _distinct_sets(texts, width, jaccard, stage)
+        ordered = _in_global_order(hopeful, texts, width, jaccard, stage)
+        # Every two blocks of a leader meet once. Only where a block meets itself are its own sets compared.
+        visits = _followers(ordered, block_shingles, stage).withColumn("visited", _every("blocks"))
+        own, visited = _block_among("blocks"), F.col("visited")
+        group = F.when(own == visited, F.col("set_id")).otherwise(own)
+        placed = visits.select("leader", "set_id", F.sort_array(F.array(own, visited)), group)
+        links = _per_block(placed, ordered).applyInArrow(links_in, "a long, b long, jaccard double").distinct()
+
+        named = sets.select("set_id", F.struct(*KEY))
+        links = stage(links).join(named.toDF("a", "one"), "a").join(named.toDF("b", "other"), "b")
+        later, earlier = (id_of(choose("one", "other")["doc"]) for choose in (F.greatest, F.least))
+        members = members.join(sets.selectExpr("digest", "doc AS first"), "digest")
+        return (
+            staged(links.select(later.alias("doc_id"), earlier.alias("earlier_id"), "jaccard")),
+            staged(members.select(id_of(F.col("doc")), id_of(F.col("first"))).toDF("doc_id", "representative_id")),
+        )
+
+
 def _distinct_sets(texts: DataFrame, width: int, jaccard: Jaccard, stage: Stage) -> tuple[DataFrame, ...]:
     """Each document with the digest of its set; each set with its first document; and those that may have a link.
 
@@ -109,28 +145,29 @@ def _in_global_order(sets: DataFrame, texts: DataFrame, width: int, jaccard: Jac
         return stage(ordered.where(length > 0).withColumn("prefix", F.slice("shared", 1, length)))
 
 
-def _links(ordered: DataFrame, jaccard: Jaccard, block_shingles: int, stage: Stage) -> DataFrame:
-    """A link from each set that has a similar one to the smallest set of its component."""
+def _followers(ordered: DataFrame, block_shingles: int, stage: Stage) -> DataFrame:
+    """Each set under each of its leaders, with how much of a block it `fills` and how many `blocks` the leader has."""
+    fills = F.least(F.greatest(F.size("shared"), F.lit(_LEAST_WEIGHT)) / block_shingles, F.lit(0.5))
+    postings = ordered.select("set_id", fills.alias("fills"), F.explode("prefix").alias("shingle"))
+    leaders = postings.groupBy("shingle").agg(F.min("set_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    followers = stage(postings.join(stage(leaders), "shingle").select("leader", "set_id", "fills").distinct())
+    return stage(followers.join(stage(_count_blocks(followers, "blocks")), "leader"))
 
-    def blocks_for(rows: DataFrame, name: str) -> DataFrame:
-        return stage(rows.groupBy("leader").agg(F.ceil(F.sum("weight") / block_shingles).alias(name)))
 
-    def block_among(blocks: str) -> Column:
-        return F.pmod(F.xxhash64("leader", "set_id"), F.col(blocks))
+def _links(ordered: DataFrame, jaccard: Jaccard, block_shingles: int, stage: Stage) -> DataFrame:
+    """A link from each set that has a similar one to the smallest set of its component."""
 
-    def every(blocks: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    def merges_in(block: pa.Table) -> pa.Table:
+        merged = _tree(block, jaccard).merged(groups := block["group"].to_numpy())
+        return pa.table({"node": groups, "root": merged}).filter(groups != merged)
 
-    weight = F.least(F.greatest(F.size("shared"), F.lit(_LEAST_WEIGHT)), F.lit(block_shingles // 2 + 1))
-    postings = ordered.select("set_id", weight.alias("weight"), F.explode("prefix").alias("shingle"))
-    leaders = postings.groupBy("shingle").agg(F.min("set_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    followers = stage(postings.join(stage(leaders), "shingle").select("leader", "set_id", "weight").distinct())
-    followers = stage(followers.join(blocks_for(followers, "blocks"), "leader"))
+    def merges(placed: DataFrame) -> DataFrame:
+        return _per_block(placed, ordered).applyInArrow(merges_in, "node long, root long").distinct()
 
-    own = block_among("blocks")
+    followers, own = _followers(ordered, block_shingles, stage), _block_among("blocks")
     bridge = F.when(F.pmod(F.hash("set_id"), F.lit(_BRIDGE_EVERY)) == 0, F.shiftright(own, 1)).otherwise(own)
-    placed = followers.select("leader", "set_id", F.explode(F.array_distinct(F.array(own, bridge))).alias("block"))
-    links = roots(stage(_joined(placed.withColumn("group", F.col("set_id")), ["block"], ordered, jaccard)), stage)
+    placed = followers.select("leader", "set_id", F.explode(F.array_distinct(F.array(own, bridge))), "set_id")
+    links = roots(stage(merges(placed)), stage)
 
     # Where a leader has several blocks, the sets outside its largest group have yet to meet the other blocks.
     if (split := followers.where("blocks > 1")).isEmpty():
@@ -139,23 +176,33 @@ def _links(ordered: DataFrame, jaccard: Jaccard, block_shingles: int, stage: Sta
     largest = split.groupBy("leader", "group").count().groupBy("leader").agg(F.max_by("group", "count").alias("group"))
     if (strays := stage(split.join(stage(largest), ["leader", "group"], "anti"))).isEmpty():
         return links
-    batches, common = blocks_for(strays, "batches"), ["leader", "set_id", "group"]
-    visiting = strays.join(batches, "leader").select(*common, block_among("batches"), every("blocks"))
-    visited = split.join(batches, "leader").select(*common, every("batches"), own)
-    meetings = visiting.union(visited).toDF(*common, "batch", "block")
-    return roots(stage(links.union(_joined(meetings, ["batch", "block"], ordered, jaccard))), stage)
+    batches = stage(_count_blocks(strays, "batches"))
+    visiting = strays.join(batches, "leader").withColumns({"batch": _block_among("batches"), "block": _every("blocks")})
+    visited = split.join(batches, "leader").withColumns({"batch": _every("batches"), "block": own})
+    meetings = visiting.unionByName(visited).select("leader", "set_id", F.array("batch", "block"), "group")
+    return roots(stage(links.union(merges(meetings))), stage)
 
 
-def _joined(placed: DataFrame, block: list[str], ordered: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """Join the sets of each block in a prefix tree, and link each group to the smallest that it merged with."""
+def _count_blocks(followers: DataFrame, name: str) -> DataFrame:
+    return followers.groupBy("leader").agg(F.ceil(F.sum("fills")).alias(name))
+
+
+def _block_among(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("leader", "set_id"), F.col(blocks))
+
+
+def _every(blocks: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+
+def _per_block(placed: DataFrame, ordered: DataFrame) -> GroupedData:
+    """Add their shingles to rows of a leader, a set, a block and the set's group so far, and gather each block."""
+    sets = placed.toDF("leader", "set_id", "block", "group").join(ordered.drop("prefix"), "set_id")
+    return sets.groupBy("leader", "block")
 
-    def link(sets: pa.Table) -> pa.Table:
-        groups, shared = sets["group"].to_numpy(), [own.values.to_numpy() for own in sets["shared"]]
-        merged = connect(shared, sets["size"].to_numpy(), groups, jaccard)
-        return pa.table({"node": groups, "root": merged}).filter(groups != merged)
 
-    sets = placed.join(ordered.select("set_id", "size", "shared"), "set_id")
-    return sets.groupBy("leader", *block).applyInArrow(link, "node long, root long").distinct()
+def _tree(block: pa.Table, jaccard: Jaccard) -> PrefixTree:
+    return PrefixTree([own.values.to_numpy() for own in block["shared"]], block["size"].to_numpy(), jaccard)
 
 
 def _with_groups(sets: DataFrame, links: DataFrame) -> DataFrame:

@@ -26,30 +26,20 @@ class _Node:
     children: list["_Node"] = field(default_factory=list)
 
 
-def connect(sets: Sequence[np.ndarray], sizes: np.ndarray, groups: np.ndarray, jaccard: Jaccard) -> np.ndarray:
-    """Merge the groups of all similar sets, and give each set the smallest group that it is then part of.
+class PrefixTree:
+    """Sets that share a path as far as they begin alike. A stretch of path without branches is one node.
 
     Args:
         sets: The members of each set, ascending in an order common to all. Members that are known to be
             in no other set may be left out, as long as `sizes` counts them.
-        groups: Sets of one group are linked already and are not compared.
     """
-    members, ranks = np.unique(np.concatenate(sets), return_inverse=True)
-    ranked = np.split(ranks, np.cumsum([len(own) for own in sets])[:-1])
-    order = sorted(range(len(sets)), key=lambda number: ranked[number].astype(">u4").tobytes())
-    tree = PrefixTree([ranked[number] for number in order], sizes[order].tolist(), len(members))
-    merged = groups[order]
-    for number in range(1, len(order)):
-        for other in tree.similar_before(number, jaccard, merged):
-            merged[merged == max(merged[number], merged[other])] = min(merged[number], merged[other])
-    return merged[np.argsort(order)]
-
-
-class PrefixTree:
-    """Sets of numbers below `universe`, given in lexical order. A path without branches is one node."""
 
-    def __init__(self, sets: Sequence[np.ndarray], sizes: Sequence[int], universe: int):
-        self._sets, self._sizes, self._in_probe = sets, sizes, np.zeros(universe, bool)
+    def __init__(self, sets: Sequence[np.ndarray], sizes: np.ndarray, jaccard: Jaccard):
+        members, ranks = np.unique(np.concatenate(sets), return_inverse=True)
+        ranked = np.split(ranks, np.cumsum([len(own) for own in sets])[:-1])
+        self._order = sorted(range(len(sets)), key=lambda number: ranked[number].astype(">u4").tobytes())
+        self._sets = sets = [ranked[number] for number in self._order]
+        self._sizes, self._jaccard, self._in_probe = sizes[self._order].tolist(), jaccard, np.zeros(len(members), bool)
         self._root = self._node(0, len(sets), 0)
         growing = [(self._root, len(self._root.label))]
         while growing:
@@ -58,13 +48,28 @@ class PrefixTree:
                 node.children.append(child := self._node(first, first + len(others) + 1, depth))
                 growing.append((child, depth + len(child.label)))
 
-    def similar_before(self, number: int, jaccard: Jaccard, groups: np.ndarray) -> Iterator[int]:
-        """Earlier sets that are similar to this one. A subtree is skipped once all of it is in this one's group.
+    def merged(self, groups: np.ndarray) -> np.ndarray:
+        """Merge the groups of all similar sets, and give each set the smallest group that it is then part of."""
+        groups = groups[self._order]
+        for number in range(1, len(groups)):
+            for other, _ in self._similar_before(number, groups):
+                groups[groups == max(groups[number], groups[other])] = min(groups[number], groups[other])
+        return groups[np.argsort(self._order)]
+
+    def pairs(self, groups: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The positions and the overlap of every two similar sets of different groups."""
+        groups = groups[self._order]
+        for number in range(1, len(groups)):
+            for other, overlap in self._similar_before(number, groups):
+                yield self._order[number], self._order[other], overlap
+
+    def _similar_before(self, number: int, groups: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Earlier sets of other groups that are similar to this one, each with the overlap.
 
         The overlap along a path is counted once for all sets below it, and a subtree is left as soon as
         the members that remain on either side cannot bring it up to the threshold.
         """
-        probe, size = self._sets[number], self._sizes[number]
+        probe, size, jaccard = self._sets[number], self._sizes[number], self._jaccard
         self._in_probe[probe] = True
         waiting = [(self._root, 0, len(probe))]
         while waiting:
@@ -76,8 +81,9 @@ class PrefixTree:
                 left = len(probe) - int(probe.searchsorted(node.label[-1], "right"))
             at_best = overlap + min(left, node.most_left)
             if jaccard.reached(at_best, size, max(node.smallest, at_best)):
-                ending = range(node.first, min(node.continuing, number))
-                yield from (other for other in ending if jaccard.reached(overlap, size, self._sizes[other]))
+                for other in range(node.first, min(node.continuing, number)):
+                    if groups[other] != groups[number] and jaccard.reached(overlap, size, self._sizes[other]):
+                        yield other, overlap
                 waiting += [(child, overlap, left) for child in node.children if child.first < number]
         self._in_probe[probe] = False
 

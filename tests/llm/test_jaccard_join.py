@@ -8,8 +8,8 @@ import pytest
 from highseason.llm import queries
 from highseason.llm.components import roots
 from highseason.llm.jaccard import Jaccard
-from highseason.llm.jaccard_join import group_near_duplicates
-from highseason.llm.prefix_tree import connect
+from highseason.llm.jaccard_join import group_near_duplicates, similar_pairs
+from highseason.llm.prefix_tree import PrefixTree
 from highseason.sources.staging import workspace
 from tests.llm.corpus import ODD_ROWS, documents, edited, lower_ascii, split, with_clashing_columns, words
 from tests.support import assert_same_rows, defined_rows, rows_of
@@ -20,12 +20,17 @@ def shingles(text, width):
     return {tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, 1))} - {()}
 
 
+def all_links(sets, threshold):
+    overlaps = ((one, other, len(a & b), len(a) + len(b)) for (one, a), (other, b) in combinations(enumerate(sets), 2))
+    similarities = {(one, other): Fraction(common, both - common) for one, other, common, both in overlaps if common}
+    return {pair: value for pair, value in similarities.items() if value >= Fraction(threshold)}
+
+
 def by_brute_force(sets, threshold):
     """For each set the smallest position that links lead to."""
     groups = np.arange(len(sets))
-    for (one, a), (other, b) in combinations(enumerate(sets), 2):
-        if (common := len(a & b)) and Fraction(common, len(a) + len(b) - common) >= Fraction(threshold):
-            groups[groups == max(groups[[one, other]])] = min(groups[[one, other]])
+    for one, other in all_links(sets, threshold):
+        groups[groups == max(groups[[one, other]])] = min(groups[[one, other]])
     return groups.tolist()
 
 
@@ -65,8 +70,23 @@ def test_the_prefix_tree_finds_what_comparing_all_sets_finds(threshold):
         shared = [sorted(rng.sample(range(10), rng.randint(1, 8))) for _ in range(rng.randint(1, 25))]
         whole = [{*own, *((number, extra) for extra in range(rng.randrange(2)))} for number, own in enumerate(shared)]
         sizes, groups = np.array([len(own) for own in whole]), np.arange(len(whole))
-        found = connect([np.array(own) for own in shared], sizes, groups, Jaccard(float(threshold)))
-        assert found.tolist() == by_brute_force(whole, threshold)
+        tree = PrefixTree([np.array(own) for own in shared], sizes, Jaccard(float(threshold)))
+        assert tree.merged(groups).tolist() == by_brute_force(whole, threshold)
+        assert sorted(tuple(sorted(pair)) for *pair, _ in tree.pairs(groups)) == sorted(all_links(whole, threshold))
+
+
+def test_every_link_between_different_sets_can_be_listed(spark):
+    rng = random.Random(4)
+    original = words(rng, 90)
+    texts = [" ".join(edited(rng, original, rng.randrange(4))) for _ in range(40)]
+    sets = [shingles(text, 5) for text in texts]
+    firsts = [sets.index(own) for own in sets]
+
+    links, members = similar_pairs(documents(spark, [*enumerate(texts), (99, None)]), block_shingles=20_000)
+
+    expected = [(b, a, float(value)) for (a, b), value in all_links(sets, "0.8").items() if {a, b} <= set(firsts)]
+    assert expected and sorted(links.collect()) == sorted(expected)
+    assert sorted(members.collect()) == list(enumerate(firsts))
 
 
 def test_a_long_chain_closes_in_few_steps(spark):
