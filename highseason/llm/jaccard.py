@@ -5,9 +5,12 @@ The bounds are those of Bayardo, Ma and Srikant (2007) and of Xiao, Wang, Lin an
 
 from fractions import Fraction
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 class Jaccard:
-    """The methods take numbers and Spark columns alike."""
+    """The tests take numbers and Spark columns alike."""
 
     def __init__(self, threshold: float):
         if not 0 < threshold <= 1:
@@ -26,6 +29,9 @@ class Jaccard:
         """Whether sets of these sizes are similar if `difference` members are in just one of them."""
         return (self.part + self.whole) * difference <= (self.whole - self.part) * (size + other_size)
 
+    def least_overlap(self, size: str) -> Column:
+        return F.expr(f"{size} - {self.prefix_length(size)} + 1")
+
     def prefix_length(self, size: str) -> str:
         """SQL for how many leading members of an ordered set must include one of every similar set's."""
         return f"int({self.whole - self.part} * bigint({size}) div {self.whole} + 1)"

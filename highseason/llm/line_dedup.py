@@ -1,7 +1,7 @@
 """Removing lines that repeat an earlier line of the corpus, by an exact set-similarity join.
 
-1. Tokens are counted, and each line gets a small signature: its size, its rarest tokens and a bitmap.
-2. Equal lines become one set, so boilerplate costs the same however often it occurs.
+1. The words of all lines are hashed and counted.
+2. Equal lines become one set, which gets a small signature: its size, its rarest tokens and a bitmap.
 3. A semi-join of the signatures finds the sets that pass the filters with any other. Most have no such partner.
 4. Only the words of those suspects are fetched, to verify their candidates.
 
@@ -16,9 +16,8 @@ from highseason.llm.rows import KEY, by_hash, document_key, keyed_texts, packed,
 from highseason.operators.skew import max_group_rows
 from highseason.sources.staging import Stage, staged, workspace
 
-HAS_WORD = r"[^\x20\x09-\x0D]"
-
 _PLACE = [*KEY, "line_no"]
+_DIGEST = ["digest", "check"]
 _SHAPE = ["size", "low_bits", "all_bits"]
 
 
@@ -36,33 +35,34 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, counter_bits:
         counter_bits: All tokens of the corpus are counted by so many bits of their hash. Every task gets four
             bytes for each counter. More of them tell rare tokens apart better; the result is the same.
     """
-    jaccard, lines = Jaccard(threshold), _lines(docs)
+    jaccard, texts = Jaccard(threshold), keyed_texts(docs)
     with workspace(docs.sparkSession) as stage:
-        rarity = stage(_rarity(lines, counter_bits))
-        signed = stage(_signatures(lines, rarity.select("masks"), counter_bits, jaccard))
-        sets = stage(
-            signed.groupBy("digest", *_SHAPE)
-            .agg(F.min(F.struct(*_PLACE)).alias("place"), F.first("prefix").alias("prefix"), F.count("*").alias("n"))
-            .withColumn("set_id", F.monotonically_increasing_id())
-        )
-        suspects = stage(_suspects(sets, rarity.select("crowded_from").first()[0], jaccard))
-        similar = _with_earlier_match(stage(_with_words(sets.join(suspects, "set_id"), lines)), jaccard, stage)
+        with workspace(docs.sparkSession) as briefly:
+            lines = briefly(_hashed_lines(texts))
+            rarity = stage(_rarity(lines, counter_bits))
+            distinct = lines.groupBy(_DIGEST).agg(
+                F.min(F.struct(*_PLACE)).alias("place"), F.first("hashes").alias("hashes"), F.count("*").alias("n")
+            )
+            sets = stage(_with_signatures(distinct, rarity.select("masks"), counter_bits, jaccard))
+            repeats = lines.join(sets.where("n > 1 AND size > 0"), _DIGEST).where(F.struct(*_PLACE) > F.col("place"))
+            equal = stage(repeats.select(*_PLACE))
 
-        repeated = sets.where("n > 1").select("digest", *_SHAPE, "place")
-        equal = signed.join(repeated, ["digest", *_SHAPE]).where(F.struct(*_PLACE) > F.col("place"))
-        places = equal.select(*_PLACE).union(similar.select("place.*"))
+        suspects = stage(_suspects(sets, rarity.select("crowded_from").first()[0], jaccard))
+        similar = _with_earlier_match(stage(_with_lines(sets.join(by_hash(suspects), "set_id"), texts)), jaccard, stage)
+        places = equal.union(similar.select("place.*"))
         removed = staged(places.groupBy(KEY).agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
     return _without_lines(docs, removed)
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    lines = keyed_texts(docs).select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(HAS_WORD))
+def _words(line: str) -> Column:
+    """The words of a line, and an empty string for each extra blank. Splitting at one character needs no regex."""
+    return F.split(F.lower(F.regexp_replace(line, r"[\x09-\x0D]", " ")), " ")
 
 
-def _words() -> Column:
-    """The words of a line, and an empty string for each extra blank. Splitting at one character needs no regex."""
-    return F.split(F.lower(F.regexp_replace("line", r"[\x09-\x0D]", " ")), " ")
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    hashes = F.array_remove(F.array_distinct(F.transform(_words("line"), lambda word: F.hash(word))), F.hash(F.lit("")))
+    lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.select(*_PLACE, F.xxhash64("line"), F.hash("line"), hashes).toDF(*_PLACE, *_DIGEST, "hashes")
 
 
 def _rarity(lines: DataFrame, bits: int) -> DataFrame:
@@ -72,7 +72,7 @@ def _rarity(lines: DataFrame, bits: int) -> DataFrame:
     its rank. Tokens from `crowded_from` on are so frequent that their lines may not fit one task.
     """
     counters, shift = 1 << bits, 32 - bits
-    seen = lines.select(F.explode(_words()).alias("word")).groupBy(F.shiftrightunsigned(F.hash("word"), shift)).count()
+    seen = lines.select(F.explode("hashes").alias("hash")).groupBy(F.shiftrightunsigned("hash", shift)).count()
     counts = lines.sparkSession.range(counters).withColumn("count", F.lit(0)).union(seen).groupBy("id").sum("count")
     by_count = F.sort_array(F.collect_list(F.least("sum(count)", F.lit(2**62 >> bits)) * counters + F.col("id")))
     by_counter = f"sort_array(transform(by_count, (entry, rank) -> entry % {counters} * {counters} + rank))"
@@ -84,7 +84,7 @@ def _rarity(lines: DataFrame, bits: int) -> DataFrame:
     )
 
 
-def _signatures(lines: DataFrame, masks: DataFrame, bits: int, jaccard: Jaccard) -> DataFrame:
+def _with_signatures(sets: DataFrame, masks: DataFrame, bits: int, jaccard: Jaccard) -> DataFrame:
     """Each token flips one of 128 bits, so two sets differ in at least as many tokens as their bitmaps do in bits.
 
     The upper half is kept XORed with the lower one, as `all_bits`. That takes a shorter function, and Spark
@@ -95,14 +95,11 @@ def _signatures(lines: DataFrame, masks: DataFrame, bits: int, jaccard: Jaccard)
         # An array that can hold no null is sorted as plain integers.
         return F.coalesce(F.col("masks")[F.shiftrightunsigned(hashed, 32 - bits)], F.lit(0)).bitwiseXOR(hashed)
 
-    hashes = F.array_remove(F.array_distinct(F.transform(_words(), lambda word: F.hash(word))), F.hash(F.lit("")))
-    tokens = F.transform(hashes, ranked)
-    ordered = lines.withColumn("masks", masks.scalar()).select(
-        *_PLACE, F.xxhash64("line").alias("digest"), F.sort_array(tokens).alias("tokens")
-    )
+    tokens, carried = F.sort_array(F.transform("hashes", ranked)), sets.drop("hashes").columns
+    ordered = sets.withColumn("masks", masks.scalar()).select(*carried, tokens.alias("tokens"))
     return ordered.selectExpr(
-        *_PLACE,
-        "digest",
+        *carried,
+        "monotonically_increasing_id() AS set_id",
         "bigint(size(tokens)) AS size",
         "aggregate(tokens, 0L, (bits, t) -> if((t & 64) = 0, bits ^ (1L << t), bits)) AS low_bits",
         "aggregate(tokens, 0L, (bits, t) -> bits ^ (1L << t)) AS all_bits",
@@ -130,17 +127,24 @@ def _passes_filters(jaccard: Jaccard) -> Column:
 
 
 def _suspects(sets: DataFrame, crowded_from: int, jaccard: Jaccard) -> DataFrame:
-    """The sets that have a candidate. A semi-join cannot split a crowded token, so its sets are all suspects."""
+    """The sets that have a candidate. A semi-join cannot split a crowded token, so its sets are all suspects.
+
+    The overlap that two sets need lies, for both, between the least that the set can do with and what is
+    remaining of it. So postings meet only within the powers of two that this range touches.
+    """
     postings, is_crowded = _postings(sets), F.col("token") >= crowded_from
-    x, y = (postings.where(~is_crowded).alias(side) for side in "xy")
+    least, most = (F.floor(F.log2(end + 0.5)) for end in (jaccard.least_overlap("size"), F.col("remaining")))
+    banded = postings.where(~is_crowded).withColumn("band", F.explode(F.sequence(least, most)))
+    x, y = (banded.withColumn("token", F.expr("token * 64L + band")).drop("band").alias(side) for side in "xy")
     paired = x.join(y, _passes_filters(jaccard) & F.expr("x.set_id != y.set_id"), "semi")
     return paired.union(postings.where(is_crowded)).select("set_id").distinct()
 
 
-def _with_words(sets: DataFrame, lines: DataFrame) -> DataFrame:
-    found = lines.join(by_hash(sets.select("*", "place.*")), _PLACE).dropDuplicates(["set_id"])
-    words = F.array_remove(F.array_distinct(_words()), "")
-    return found.select("set_id", "place", *_SHAPE, "prefix", words.alias("words"))
+def _with_lines(sets: DataFrame, texts: DataFrame) -> DataFrame:
+    wanted = sets.groupBy(*(f"place.{name}" for name in KEY))
+    wanted = wanted.agg(F.collect_list(F.struct("set_id", "place", *_SHAPE, "prefix")).alias("wanted"))
+    found = texts.join(by_hash(wanted), KEY).dropDuplicates(KEY).withColumn("lines", F.split("text", "\n"))
+    return found.select("lines", F.inline("wanted")).withColumn("line", F.expr("lines[place.line_no]")).drop("lines")
 
 
 def _with_earlier_match(sets: DataFrame, jaccard: Jaccard, stage: Stage) -> DataFrame:
@@ -150,12 +154,17 @@ def _with_earlier_match(sets: DataFrame, jaccard: Jaccard, stage: Stage) -> Data
     settles large groups of near copies without pairing their members. The rest try all earlier sets.
     """
 
+    def is_similar(words: Column) -> Column:
+        common, either = (combine(words["line"], words["other"]) for combine in (F.array_intersect, F.array_union))
+        return jaccard.reachable(F.size(common).cast("long"), F.size(either).cast("long"))
+
     def matched(probes: DataFrame, index: DataFrame) -> DataFrame:
         candidates = probes.alias("x").join(index.alias("y"), _passes_filters(jaccard) & F.expr("x.place > y.place"))
         pairs = stage(candidates.selectExpr("x.set_id", "y.set_id AS partner").distinct())
-        both = pairs.join(sets, "set_id").join(sets.selectExpr("set_id AS partner", "words AS others"), "partner")
-        sizes = [F.size(part).cast("long") for part in (F.array_intersect("words", "others"), "words", "others")]
-        return both.where(jaccard.reached(*sizes)).select("set_id", "place")
+        both = pairs.join(sets, "set_id").join(sets.selectExpr("set_id AS partner", "line AS other"), "partner")
+        # As the argument of a function the words are worked out once, however often it uses them.
+        words = F.array(F.struct(*(F.array_remove(_words(line), "").alias(line) for line in ("line", "other"))))
+        return both.where(F.exists(words, is_similar)).select("set_id", "place")
 
     postings = _postings(sets, "place")
     earliest = postings.groupBy("token").agg(F.min(F.struct("place", "set_id", *_SHAPE, "remaining")).alias("first"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from highseason.llm.chaining import Match, chains, condensed, passages
 from highseason.llm.rows import KEY, by_hash, document_key, id_of, keyed_texts, packed, unpacked
-from highseason.llm.words import Words, in_chunks, offsets_of, window_hashes
+from highseason.llm.words import WORD, Words, in_chunks, offsets_of, window_hashes
 from highseason.sources.staging import Stage, staged, workspace
 
 
@@ -33,7 +33,6 @@ _PER_SOURCE = pa.list_(pa.struct([("source_doc", pa.int64()), ("source_variant",
 _PASSAGES = pa.list_(_integers("start", "end", "source_start", "source_end", "n_words", "n_edits"))
 _REMAINDER = pa.struct([("text", pa.string()), *_integers("n_words", "n_removed_words")])
 _SOURCE = ["source_doc", "source_variant"]
-_WORD = r"[^\x20\x09-\x0D]+"
 
 
 @dataclass(frozen=True)
@@ -80,7 +79,7 @@ def remove_repeated_passages(docs: DataFrame, search: Search = Search()) -> Data
         open_to_doubt = involved.where(F.isnull("original") & _has_dense_run(search))
         long = _with_first_occurrence(open_to_doubt, computed(_long_seeds, _SEEDS, "text", "shared"), stage)
 
-        whole_text = F.array("original", "variant", F.lit(0), F.regexp_count("text", F.lit(_WORD)), F.lit(0))
+        whole_text = F.array("original", "variant", F.lit(0), F.regexp_count("text", F.lit(WORD)), F.lit(0))
         anchors = _anchors(short, search.seed_words).union(_anchors(long, search.min_words))
         anchors = anchors.union(involved.where(F.isnotnull("original")).select(*KEY, whole_text))
         per_document = anchors.groupBy(KEY).agg(F.collect_list("anchor").alias("anchors"))

@@ -19,8 +19,10 @@ def _alphabet(pattern: bytes) -> bytes:
     return bytes(bool(re.match(pattern, bytes([value]))) for value in range(256))
 
 
+WORD = r"[^\x20\x09-\x0D]+"
+
 # The bytes that words are made of. Everything beyond ASCII counts as a letter.
-NOT_BLANK = _alphabet(rb"[^\x20\x09-\x0D]")
+NOT_BLANK = _alphabet(WORD.encode())
 ALPHANUMERIC = _alphabet(rb"[0-9A-Za-z\x80-\xFF]")
 
 

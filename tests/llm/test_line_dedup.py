@@ -2,15 +2,16 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from highseason.llm import line_dedup
 from highseason.llm.jaccard import Jaccard
 from highseason.llm.line_dedup import remove_repeated_lines
+from highseason.llm.rows import keyed_texts
 from highseason.operators.skew import GROUP_ROWS_SETTING
 from highseason.session import configured
 from highseason.sources import staging
 from tests.llm.corpus import ODD_ROWS, documents, edited, passes_columns_through, split, words
-from tests.support import final_plan
 
 
 def deduplicate(docs, threshold=0.8):
@@ -83,12 +84,15 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
 
 
 def test_tokens_are_ordered_by_rarity_and_the_counts_are_not_copied_into_every_line(spark):
-    lines = line_dedup._lines(documents(spark, [(1, "a\n" * 4 + "b\n" * 3 + "c\n" * 2 + "d")]))
-    masks = line_dedup._rarity(lines, 9).selectExpr("masks AS counted")
-    signed = line_dedup._signatures(lines, staging.staged(masks), 9, Jaccard(0.8))
-    tokens = [row.prefix[0] for row in signed.collect()]
+    text = "a\n" * 4 + "b\n" * 3 + "c\n" * 2 + "d"
+    lines = staging.staged(line_dedup._hashed_lines(keyed_texts(documents(spark, [(1, text)]))))
+    masks = staging.staged(line_dedup._rarity(lines, 9).selectExpr("masks AS counted"))
+    sets = lines.groupBy("line_no").agg(F.first("hashes").alias("hashes"))
+    signed = line_dedup._with_signatures(sets, masks, 9, Jaccard(0.8))
+    tokens = [row.prefix[0] for row in sorted(signed.collect())]
     assert tokens == sorted(tokens, reverse=True) and len(set(tokens)) == 4
-    assert " AS masks" not in final_plan(signed) and final_plan(signed).count("regexp_replace") == 1
+    plan = signed._jdf.queryExecution().optimizedPlan().toString()
+    assert "masks#" not in plan and plan.count("sort_array") == 1
 
 
 def test_other_columns_pass_through(spark):
