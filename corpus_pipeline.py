@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from highseason.llm import bpe
 from highseason.llm.decontamination import find_contamination
 from highseason.llm.jaccard_join import keep_one_per_group
-from highseason.llm.line_dedup import HAS_WORD, remove_repeated_lines
+from highseason.llm.line_dedup import remove_repeated_lines
 from highseason.llm.queries import TOXICITY, read
 from highseason.llm.rows import packed, unpacked
 from highseason.llm.toxicity import score_toxicity
+from highseason.llm.words import WORD
 from highseason.session import start_session
 from highseason.sources.staging import staged, workspace
 
@@ -31,7 +32,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Remove lines that are like an earlier one, and the documents that thereby lose all their words."""
     cleaned = remove_repeated_lines(_set_aside(docs))
     lengths = {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
-    staying = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(HAS_WORD))
+    staying = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(WORD))
     return unpacked(staying, text=F.col("text"), **lengths)
 
 
