@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from highseason.functions import cells, months
 from highseason.functions.columns import first_match, sum_where
 from highseason.sources import layouts
-from highseason.sources.layouts import ARRIVALS, HOTELS, SPENDING
+from highseason.sources.layouts import HOTELS, SPENDING
 from highseason.sources.schemas import CELL, HOTEL_MEASURES, PUBLISHED_AVERAGES, REGION_MONTH
 
 SECOND_KEY = "region_surrogate_key"
