@@ -65,13 +65,13 @@ def measures_under_slicers(
 ) -> DataFrame:
     """Evaluate all measures per region under slicers, each measure looking past those that it must.
 
-    By default the slicers are the report year, the shoulder season and domestic guests. Other slicers may
-    name a running year, which is then compared with the same months of the year before.
+    By default the slicers are the report year, the shoulder season and domestic guests. A running year is
+    compared with the same months of the year before.
     """
     star = Star.open(spark, source)
     usual = {"year": settings.report_year, "season": settings.shoulder.label, "market": MARKETS[DOMESTIC]}
-    slicers, calendar = (usual, None) if filters is None else (filters, star.calendar)
-    cells = evaluate(star.figures, list(MEASURES), REGION, slicers, star.regions, calendar, settings)
+    slicers = usual if filters is None else filters
+    cells = evaluate(star.figures, list(MEASURES), REGION, slicers, star.regions, star.calendar, settings)
     return _spend_as_double(cells.drop("territory", "region"))
 
 

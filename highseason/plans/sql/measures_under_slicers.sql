@@ -1,8 +1,3 @@
-SELECT cells.* EXCLUDE (territory, region, year, season)
-       REPLACE (spend_meur::DOUBLE AS spend_meur, nights AS nights_prior_year,
-                hotel_nights / nullif(nights, 0) - 1 AS yoy)
-FROM {{evaluate_measures}} AS cells LEFT JOIN (
-    SELECT region_key, sum(nights)::BIGINT AS nights FROM {{monthly_nights}}
-    WHERE year = 2024 AND month IN (4, 5, 10) GROUP BY ALL
-) USING (region_key)
+SELECT * EXCLUDE (territory, region, year, season) REPLACE (spend_meur::DOUBLE AS spend_meur)
+FROM {{evaluate_measures}}
 WHERE year = 2025 AND season LIKE 'Shoulder%'

@@ -128,7 +128,7 @@ def test_spark_can_split_both_joins_of_a_much_repeated_arrivals_cell(spark, tmp_
         "compare_series",
         "compare_seasonal_profiles",
         "share_of_national_nights",
-        "measures_under_slicers",
+        "hotel_measures_by_quarter",
         "hotel_view",
     ],
 )
