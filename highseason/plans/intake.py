@@ -80,17 +80,20 @@ def read_export_files(spark: SparkSession, source: Source) -> DataFrame:
 def read_any_export(spark: SparkSession, source: Source) -> DataFrame:
     """Read every download that has a period and a figure, whatever its survey, keeping all its label columns.
 
-    `labels` lists the other cells of a line with their header names. Lines with too many cells are left out.
+    `labels` lists the other cells of a line with their header names, of which equal ones count once. Lines
+    with too many cells are left out. Plain files may lie anywhere under `downloads`.
     """
 
-    def cell(place: Column) -> Column:
-        return F.nullif(F.get("cells", place), F.lit(""))
+    def cell(name: Column | str) -> Column:
+        return F.nullif(F.get("cells", F.array_position("header", name) - 1), F.lit(""))
+
+    def labelled(name: Column) -> Column:
+        return F.struct(name.alias("name"), cells.trim(cell(name)).alias("label"))
 
     def with_common_names(files: DataFrame) -> DataFrame:
-        return downloads.with_header(files).where(F.size(F.array_except(F.lit([*COMMON_HEADERS]), "header")) == 0)
+        return downloads.with_header(files).where(F.size(F.array_except(common, "header")) == 0)
 
-    period, figure = (cell(F.array_position("header", name) - 1) for name in COMMON_HEADERS)
-    named = F.transform("header", lambda name, at: F.struct(name.alias("name"), cells.trim(cell(at)).alias("label")))
+    common, (period, figure) = F.lit([*COMMON_HEADERS]), map(cell, COMMON_HEADERS)
     return (
         numbered_lines(read_table(spark, source, "export_files"), with_common_names)
         .withColumn("cells", delimited.split_cells(F.col("line")))
@@ -98,9 +101,8 @@ def read_any_export(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("date_key", cells.parse_period(period))
         .select(
             "file_id",
-            "file_name",
             "line_no",
-            F.filter(named, lambda entry: ~entry["name"].isin(*COMMON_HEADERS)).alias("labels"),
+            F.transform(F.array_except("header", common), labelled).alias("labels"),
             period.alias("period_text"),
             months.first_day().alias("period_start"),
             cells.parse_number(figure).alias("value"),

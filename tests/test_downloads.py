@@ -160,9 +160,10 @@ def test_the_text_of_downloads_in_a_table_is_shuffled_once(spark, awkward_data):
 
 
 def test_an_export_of_another_layout_keeps_all_its_labels(spark, tmp_path):
-    files = {"prices.csv": "Índice;Periodo; Grupo ;Total\n General ;2024T3;;101,5\n".encode(), "x.csv": b"a;b\n1;2"}
+    text = "Índice;Periodo; Grupo ;Total;Índice\n General ;2024T3;;101,5;otro\n"
+    files = {"prices.csv": text.encode(), "no figures.csv": b"a;b\n1;2"}
     (row,) = intake.read_any_export(spark, landing_folder(tmp_path, files)).collect()
-    assert row[1:] == ("prices.csv", 2, [("Índice", "General"), ("Grupo", None)], "2024T3", date(2024, 7, 1), 101.5)
+    assert row[1:] == (2, [("Índice", "General"), ("Grupo", None)], "2024T3", date(2024, 7, 1), 101.5)
 
 
 def test_faulty_rows_are_quarantined_unchanged(spark, tmp_path, output):
