@@ -3,6 +3,7 @@
 from highseason.plans import (
     dashboard,
     forecasting,
+    handover,
     intake,
     load,
     quality,
@@ -37,6 +38,9 @@ _JOBS = (
     load.build_region_dimension,
     load.load_star_from_files,
     refresh.refresh_and_publish,
+    handover.publish_star,
+    handover.publish_current_outputs,
+    updates.update_star_from_files,
     updates.merge_files_into_hotel_fact,
     updates.merge_hotel_releases,
     updates.compare_load_with_stored,
@@ -52,6 +56,7 @@ _JOBS = (
     views.hotel_view,
     views.international_view,
     views.sql_over_star,
+    views.run_sql_script,
     questions.national_share,
     questions.seasonality_ranking,
     questions.recovery_index,

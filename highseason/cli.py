@@ -6,6 +6,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from pathlib import Path
 
 from highseason.catalog import JOBS
 from highseason.session import start_session
@@ -57,6 +58,8 @@ def _parser() -> argparse.ArgumentParser:
             option("--moment", type=datetime.fromisoformat, help="a time such as 2026-07-01T00:00Z")
         if "statements" in takes:
             option("--sql", action="append", dest="statements", help="statements with semicolons between them")
+        if "script" in takes:
+            option("--script", type=lambda path: Path(path).read_text(encoding="utf-8"), metavar="FILE")
         if "measures" in takes:
             option("--measures", nargs="+")
             option("--by", nargs="*", metavar="ATTRIBUTE")

@@ -2,14 +2,17 @@
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType, StructField
 
 from highseason.functions.columns import recode
 from highseason.functions.months import date_attribute
 from highseason.operators.dimensions import star_tables
 from highseason.settings import DEFAULTS, Settings
-from highseason.sources.outputs import publish
+from highseason.sources.outputs import Output
 from highseason.sources.schemas import HOTEL_MEASURES, INTERNATIONAL_MEASURES, MARKETS, REGION, REGION_MONTH
 from highseason.sources.star import Star, StarSource
 
@@ -38,6 +41,18 @@ SELECT region_key, territory, region, is_island, year, season, foreign_nights, t
 FROM stays JOIN visits USING (region_key, year, season) JOIN dim_region USING (region_key)
 """
 
+# The script that is run when none is given: the size of each region and territory by year.
+YEARLY_TOTALS_SQL = """
+CREATE OR REPLACE TEMP VIEW yearly_nights AS
+SELECT region_key, year, sum(overnight_stays) AS nights FROM v_hotel WHERE market = 'All guests' GROUP BY ALL;
+
+SELECT * FROM yearly_nights;
+
+SELECT region_key, year, sum(tourists) AS tourists FROM v_intl GROUP BY ALL;
+
+SELECT territory, year, count(*) AS region_count FROM yearly_nights JOIN dim_region USING (region_key) GROUP BY ALL;
+"""
+
 
 def hotel_view(spark: SparkSession, source: StarSource, settings: Settings = DEFAULTS) -> DataFrame:
     """Present the hotel fact with readable date, region and market attributes, as the view `v_hotel`."""
@@ -76,25 +91,42 @@ def sql_over_star(
     source: StarSource,
     statements: str | Sequence[str] = NIGHTS_PER_TOURIST_SQL,
     settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Answer one SQL question over the five tables and both views. Statements before it may prepare it."""
+    script = statements if isinstance(statements, str) else "\n;".join(statements)
+    return results_of(spark, source, script, settings)[-1]
+
+
+def run_sql_script(
+    spark: SparkSession,
+    source: StarSource,
+    script: str = YEARLY_TOTALS_SQL,
     output: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Run SQL scripts over the five tables and both views, and return the last answer.
+    """Run a SQL script over the star, and publish the answer of each query as `answer_<statement number>`.
 
-    With an `output`, or if there are several answers, all are published, as `answer_1` and so on.
+    The answers replace those of earlier scripts. Returns the rows of them all, with their cells as text.
     """
-    answers = answers_to(spark, source, statements, settings)
-    if output is None and len(answers) == 1:
-        return answers[0]
-    named = {f"answer_{number}": answer for number, answer in enumerate(answers, 1)}
-    return publish(spark, output, **named).read(f"answer_{len(answers)}")
-
-
-def answers_to(
-    spark: SparkSession, source: StarSource, scripts: str | Sequence[str], settings: Settings = DEFAULTS
-) -> list[DataFrame]:
-    """Run the statements of the scripts in order, and give the result of each that has columns, or else the last."""
-    text = scripts if isinstance(scripts, str) else "\n;".join(scripts)
-    pieces = re.findall(f"(?s)(?:{_QUOTED}|{_COMMENT}|[^;])+", text)
+    results = enumerate(results_of(spark, source, script, settings), 1)
+    answers = {number: result for number, result in results if result.columns}
+    with Output(spark, output).publishing() as draft:
+        for earlier in [table for table in draft.tables if re.fullmatch(r"answer_\d+", table)]:
+            del draft.tables[earlier]
+        draft.write_all({f"answer_{number}": _with_unique_names(rows) for number, rows in answers.items()})
+
+    def listed(number: int) -> DataFrame:
+        table = draft.read(f"answer_{number}")
+        table = table.toDF(*(f"cell_{at}" for at in range(len(table.columns))))
+        return table.select(F.lit(number), F.lit(answers[number].columns), F.array(*map(_as_text, table.schema)))
+
+    nothing = spark.range(0).selectExpr("0 AS statement_no", "array('') AS column_names", "array('') AS cells")
+    return reduce(DataFrame.union, map(listed, answers), nothing)
+
+
+def results_of(spark: SparkSession, source: StarSource, script: str, settings: Settings = DEFAULTS) -> list[DataFrame]:
+    """Register the five tables and both views, and run the statements of a script in order."""
+    pieces = re.findall(f"(?s)(?:{_QUOTED}|{_COMMENT}|[^;])+", script)
     statements = [piece for piece in pieces if re.sub(f"(?s){_COMMENT}", "", piece).strip()]
     if not statements:
         raise ValueError("there is no statement to run")
@@ -103,5 +135,19 @@ def answers_to(
         # The calendar is derived from the facts, so Spark cannot tell that it has under 120,000 rows.
         (table.hint("broadcast") if name == "dim_date" else table).createOrReplaceTempView(name)
     register_views(spark, star, settings)
-    results = [spark.sql(statement) for statement in statements]
-    return [result for result in results if result.columns] or results[-1:]
+    return [spark.sql(statement) for statement in statements]
+
+
+def _with_unique_names(rows: DataFrame) -> DataFrame:
+    """An answer may have a name twice, but a table may not: a repeat gets its position added."""
+    folded = [name.lower() for name in rows.columns]
+    names = (f"{name}_{at + 1}" if folded[at] in folded[:at] else name for at, name in enumerate(rows.columns))
+    return rows.toDF(*names)
+
+
+def _as_text(column: StructField) -> Column:
+    """Whole numbers get neither decimals nor an exponent, whatever their type."""
+    value = F.col(column.name)
+    if not isinstance(column.dataType, FractionalType):
+        return value.cast("string")
+    return F.coalesce(F.when(value % 1 == 0, value.try_cast("decimal(38,0)")).cast("string"), value.cast("string"))

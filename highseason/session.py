@@ -31,7 +31,7 @@ def start_session(master: str | None = None, options: dict[str, str] | None = No
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], _Result]]) -> list[_Result]:
     """Run independent Spark actions side by side, so that none leaves the cluster idle."""
     actions = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         return list(pool.map(call, actions))
 
 

@@ -3,8 +3,6 @@
 A run writes plain Parquet, CSV or JSON into a new subfolder of its output folder, and then adds a
 small listing under `_published/`. Readers follow the newest listing, so they see all of a run or
 nothing of it, and a run that stops halfway does no harm. No data is overwritten or deleted.
-
-For tools that lack this library, `current/<export>.txt` always names the files of a CSV or JSON export.
 """
 
 import json
@@ -173,9 +171,6 @@ class Output:
         yield draft
         listing = {"number": draft.number, "run_id": run_id, "exports": exports, "tables": tables, "notes": notes}
         self.root.create_text(f"{_LISTINGS}/{draft.number:08d}.json", json.dumps(listing))
-        for export, folder in exports.items():
-            files = self.root.paths(f"{folder}/part-*")
-            self.root.write_text(f"current/{export}.txt", "".join(f"{path}\n" for path in files))
         log.info("published version %d of %s", draft.number, self.root.path)
 
 

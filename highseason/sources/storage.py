@@ -76,9 +76,11 @@ class Folder:
         matches = self._files.globStatus(self._entry(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def paths(self, pattern: str) -> list[str]:
-        """The full paths that a glob pattern matches, sorted."""
-        return [match.getPath().toString() for match in self._files.globStatus(self._entry(pattern)) or ()]
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry, never onto another."""
+        self._files.mkdirs(self._entry(new_name).getParent())
+        if self.has(new_name) or not self._files.rename(self._entry(name), self._entry(new_name)):
+            raise FileExistsError(f"another run has written {self / new_name}")
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
@@ -87,19 +89,15 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        stream = self._files.create(self._entry(name), True)
+    def create_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all, and never in place of another."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._entry(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-
-    def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all, and never in place of another."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
-        self.write_text(draft, text)
-        if self.has(name) or not self._files.rename(self._entry(draft), self._entry(name)):
-            raise FileExistsError(f"another run has written {self / name}")
+        self.move(draft, name)
 
     def _entry(self, name: str):
         return self._hadoop_path(self / name)

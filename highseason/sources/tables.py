@@ -37,7 +37,7 @@ _BINARY_FILE = "path string, modificationTime timestamp, length long, content bi
 # The published tables that can serve as an input table. Of those in one folder, the last written does.
 _PUBLISHED_AS = {
     "stored_hotel": ("hotel_with_releases", "hotel_from_files", "live_hotel", "fact_hotel"),
-    "stored_international": ("live_international", "fact_international"),
+    "stored_international": ("international_from_files", "live_international", "fact_international"),
     "regions": ("dim_region",),
 }
 

@@ -43,17 +43,24 @@ def test_a_focus_narrows_what_is_written_or_is_refused_at_once(spark, awkward_da
         main(["island_vs_mainland", awkward_data, "--focus", "2"])
 
 
-def test_every_answer_of_a_script_is_published(spark, awkward_data, output):
+def test_every_answer_of_a_script_is_published(spark, awkward_data, tmp_path, output):
     script = """
         -- A comment; it's no statement.
         CREATE OR REPLACE TEMP VIEW markets AS SELECT * FROM dim_market;
         SELECT count(*) AS `n;` FROM markets; /* ; */
         SELECT 'a;b\\';' AS text;
-        -- The end.
+        ;
+        SELECT 1 AS n, 2 AS n WHERE false -- The end.
     """
-    main(["sql_over_star", awkward_data, "--sql", script, "--output", output])
+    (tmp_path / "script.sql").write_text(script)
+    main(["run_sql_script", awkward_data, "--script", str(tmp_path / "script.sql"), "--output", output])
     current = Output(spark, output).current()
-    assert {table: current.read(table).first()[0] for table in current.tables} == {"answer_1": 3, "answer_2": "a;b';"}
+    expected = {"answer_2": [(3,)], "answer_3": [("a;b';",)], "answer_4": []}
+    assert {table: current.read(table).collect() for table in current.tables} == expected
+
+    rows = JOBS["run_sql_script"](spark, awkward_data, "SELECT 1e9 AS a, 2.00 AS a, 0.5 AS `b.c`", output)
+    assert rows.collect() == [(1, ["a", "a", "b.c"], ["1000000000", "2", "0.5"])]
+    assert list(Output(spark, output).current().tables) == ["answer_1"]
 
 
 def test_both_measure_jobs_compare_a_running_year_with_the_same_months(spark, sample_data, output):

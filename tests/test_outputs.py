@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 
 from highseason import Output
-from highseason.sources.csv_tables import export_csv, read_csv, write_csv
+from highseason.plans.handover import publish_current_outputs
+from highseason.sources.csv_tables import read_csv, write_csv
 from highseason.sources.outputs import publish
 from highseason.sources.storage import new_work_folder, shared_folder
-from tests.support import data_files
+from tests.support import data_files, write_tables
 
 
 def figures(spark, *pairs):
@@ -86,9 +87,20 @@ def test_csv_keeps_every_value(spark, output):
     assert read_csv(spark, output, table.schema).orderBy("at").collect() == rows
 
 
-def test_a_fixed_name_leads_to_the_files_of_the_current_export(spark, output):
-    for value in (1, 2):
-        with Output(spark, output).publishing() as draft:
-            export_csv(draft, {"fact": figures(spark, (202501, value))})
-    files = Path(output, "current/csv/fact.txt").read_text().splitlines()
-    assert [Path(file.removeprefix("file:")).read_text() for file in files] == ["date_key,value\n202501,2\n"]
+def test_fixed_names_hold_the_latest_run_and_nothing_of_the_one_before(spark, tmp_path, output):
+    source = write_tables(
+        tmp_path / "input",
+        regions=[(1, "Norte", "Total", False, 1, None), (2, "Norte", "Alta", False, 1, None)],
+        region_labels=[("Norte", "Alta", 2)],
+        stored_hotel=[(201001, 1, 1, 1, 30), (202501, 1, 1, 1, 70), (202501, 1, 2, 1, 9)],
+        stored_international=[(202501, 1, 4, None, None, None, None)],
+        hotel_export=[("Norte", "Alta", None, "Pernoctaciones", None, "2025M02", "5")],
+    )
+    assert sorted(publish_current_outputs(spark, source, output).collect()) == [
+        (1, 1, 3, 1, 100, 4, 1, 70, 4),
+        (1, 2, 0, 0, None, None, 0, None, None),
+        (2, 1, 0, 0, None, None, 0, None, None),
+        (2, 2, 1, 0, 5, None, 1, 5, None),
+    ]
+    lines = {line for path in Path(output, "current/fact_hotel").glob("*.csv") for line in path.read_text().split()}
+    assert lines == {"date_key,region_key,market_key,travellers,overnight_stays", "202502,2,1,,5"}
