@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from highseason.catalog import JOBS
@@ -12,7 +13,6 @@ from highseason.operators.ordering import in_order
 from highseason.operators.skew import GROUP_ROWS_SETTING, hot_groups, look_up, with_partner
 from highseason.session import configured
 from highseason.sources.layouts import ARRIVALS, EXPORT_TABLES, HOTELS, SPENDING
-from highseason.sources.outputs import Draft
 from highseason.sources.tables import read_table
 from tests.support import add_rows, assert_same_rows, defined_rows, final_plan, rows_of, write_tables
 
@@ -27,13 +27,13 @@ SMALL_PARTITIONS = {
 @pytest.fixture
 def written_plans(monkeypatch) -> list[str]:
     """The plan of everything that a job writes."""
-    plans, store = [], Draft._store
+    plans, write = [], DataFrameWriter.parquet
 
-    def recording(draft, table, rows):
-        plans.append(final_plan(rows))
-        return store(draft, table, rows)
+    def recording(writer, path):
+        plans.append(final_plan(writer._df))
+        write(writer, path)
 
-    monkeypatch.setattr(Draft, "_store", recording)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     return plans
 
 
