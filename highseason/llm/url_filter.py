@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from highseason.llm.rows import packed, unpacked
-from highseason.sources.staging import staged, workspace
+from highseason.sources.staging import Stage, staged, workspace
 
-_RULE = "items array<string>, rarest string, support long, confidence double"
+_RULE = ["items", "rarest", "support", "confidence"]
 _BROADCAST_RULES = 100_000
+# FP-growth is used where it cannot list more sets than this. The rules do not depend on it.
+_LISTED_ITEMSETS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,7 @@ def site_rule_for(host: Column, path: Column, site_rules: Sequence[SiteRule]) ->
 
 
 def mine_rules(
-    labelled: DataFrame, min_support: float = 0.005, min_urls: int = 10, min_confidence: float = 0.9, basket: int = 8
+    labelled: DataFrame, min_support: float = 0.005, min_urls: int = 10, min_confidence: float = 0.9
 ) -> DataFrame:
     """Find the combinations of tokens that go with blocked URLs, from rows with a `url` and a boolean `blocked`.
 
@@ -68,33 +70,34 @@ def mine_rules(
     share `min_support` of them all, and the share `confidence` of all URLs with these items is blocked. A rule
     that only adds items to another is dropped. Null rows are passed over; a URL with both labels counts for both.
 
-    Args:
-        basket: FP-growth sees only so many of a URL's frequent tokens, the most telling ones. Without that, one
-            long and common URL would make every subset of its tokens frequent. The rules' figures count all tokens.
+    A token that is a rule by itself is part of no other, so only the weaker ones are combined. FP-growth lists
+    every subset of a long and common URL; where those could be too many, the same rules are grown item by item.
     """
     spark = labelled.sparkSession
     with workspace(spark) as stage:
         distinct = labelled.select("url", "blocked").dropna().distinct()
         urls = stage(distinct.withColumn("tokens", tokens_of(F.col("url"))))
-        blocked = urls.where("blocked")
-        least = max(min_urls, math.ceil(min_support * blocked.count()))
-        figures = F.count_if("blocked").alias("support"), F.avg(F.col("blocked").cast("int")).alias("confidence")
-        tokens = urls.select("blocked", F.explode("tokens").alias("token")).groupBy("token").agg(*figures)
-        frequent = stage(tokens.where(F.col("support") >= least))
-
-        most_telling = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)["token"]
-        found = blocked.select("url", F.explode("tokens").alias("token")).join(frequent, "token")
-        baskets = stage(found.groupBy("url").agg(F.slice(most_telling, 1, basket).alias("items")).select("items"))
-        if not (count := baskets.count()):
-            return spark.range(0).select(F.inline(F.array().cast(f"array<struct<{_RULE}>>")))
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        itemsets = FPGrowth(minSupport=(least - 0.5) / count, numPartitions=partitions).fit(baskets).freqItemsets
-
-        members = itemsets.select(F.sort_array("items").alias("items"), F.explode("items").alias("token"))
-        rarest = F.min_by("token", F.struct(F.col("support") / F.col("confidence"), "token"))
-        candidates = stage(members.join(frequent, "token").groupBy("items").agg(rarest.alias("rarest")))
-        tested = _matches(urls, candidates).groupBy("rule.items", "rule.rarest").agg(*figures)
-        rules = stage(tested.where(F.col("confidence") >= min_confidence))
+        least = max(min_urls, math.ceil(min_support * urls.where("blocked").count()))
+        is_sure = F.col("confidence") >= min_confidence
+        tokens = urls.select("url", "blocked", F.explode("tokens").alias("token"))
+        frequent = stage(_figures(tokens, "token").where(F.col("support") >= least))
+        singles = frequent.withColumns({"items": F.array("token"), "rarest": F.col("token")}).drop("token")
+        weak = frequent.where(~is_sure).select("token", F.col("n_urls").alias("token_urls"))
+
+        per_url = tokens.join(weak, "token").groupBy("url", "blocked")
+        baskets = stage(per_url.agg(F.collect_list("token").alias("tokens")).where("size(tokens) > 1").drop("url"))
+        subsets = baskets.where("blocked").agg(F.sum(F.pow(2.0, F.size("tokens")))).first()[0]
+        if not subsets:
+            return staged(singles.where(is_sure).select(*_RULE))
+        if subsets <= _LISTED_ITEMSETS * least:
+            tested = singles.unionByName(_listed_itemsets(baskets, weak, least, stage))
+        else:
+            tested = grown = singles
+            while not (unsure := grown.where(~is_sure)).isEmpty():
+                grown = stage(_grown_itemsets(baskets, weak, least, unsure))
+                tested = tested.unionByName(grown)
+
+        rules = stage(tested.where(is_sure).select(*_RULE))
         longer = _matches(rules.select(F.col("items").alias("tokens")), rules).where("size(rule.items) < size(tokens)")
         return staged(rules.join(longer.select(F.col("tokens").alias("items")), "items", "anti"))
 
@@ -122,6 +125,43 @@ def judge_urls(pages: DataFrame, mined: DataFrame, site_rules: Sequence[SiteRule
     )
 
 
+def _figures(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    counted = rows.groupBy(*keys).agg(F.count_if("blocked").alias("support"), F.count("*").alias("n_urls"))
+    return counted.withColumn("confidence", F.col("support") / F.col("n_urls"))
+
+
+def _rarest() -> Column:
+    return F.min_by("token", F.struct("token_urls", "token")).alias("rarest")
+
+
+def _listed_itemsets(baskets: DataFrame, weak: DataFrame, least: int, stage: Stage) -> DataFrame:
+    """All sets of several tokens that `least` blocked baskets have, with their figures."""
+    blocked = baskets.where("blocked").select(F.col("tokens").alias("items"))
+    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = min((least - 0.5) / blocked.count(), 1.0)
+    itemsets = FPGrowth(minSupport=share, numPartitions=partitions).fit(blocked).freqItemsets
+    several = itemsets.where((F.size("items") > 1) & (F.col("freq") >= least))
+    members = several.select(F.sort_array("items").alias("items"), F.explode("items").alias("token"))
+    candidates = stage(members.join(weak, "token").groupBy("items").agg(_rarest()))
+    return _figures(_matches(baskets, candidates), "rule.items", "rule.rarest")
+
+
+def _grown_itemsets(baskets: DataFrame, weak: DataFrame, least: int, unsure: DataFrame) -> DataFrame:
+    """The frequent sets of one more token that can be a rule or a part of one, with their figures.
+
+    Without any one of its tokens such a set is `unsure` and in more URLs. A token that rules out no URL
+    changes no figure, so every rule with it only adds an item to another.
+    """
+    later = F.filter("tokens", lambda token: token > F.element_at("rule.items", -1))
+    extended = _matches(baskets, unsure).select("blocked", "rule.items", F.explode(later).alias("added"))
+    counted = _figures(extended, F.concat("items", F.array("added")).alias("items")).where(F.col("support") >= least)
+    members = counted.withColumn("token", F.explode("items"))
+    parts = members.withColumn("part", F.array_except("items", F.array("token")))
+    narrowing = parts.join(unsure.selectExpr("items AS part", "n_urls AS wider"), "part").where("n_urls < wider")
+    sets = narrowing.join(weak, "token").groupBy(counted.columns).agg(_rarest(), F.count("*").alias("n_parts"))
+    return sets.where("n_parts = size(items)").drop("n_parts")
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with each `rule` whose items are all among its `tokens`. Rules are indexed by their rarest item."""
     index = rules.select(F.col("rarest").alias("token"), F.struct("*").alias("rule"))

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from highseason.llm import queries
+from highseason.llm import queries, url_filter
 from highseason.llm.url_filter import judge_urls, mine_rules, tokens_of
 from tests.llm.corpus import lower_ascii, passes_columns_through, words
 from tests.support import by_key
@@ -80,7 +80,44 @@ def test_mining_finds_the_rules_that_trying_all_combinations_finds(spark):
 
 def test_a_long_common_path_does_not_make_all_its_subsets_frequent(spark):
     path = "/".join(words(random.Random(2), 60))
-    assert mine_rules(urls(spark, [(f"http://a.com/{path}/{number}", True) for number in range(20)])).count() == 8
+    mined = mine_rules(urls(spark, [(f"http://a.com/{path}/{number}", True) for number in range(20)]))
+    tokens = {"host:a", "host:com", "path:0", *(f"path:{word}" for word in path.split("/"))}
+    assert sorted(rule["items"] for rule in mined.collect()) == [[token] for token in sorted(tokens)]
+
+
+@pytest.mark.parametrize("listed_itemsets", [0, 10**9])
+def test_long_urls_give_the_rules_that_trying_all_combinations_finds(spark, monkeypatch, listed_itemsets):
+    monkeypatch.setattr(url_filter, "_LISTED_ITEMSETS", listed_itemsets, raising=False)
+    # Made up for the test: a spam template of eight words, behind which weaker tokens tell spam too.
+    template = "/".join(words(random.Random(3), 8))
+    kinds = [(f"casino.com/{template}", True, 19), ("casino.com/help", False, 1)]
+    kinds += [(f"free.com/pills/{template}", True, 12), ("free.com/maps", False, 9), ("shop.com/pills", False, 9)]
+    kinds += [(f"win.com/big/now/{template}", True, 11)]
+    kinds += [(start, False, 8) for start in ("win.com/big", "win.com/now", "shop.com/big/now")]
+    labelled = urls(spark, [(f"http://{start}/{n}", blocked) for start, blocked, count in kinds for n in range(count)])
+    seen = [Counter(), Counter()]
+    for tokens, blocked in labelled.select(F.sort_array(tokens_of(F.col("url"))), "blocked").collect():
+        seen[blocked].update(items for size in range(len(tokens)) for items in combinations(tokens, size + 1))
+    expected = {}
+    for items in sorted(seen[1], key=len):
+        support, confidence = seen[1][items], seen[1][items] / (seen[1][items] + seen[0][items])
+        if support >= 10 and confidence >= 0.9 and not any(set(other) < set(items) for other in expected):
+            expected[items] = support, confidence
+
+    mined = mine_rules(labelled)
+
+    assert {tuple(rule["items"]): (rule.support, rule.confidence) for rule in mined.collect()} == expected
+    assert {("host:casino",), ("host:free", "path:pills"), ("host:win", "path:big", "path:now")} < set(expected)
+    pages = urls(spark, [("http://casino.com/", True), ("http://free.com/pills", True), ("http://free.com/", False)])
+    assert all((row.verdict == "block") == row.blocked for row in judge_urls(pages, mined).collect())
+
+
+def test_a_long_path_of_words_that_are_harmless_alone_gives_all_their_pairs(spark):
+    path = sorted(set(words(random.Random(4), 40)))
+    labelled = [(f"http://a.com/{'/'.join(path)}/{number}", True) for number in range(20)]
+    labelled += [(f"http://a.com/{word}/{number}", False) for word in path for number in range(5)]
+    mined = sorted(tuple(rule["items"]) for rule in mine_rules(urls(spark, labelled)).collect())
+    assert mined == list(combinations((f"path:{word}" for word in path), 2))
 
 
 def test_other_columns_pass_through_and_an_empty_table_gives_no_rows(spark, no_rules):
