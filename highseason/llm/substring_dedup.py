@@ -1,19 +1,19 @@
 """Removing passages that repeat an earlier document's, verbatim or with edits.
 
-1. Short seeds are winnowed from every text (Schleimer, Wilkerson and Aiken 2003), and each is joined with
-   its first occurrence in the corpus. A passage in a million documents thus gives a million matches.
+1. Every run of a few words is a short seed, so few that edits cannot break all seeds of a passage. Each is joined
+   with its first occurrence in the corpus. A passage in a million documents thus gives a million matches.
 2. A short seed may first occur in a mere fragment of a passage. So wherever all short seeds are shared,
    every run of a passage's full length becomes a seed too, and no verbatim repeat can be missed.
 3. A document's matches with each source are chained, and the chains aligned on the two texts (`chaining`).
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,18 +42,30 @@ class Search:
     Attributes:
         min_words: The least length of a passage.
         min_identity: At most the share 1 - `min_identity` of its length may be edits of single words.
-        seed_words, window: Of every `window` consecutive runs of `seed_words` words, one is a seed. An edited
-            passage is found if two seeds of it are intact and first occur in the same document.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 6
-    window: int = 9
 
     def __post_init__(self):
-        if self.min_words < self.seed_words + 2 * self.window - 1:
-            raise ValueError("a passage must be long enough for two windows of seeds")
+        if self.min_words < 1 or not 0 < self.min_identity <= 1:
+            raise ValueError("a passage needs at least one word, and an identity above 0 and up to 1")
+
+    @property
+    def seed_words(self) -> int:
+        """The longest run of words that is intact in every passage, wherever its edits lie."""
+        return min(length // (edits + 1) for length, edits in self._loosest())
+
+    @property
+    def least_seeds(self) -> int:
+        """How many such runs are intact at least, by the q-gram lemma (Jokinen and Ukkonen 1991)."""
+        width = self.seed_words
+        return min(length + 1 - width * (edits + 1) for length, edits in self._loosest())
+
+    def _loosest(self) -> list[tuple[int, int]]:
+        """Lengths with the most edits they allow. One half of any longer passage is a passage too."""
+        lengths = range(self.min_words, 2 * self.min_words)
+        return [(length, length - math.ceil(self.min_identity * length)) for length in lengths]
 
 
 def remove_repeated_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
@@ -73,7 +85,8 @@ def remove_repeated_passages(docs: DataFrame, search: Search = Search()) -> Data
 
     with workspace(docs.sparkSession) as stage:
         short = _with_first_occurrence(texts, computed(_short_seeds, _SEEDS, "text"), stage)
-        shared = short.groupBy(KEY).agg(F.sort_array(F.collect_set("at")).alias("shared")).where("size(shared) > 1")
+        shared = short.groupBy(KEY).agg(F.sort_array(F.collect_set("at")).alias("shared"))
+        shared = shared.where(F.size("shared") >= search.least_seeds)
         involved = stage(texts.dropDuplicates(KEY).join(shared, KEY).join(_copies(texts, stage), KEY, "left"))
         # Long seeds are not needed for a copy, which matches as a whole, nor where too few short ones lie together.
         open_to_doubt = involved.where(F.isnull("original") & _has_dense_run(search))
@@ -115,8 +128,8 @@ def _copies(texts: DataFrame, stage: Stage) -> DataFrame:
 
 def _has_dense_run(search: Search) -> Column:
     """Whether the `shared` seeds are somewhere as close together as those of a verbatim passage must be."""
-    steps = (search.min_words - search.seed_words - search.window + 1) // search.window
-    return F.expr(f"size(filter(shared, (at, n) -> get(shared, n + {steps}) - at <= {steps * search.window})) > 0")
+    steps = search.min_words - search.seed_words
+    return F.expr(f"size(filter(shared, (at, n) -> get(shared, n + {steps}) - at = {steps})) > 0")
 
 
 def _anchors(matches: DataFrame, width: int) -> DataFrame:
@@ -128,31 +141,18 @@ def _anchors(matches: DataFrame, width: int) -> DataFrame:
     return runs.select(*KEY, F.array(*_SOURCE, "start", "end", "shift").alias("anchor"))
 
 
-def _winnowed(search: Search, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash of every short run, where each window of runs starts, and where its smallest run does."""
-    runs, windows = window_hashes(hashes, search.seed_words), words.window_starts(search.seed_words + search.window - 1)
-    smallest = sliding_window_view(runs, search.window).argmin(axis=1)[windows] if len(windows) else 0
-    return runs, windows, windows + smallest
-
-
 def _short_seeds(search: Search, texts: pa.Array) -> pa.ListArray:
     words = Words(texts, lower=True)
-    runs, _, chosen = _winnowed(search, words, words.hashes())
-    return _seed_lists(words, runs, chosen[np.diff(chosen, prepend=-1) != 0])
+    return _seed_lists(words, window_hashes(words.hashes(), search.seed_words), words.window_starts(search.seed_words))
 
 
 def _long_seeds(search: Search, texts: pa.Array, shared: pa.ListArray) -> pa.ListArray:
-    """The runs of `min_words` words in which every window's seed is at one of the `shared` places."""
+    """The runs of `min_words` words in which every short seed is at one of the `shared` places."""
     words = Words(texts, lower=True)
-    hashes = words.hashes()
-    is_shared, is_doubtful = np.zeros((2, len(hashes)), bool)
-    is_shared[np.repeat(words.first[:-1], shared.value_lengths().to_numpy()) + shared.flatten().to_numpy()] = True
-    _, windows, chosen = _winnowed(search, words, hashes)
-    is_doubtful[windows] = ~is_shared[chosen]
-    doubts, starts = offsets_of(is_doubtful), words.window_starts(search.min_words)
-    inner_windows = search.min_words - search.seed_words - search.window + 2
-    whole = starts[doubts[starts + inner_windows] == doubts[starts]]
-    return _seed_lists(words, window_hashes(hashes, search.min_words), whole)
+    places = np.repeat(words.first[:-1], shared.value_lengths().to_numpy()) + shared.flatten().to_numpy()
+    steps = search.min_words - search.seed_words
+    starts = places[: len(places[steps:])]
+    return _seed_lists(words, window_hashes(words.hashes(), search.min_words), starts[places[steps:] - starts == steps])
 
 
 def _seed_lists(words: Words, runs: np.ndarray, starts: np.ndarray) -> pa.ListArray:
@@ -162,17 +162,18 @@ def _seed_lists(words: Words, runs: np.ndarray, starts: np.ndarray) -> pa.ListAr
 
 
 def _chain(search: Search, anchor_lists: pa.ListArray) -> list[list[tuple]]:
-    """For each document and source, the chains that hold two seeds' worth of words."""
+    """For each document and source, the chains of their matches, if these hold as many seeds as a passage must."""
+    width, least_seeds = search.seed_words, search.least_seeds
 
     def of_document(anchors: pa.ListArray) -> list[tuple]:
-        seeds, promising = defaultdict(list), defaultdict(list)
+        seeds = defaultdict(list)
         for doc, variant, start, end, shift in anchors.flatten().to_numpy().reshape(-1, 5).tolist():
             seeds[doc, variant].append(Match(start, end, start + shift, end + shift))
-        for source, own in seeds.items():
-            for chain in chains(condensed(own, search.min_words)):
-                if sum(anchor.length for anchor in chain) >= min(2 * search.seed_words, search.min_words):
-                    promising[source].append(chain)
-        return [(*source, own) for source, own in promising.items()]
+        return [
+            (*source, list(chains(condensed(own, search.min_words))))
+            for source, own in seeds.items()
+            if sum(anchor.length - width + 1 for anchor in own) >= least_seeds
+        ]
 
     return [of_document(anchors.values) for anchors in anchor_lists]
 

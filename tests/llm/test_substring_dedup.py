@@ -104,6 +104,30 @@ def test_every_verbatim_repeat_of_the_sample_is_cut_and_most_documents_stay_whol
     assert 0.05 < np.mean([bool(row.passages) for row in found.values()]) < 0.3
 
 
+def substituted(rng, passage, places):
+    return [words(rng, 1, 5)[0] if at in places else word for at, word in enumerate(passage)]
+
+
+def deduplicated(spark, rng, parts):
+    """The result for each list of words, as a document of its own between words that no other has."""
+    texts = (" ".join([*words(rng, 30, 6), *own, *words(rng, 30, 6)]) for own in parts)
+    return remove_repeated_passages(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+
+
+def test_edited_passages_are_cut_down_to_the_least_identity(spark):
+    rng, parts = random.Random(4), []
+    for length in (50, 60, 75, 100):
+        inner = range(3, length - 3)
+        spreads = [inner[::step][: length // 5] for step in (4, 5, 6, 7, 8, 10) for _ in range(5)]
+        spreads += [rng.sample(inner[::4], length // share) for share in (5, 7, 10) for _ in range(10)]
+        for places in spreads:
+            parts += [passage := words(rng, length), substituted(rng, passage, places)]
+        parts += [passage := words(rng, length * 5 // 4), [word for at, word in enumerate(passage) if at % 6 != 5]]
+        del parts[-1][length:]
+    removed = [row.n_removed_words for row in deduplicated(spark, rng, parts)]
+    assert removed[1::2] == [len(copy) for copy in parts[1::2]] and not any(removed[::2])
+
+
 def test_the_first_chain_is_the_best_of_all_chains():
     def gap_cost(one, other):
         return chaining._GAP_COST * (other.start - one.end + other.source_start - one.source_end)
