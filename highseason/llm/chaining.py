@@ -8,11 +8,16 @@ from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 # A matched word scores 1 in a chain; this is what a skipped word of either text costs.
 _GAP_COST = 0.1
 # In an alignment a word scores 1 and an edit costs this much. It ends where the score has fallen by `_DROP`.
 _EDIT_COST, _DROP = 3, 20
+# An extension gains only by so many equal words after its last edit.
+LAST_RUN = _EDIT_COST
+# So many edits in a row end an alignment.
+_DEAD_END = _DROP // (_EDIT_COST - 1) + 1
 # The most words that are aligned in one piece.
 _REACH = 100
 
@@ -105,24 +110,76 @@ def passages(
 ) -> list[Match]:
     """Align chains through their gaps and beyond their ends, and keep what is long and alike enough.
 
-    Where an alignment is too loose as a whole, its long exact matches still count on their own.
+    Where an alignment is too loose as a whole, each of its exact matches still counts with the words `nearby`,
+    or else on its own.
     """
+
+    def is_alike(match: Match) -> bool:
+        return match.length - match.edits >= min_identity * match.length
+
+    def apart(anchor: Match) -> Match:
+        return part if is_alike(part := _extended(text, source, anchor, nearby(min_words))) else anchor
+
     kept, taken = [], np.zeros(len(text), bool)
     for chain in found:
         for core, anchors in _bridged(text, source, chain):
             if taken[core.start : core.end].all():
                 continue
-            back, source_back, edits_before = _extension(text[: core.start][::-1], source[: core.source_start][::-1])
-            on, source_on, edits_after = _extension(text[core.end :], source[core.source_end :])
-            places = core.start - back, core.end + on, core.source_start - source_back, core.source_end + source_on
-            whole = Match(*places, edits_before + core.edits + edits_after)
-            for passage in [whole] if whole.length - whole.edits >= min_identity * whole.length else anchors:
-                if passage.length >= min_words:
+            whole = _extended(text, source, core)
+            for passage in [whole] if is_alike(whole) else map(apart, anchors):
+                if passage.length >= min_words and not taken[passage.start : passage.end].all():
                     kept.append(passage)
                     taken[passage.start : passage.end] = True
     return kept
 
 
+def nearby(min_words: int) -> int:
+    """How many words beside a seed show a passage of the least length, and the fall of the score after it."""
+    return min_words + _DROP // (_EDIT_COST - 1) + LAST_RUN
+
+
+def extensions(texts: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row of two tables of words, how many leading words align best, their edits, and whether more may."""
+    rows, reach = np.arange(len(texts)), texts.shape[1]
+    used = np.pad(texts == sources, ((0, 0), (0, 1))).argmin(axis=1)
+    ahead, source_ahead = (
+        sliding_window_view(np.pad(table, ((0, 0), (0, width))), width, axis=1)[rows, used].T.copy()
+        for table, width in ((texts, _DEAD_END), (sources, 2 * _DEAD_END))
+    )
+    edits, goes_on = np.zeros_like(used), used + _DEAD_END > reach
+    resumes = (used < reach) & (ahead[:, None] == source_ahead).any(axis=(0, 1))
+    used[resumes], edits[resumes], goes_on[resumes] = _best_steps(texts[resumes], sources[resumes])
+    return used, edits, goes_on
+
+
+def _best_steps(texts: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    used, edits, best = np.zeros((3, len(texts)), np.int64)
+    lengths = np.arange(sources.shape[1] + 1, dtype=np.min_scalar_type(-sources.shape[1] - 2))[:, None]
+    going, sources, rows = np.arange(len(texts)), sources.T.copy(), np.repeat(lengths, len(texts), axis=1)
+    for length, words in enumerate(texts.T, 1):
+        reached = rows + 1
+        np.minimum(reached[1:], rows[:-1] + (sources != words[going]), out=reached[1:])
+        rows = reached - lengths
+        for step in 1 << np.arange(len(sources).bit_length()):
+            rows[step:] = np.minimum(rows[step:], rows[:-step])
+        rows += lengths
+        least = rows.min(axis=0).astype(np.int64)
+        score = length - _EDIT_COST * least
+        gains = score > best[going]
+        used[going[gains]], edits[going[gains]], best[going[gains]] = length, least[gains], score[gains]
+        if not (stays := score >= best[going] - _DROP).all():
+            going, sources, rows = going[stays], sources.compress(stays, axis=1), rows.compress(stays, axis=1)
+    return used, edits, np.bincount(going, minlength=len(texts)) > 0
+
+
+def _extended(text: np.ndarray, source: np.ndarray, core: Match, reach: int | None = None) -> Match:
+    before = text[: core.start][::-1][:reach], source[: core.source_start][::-1][:reach]
+    back, source_back, edits_before = _extension(*before)
+    on, source_on, edits_after = _extension(text[core.end :][:reach], source[core.source_end :][:reach])
+    places = core.start - back, core.end + on, core.source_start - source_back, core.source_end + source_on
+    return Match(*places, edits_before + core.edits + edits_after)
+
+
 def _bridged(text: np.ndarray, source: np.ndarray, chain: Sequence[Match]) -> Iterator[tuple[Match, list[Match]]]:
     """The stretches of a chain, each with its anchors. A gap that holds new text ends a stretch, so that text stays."""
     core, anchors = chain[0], [chain[0]]

@@ -5,12 +5,15 @@
 2. A short seed may first occur in a mere fragment of a passage. So wherever all short seeds are shared,
    every run of a passage's full length becomes a seed too, and no verbatim repeat can be missed.
 3. A document's matches with each source are chained, and the chains aligned on the two texts (`chaining`).
+4. An edited passage may repeat a document that is not the first to have its seeds. So the seeds near words that
+   are still uncut are compared with all their earlier occurrences (`surroundings`), and what fits is aligned too.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from highseason.llm.chaining import Match, chains, condensed, passages
+from highseason.llm.occurrences import with_first_occurrence
 from highseason.llm.rows import KEY, by_hash, document_key, id_of, keyed_texts, packed, unpacked
+from highseason.llm.surroundings import further_anchors
 from highseason.llm.words import WORD, Words, in_chunks, offsets_of, window_hashes
 from highseason.sources.staging import Stage, staged, workspace
 
@@ -30,7 +35,8 @@ def _integers(*names: str) -> pa.StructType:
 _SEEDS = pa.list_(pa.struct([("seed", pa.int64()), ("at", pa.int32())]))
 _CHAINS = pa.list_(pa.list_(pa.list_(pa.int32())))
 _PER_SOURCE = pa.list_(pa.struct([("source_doc", pa.int64()), ("source_variant", pa.int32()), ("chains", _CHAINS)]))
-_PASSAGES = pa.list_(_integers("start", "end", "source_start", "source_end", "n_words", "n_edits"))
+_REPORTED = ["start", "end", "source_start", "source_end", "n_words", "n_edits"]
+_PASSAGES = pa.list_(_integers(*_REPORTED, "at"))
 _REMAINDER = pa.struct([("text", pa.string()), *_integers("n_words", "n_removed_words")])
 _SOURCE = ["source_doc", "source_variant"]
 
@@ -83,27 +89,35 @@ def remove_repeated_passages(docs: DataFrame, search: Search = Search()) -> Data
     def computed(compute: Callable, result: pa.DataType, *columns: str) -> Column:
         return in_chunks(lambda *values: compute(search, *values), result)(*columns)
 
+    def aligned(anchors: DataFrame, least_seeds: int, wording: DataFrame, stage: Stage) -> DataFrame:
+        chained = computed(partial(_chain, least_seeds=least_seeds), _PER_SOURCE, "anchors")
+        per_document = anchors.groupBy(KEY).agg(F.collect_list("anchor").alias("anchors"))
+        pairs = stage(per_document.select(*KEY, F.inline(chained)))
+        both = by_hash(pairs).join(wording, KEY).join(wording.toDF(*_SOURCE, "source_text"), _SOURCE)
+        return both.select(*KEY, "source_doc", F.inline(computed(_align, _PASSAGES, "text", "source_text", "chains")))
+
     with workspace(docs.sparkSession) as stage:
-        short = _with_first_occurrence(texts, computed(_short_seeds, _SEEDS, "text"), stage)
+        short = with_first_occurrence(texts, partial(_short_seeds, search), stage)
         shared = short.groupBy(KEY).agg(F.sort_array(F.collect_set("at")).alias("shared"))
         shared = shared.where(F.size("shared") >= search.least_seeds)
         involved = stage(texts.dropDuplicates(KEY).join(shared, KEY).join(_copies(texts, stage), KEY, "left"))
         # Long seeds are not needed for a copy, which matches as a whole, nor where too few short ones lie together.
-        open_to_doubt = involved.where(F.isnull("original") & _has_dense_run(search))
-        long = _with_first_occurrence(open_to_doubt, computed(_long_seeds, _SEEDS, "text", "shared"), stage)
+        open_to_doubt = involved.where(F.isnull("original") & _has_dense_run(search)).select(*KEY, "text", "shared")
+        with workspace(docs.sparkSession) as briefly:
+            long = with_first_occurrence(briefly(open_to_doubt), partial(_long_seeds, search), stage)
 
         whole_text = F.array("original", "variant", F.lit(0), F.regexp_count("text", F.lit(WORD)), F.lit(0))
         anchors = _anchors(short, search.seed_words).union(_anchors(long, search.min_words))
         anchors = anchors.union(involved.where(F.isnotnull("original")).select(*KEY, whole_text))
-        per_document = anchors.groupBy(KEY).agg(F.collect_list("anchor").alias("anchors"))
-        pairs = stage(per_document.select(*KEY, F.inline(computed(_chain, _PER_SOURCE, "anchors"))))
-
         wording = involved.select(*KEY, "text")
-        both = by_hash(pairs).join(wording, KEY).join(wording.toDF(*_SOURCE, "source_text"), _SOURCE)
-        alignments = computed(_align, _PASSAGES, "text", "source_text", "chains")
-        aligned = both.select(*KEY, "source_doc", F.inline(alignments))
-        passage = F.struct(*_PASSAGES.value_type.names, id_of(F.col("source_doc")).alias("source_id"))
-        found = staged(aligned.groupBy(KEY).agg(F.sort_array(F.collect_list(passage)).alias("found")))
+        with_first = stage(aligned(anchors, search.least_seeds, wording, stage))
+
+        cuts = with_first.groupBy(KEY).agg(F.collect_list(F.array("at", F.col("at") + F.col("n_words"))).alias("cuts"))
+        originals = involved.where(F.isnull("original")).join(by_hash(cuts), KEY, "left")
+        with_others = aligned(further_anchors(search, short, originals, stage), 1, wording, stage)
+        passage = F.struct(*_REPORTED, id_of(F.col("source_doc")).alias("source_id"))
+        per_document = with_first.union(with_others).groupBy(KEY)
+        found = staged(per_document.agg(F.sort_array(F.collect_set(passage)).alias("found")))
 
     rows = packed(docs, *document_key()).join(by_hash(found), KEY, "left")
     rows = rows.withColumn("left", in_chunks(_cut, _REMAINDER)("row.text", "found.start", "found.end"))
@@ -111,14 +125,6 @@ def remove_repeated_passages(docs: DataFrame, search: Search = Search()) -> Data
     return unpacked(rows, **remainder, passages=F.coalesce("found", F.array()))
 
 
-def _with_first_occurrence(texts: DataFrame, seeds: Column, stage: Stage) -> DataFrame:
-    """Each occurrence of a seed that has several, with the `first` of them."""
-    with workspace(texts.sparkSession) as briefly:
-        occurrences = briefly(texts.select(*KEY, F.inline(seeds)))
-        firsts = occurrences.groupBy("seed").agg(F.min(F.struct(*KEY, "at")).alias("first"), F.count("*").alias("n"))
-        return stage(occurrences.join(briefly(firsts.where("n > 1")), "seed").select(*KEY, "at", "first"))
-
-
 def _copies(texts: DataFrame, stage: Stage) -> DataFrame:
     """The documents whose whole text an earlier one has, with that `original`."""
     hashed, text = stage(texts.select(*KEY, F.xxhash64("text").alias("digest")).distinct()), ["variant", "digest"]
@@ -161,9 +167,9 @@ def _seed_lists(words: Words, runs: np.ndarray, starts: np.ndarray) -> pa.ListAr
     return words.listed(owner, pa.StructArray.from_arrays(columns, _SEEDS.value_type.names))
 
 
-def _chain(search: Search, anchor_lists: pa.ListArray) -> list[list[tuple]]:
-    """For each document and source, the chains of their matches, if these hold as many seeds as a passage must."""
-    width, least_seeds = search.seed_words, search.least_seeds
+def _chain(search: Search, anchor_lists: pa.ListArray, least_seeds: int) -> list[list[tuple]]:
+    """For each document and source, the chains of their matches, if these hold at least so many seeds."""
+    width = search.seed_words
 
     def of_document(anchors: pa.ListArray) -> list[tuple]:
         seeds = defaultdict(list)
@@ -191,7 +197,7 @@ def _align(search: Search, texts: pa.Array, sources: pa.Array, chain_lists: pa.L
         *words.code_points(here + start, here + end - 1),
         *source_words.code_points(there + source_start, there + source_end - 1),
     ]
-    columns = [pa.array(column, pa.int64()) for column in (*places, end - start, edits)]
+    columns = [pa.array(column, pa.int64()) for column in (*places, end - start, edits, start)]
     return words.listed(owner, pa.StructArray.from_arrays(columns, _PASSAGES.value_type.names))
 
 

@@ -128,6 +128,31 @@ def test_edited_passages_are_cut_down_to_the_least_identity(spark):
     assert removed[1::2] == [len(copy) for copy in parts[1::2]] and not any(removed[::2])
 
 
+def test_an_edited_copy_is_cut_although_fragments_of_it_came_first(spark):
+    rng = random.Random(5)
+    halved, tiled, continued, common = (words(rng, 90) for _ in range(4))
+    cases = [(halved[:45], 0), (halved[45:], 0), (halved, 0), (substituted(rng, halved, [44]), 90)]
+    cases += [(tiled[at : at + 12], 0) for at in range(0, 84, 6)]
+    cases += [(tiled, 0), (substituted(rng, tiled, range(4, 86, 5)), 90)]
+    cases += [(continued[:60], 0), (continued[60:], 0), (continued, 60), (substituted(rng, continued, [60]), 90)]
+    cases += [(common[:45], 0), (common[45:], 0)] * 600
+    cases += [(common, 0), *((substituted(rng, common, [44]), 90) for _ in range(40))]
+
+    found = deduplicated(spark, rng, [own for own, _ in cases])
+
+    assert [row.n_removed_words for row in found] == [removed for _, removed in cases]
+    assert [(passage.source_id, passage.n_words, passage.n_edits) for passage in found[3].passages] == [(2, 90, 1)]
+
+
+def test_extending_many_pairs_at_once_gives_what_each_gives_alone():
+    rng = np.random.default_rng(6)
+    texts = rng.integers(2, 200, size=(500, 100))
+    changed = np.where(rng.random(texts.shape) < rng.random((500, 1)) ** 2, 1, texts)
+    sources = np.array([np.delete(row, rng.integers(60, size=rng.integers(4)))[:63] for row in changed])
+    used, edits, _ = chaining.extensions(texts[:, :63], sources)
+    assert list(zip(used, edits)) == [chaining._best_step(*pair)[::2] for pair in zip(texts[:, :63], sources)]
+
+
 def test_the_first_chain_is_the_best_of_all_chains():
     def gap_cost(one, other):
         return chaining._GAP_COST * (other.start - one.end + other.source_start - one.source_end)
