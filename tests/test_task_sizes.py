@@ -28,3 +28,10 @@ def test_a_merge_of_files_copies_the_stored_fact_in_small_tasks(spark, tmp_path,
     merged = JOBS["merge_files_into_hotel_fact"](spark, source, output)
     assert_same_rows(rows_of(merged), defined_rows(source, "merge_files_into_hotel_fact"))
     assert largest_fact_file(output) < 3 * TASK_ROWS
+
+
+def test_a_merge_of_releases_copies_the_stored_fact_in_small_tasks(spark, tmp_path, output):
+    source = write_tables(tmp_path / "input", stored_hotel=STORED + STORED[:10])
+    merged = JOBS["merge_hotel_releases"](spark, source, output)
+    assert_same_rows(rows_of(merged), defined_rows(source, "merge_hotel_releases"))
+    assert largest_fact_file(output) < 3 * TASK_ROWS
