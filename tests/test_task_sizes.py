@@ -35,3 +35,19 @@ def test_a_merge_of_releases_copies_the_stored_fact_in_small_tasks(spark, tmp_pa
     merged = JOBS["merge_hotel_releases"](spark, source, output)
     assert_same_rows(rows_of(merged), defined_rows(source, "merge_hotel_releases"))
     assert largest_fact_file(output) < 3 * TASK_ROWS
+
+
+def largest_task(rows) -> int:
+    return rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().agg(F.max("count")).first()[0]
+
+
+def test_an_update_of_the_star_copies_and_joins_both_facts_in_small_tasks(spark, tmp_path, output):
+    source = write_tables(
+        tmp_path / "input",
+        regions=[(key, "Norte", f"Region {key}", False, 0, None) for key in REGION_KEYS],
+        stored_hotel=STORED,
+        stored_international=[(202507, key, key, None, None, None, None) for key in REGION_KEYS],
+    )
+    updated = JOBS["update_star_from_files"](spark, source, output)
+    assert sorted(updated.select("region_key", "nights", "tourists").collect()) == [(key,) * 3 for key in REGION_KEYS]
+    assert largest_fact_file(output) < 3 * TASK_ROWS and largest_task(updated) < TASK_ROWS
