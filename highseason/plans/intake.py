@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from highseason.functions import cells, delimited, months
 from highseason.functions.columns import recode, sum_where
 from highseason.operators import exports
+from highseason.operators.skew import spread
 from highseason.session import cached
 from highseason.sources import downloads
 from highseason.sources.layouts import COMMON_HEADERS, HEADERS, HOTELS
@@ -221,7 +222,7 @@ def reconcile_provinces(spark: SparkSession, source: Source) -> DataFrame:
     rows = export.withColumn("province", cells.trim("province_label")).where("province IS DISTINCT FROM ''")
     is_part, value = F.isnotnull("province"), F.col("value")
     sums = (
-        exports.placed_rows(rows, labels, HOTELS)
+        spread(exports.placed_rows(rows, labels, HOTELS), key, export.count())
         .groupBy(*key)
         .agg(
             F.count_distinct("province").alias("provinces"),

@@ -51,3 +51,12 @@ def test_an_update_of_the_star_copies_and_joins_both_facts_in_small_tasks(spark,
     updated = JOBS["update_star_from_files"](spark, source, output)
     assert sorted(updated.select("region_key", "nights", "tourists").collect()) == [(key,) * 3 for key in REGION_KEYS]
     assert largest_fact_file(output) < 3 * TASK_ROWS and largest_task(updated) < TASK_ROWS
+
+
+def test_provinces_are_reconciled_in_small_tasks(spark, tmp_path):
+    labels = [("Norte", f"Region {key}", key) for key in REGION_KEYS]
+    export = [("Norte", label, part, "Viajero", None, "2025M07", "4") for _, label, _ in labels for part in (None, "A")]
+    source = write_tables(tmp_path, region_labels=labels, hotel_export=export)
+    sums = JOBS["reconcile_provinces"](spark, source)
+    assert_same_rows(rows_of(sums), defined_rows(source, "reconcile_provinces"))
+    assert largest_task(sums) < TASK_ROWS
