@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from highseason.functions import months
 from highseason.functions.ratios import per_tourist, percent, ratio
 from highseason.operators import panel
+from highseason.operators.skew import spread
 from highseason.sources.outputs import publish_table
 from highseason.sources.schemas import (
     CELL,
@@ -112,7 +113,7 @@ def find_repeated_fact_keys(spark: SparkSession, source: StarSource) -> DataFram
     star = Star.open(spark, source)
 
     def repeats(name: str, fact: DataFrame) -> DataFrame:
-        versions = fact.groupBy(*CELL, *_MEASURES[name]).count()
+        versions = spread(fact, REGION_MONTH, fact.count()).groupBy(*CELL, *_MEASURES[name]).count()
         keys = versions.groupBy(*CELL).agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))
         return keys.where("row_count > 1").select(F.lit(name).alias("fact_name"), "*")
 

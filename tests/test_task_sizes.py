@@ -60,3 +60,10 @@ def test_provinces_are_reconciled_in_small_tasks(spark, tmp_path):
     sums = JOBS["reconcile_provinces"](spark, source)
     assert_same_rows(rows_of(sums), defined_rows(source, "reconcile_provinces"))
     assert largest_task(sums) < TASK_ROWS
+
+
+def test_repeated_keys_are_found_in_small_tasks(spark, tmp_path):
+    source = write_tables(tmp_path, stored_hotel=STORED * 2)
+    repeated = JOBS["find_repeated_fact_keys"](spark, source)
+    assert_same_rows(rows_of(repeated), defined_rows(source, "find_repeated_fact_keys"))
+    assert largest_task(repeated) < TASK_ROWS
