@@ -95,6 +95,22 @@ def test_tokens_are_ordered_by_rarity_and_the_counts_are_not_copied_into_every_l
     assert "masks#" not in plan and plan.count("sort_array") == 1
 
 
+def test_lines_match_across_the_size_of_the_short_bitmap_and_their_words_are_not_written_out(spark, monkeypatch):
+    rng, columns, write = random.Random(4), [], staging._written
+    originals = [words(rng, size, 5) for size in range(60, 86)]
+    lines = [own for line in originals for own in (line, line[len(line) // 5 :], line[: -(len(line) // 5) - 1])]
+    rows = [(number, " \t\v\f\r"[number % 5].join(line)) for number, line in enumerate(lines)]
+
+    def noting(table, path):
+        columns.extend(table.columns)
+        return write(table, path)
+
+    monkeypatch.setattr(staging, "_written", noting)
+    found = deduplicate(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [row.n_removed for row in found] == [0, 1, 0] * len(originals)
+    assert "prefix" in columns and "hashes" not in columns
+
+
 def test_other_columns_pass_through(spark):
     assert passes_columns_through(deduplicate, documents(spark, ODD_ROWS), "n_lines", "removed_lines")
 
