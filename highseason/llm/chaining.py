@@ -5,6 +5,7 @@ The chaining is that of Abouelhoda and Ohlebusch (2005) with a cost for every wo
 
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -138,6 +139,11 @@ def nearby(min_words: int) -> int:
     return min_words + _DROP // (_EDIT_COST - 1) + LAST_RUN
 
 
+def most_edits(words: np.ndarray) -> np.ndarray:
+    """A bound of the edits in an extension by so many words."""
+    return words // _EDIT_COST
+
+
 def extensions(texts: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each row of two tables of words, how many leading words align best, their edits, and whether more may."""
     rows, reach = np.arange(len(texts)), texts.shape[1]
@@ -169,6 +175,8 @@ def _best_steps(texts: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.
         used[going[gains]], edits[going[gains]], best[going[gains]] = length, least[gains], score[gains]
         if not (stays := score >= best[going] - _DROP).all():
             going, sources, rows = going[stays], sources.compress(stays, axis=1), rows.compress(stays, axis=1)
+        if not len(going):
+            break
     return used, edits, np.bincount(going, minlength=len(texts)) > 0
 
 
@@ -201,12 +209,25 @@ def _extension(text: np.ndarray, source: np.ndarray) -> tuple[int, int, int]:
     used = source_used = edits = 0
     while True:
         ahead, source_ahead = text[used:][:_REACH], source[source_used:][:_REACH]
-        step = (equal, equal, 0) if (equal := _equal_start(ahead, source_ahead)) else _best_step(ahead, source_ahead)
+        step = _next_step(ahead.tobytes(), source_ahead.tobytes(), text.dtype)
         if not step[0]:
             return used, source_used, edits
         used, source_used, edits = used + step[0], source_used + step[1], edits + step[2]
 
 
+@lru_cache(maxsize=1024)
+def _next_step(words: bytes, source_words: bytes, kind: np.dtype) -> tuple[int, int, int]:
+    """A text that repeats itself asks for the same steps over and over."""
+    text, source = np.frombuffer(words, kind), np.frombuffer(source_words, kind)
+    equal = _equal_start(text, source)
+    return _best_step(text, source) if not equal and _share_a_run(text, source) else (equal, equal, 0)
+
+
+def _share_a_run(text: np.ndarray, source: np.ndarray) -> bool:
+    runs, source_runs = (zip(*(words[at:] for at in range(LAST_RUN))) for words in (text.tolist(), source.tolist()))
+    return not set(runs).isdisjoint(source_runs)
+
+
 def _best_step(text: np.ndarray, source: np.ndarray) -> tuple[int, int, int]:
     best, step = 0, (0, 0, 0)
     for used, row in enumerate(_distance_rows(text, source)):
@@ -221,7 +242,7 @@ def _best_step(text: np.ndarray, source: np.ndarray) -> tuple[int, int, int]:
 
 def _equal_start(text: np.ndarray, source: np.ndarray) -> int:
     length = min(len(text), len(source))
-    differing = np.flatnonzero(text[:length] != source[:length])
+    (differing,) = (text[:length] != source[:length]).nonzero()
     return int(differing[0]) if len(differing) else length
 
 

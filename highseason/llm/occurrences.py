@@ -1,8 +1,9 @@
 """Finding the seeds that occur more than once, where every word of a corpus starts one and most are unique.
 
-Seeds are shuffled as packed records, a slice of their hashes at a time, and only the repeated ones become rows.
-Of a seed's occurrences in one chunk of texts only the first, the leader, goes to the seed's bucket. Its followers
-are spread over all buckets and get their answer in a join, so that a hot seed burdens no single task.
+Seeds are shuffled as packed records, a slice of their hashes at a time. Of a seed's occurrences in one chunk of
+texts only the first, the leader, goes to the seed's bucket. Its followers are spread over all buckets, so that a
+hot seed burdens no single task. The repeated seeds of a chunk then meet again in its home, where the followers take
+their leader's answer and neighbouring seeds become one row.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,22 +11,30 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from highseason.llm.rows import KEY, by_hash
-from highseason.llm.words import chunks
-from highseason.sources.staging import Stage, workspace
+from highseason.llm.rows import KEY
+from highseason.llm.words import as_bytes, chunks, offsets_of, owners_of
+from highseason.sources.staging import Stage
 
-_SLICES, _TEXT_BYTES_A_BUCKET = 4, 8 << 20
-_PLACE = [*KEY, "at"]
+SOURCE = ["source_doc", "source_variant"]
+MATCH_SEEDS = 32
+
+_SLICES, _TEXT_BYTES_A_BUCKET = 2, 8 << 20
+_PLACE, _FIRST = [*KEY, "at"], [*SOURCE, "source_at"]
 _RECORD = np.dtype([("seed", "i8"), ("doc", "i8"), ("variant", "i4"), ("role", "i1"), ("at", "i4")])
+_ANSWER = np.dtype([*_RECORD.descr, ("source_at", "i4"), ("source_doc", "i8"), ("source_variant", "i4")])
 _ALONE, _LEADER, _FOLLOWER = range(3)
-_REPEATED = "doc long, variant int, at int, first struct<doc: long, variant: int, at: int>, seed long, follows boolean"
+_MATCHES = "doc long, variant int, origin int, source_doc long, source_variant int, source_at int, seeds long"
 
 
 def with_first_occurrence(texts: DataFrame, seeds_of: Callable[..., pa.ListArray], stage: Stage) -> DataFrame:
-    """Each occurrence of a seed that has several, as its key and place `at`, with the `first` of them.
+    """For each document, how many of its seeds occur several times (`n_shared`), and their `matches`.
+
+    Bit n of a match's `seeds` says that the seed at word `origin` + n first occurs at word `source_at` + n of
+    the source, which may be the same place. `source_at` is a multiple of `MATCH_SEEDS`.
 
     `seeds_of` is given the columns of `texts` that follow the key, and lists each row's `seed` and `at`.
     """
@@ -33,14 +42,21 @@ def with_first_occurrence(texts: DataFrame, seeds_of: Callable[..., pa.ListArray
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(size // _TEXT_BYTES_A_BUCKET, 4 * spark.sparkContext.defaultParallelism)
     for part in range(_SLICES):
-        dealt = texts.mapInArrow(partial(_dealt, seeds_of, part, buckets), "bucket long, records binary")
-        with workspace(spark) as briefly:
-            repeated = briefly(dealt.groupBy("bucket").applyInArrow(_repeated, _REPEATED))
-            answered = repeated.where("NOT follows")
-            answers = answered.where("seed IS NOT NULL").select("seed", "first")
-            followers = repeated.where("follows").drop("first").join(by_hash(answers), "seed")
-            parts.append(stage(answered.unionByName(followers).select(*_PLACE, "first")))
-    return reduce(DataFrame.union, parts)
+        dealt = texts.mapInArrow(partial(_dealt, seeds_of, part, buckets), "bucket long, records binary, home long")
+        answered = dealt.groupBy("bucket").applyInArrow(_answered, "home long, records binary")
+        parts.append(stage(answered.groupBy("home").applyInArrow(_matches, _MATCHES)))
+    slices = reduce(DataFrame.union, parts).repartition(*KEY)
+    matches = slices.groupBy(*KEY, "origin", *_FIRST).agg(F.bit_or("seeds").alias("seeds"))
+    listed = F.collect_list(F.struct("origin", *_FIRST, "seeds"))
+    return matches.groupBy(KEY).agg(F.sum(F.bit_count("seeds")).alias("n_shared"), listed.alias("matches"))
+
+
+def shared_places(match_lists: pa.ListArray, first: np.ndarray) -> np.ndarray:
+    """In ascending order, the words at which the matches have a seed, if each text's words count from its `first`."""
+    matches = match_lists.flatten()
+    bits = np.unpackbits(matches.field("seeds").to_numpy().astype("<u4").view(np.uint8), bitorder="little")
+    match, bit = np.divmod(np.flatnonzero(bits.view(bool)), MATCH_SEEDS)
+    return np.sort((first[owners_of(match_lists)] + matches.field("origin").to_numpy())[match] + bit)
 
 
 def _dealt(seeds_of: Callable, part: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,39 +65,72 @@ def _dealt(seeds_of: Callable, part: int, buckets: int, batches: Iterator[pa.Rec
             doc, variant, *columns = (column[rows] for column in batch.columns)
             lists = seeds_of(*columns)
             seed, at = (column.to_numpy() for column in lists.flatten().flatten())
-            chosen = np.flatnonzero(seed % _SLICES == part)
-            owner, records = lists.value_parent_indices().to_numpy()[chosen], np.zeros(len(chosen), _RECORD)
+            chosen = np.flatnonzero(seed.astype(np.uint8) % _SLICES == part)
+            owner, records = owners_of(lists)[chosen], np.zeros(len(chosen), _RECORD)
             records["seed"], records["at"] = seed[chosen], at[chosen]
             records["doc"], records["variant"] = doc.to_numpy()[owner], variant.to_numpy()[owner]
             repeats, firsts = _repeats(records)
             records["role"][repeats] = np.where(repeats == firsts, _LEADER, _FOLLOWER)
             spread = np.where(records["role"] == _FOLLOWER, np.arange(len(records)), 0)
-            bucket = (records["seed"] // _SLICES + spread) % buckets
-            order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-            starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-            packed = pa.array([own.tobytes() for own in np.split(records.take(order), starts)[1:]], pa.binary())
-            yield pa.record_batch({"bucket": bucket[order[starts]], "records": packed})
-
-
-def _repeated(bucket: pa.Table) -> pa.Table:
-    """The rows of a bucket's repeated seeds. `seed` is kept for followers, and once for the answer they need."""
-    records = np.frombuffer(b"".join(bucket["records"].to_pylist()), _RECORD)
-    follows = records["role"] == _FOLLOWER
-    others, first = np.flatnonzero(~follows), np.where(records["role"] == _ALONE, -1, np.arange(len(records)))
+            bucket, packed = _packed(records, ((records["seed"] >> 8) + spread) % buckets)
+            home = hash((doc[0].as_py(), variant[0].as_py(), rows.start)) % buckets
+            yield pa.record_batch({"bucket": bucket, "records": packed, "home": np.full_like(bucket, home)})
+
+
+def _answered(bucket: pa.Table) -> pa.Table:
+    """A bucket's repeated seeds by their home, with the first occurrence of all but the followers."""
+    records = _unpacked(bucket, _RECORD)
+    home = np.repeat(bucket["home"].to_numpy(), pc.binary_length(bucket["records"]).to_numpy() // _RECORD.itemsize)
+    others = np.flatnonzero(records["role"] != _FOLLOWER)
+    first = np.where(records["role"] == _ALONE, -1, np.arange(len(records)))
     repeats, firsts = _repeats(records.take(others))
     first[others[repeats]] = others[firsts]
-    keeps_seed, stays = follows.copy(), first >= 0
-    keeps_seed[first[records["role"] == _LEADER]] = True
-    columns = {name: records[name][stays] for name in _PLACE}
-    columns["first"] = pa.StructArray.from_arrays([records[name][first[stays]] for name in _PLACE], _PLACE)
-    columns["seed"] = pa.array(records["seed"][stays], mask=~keeps_seed[stays])
-    return pa.table(columns | {"follows": follows[stays]})
+    staying = np.flatnonzero(first >= 0)
+    own, earliest, answers = records.take(staying), records.take(first[staying]), np.empty(len(staying), _ANSWER)
+    for name, source_name in zip(_PLACE, _FIRST):
+        answers[name], answers[source_name] = own[name], earliest[name]
+    # Only leaders and followers still need their hash, and zeros compress.
+    answers["role"], answers["seed"] = own["role"], own["seed"] * (own["role"] != _ALONE)
+    return pa.table(_packed(answers, home[staying]), ["home", "records"])
+
+
+def _matches(home: pa.Table) -> pa.Table:
+    records = _unpacked(home, _ANSWER)
+    leaders, followers = (np.flatnonzero(records["role"] == role) for role in (_LEADER, _FOLLOWER))
+    answer, seed = np.arange(len(records)), records["seed"]
+    answer[followers] = leaders[pc.index_in(seed[followers], pa.array(seed[leaders])).to_numpy()]
+    first = {name: records[name][answer] for name in _FIRST}
+    bit = first["source_at"] % MATCH_SEEDS
+    first["source_at"] -= bit
+    match = {name: records[name] for name in KEY} | {"origin": records["at"] - bit} | first
+    grouped = pa.table(match | {"bit": bit}).group_by(list(match), use_threads=False).aggregate([("bit", "list")])
+    bits = grouped["bit_list"].combine_chunks()
+    starts = offsets_of(bits.value_lengths().to_numpy())[:-1]
+    seeds = np.bitwise_or.reduceat(np.int64(1) << bits.flatten().to_numpy(), starts)
+    return grouped.select(list(match)).append_column("seeds", pa.array(seeds))
+
+
+def _packed(records: np.ndarray, bucket: np.ndarray) -> list:
+    """The buckets that get records, and the bytes of each one's records."""
+    sizes = np.bincount(bucket)
+    order = np.argsort(bucket.astype(np.min_scalar_type(len(sizes))), kind="stable")
+    return [np.flatnonzero(sizes), as_bytes(records.take(order), sizes[sizes > 0])]
+
+
+def _unpacked(rows: pa.Table, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["records"].to_pylist()), kind)
 
 
 def _repeats(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of the records whose seed is there several times, and of the earliest with that seed."""
     codes = pa.array(records["seed"]).dictionary_encode().indices.to_numpy()
-    repeats = np.flatnonzero(np.bincount(codes)[codes] > 1)
-    repeats = repeats[np.lexsort([*(records[name][repeats] for name in reversed(_PLACE)), codes[repeats]])]
-    is_first = np.diff(codes[repeats], prepend=-1) != 0
-    return repeats, repeats[is_first][np.cumsum(is_first) - 1]
+    counts = np.bincount(codes)
+    repeats = earliest = np.flatnonzero(counts[codes] > 1)
+    for name in _PLACE:
+        values, code = records[name][earliest], codes[earliest]
+        least = np.full(len(counts), np.iinfo(values.dtype).max, values.dtype)
+        np.minimum.at(least, code, values)
+        earliest = earliest[values == least[code]]
+    first = np.empty_like(counts)
+    first[codes[earliest]] = earliest
+    return repeats, first[codes[repeats]]

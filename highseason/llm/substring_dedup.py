@@ -13,7 +13,8 @@ import math
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from highseason.llm.chaining import Match, chains, condensed, passages
-from highseason.llm.occurrences import with_first_occurrence
+from highseason.llm.occurrences import MATCH_SEEDS, SOURCE, shared_places, with_first_occurrence
 from highseason.llm.rows import KEY, by_hash, document_key, id_of, keyed_texts, packed, unpacked
 from highseason.llm.surroundings import further_anchors
-from highseason.llm.words import WORD, Words, in_chunks, offsets_of, window_hashes
+from highseason.llm.words import WORD, Words, as_bytes, in_chunks, owners_of, window_hashes
 from highseason.sources.staging import Stage, staged, workspace
 
 
@@ -38,7 +39,8 @@ _PER_SOURCE = pa.list_(pa.struct([("source_doc", pa.int64()), ("source_variant",
 _REPORTED = ["start", "end", "source_start", "source_end", "n_words", "n_edits"]
 _PASSAGES = pa.list_(_integers(*_REPORTED, "at"))
 _REMAINDER = pa.struct([("text", pa.string()), *_integers("n_words", "n_removed_words")])
-_SOURCE = ["source_doc", "source_variant"]
+# A text is shuffled once for each of its sources, so only a slice of the texts is aligned at a time.
+_SLICES = 2
 
 
 @dataclass(frozen=True)
@@ -92,29 +94,37 @@ def remove_repeated_passages(docs: DataFrame, search: Search = Search()) -> Data
     def aligned(anchors: DataFrame, least_seeds: int, wording: DataFrame, stage: Stage) -> DataFrame:
         chained = computed(partial(_chain, least_seeds=least_seeds), _PER_SOURCE, "anchors")
         per_document = anchors.groupBy(KEY).agg(F.collect_list("anchor").alias("anchors"))
-        pairs = stage(per_document.select(*KEY, F.inline(chained)))
-        both = by_hash(pairs).join(wording, KEY).join(wording.toDF(*_SOURCE, "source_text"), _SOURCE)
-        return both.select(*KEY, "source_doc", F.inline(computed(_align, _PASSAGES, "text", "source_text", "chains")))
+        found = computed(_align, _PASSAGES, "text", "source_text", "chains")
+        with workspace(docs.sparkSession) as briefly:
+            pairs, parts = briefly(per_document.select(*KEY, F.inline(chained))), []
+            wanted = by_hash(pairs.select(SOURCE).distinct())
+            sources = briefly(wording.toDF(*SOURCE, "source_text").join(wanted, SOURCE, "semi"))
+            for part in range(_SLICES):
+                own = pairs.where(F.pmod("variant", F.lit(_SLICES)) == part)
+                both = by_hash(own).join(wording, KEY).join(sources, SOURCE)
+                parts.append(stage(both.select(*KEY, "source_doc", F.inline(found))))
+        return reduce(DataFrame.union, parts)
 
     with workspace(docs.sparkSession) as stage:
-        short = with_first_occurrence(texts, partial(_short_seeds, search), stage)
-        shared = short.groupBy(KEY).agg(F.sort_array(F.collect_set("at")).alias("shared"))
-        shared = shared.where(F.size("shared") >= search.least_seeds)
-        involved = stage(texts.dropDuplicates(KEY).join(shared, KEY).join(_copies(texts, stage), KEY, "left"))
+        with workspace(docs.sparkSession) as briefly:
+            short = with_first_occurrence(texts, partial(_short_seeds, search), briefly)
+            shared = short.where(F.col("n_shared") >= search.least_seeds)
+            involved = stage(texts.dropDuplicates(KEY).join(shared, KEY).join(_copies(texts, briefly), KEY, "left"))
         # Long seeds are not needed for a copy, which matches as a whole, nor where too few short ones lie together.
-        open_to_doubt = involved.where(F.isnull("original") & _has_dense_run(search)).select(*KEY, "text", "shared")
+        is_dense = computed(_has_dense_run, pa.bool_(), "matches")
+        open_to_doubt = involved.where(F.isnull("original") & is_dense).select(*KEY, "text", "matches")
         with workspace(docs.sparkSession) as briefly:
             long = with_first_occurrence(briefly(open_to_doubt), partial(_long_seeds, search), stage)
 
         whole_text = F.array("original", "variant", F.lit(0), F.regexp_count("text", F.lit(WORD)), F.lit(0))
-        anchors = _anchors(short, search.seed_words).union(_anchors(long, search.min_words))
+        anchors = _anchors(involved, search.seed_words).union(_anchors(long, search.min_words))
         anchors = anchors.union(involved.where(F.isnotnull("original")).select(*KEY, whole_text))
         wording = involved.select(*KEY, "text")
-        with_first = stage(aligned(anchors, search.least_seeds, wording, stage))
+        with_first = aligned(anchors, search.least_seeds, wording, stage)
 
         cuts = with_first.groupBy(KEY).agg(F.collect_list(F.array("at", F.col("at") + F.col("n_words"))).alias("cuts"))
         originals = involved.where(F.isnull("original")).join(by_hash(cuts), KEY, "left")
-        with_others = aligned(further_anchors(search, short, originals, stage), 1, wording, stage)
+        with_others = aligned(further_anchors(search, originals, stage), 1, wording, stage)
         passage = F.struct(*_REPORTED, id_of(F.col("source_doc")).alias("source_id"))
         per_document = with_first.union(with_others).groupBy(KEY)
         found = staged(per_document.agg(F.sort_array(F.collect_set(passage)).alias("found")))
@@ -132,33 +142,39 @@ def _copies(texts: DataFrame, stage: Stage) -> DataFrame:
     return hashed.join(stage(firsts), text).where("doc > original").select(*KEY, "original")
 
 
-def _has_dense_run(search: Search) -> Column:
-    """Whether the `shared` seeds are somewhere as close together as those of a verbatim passage must be."""
+def _dense_starts(search: Search, places: np.ndarray) -> np.ndarray:
+    """Where a run of `min_words` words begins in which every short seed is at one of the ascending `places`."""
     steps = search.min_words - search.seed_words
-    return F.expr(f"size(filter(shared, (at, n) -> get(shared, n + {steps}) - at = {steps})) > 0")
+    starts = places[: len(places[steps:])]
+    return starts[places[steps:] - starts == steps]
+
 
+def _has_dense_run(search: Search, matches: pa.ListArray) -> np.ndarray:
+    """Whether the shared seeds are somewhere as close together as those of a verbatim passage must be."""
+    far_apart = np.arange(len(matches)) << 32
+    return np.bincount(_dense_starts(search, shared_places(matches, far_apart)) >> 32, minlength=len(matches)) > 0
 
-def _anchors(matches: DataFrame, width: int) -> DataFrame:
-    """Matches with other documents as (source key, start, end, shift). Seeds that overlap are partly merged here."""
-    shift, stretch = (F.col("first.at") - F.col("at")).alias("shift"), F.floor(F.col("at") / width)
-    foreign = matches.where("doc != first.doc OR variant != first.variant")
-    runs = foreign.groupBy(*KEY, *(F.col("first")[key].alias(name) for key, name in zip(KEY, _SOURCE)), shift, stretch)
-    runs = runs.agg(F.min("at").alias("start"), (F.max("at") + width).alias("end"))
-    return runs.select(*KEY, F.array(*_SOURCE, "start", "end", "shift").alias("anchor"))
+
+def _anchors(shared: DataFrame, width: int) -> DataFrame:
+    """Each unbroken run of seeds in the `matches` with other documents, as (source key, start, end, shift)."""
+    foreign = shared.select(*KEY, F.inline("matches")).where("doc != source_doc OR variant != source_variant")
+    bits = foreign.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(MATCH_SEEDS - 1))))
+    runs = bits.where("getbit(seeds & ~(seeds << 1), bit) = 1")
+    start, n_seeds = F.expr("origin + bit"), F.expr("bit_count((seeds >> bit) & ~((seeds >> bit) + 1))")
+    anchor = F.array(*SOURCE, start, start + n_seeds + width - 1, F.expr("source_at - origin"))
+    return runs.select(*KEY, anchor.alias("anchor"))
 
 
 def _short_seeds(search: Search, texts: pa.Array) -> pa.ListArray:
-    words = Words(texts, lower=True)
-    return _seed_lists(words, window_hashes(words.hashes(), search.seed_words), words.window_starts(search.seed_words))
+    words, width = Words(texts, lower=True), search.seed_words
+    return _seed_lists(words, window_hashes(words.fingerprints(), width), words.window_starts(width))
 
 
-def _long_seeds(search: Search, texts: pa.Array, shared: pa.ListArray) -> pa.ListArray:
-    """The runs of `min_words` words in which every short seed is at one of the `shared` places."""
+def _long_seeds(search: Search, texts: pa.Array, matches: pa.ListArray) -> pa.ListArray:
+    """The runs of `min_words` words in which every short seed is shared."""
     words = Words(texts, lower=True)
-    places = np.repeat(words.first[:-1], shared.value_lengths().to_numpy()) + shared.flatten().to_numpy()
-    steps = search.min_words - search.seed_words
-    starts = places[: len(places[steps:])]
-    return _seed_lists(words, window_hashes(words.hashes(), search.min_words), starts[places[steps:] - starts == steps])
+    starts = _dense_starts(search, shared_places(matches, words.first))
+    return _seed_lists(words, window_hashes(words.fingerprints(), search.min_words), starts)
 
 
 def _seed_lists(words: Words, runs: np.ndarray, starts: np.ndarray) -> pa.ListArray:
@@ -169,30 +185,32 @@ def _seed_lists(words: Words, runs: np.ndarray, starts: np.ndarray) -> pa.ListAr
 
 def _chain(search: Search, anchor_lists: pa.ListArray, least_seeds: int) -> list[list[tuple]]:
     """For each document and source, the chains of their matches, if these hold at least so many seeds."""
-    width = search.seed_words
+    anchors, owner = anchor_lists.flatten().flatten().to_numpy().reshape(-1, 5), owners_of(anchor_lists)
+    pair = as_bytes(np.c_[owner, anchors[:, :2]], np.ones_like(owner)).dictionary_encode().indices.to_numpy()
+    enough = np.bincount(pair, anchors[:, 3] - anchors[:, 2] - search.seed_words + 1)[pair] >= least_seeds
 
-    def of_document(anchors: pa.ListArray) -> list[tuple]:
+    def of_document(own: np.ndarray) -> list[tuple]:
         seeds = defaultdict(list)
-        for doc, variant, start, end, shift in anchors.flatten().to_numpy().reshape(-1, 5).tolist():
+        for doc, variant, start, end, shift in own.tolist():
             seeds[doc, variant].append(Match(start, end, start + shift, end + shift))
-        return [
-            (*source, list(chains(condensed(own, search.min_words))))
-            for source, own in seeds.items()
-            if sum(anchor.length - width + 1 for anchor in own) >= least_seeds
-        ]
+        return [(*source, list(chains(condensed(runs, search.min_words)))) for source, runs in seeds.items()]
 
-    return [of_document(anchors.values) for anchors in anchor_lists]
+    later_documents = np.searchsorted(owner[enough], np.arange(1, len(anchor_lists)))
+    return [of_document(own) for own in np.split(anchors[enough], later_documents)]
 
 
 def _align(search: Search, texts: pa.Array, sources: pa.Array, chain_lists: pa.ListArray) -> pa.ListArray:
-    words, source_words = Words(texts, lower=True), Words(sources, lower=True)
-    sides = (np.split(side.hashes(), side.first[1:-1]) for side in (words, source_words))
-    found = []
-    for owner, (text, source, own) in enumerate(zip(*sides, chain_lists.to_pylist())):
-        own = [[Match(*anchor) for anchor in chain] for chain in own]
+    distinct = sources.dictionary_encode()
+    words, source_words = Words(texts, lower=True), Words(distinct.dictionary, lower=True)
+    hashes, source_hashes = (np.split(side.fingerprints(), side.first[1:-1]) for side in (words, source_words))
+    found, source_of = [], distinct.indices.to_numpy()
+    anchors = map(Match._make, chain_lists.flatten().flatten().flatten().to_numpy().reshape(-1, 5).tolist())
+    all_chains = (list(islice(anchors, length)) for length in chain_lists.flatten().value_lengths().to_numpy())
+    for owner, n_chains in enumerate(chain_lists.value_lengths().to_numpy()):
+        text, source, own = hashes[owner], source_hashes[source_of[owner]], list(islice(all_chains, n_chains))
         found += [(owner, *passage) for passage in passages(text, source, own, search.min_words, search.min_identity)]
     owner, start, end, source_start, source_end, edits = np.array(found, np.int64).reshape(-1, 6).T
-    here, there = words.first[owner], source_words.first[owner]
+    here, there = words.first[owner], source_words.first[source_of[owner]]
     places = [
         *words.code_points(here + start, here + end - 1),
         *source_words.code_points(there + source_start, there + source_end - 1),

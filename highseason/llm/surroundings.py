@@ -1,139 +1,198 @@
 """Comparing the words around a seed with those around all its earlier occurrences, without joining whole texts.
 
 Seeds whose first occurrences lie side by side form a hub. A document that has some of them in the same
-arrangement is a member of that hub, with the words around them. Members are compared block against block
-inside a task, so only the pairs that would cut more words become rows.
+arrangement is a member of that hub, with the words around them. A passage begins and ends with a short run of
+equal words, so inside a task an index of such runs tells which members can share one. Only those are aligned, and
+only the pairs that would cut more words become rows.
 """
 
 from collections.abc import Iterator
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from highseason.llm.chaining import LAST_RUN, extensions, nearby
-from highseason.llm.rows import KEY, by_hash
-from highseason.llm.words import Words, covered_by, in_chunks, offsets_of, window_hashes
+from highseason.llm.chaining import LAST_RUN, extensions, most_edits, nearby
+from highseason.llm.occurrences import MATCH_SEEDS, SOURCE, shared_places
+from highseason.llm.rows import KEY
+from highseason.llm.words import Words, as_bytes, chunks, covered_by, in_chunks, offsets_of, owners_of, scrambled
 from highseason.sources.staging import Stage
 
-_HUB_SEEDS, _BLOCK = 32, 512
-# Up to so many pairs of two blocks are aligned unscreened, and so many are aligned at once.
-_FEW_PAIRS, _BATCH = 128, 32768
+# Members are shuffled a slice of the hubs at a time, and a task compares about so many with so many.
+_SLICES, _BLOCK = 4, 8192
+# About so many entries of the index are listed at once, and so many pairs are aligned at once.
+_LISTED, _BATCH = 1 << 19, 32768
 
-# Bit n of `seeds` says that the hub's seed n is at word `origin` + n. `words` are short hashes, 0 beyond the text.
-_PLACE = [("hub", pa.int64()), ("origin", pa.int32()), ("seeds", pa.int64())]
-_MEMBERS = pa.list_(pa.struct([*_PLACE, ("words", pa.binary()), ("uncut", pa.binary()), ("is_open", pa.bool_())]))
-_MATCHES = pa.list_(pa.struct([("doc", pa.int64()), ("variant", pa.int32()), ("anchor", pa.list_(pa.int64()))]))
+_PLACES = pa.list_(pa.struct({"hub": pa.int64(), "origin": pa.int32(), "seeds": pa.int64(), "is_open": pa.bool_()}))
+# `words` are short hashes, 0 beyond the text. A member is open if it has an uncut word.
+_DIGEST = pa.struct({"words": pa.binary(), "uncut": pa.binary(), "places": _PLACES})
+_MEMBERS = "doc long, variant int, hub long, origin int, seeds long, is_open boolean, words binary, uncut binary"
+_ANCHORS = "doc long, variant int, anchor array<long>"
 
 
-def further_anchors(search, matches: DataFrame, texts: DataFrame, stage: Stage) -> DataFrame:
+def further_anchors(search, texts: DataFrame, stage: Stage) -> DataFrame:
     """An `anchor` (source key, start, end, shift) wherever an earlier document has a passage with uncut words.
 
     Args:
         search: What counts as a passage (`substring_dedup.Search`).
-        matches: Each place `at` of a shared seed, with the seed's `first` occurrence.
-        texts: Each `text` with its `shared` places, and the `cuts` so far as first word and end.
+        texts: Each `text` with the `matches` of its shared seeds, and the `cuts` so far as first word and end.
     """
-    bit = F.col("first.at") % _HUB_SEEDS
-    hub = F.xxhash64("first.doc", "first.variant", F.col("first.at") - bit).alias("hub")
-    places = matches.groupBy(*KEY, hub, (F.col("at") - bit).alias("origin"))
-    places = places.agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("seeds"))
-    places = places.groupBy(KEY).agg(F.collect_list(F.struct("hub", "origin", "seeds")).alias("places"))
-    around = in_chunks(lambda *values: _members(search, *values), _MEMBERS)("text", "shared", "cuts", "places")
-    members = stage(texts.join(by_hash(places), KEY).select(*KEY, F.inline(around)))
-
-    has_pair = F.max(F.when(F.col("is_open"), F.struct(*KEY))) > F.min(F.struct(*KEY))
-    hubs = members.groupBy("hub").agg(has_pair.alias("has_pair"), F.ceil(F.count("*") / _BLOCK).alias("blocks"))
-    members = members.join(by_hash(stage(hubs.where("has_pair").drop("has_pair"))), "hub")
-    earliest = members.groupBy("hub", "blocks", "seeds", "words").agg(F.min(F.struct(*KEY, "origin")).alias("first"))
-
-    def in_blocks(rows: DataFrame, name: str, *more: str) -> DataFrame:
-        block = F.pmod(F.xxhash64(*KEY, "origin"), F.col("blocks")).alias("block")
-        listed = F.sort_array(F.collect_list(F.struct(*KEY, "origin", "seeds", "words", *more)))
-        return rows.groupBy("hub", "blocks", block).agg(listed.alias(name))
-
-    # A large hub is split into lanes, each with some of its open members and all its sources.
-    lanes = F.ceil(F.sqrt("blocks"))
-    own = in_blocks(members.where("is_open"), "own", "uncut")
-    own = own.select("hub", "own", (F.col("block") % lanes).alias("lane"))
-    sources = in_blocks(earliest.select("*", "first.*"), "sources")
-    sources = sources.select("hub", "sources", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"))
-    compared = in_chunks(lambda *blocks: _compare(search, *blocks), _MATCHES, size=16 * _BLOCK)("own", "sources")
-    return own.join(sources.hint("merge"), ["hub", "lane"]).select(F.inline(compared))
-
-
-def _members(search, texts: pa.Array, shared: pa.ListArray, cuts: pa.ListArray, places: pa.ListArray) -> pa.ListArray:
-    """The places with the words around them, where shared seeds lie as close together as those of a passage."""
-    words, reach = Words(texts, lower=True), nearby(search.min_words)
-    hashes = (words.hashes() % 65534 + 2).astype(np.uint16)
-
-    def owners(lists: pa.ListArray) -> np.ndarray:
-        return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
-
-    starts, ends = cuts.flatten().flatten().to_numpy().reshape(-1, 2).T + words.first[owners(cuts)]
+    digest = in_chunks(lambda *values: _digests(search, *values), _DIGEST)("text", "matches", "cuts")
+    digests = stage(texts.select(*KEY, digest.alias("digest")).select(*KEY, "digest.*"))
+    places = digests.select(F.inline("places"))
+    sizes = places.groupBy("hub").agg(
+        F.ceil(F.count_if("is_open") / _BLOCK).alias("own_blocks"), F.ceil(F.count("*") / _BLOCK).alias("blocks")
+    )
+    large = stage(sizes.where("blocks > 1"))
+    buckets = max(2 * places.count() // (_SLICES * _BLOCK), texts.sparkSession.sparkContext.defaultParallelism)
+    parts = []
+    for part in range(_SLICES):
+        members = _in_tiles(digests.mapInArrow(partial(_members, search, part), _MEMBERS), large, buckets)
+        parts.append(stage(members.groupBy("bucket").applyInArrow(lambda rows: _compare(search, rows), _ANCHORS)))
+    return reduce(DataFrame.union, parts)
+
+
+def _context(search) -> int:
+    """How many words a member has."""
+    return 2 * nearby(search.min_words) + MATCH_SEEDS + search.seed_words - 1
+
+
+def _digests(search, texts: pa.Array, match_lists: pa.ListArray, cuts: pa.ListArray) -> pa.StructArray:
+    """Each text's words, and its places where shared seeds lie as close together as those of a passage."""
+    words, owner, matches = Words(texts, lower=True), owners_of(match_lists), match_lists.flatten()
+    hashes = (words.fingerprints() % 65534 + 2).astype(np.uint16)
+    starts, ends = cuts.flatten().flatten().to_numpy().reshape(-1, 2).T + words.first[owners_of(cuts)]
     is_uncut = ~covered_by(starts, ends, len(hashes))
-    seeds_at = words.first[owners(shared)] + shared.flatten().to_numpy()
-    owner, places = owners(places), places.flatten()
-    origin, first, end = words.first[owner] + places.field("origin").to_numpy(), *words.first[[owner, owner + 1]]
-    span = int(2 * search.min_words * (2 - search.min_identity))
-    low, high = np.searchsorted(seeds_at, np.clip([origin - span, origin + _HUB_SEEDS + span], first, end))
-    dense = high - low >= search.least_seeds
-
-    steps = np.arange(-reach, _HUB_SEEDS + search.seed_words + reach - 1, dtype=np.int32)
-    at = origin[dense, None].astype(np.int32) + steps
-    inside = (at >= first[dense, None]) & (at < end[dense, None])
-    uncut = is_uncut.take(at, mode="clip") & inside
-    tables = hashes.take(at, mode="clip") * inside, np.packbits(uncut, axis=1)
-    columns = [*places.filter(dense).flatten(), *(pa.array(map(bytes, rows), pa.binary()) for rows in tables)]
-    members = pa.StructArray.from_arrays([*columns, uncut.any(axis=1)], _MEMBERS.value_type.names)
-    return words.listed(owner[dense], members)
-
-
-class _Blocks:
-    """Lists of members as flat arrays. `first` says where each list begins."""
-
-    def __init__(self, blocks: pa.ListArray):
-        self._members = blocks.flatten()
-        self.first = offsets_of(blocks.value_lengths().to_numpy())
-        numbers = (self._members.field(name).to_numpy() for name in (*KEY, "origin", "seeds"))
-        self.doc, self.variant, self.origin, self.seeds = numbers
-
-    def table(self, name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(self._members.field(name).to_pylist()), kind).reshape(len(self.doc), -1)
 
+    origin, first, end = words.first[owner] + matches.field("origin").to_numpy(), *words.first[[owner, owner + 1]]
+    span, seeds_at = int(2 * search.min_words * (2 - search.min_identity)), shared_places(match_lists, words.first)
+    low, high = np.searchsorted(seeds_at, np.clip([origin - span, origin + MATCH_SEEDS + span], first, end))
+    dense, start = high - low >= search.least_seeds, origin - nearby(search.min_words)
+    uncut_before, uncut_after = offsets_of(is_uncut)[np.clip([start, start + _context(search)], first, end)]
+
+    hub = np.zeros(len(owner), np.uint64)
+    for name in (*SOURCE, "source_at"):
+        hub = scrambled(hub + matches.field(name).to_numpy().astype(np.uint64))
+    columns = [hub.view(np.int64), matches.field("origin"), matches.field("seeds"), uncut_after > uncut_before]
+    places = words.listed(owner[dense], pa.StructArray.from_arrays(columns, _PLACES.value_type.names).filter(dense))
+    tables = (as_bytes(values, words.counts) for values in (hashes, is_uncut))
+    return pa.StructArray.from_arrays([*tables, places], _DIGEST.names)
+
+
+def _members(search, part: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The places of one slice of the hubs, with the words around them."""
+    size = _context(search)
+
+    def windows(values: pa.Array, kind: type) -> np.ndarray:
+        gap = np.zeros(size, kind).tobytes()
+        return sliding_window_view(np.frombuffer(gap.join([b"", *values.to_pylist(), b""]), kind), size)
+
+    for digests in (batch[rows] for batch in batches for rows in chunks(batch["words"])):
+        words, uncut = windows(digests["words"], np.uint16), windows(digests["uncut"], bool)
+        first = offsets_of(pc.binary_length(digests["uncut"]).to_numpy() + size) + size
+        owner, places = owners_of(digests["places"]), pa.RecordBatch.from_struct_array(digests["places"].flatten())
+        start = first[owner] + places["origin"].to_numpy() - nearby(search.min_words)
+        wanted = np.flatnonzero(places["hub"].to_numpy() % _SLICES == part)
+        for chosen in np.split(wanted, range(_BATCH, len(wanted), _BATCH)):
+            keys, ones = digests.select(KEY).take(owner[chosen]), np.ones_like(chosen)
+            tables = words[start[chosen]], np.packbits(uncut[start[chosen]], axis=1)
+            columns = [*keys.columns, *places.take(chosen).columns, *(as_bytes(table, ones) for table in tables)]
+            yield pa.record_batch(columns, [*KEY, *places.column_names, "words", "uncut"])
+
+
+def _in_tiles(members: DataFrame, large: DataFrame, buckets: int) -> DataFrame:
+    """Deal the members out so that each open one meets each other member of its hub in just one `tile`.
+
+    A small hub is one tile, and shares a `bucket` with others. A `large` one, of which there is at most one for
+    every block of members, has a tile and a bucket for each block of its open members with each block of all.
+    """
+    sized = members.join(F.broadcast(large), "hub", "left").fillna(1, ["own_blocks", "blocks"]).where("own_blocks > 0")
+    place, blocks, number = F.xxhash64(*KEY, "origin"), F.col("blocks"), F.col("number")
+    row_start, column = F.pmod(place, F.col("own_blocks")) * blocks, F.pmod(place, blocks)
+    as_source = F.sequence(column, F.col("own_blocks") * blocks - 1, blocks)
+    as_both = F.array_union(as_source, F.sequence(row_start, row_start + blocks - 1))
+    numbers = F.when(F.col("is_open") & (blocks > 1), as_both).otherwise(as_source)
+    tile = F.xxhash64("hub", number)
+    return sized.withColumn("number", F.explode(numbers)).select(
+        F.when(blocks > 1, tile).otherwise(F.pmod(tile, F.lit(buckets))).alias("bucket"),
+        tile.alias("tile"),
+        *KEY,
+        "origin",
+        "seeds",
+        "words",
+        "uncut",
+        (F.col("is_open") & (number - number % blocks == row_start)).alias("is_own"),
+        (number % blocks == column).alias("is_source"),
+    )
+
+
+class _Members:
+    """Those members of some tiles that have a counterpart, as flat arrays in the order of tile and document.
+
+    `tile` counts the tiles, and `rank` the documents of one tile after another. Of equal sources the first does.
+    """
 
-def _compare(search, own_blocks: pa.ListArray, source_blocks: pa.ListArray) -> list[list[tuple]]:
-    """For each pair of blocks, the shared seeds that extend to a passage with an uncut word."""
-    own, sources = _Blocks(own_blocks), _Blocks(source_blocks)
-    width, reach = search.seed_words, nearby(search.min_words)
-    words, source_words = own.table("words", np.uint16), np.maximum(sources.table("words", np.uint16), 1)
-    uncut = np.unpackbits(own.table("uncut", np.uint8), axis=1, count=words.shape[1])
-    uncut_before = np.pad(uncut.cumsum(axis=1, dtype=np.int32), ((0, 0), (1, 0)))
+    def __init__(self, rows: pa.Table):
+        rows = rows.sort_by([(name, "ascending") for name in ("tile", *KEY, "origin")])
+        tile, doc, variant, is_own = (rows[name].to_numpy() for name in ("tile", *KEY, "is_own"))
+        tile, rank = np.cumsum(_changes(tile)) - 1, np.cumsum(_changes(tile, doc, variant))
+        sources = rows.append_column("row", pa.array(np.arange(len(rows)))).filter(rows["is_source"])
+        earliest = sources.group_by(["tile", "seeds", "words"], use_threads=False).aggregate([("row", "min")])
+        is_source, starts = np.zeros_like(is_own), np.flatnonzero(_changes(tile))
+        is_source[earliest["row_min"].to_numpy()] = True
+        is_own = is_own & (rank > np.minimum.reduceat(np.where(is_source, rank, len(rows)), starts)[tile])
+        is_source &= rank < np.maximum.reduceat(rank * is_own, starts)[tile]
+
+        stays = is_own | is_source
+        self.tile, self.rank, self.is_own, self.is_source = tile[stays], rank[stays], is_own[stays], is_source[stays]
+        numbers = (rows[name].to_numpy()[stays] for name in (*KEY, "origin", "seeds"))
+        self.doc, self.variant, self.origin, self.seeds = numbers
+        self.words, uncut = (
+            np.frombuffer(b"".join(rows[name].to_pylist()), kind).reshape(len(rows), -1)[stays]
+            for name, kind in (("words", np.uint16), ("uncut", np.uint8))
+        )
+        # For each word, the first from there on that is uncut; beyond the last word if there is none.
+        size = self.words.shape[1]
+        places = np.where(np.unpackbits(uncut, axis=1, count=size).view(bool), np.arange(size, dtype=np.int32), size)
+        self.next_uncut = np.minimum.accumulate(places[:, ::-1], axis=1)[:, ::-1]
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row is the first, or differs from the one before it."""
+    changes = np.ones(len(columns[0]), bool)
+    changes[1:] = reduce(np.logical_or, (column[1:] != column[:-1] for column in columns))
+    return changes
+
+
+def _compare(search, rows: pa.Table) -> pa.Table:
+    """In each tile, the shared seeds that extend to a passage with an uncut word."""
+    members, width, reach = _Members(rows), search.seed_words, nearby(search.min_words)
+    words, source_words = members.words, np.maximum(members.words, 1)
     sides, source_sides = (sliding_window_view(table, reach, axis=1) for table in (words, source_words))
 
-    pairs = np.concatenate(list(_pairs(search, own, sources, words, source_words, uncut)), axis=1)
     found = [np.zeros((6, 0), np.int64)]
-    for batch in range(0, pairs.shape[1], _BATCH):
-        here, there = pairs[:, batch : batch + _BATCH]
-        common = own.seeds[here] & sources.seeds[there]
+    for here, there in _pairs(search, members):
+        common = members.seeds[here] & members.seeds[there]
         here, there, bit = _run_ends(words, source_words, here, there, common, reach, width)
         after = bit + reach + width
         back, edits_before, goes_back = extensions(sides[here, bit, ::-1], source_sides[there, bit, ::-1])
         on, edits_after, goes_on = extensions(sides[here, after], source_sides[there, after])
         start, end, length = bit + reach - back, after + on, back + width + on
         is_alike = length - edits_before - edits_after >= search.min_identity * length
-        gains = uncut_before[here, end] > uncut_before[here, start]
+        gains = members.next_uncut[here, start] < end
         counts = (length >= search.min_words) & gains & (is_alike | goes_back | goes_on)
         found.append(_widest(np.array([here, there, bit, start, end, is_alike])[:, counts]))
 
-    matches = [[] for _ in own_blocks]
-    for here, there, bit in _widest(np.concatenate(found, axis=1))[:3].T:
-        at, shift = own.origin[here] + bit, sources.origin[there] - own.origin[here]
-        anchor = [int(value) for value in (sources.doc[there], sources.variant[there], at, at + width, shift)]
-        matches[np.searchsorted(own.first, here, "right") - 1].append((own.doc[here], own.variant[here], anchor))
-    return matches
+    here, there, bit = _widest(np.concatenate(found, axis=1))[:3]
+    at, shift = members.origin[here] + bit, members.origin[there] - members.origin[here]
+    anchors = np.transpose([members.doc[there], members.variant[there], at, at + width, shift]).tolist()
+    columns = [members.doc[here], members.variant[here], pa.array(anchors, pa.list_(pa.int64()))]
+    return pa.table(columns, [*KEY, "anchor"])
 
 
 def _run_ends(
@@ -163,56 +222,98 @@ def _run_ends(
 def _widest(found: np.ndarray) -> np.ndarray:
     """Of the passages around one seed, the two that cover all others, and those that only the whole texts decide."""
     here, there, bit, start, end, is_alike = found
-    seed, stays = here * _HUB_SEEDS + bit, is_alike == 0
+    seed, stays = here * MATCH_SEEDS + bit, is_alike == 0
     for edge in (start, -end):
         order = np.lexsort((there, start - end, edge, -is_alike, seed))
         stays[order[np.diff(seed[order], prepend=-1) != 0]] = True
     return found[:, stays]
 
 
-def _pairs(
-    search, own: _Blocks, sources: _Blocks, words: np.ndarray, source_words: np.ndarray, uncut: np.ndarray
-) -> Iterator[np.ndarray]:
-    """For each pair of blocks, the members and earlier sources that share a seed and may share a passage."""
-    run = min(LAST_RUN, search.seed_words)
-    for number in range(len(own.first) - 1):
-        here, there = slice(*own.first[number : number + 2]), slice(*sources.first[number : number + 2])
-        doc, source_doc = own.doc[here, None], sources.doc[there]
-        earlier = np.where(doc == source_doc, own.variant[here, None] > sources.variant[there], doc > source_doc)
-        fits = earlier & (own.seeds[here, None] & sources.seeds[there] != 0)
-        if np.count_nonzero(fits) > _FEW_PAIRS:
-            start, end = _shared_span(words[here], source_words[there], earlier.sum(axis=1), run)
-            first_uncut, after_uncut = uncut[here].argmax(axis=1), uncut.shape[1] - uncut[here, ::-1].argmax(axis=1)
-            fits &= (end - start >= search.min_words) & (end > first_uncut[:, None]) & (start < after_uncut[:, None])
-        rows, columns = np.nonzero(fits)
-        yield np.array([rows + here.start, columns + there.start])
-
-
-def _shared_span(
-    words: np.ndarray, source_words: np.ndarray, n_earlier: np.ndarray, run: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each member and its `n_earlier` first sources, outer bounds of the runs of words that they share.
-
-    With weights that double every few words, a sum over the shared runs bounds the place of the last one.
+class _Index(NamedTuple):
+    """An entry for each run of words of each `member`, with the `low`est and the `high`est place where it begins.
+
+    The entries of the earlier sources that have the same run are `sources[first : first + count]`.
+    """
+
+    member: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    first: np.ndarray
+    count: np.ndarray
+    sources: np.ndarray
+
+
+def _pairs(search, members: _Members) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In batches, the members and earlier sources that share a seed and may share a passage with an uncut word."""
+    run, reach = min(LAST_RUN, search.seed_words), nearby(search.min_words)
+    index = _indexed(members, run)
+    probes = _probes(index, members, run, search.min_words)
+    listed_before = offsets_of(index.count[probes])[:-1]
+    batch = np.maximum.accumulate(listed_before * _changes(index.member[probes])) // _LISTED
+    for own in np.split(probes, np.flatnonzero(_changes(batch)))[1:]:
+        counts = index.count[own]
+        other = index.sources[np.repeat(index.first[own] - offsets_of(counts)[:-1], counts) + np.arange(counts.sum())]
+        # A run lies no further from its counterpart than there are edits between it and the seed.
+        low, high = index.low[own], index.high[own]
+        drift = most_edits(np.maximum(high + run - reach - search.seed_words, reach + MATCH_SEEDS - 1 - low))
+        fits = (index.high[other] >= (low - drift).repeat(counts)) & (index.low[other] <= (high + drift).repeat(counts))
+        here, there = index.member[own].repeat(counts)[fits], index.member[other[fits]]
+        fits = (members.tile[here] == members.tile[there]) & (members.seeds[here] & members.seeds[there] != 0)
+        pairs = np.sort(here[fits] * len(members.words) + there[fits])
+        pairs = pairs[_changes(pairs)]
+        for start in range(0, len(pairs), _BATCH):
+            yield np.divmod(pairs[start : start + _BATCH], len(members.words))
+
+
+def _indexed(members: _Members, run: int) -> _Index:
+    """The runs that a tile has more than once. Each is sorted as one number: a hash, the member and the place."""
+    words, places = members.words, members.words.shape[1] - run + 1
+    place_bits, member_bits = places.bit_length(), len(words).bit_length()
+    codes = np.repeat(members.tile[:, None], places, axis=1)
+    for step in range(run):
+        codes <<= 16
+        codes |= words[:, step : step + places]
+    codes *= 0x5851F42D4C957F2D
+    codes &= -1 << (member_bits + place_bits)
+    codes |= np.arange(len(words))[:, None] << place_bits
+    codes |= np.arange(places)
+    codes = codes[(words[:, :places] != 0) & (words[:, run - 1 :] != 0)]
+    codes.sort()
+
+    is_new = _changes(codes >> (member_bits + place_bits))
+    codes = codes[~(is_new & np.roll(is_new, -1))]
+    is_lowest = _changes(codes >> place_bits)
+    low, high = (codes[end] & ((1 << place_bits) - 1) for end in (is_lowest, np.roll(is_lowest, -1)))
+    entries = codes[is_lowest] >> place_bits
+    code, member = entries >> member_bits, entries & ((1 << member_bits) - 1)
+    is_source = members.is_source[member]
+    before = offsets_of(is_source)[:-1]
+    first = np.maximum.accumulate(before * _changes(code))
+    count = np.maximum.accumulate(before * _changes(code, members.rank[member])) - first
+    return _Index(member, low, high, first, count, np.flatnonzero(is_source))
+
+
+def _probes(index: _Index, members: _Members, run: int, min_words: int) -> np.ndarray:
+    """In the order of the members, entries among which is the first or the last run of every passage that gains.
+
+    Such a passage reaches out of any stretch that is too short for it, or is cut already. So each member passes
+    over the one such stretch whose runs have the most sources, like a line that countless documents have.
     """
-    runs, source_runs = (window_hashes(table.T.astype(np.uint64), run).T for table in (words, source_words))
-    encoded = pa.array(np.concatenate([runs, source_runs]).ravel()).dictionary_encode()
-    codes, source_codes = np.split(encoded.indices.to_numpy().reshape(-1, runs.shape[1]), [len(runs)])
-    needed = np.zeros(len(encoded.dictionary), np.int64)
-    first_source = np.full_like(needed, len(source_runs))
-    np.maximum.at(needed, codes.ravel(), n_earlier.repeat(runs.shape[1]))
-    np.minimum.at(first_source, source_codes.ravel(), np.arange(len(source_runs)).repeat(runs.shape[1]))
-    is_common = first_source < needed
-    column, columns = np.cumsum(is_common) - 1, np.count_nonzero(is_common)
-    has = np.zeros((columns, len(source_runs)), np.float32)
-    row, at = np.nonzero(is_common[source_codes])
-    has[column[source_codes[row, at]], row] = 1
-    row, at = np.nonzero(is_common[codes])
-    cell, slope = row * columns + column[codes[row, at]], 100 / words.shape[1]
-
-    def greatest(places: np.ndarray) -> np.ndarray:
-        weights = np.bincount(cell, np.exp2(slope * places), len(runs) * columns).astype(np.float32)
-        with np.errstate(divide="ignore"):
-            return np.log2(weights.reshape(len(runs), columns) @ has) / slope + 0.5
-
-    return -greatest(-at), greatest(at) + run
+    n_members, size = members.words.shape
+    probes = np.flatnonzero(members.is_own[index.member] & (index.count > 0))
+    start, end = np.full(n_members, size - 1), np.zeros(n_members, np.int64)
+    np.minimum.at(start, index.member[probes], index.low[probes])
+    np.maximum.at(end, index.member[probes], index.high[probes] + run)
+    may_gain = (end - start >= min_words) & (members.next_uncut[np.arange(n_members), start] < end)
+    probes = probes[may_gain[index.member[probes]]]
+    row, low, high = (np.cumsum(may_gain) - 1)[index.member[probes]], index.low[probes], index.high[probes]
+    # For each word, the earliest place of the last run of a passage that begins there or later.
+    last = np.minimum(np.maximum(np.arange(size) + min_words, members.next_uncut[may_gain] + 1) - run, size - 1)
+
+    def sources_at(places: np.ndarray) -> np.ndarray:
+        return np.bincount(row * size + places, index.count[probes], last.size).reshape(last.shape)
+
+    lows, from_here = sources_at(low), sources_at(high)[:, ::-1].cumsum(axis=1)[:, ::-1]
+    best = (lows.cumsum(axis=1) - lows + np.take_along_axis(from_here, last, axis=1)).argmin(axis=1)[row]
+    probes = probes[(low < best) | (high >= last[row, best])]
+    return probes[np.argsort(index.member[probes])]

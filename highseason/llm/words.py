@@ -1,5 +1,6 @@
 """Working on texts inside a task: a megabyte of them at a time, as flat NumPy arrays."""
 
+import math
 import re
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 _CHUNK_BYTES = 1 << 20
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def _alphabet(pattern: bytes) -> bytes:
@@ -82,6 +84,21 @@ class Words:
         codes, vocabulary = self.encoded()
         return hashed(vocabulary)[codes]
 
+    def fingerprints(self) -> np.ndarray:
+        """Another hash of each word. It is quicker, as it takes all but very long words eight bytes at a time."""
+        lengths = self.ends - self.starts
+        pieces = np.ndarray(len(self.data), "<u8", np.pad(self.data, (0, 8)), strides=(1,))
+        first_piece = pieces[self.starts] & _LOW_BYTES.take(lengths, mode="clip")
+        hashes = scrambled(first_piece + lengths.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        longer = np.flatnonzero(lengths > 8)
+        for done in (8, 16, 24):
+            left = lengths[longer] - done
+            piece = pieces[self.starts[longer] + done] & _LOW_BYTES.take(left, mode="clip")
+            hashes[longer], longer = scrambled(hashes[longer] + piece), longer[left > 8]
+        spans = map(slice, self.starts[longer], self.ends[longer])
+        hashes[longer] = np.fromiter((xxhash.xxh3_64_intdigest(self.data[span]) for span in spans), np.uint64)
+        return hashes
+
     def window_starts(self, width: int) -> np.ndarray:
         """The words at which a run of `width` words of one text begins."""
         last = self.owner[width - 1 :]
@@ -107,6 +124,18 @@ def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
 
 
+def owners_of(lists: pa.ListArray) -> np.ndarray:
+    """For each element, the number of its list."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+
+
+def as_bytes(rows: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """The bytes of consecutive runs of so many rows."""
+    offsets = offsets_of(lengths) * rows.itemsize * math.prod(rows.shape[1:])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(rows.tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
+
+
 def hashed(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
 

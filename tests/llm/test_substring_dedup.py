@@ -3,11 +3,14 @@ import re
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from highseason.llm import chaining, queries
+from highseason.llm import chaining, queries, surroundings
 from highseason.llm.chaining import Match, chains, condensed
-from highseason.llm.substring_dedup import remove_repeated_passages
+from highseason.llm.substring_dedup import Search, remove_repeated_passages
+from highseason.llm.words import Words
+from highseason.sources import staging
 from tests.llm.corpus import ODD_ROWS, documents, edited, lower_ascii, split, with_clashing_columns, words
 from tests.support import by_key
 
@@ -144,6 +147,64 @@ def test_an_edited_copy_is_cut_although_fragments_of_it_came_first(spark):
     assert [(passage.source_id, passage.n_words, passage.n_edits) for passage in found[3].passages] == [(2, 90, 1)]
 
 
+def test_a_repeated_passage_is_not_stored_word_by_word_and_a_split_hub_loses_nothing(spark, monkeypatch):
+    rng, stored, write = random.Random(7), [], staging._written
+    long, common = words(rng, 2000), words(rng, 90)
+    cases = [(long, 0), *[(long, 2000)] * 30, *[(common[:45], 0), (common[45:], 0)] * 30, (common, 0)]
+    cases += [(substituted(rng, common, [44]), 90) for _ in range(30)]
+
+    def counting(table, path):
+        written = write(table, path)
+        stored.append(written.count())
+        return written
+
+    monkeypatch.setattr(staging, "_written", counting)
+    monkeypatch.setattr(surroundings, "_BLOCK", 16)
+    found = deduplicated(spark, rng, [own for own, _ in cases])
+    assert [row.n_removed_words for row in found] == [removed for _, removed in cases]
+    assert max(stored) < sum(row.n_words for row in found) / 20
+
+
+def one_tile(table, uncut):
+    """Members with these words, all of which have the seeds of words 70 to 81."""
+    shared = {"tile": 0, "variant": 0, "origin": 0, "seeds": 0b111111111 << 7, "is_own": True, "is_source": True}
+    table[:, 70:82] = np.arange(2, 14)
+    rows = enumerate(zip(table.astype(np.uint16), np.packbits(uncut, axis=1)))
+    return pa.Table.from_pylist([shared | {"doc": n, "words": bytes(a), "uncut": bytes(b)} for n, (a, b) in rows])
+
+
+def test_documents_that_only_share_a_line_are_not_paired():
+    table = np.random.default_rng(8).integers(2, 60_000, size=(5000, 161))
+    table[4000, 20:] = table[10, 20:]
+    members = surroundings._Members(one_tile(table, table > 0))
+    assert [pair for batch in surroundings._pairs(Search(), members) for pair in zip(*batch)] == [(4000, 10)]
+
+
+@pytest.mark.parametrize("vocabulary", [6, 60_000])
+def test_the_index_finds_what_aligning_all_members_finds(monkeypatch, vocabulary):
+    rng, at = np.random.default_rng(9), np.arange(161)
+    originals = rng.integers(2, vocabulary, size=(30, 300))[rng.integers(30, size=300)]
+    places = rng.choice(3, size=(300, 161), p=[0.03, 0.94, 0.03]).cumsum(axis=1)
+    table = np.take_along_axis(originals, places - places[:, [75]] + 150, axis=1)
+    changed = rng.random(table.shape) < rng.random((300, 1)) / 5
+    table[changed] = rng.integers(2, vocabulary, size=changed.sum())
+    table *= (at >= rng.integers(-70, 70, size=(300, 1))) & (at < rng.integers(82, 240, size=(300, 1)))
+    is_cut = (at >= rng.integers(-40, 120, size=(300, 1))) & (at < rng.integers(40, 200, size=(300, 1)))
+    rows = one_tile(table, ~is_cut & (table > 0))
+
+    found = surroundings._compare(Search(), rows).to_pylist()
+    monkeypatch.setattr(surroundings, "_pairs", lambda _, members: [np.tril_indices(len(members.words), -1)])
+    expected = surroundings._compare(Search(), rows).to_pylist()
+    assert len(expected) > 50 and sorted(found, key=str) == sorted(expected, key=str)
+
+
+def test_words_of_any_length_have_the_same_fingerprint_only_if_they_are_equal():
+    plain = ["a" * length for length in range(1, 42)]
+    distinct = plain + [f"{word[:at]}\0{word[at + 1 :]}" for word in plain for at in range(len(word))]
+    hashes = Words(pa.array([" ".join(distinct), None, "\t".join(distinct[::-1])])).fingerprints().tolist()
+    assert hashes == hashes[::-1] and len(set(hashes)) == len(distinct)
+
+
 def test_extending_many_pairs_at_once_gives_what_each_gives_alone():
     rng = np.random.default_rng(6)
     texts = rng.integers(2, 200, size=(500, 100))
