@@ -1,5 +1,7 @@
 """A larger table gets more tasks, not larger ones."""
 
+from datetime import UTC, datetime
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +39,15 @@ def test_a_merge_of_releases_copies_the_stored_fact_in_small_tasks(spark, tmp_pa
     assert largest_fact_file(output) < 3 * TASK_ROWS
 
 
+def test_a_large_feed_of_releases_is_applied_in_small_tasks(spark, tmp_path, output):
+    days = {day: datetime(2025, 9, day, tzinfo=UTC) for day in (1, 2)}
+    feed = [(10 * key + day, 202507, key, 1, day, key, at, at) for key in range(2000, 4000) for day, at in days.items()]
+    source = write_tables(tmp_path / "input", stored_hotel=STORED, hotel_releases=feed + feed[:10])
+    merged = JOBS["merge_hotel_releases"](spark, source, output)
+    assert_same_rows(rows_of(merged), defined_rows(source, "merge_hotel_releases"))
+    assert largest_fact_file(output) < 3 * TASK_ROWS
+
+
 def largest_task(rows) -> int:
     return rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().agg(F.max("count")).first()[0]
 
