@@ -19,8 +19,13 @@ _EDIT_COST, _DROP = 3, 20
 LAST_RUN = _EDIT_COST
 # So many edits in a row end an alignment.
 _DEAD_END = _DROP // (_EDIT_COST - 1) + 1
+# So an alignment passes over fewer words of the source than this in one go.
+LONGEST_SKIP = 2 * _DEAD_END
 # The most words that are aligned in one piece.
 _REACH = 100
+# So many words of a text show that most extensions gain nothing. They align with no more than so many of the source.
+_GLANCE = _DEAD_END + 2 * LAST_RUN
+_SOURCE_GLANCE = _GLANCE + (_GLANCE + _DROP) // _EDIT_COST + 1
 
 
 class Match(NamedTuple):
@@ -144,13 +149,34 @@ def most_edits(words: np.ndarray) -> np.ndarray:
     return words // _EDIT_COST
 
 
+def extension_bounds(texts: np.ndarray, sources: np.ndarray) -> np.ndarray:
+    """A quick upper bound of the words that `extensions` aligns.
+
+    A word is an edit if no word near it in the source has even the same last byte of its hash.
+    """
+    texts, sources = (table.T.astype(np.uint8, order="C") for table in (texts, sources))
+    has_equal, kind = texts == sources, np.min_scalar_type(-_EDIT_COST * len(texts))
+    least, is_exact = np.zeros(texts.shape[1], kind), True
+    for row in has_equal:
+        least += (is_exact := is_exact & row)
+    shifted = np.empty_like(has_equal)
+    for shift in range(1, most_edits(len(texts)) + 1):
+        has_equal[shift:] |= np.equal(texts[shift:], sources[:-shift], out=shifted[shift:])
+        has_equal[:-shift] |= np.equal(texts[:-shift], sources[shift:], out=shifted[shift:])
+    bound, score = least, np.zeros_like(least)
+    for length, gain in enumerate(1 - ~has_equal * kind.type(_EDIT_COST), 1):
+        score += gain
+        bound = np.maximum(bound, (score > least) * kind.type(length))
+    return bound
+
+
 def extensions(texts: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each row of two tables of words, how many leading words align best, their edits, and whether more may."""
     rows, reach = np.arange(len(texts)), texts.shape[1]
     used = np.pad(texts == sources, ((0, 0), (0, 1))).argmin(axis=1)
     ahead, source_ahead = (
         sliding_window_view(np.pad(table, ((0, 0), (0, width))), width, axis=1)[rows, used].T.copy()
-        for table, width in ((texts, _DEAD_END), (sources, 2 * _DEAD_END))
+        for table, width in ((texts, _DEAD_END), (sources, LONGEST_SKIP))
     )
     edits, goes_on = np.zeros_like(used), used + _DEAD_END > reach
     resumes = (used < reach) & (ahead[:, None] == source_ahead).any(axis=(0, 1))
@@ -158,6 +184,29 @@ def extensions(texts: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.n
     return used, edits, goes_on
 
 
+def exact_extensions(text: np.ndarray, source: np.ndarray, places: np.ndarray, limit: int) -> np.ndarray:
+    """How far many extensions go if they end at the first edit; `limit` for those that go so far, or may go on.
+
+    The rows of `places` say where each begins and how many words are left, in the text and then in the source.
+    """
+    at, left, source_at, source_left = places
+    used, going, most = np.zeros_like(at), np.arange(len(at)), np.minimum(np.minimum(left, source_left), limit)
+    while len(going := going[used[going] < most[going]]):
+        going = going[text[at[going] + used[going]] == source[source_at[going] + used[going]]]
+        used[going] += 1
+
+    edited = np.flatnonzero(used < most)
+
+    def ahead(words: np.ndarray, start: np.ndarray, length: np.ndarray, width: int, beyond: int) -> np.ndarray:
+        steps = used[edited, None] + np.arange(width)
+        return np.where(steps < length[edited, None], words.take(start[edited, None] + steps, mode="clip"), beyond)
+
+    tables = ahead(text, at, left, _GLANCE, 0), ahead(source, source_at, source_left, _SOURCE_GLANCE, 1)
+    gained, _, goes_on = _best_steps(*tables)
+    used[edited[(gained > 0) | goes_on]] = limit
+    return used
+
+
 def _best_steps(texts: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     used, edits, best = np.zeros((3, len(texts)), np.int64)
     lengths = np.arange(sources.shape[1] + 1, dtype=np.min_scalar_type(-sources.shape[1] - 2))[:, None]
@@ -224,20 +273,20 @@ def _next_step(words: bytes, source_words: bytes, kind: np.dtype) -> tuple[int,
 
 
 def _share_a_run(text: np.ndarray, source: np.ndarray) -> bool:
+    """Whether an alignment can outlast its first edits, and has a run of equal words to end with."""
+    if set(text[:_DEAD_END].tolist()).isdisjoint(source[:LONGEST_SKIP].tolist()):
+        return False
     runs, source_runs = (zip(*(words[at:] for at in range(LAST_RUN))) for words in (text.tolist(), source.tolist()))
     return not set(runs).isdisjoint(source_runs)
 
 
 def _best_step(text: np.ndarray, source: np.ndarray) -> tuple[int, int, int]:
-    best, step = 0, (0, 0, 0)
-    for used, row in enumerate(_distance_rows(text, source)):
-        source_used = int(row.argmin())
-        score = used - _EDIT_COST * int(row[source_used])
-        if score > best:
-            best, step = score, (used, source_used, int(row[source_used]))
-        if score < best - _DROP:
-            break
-    return step
+    distances = _distances(text, source)
+    edits = distances.min(axis=1)
+    scores = np.arange(len(edits)) - _EDIT_COST * edits
+    is_alive = np.logical_and.accumulate(scores >= np.maximum.accumulate(scores) - _DROP)
+    used = int(scores[is_alive].argmax())
+    return used, int(distances[used].argmin()), int(edits[used])
 
 
 def _equal_start(text: np.ndarray, source: np.ndarray) -> int:
@@ -247,17 +296,20 @@ def _equal_start(text: np.ndarray, source: np.ndarray) -> int:
 
 
 def _edit_distance(text: np.ndarray, source: np.ndarray) -> int:
+    if set(text.tolist()).isdisjoint(source.tolist()):
+        return max(len(text), len(source))
     for _ in ("front", "back"):
         equal = _equal_start(text, source)
         text, source = text[equal:][::-1], source[equal:][::-1]
-    *_, last = _distance_rows(text, source)
-    return int(last[-1])
+    return int(_distances(*sorted((text, source), key=len))[-1, -1])
+
 
+def _distances(text: np.ndarray, source: np.ndarray) -> np.ndarray:
+    """For each prefix of the text, from the empty one on, its edit distance to each prefix of the source.
 
-def _distance_rows(text: np.ndarray, source: np.ndarray) -> Iterator[np.ndarray]:
-    """For each prefix of the text, from the empty one on, its edit distance to each prefix of the source."""
-    yield (row := (lengths := np.arange(len(source) + 1)))
-    for word in text:
-        reached = row + 1
-        np.minimum(reached[1:], row[:-1] + (source != word), out=reached[1:])
-        yield (row := np.minimum.accumulate(reached - lengths) + lengths)
+    The table first holds what an alignment saves against deleting one prefix and inserting the other.
+    """
+    saved = np.zeros((len(text) + 1, len(source) + 1), np.int64)
+    for gains, diagonal, above, row in zip(1 + (text[:, None] == source), saved[:, :-1], saved[:, 1:], saved[1:, 1:]):
+        np.maximum.accumulate(np.maximum(above, diagonal + gains), out=row)
+    return np.add.outer(*map(np.arange, saved.shape)) - saved

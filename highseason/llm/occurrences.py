@@ -3,7 +3,7 @@
 Seeds are shuffled as packed records, a slice of their hashes at a time. Of a seed's occurrences in one chunk of
 texts only the first, the leader, goes to the seed's bucket. Its followers are spread over all buckets, so that a
 hot seed burdens no single task. The repeated seeds of a chunk then meet again in its home, where the followers take
-their leader's answer and neighbouring seeds become one row.
+their leader's answer and neighbouring seeds become one match. A document's matches stay packed too.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from highseason.llm.rows import KEY
-from highseason.llm.words import as_bytes, chunks, offsets_of, owners_of
+from highseason.llm.words import as_bytes, changes, chunks, from_bytes, owners_of, packed_owners, ranges, row_hashes
 from highseason.sources.staging import Stage
 
 SOURCE = ["source_doc", "source_variant"]
@@ -27,36 +27,64 @@ _PLACE, _FIRST = [*KEY, "at"], [*SOURCE, "source_at"]
 _RECORD = np.dtype([("seed", "i8"), ("doc", "i8"), ("variant", "i4"), ("role", "i1"), ("at", "i4")])
 _ANSWER = np.dtype([*_RECORD.descr, ("source_at", "i4"), ("source_doc", "i8"), ("source_variant", "i4")])
 _ALONE, _LEADER, _FOLLOWER = range(3)
-_MATCHES = "doc long, variant int, origin int, source_doc long, source_variant int, source_at int, seeds long"
+_MATCH = np.dtype(
+    [("origin", "i4"), ("source_doc", "i8"), ("source_variant", "i4"), ("source_at", "i4"), ("seeds", "u4")]
+)
+_MATCHES = "doc long, variant int, n_shared long, matches binary"
 
 
-def with_first_occurrence(texts: DataFrame, seeds_of: Callable[..., pa.ListArray], stage: Stage) -> DataFrame:
+def with_first_occurrence(texts: DataFrame, size: int, seeds_of: Callable, stage: Stage) -> DataFrame:
     """For each document, how many of its seeds occur several times (`n_shared`), and their `matches`.
 
-    Bit n of a match's `seeds` says that the seed at word `origin` + n first occurs at word `source_at` + n of
-    the source, which may be the same place. `source_at` is a multiple of `MATCH_SEEDS`.
+    `Matches` unpacks these. The seeds of a document that has several rows may be counted several times.
 
-    `seeds_of` is given the columns of `texts` that follow the key, and lists each row's `seed` and `at`.
+    The texts have `size` bytes together. `seeds_of` is given their columns that follow the key, and lists each
+    row's `seed` and `at`.
     """
     spark, parts = texts.sparkSession, []
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(size // _TEXT_BYTES_A_BUCKET, 4 * spark.sparkContext.defaultParallelism)
     for part in range(_SLICES):
         dealt = texts.mapInArrow(partial(_dealt, seeds_of, part, buckets), "bucket long, records binary, home long")
         answered = dealt.groupBy("bucket").applyInArrow(_answered, "home long, records binary")
         parts.append(stage(answered.groupBy("home").applyInArrow(_matches, _MATCHES)))
     slices = reduce(DataFrame.union, parts).repartition(*KEY)
-    matches = slices.groupBy(*KEY, "origin", *_FIRST).agg(F.bit_or("seeds").alias("seeds"))
-    listed = F.collect_list(F.struct("origin", *_FIRST, "seeds"))
-    return matches.groupBy(KEY).agg(F.sum(F.bit_count("seeds")).alias("n_shared"), listed.alias("matches"))
+    joined = F.aggregate(F.collect_list("matches"), F.lit(b""), lambda before, part: F.concat(before, part))
+    return slices.groupBy(KEY).agg(F.sum("n_shared").alias("n_shared"), joined.alias("matches"))
 
 
-def shared_places(match_lists: pa.ListArray, first: np.ndarray) -> np.ndarray:
-    """In ascending order, the words at which the matches have a seed, if each text's words count from its `first`."""
-    matches = match_lists.flatten()
-    bits = np.unpackbits(matches.field("seeds").to_numpy().astype("<u4").view(np.uint8), bitorder="little")
-    match, bit = np.divmod(np.flatnonzero(bits.view(bool)), MATCH_SEEDS)
-    return np.sort((first[owners_of(match_lists)] + matches.field("origin").to_numpy())[match] + bit)
+class Matches:
+    """The matches of some documents, as flat arrays.
+
+    Attributes:
+        records, owner: Each match and the number of its document. Bit n of its `seeds` says that the seed at word
+            `origin` + n first occurs at word `source_at` + n of the source, which may be the same place.
+            `source_at` is a multiple of `MATCH_SEEDS`.
+        match, starts, lengths: For each unbroken run of seeds, its match, its first word and its number of seeds.
+    """
+
+    def __init__(self, packed: pa.Array):
+        self.records, self.owner = _united(from_bytes(packed, _MATCH), packed_owners(packed, _MATCH))
+        self.match, bit, self.lengths = _runs(self.records["seeds"])
+        self.starts = self.records["origin"][self.match] + bit
+
+    def places(self, first: np.ndarray) -> np.ndarray:
+        """In ascending order, the words at which there is a seed, if each text's words count from its `first`."""
+        starts = first[self.owner[self.match]] + self.starts
+        order = np.argsort(starts)
+        return ranges(starts[order], self.lengths[order])
+
+    def is_foreign(self, keys: pa.StructArray) -> np.ndarray:
+        """Whether each match is with another document than its own."""
+        doc, variant = (keys.field(name).to_numpy()[self.owner] for name in KEY)
+        return (self.records["source_doc"] != doc) | (self.records["source_variant"] != variant)
+
+
+def _runs(masks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each unbroken run of set bits, the number of its mask, its lowest bit and its length."""
+    masks = masks.astype(np.int64)
+    edges = np.unpackbits((masks ^ masks << 1).astype("<i8").view(np.uint8), bitorder="little")
+    starts, ends = np.flatnonzero(edges.view(bool)).reshape(-1, 2).T
+    return starts >> 6, starts & 63, ends - starts
 
 
 def _dealt(seeds_of: Callable, part: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,8 +107,8 @@ def _dealt(seeds_of: Callable, part: int, buckets: int, batches: Iterator[pa.Rec
 
 def _answered(bucket: pa.Table) -> pa.Table:
     """A bucket's repeated seeds by their home, with the first occurrence of all but the followers."""
-    records = _unpacked(bucket, _RECORD)
-    home = np.repeat(bucket["home"].to_numpy(), pc.binary_length(bucket["records"]).to_numpy() // _RECORD.itemsize)
+    records = from_bytes(bucket["records"], _RECORD)
+    home = bucket["home"].to_numpy()[packed_owners(bucket["records"], _RECORD)]
     others = np.flatnonzero(records["role"] != _FOLLOWER)
     first = np.where(records["role"] == _ALONE, -1, np.arange(len(records)))
     repeats, firsts = _repeats(records.take(others))
@@ -95,19 +123,39 @@ def _answered(bucket: pa.Table) -> pa.Table:
 
 
 def _matches(home: pa.Table) -> pa.Table:
-    records = _unpacked(home, _ANSWER)
+    records = from_bytes(home["records"], _ANSWER)
     leaders, followers = (np.flatnonzero(records["role"] == role) for role in (_LEADER, _FOLLOWER))
     answer, seed = np.arange(len(records)), records["seed"]
     answer[followers] = leaders[pc.index_in(seed[followers], pa.array(seed[leaders])).to_numpy()]
-    first = {name: records[name][answer] for name in _FIRST}
-    bit = first["source_at"] % MATCH_SEEDS
-    first["source_at"] -= bit
-    match = {name: records[name] for name in KEY} | {"origin": records["at"] - bit} | first
-    grouped = pa.table(match | {"bit": bit}).group_by(list(match), use_threads=False).aggregate([("bit", "list")])
-    bits = grouped["bit_list"].combine_chunks()
-    starts = offsets_of(bits.value_lengths().to_numpy())[:-1]
-    seeds = np.bitwise_or.reduceat(np.int64(1) << bits.flatten().to_numpy(), starts)
-    return grouped.select(list(match)).append_column("seeds", pa.array(seeds))
+    matches = np.empty(len(records), _MATCH)
+    for name in _FIRST:
+        matches[name] = records[name][answer]
+    bit = matches["source_at"] % MATCH_SEEDS
+    matches["source_at"] -= bit
+    matches["origin"], matches["seeds"] = records["at"] - bit, np.int64(1) << bit
+
+    is_new = changes(*(records[name] for name in KEY))
+    keys = np.transpose([records[name][is_new] for name in KEY])
+    documents = as_bytes(keys, np.ones(len(keys), np.int64)).dictionary_encode()
+    matches, owner = _united(matches, documents.indices.to_numpy()[np.cumsum(is_new) - 1])
+    doc, variant = from_bytes(documents.dictionary, keys.dtype).reshape(-1, len(KEY)).T
+    n_shared = np.bincount(owner, np.bitwise_count(matches["seeds"])).astype(np.int64)
+    columns = [doc, variant.astype(np.int32), n_shared, as_bytes(matches, np.bincount(owner))]
+    return pa.table(columns, [*KEY, "n_shared", "matches"])
+
+
+def _united(matches: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One match for all of an owner that differ only in their seeds, with the owners in ascending order."""
+    place = (owner.astype(np.int64) << 32) + matches["origin"]
+    source_place = (matches["source_variant"].astype(np.int64) << 32) + matches["source_at"]
+    hashes = row_hashes(place, matches["source_doc"], source_place)
+    order = np.argsort(hashes)
+    starts = np.flatnonzero(changes(hashes[order]))
+    seeds, chosen = np.bitwise_or.reduceat(matches["seeds"][order], starts), order[starts]
+    by_place = np.argsort(place[chosen])
+    united = matches.take(chosen[by_place])
+    united["seeds"] = seeds[by_place]
+    return united, owner[chosen[by_place]]
 
 
 def _packed(records: np.ndarray, bucket: np.ndarray) -> list:
@@ -117,20 +165,24 @@ def _packed(records: np.ndarray, bucket: np.ndarray) -> list:
     return [np.flatnonzero(sizes), as_bytes(records.take(order), sizes[sizes > 0])]
 
 
-def _unpacked(rows: pa.Table, kind: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["records"].to_pylist()), kind)
-
-
 def _repeats(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of the records whose seed is there several times, and of the earliest with that seed."""
-    codes = pa.array(records["seed"]).dictionary_encode().indices.to_numpy()
-    counts = np.bincount(codes)
-    repeats = earliest = np.flatnonzero(counts[codes] > 1)
+    # Sorting values is much quicker than sorting by them, so a record's number takes the place of its seed's low bits.
+    seed, bits = records["seed"].copy(), len(records).bit_length()
+    numbered = np.sort(seed >> bits << bits | np.arange(len(seed)))
+    alike = numbered[_has_equal(numbered >> bits)] & ((1 << bits) - 1)
+    alike = alike[np.argsort(seed[alike], kind="stable")]
+    repeats = earliest = alike[_has_equal(seed[alike])]
+    codes = code = np.cumsum(changes(seed[repeats])) - 1
     for name in _PLACE:
-        values, code = records[name][earliest], codes[earliest]
-        least = np.full(len(counts), np.iinfo(values.dtype).max, values.dtype)
+        values = records[name][earliest]
+        least = np.full(len(code), np.iinfo(values.dtype).max, values.dtype)
         np.minimum.at(least, code, values)
-        earliest = earliest[values == least[code]]
-    first = np.empty_like(counts)
-    first[codes[earliest]] = earliest
-    return repeats, first[codes[repeats]]
+        stays = np.flatnonzero(values == least[code])
+        earliest, code = earliest[stays], code[stays]
+    return repeats, earliest[changes(code)][codes]
+
+
+def _has_equal(ascending: np.ndarray) -> np.ndarray:
+    is_new = changes(ascending)
+    return ~(is_new & np.roll(is_new, -1))

@@ -7,25 +7,37 @@
 3. A document's matches with each source are chained, and the chains aligned on the two texts (`chaining`).
 4. An edited passage may repeat a document that is not the first to have its seeds. So the seeds near words that
    are still uncut are compared with all their earlier occurrences (`surroundings`), and what fits is aligned too.
+
+Steps 3 and 4 pass over the seeds that lie too far apart for any passage (`density`).
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import islice
+from functools import cached_property, partial, reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from highseason.llm.chaining import Match, chains, condensed, passages
-from highseason.llm.occurrences import MATCH_SEEDS, SOURCE, shared_places, with_first_occurrence
+from highseason.llm.chaining import Match, chains, condensed, exact_extensions, passages
+from highseason.llm.density import APART, may_be_repeat
+from highseason.llm.occurrences import SOURCE, Matches, with_first_occurrence
 from highseason.llm.rows import KEY, by_hash, document_key, id_of, keyed_texts, packed, unpacked
 from highseason.llm.surroundings import further_anchors
-from highseason.llm.words import WORD, Words, as_bytes, in_chunks, owners_of, window_hashes
+from highseason.llm.words import (
+    Words,
+    as_bytes,
+    changes,
+    from_bytes,
+    in_chunks,
+    owners_of,
+    packed_owners,
+    window_hashes,
+)
 from highseason.sources.staging import Stage, staged, workspace
 
 
@@ -34,13 +46,16 @@ def _integers(*names: str) -> pa.StructType:
 
 
 _SEEDS = pa.list_(pa.struct([("seed", pa.int64()), ("at", pa.int32())]))
-_CHAINS = pa.list_(pa.list_(pa.list_(pa.int32())))
+# For each match of a pair's chains, the number of its chain and its start and end in both texts, as packed integers.
+_CHAINS, _LINK = pa.binary(), np.dtype((np.int32, 5))
 _PER_SOURCE = pa.list_(pa.struct([("source_doc", pa.int64()), ("source_variant", pa.int32()), ("chains", _CHAINS)]))
 _REPORTED = ["start", "end", "source_start", "source_end", "n_words", "n_edits"]
 _PASSAGES = pa.list_(_integers(*_REPORTED, "at"))
 _REMAINDER = pa.struct([("text", pa.string()), *_integers("n_words", "n_removed_words")])
 # A text is shuffled once for each of its sources, so only a slice of the texts is aligned at a time.
 _SLICES = 2
+# So many matches are extended at once.
+_BATCH = 4096
 
 
 @dataclass(frozen=True)
@@ -59,12 +74,12 @@ class Search:
         if self.min_words < 1 or not 0 < self.min_identity <= 1:
             raise ValueError("a passage needs at least one word, and an identity above 0 and up to 1")
 
-    @property
+    @cached_property
     def seed_words(self) -> int:
         """The longest run of words that is intact in every passage, wherever its edits lie."""
         return min(length // (edits + 1) for length, edits in self._loosest())
 
-    @property
+    @cached_property
     def least_seeds(self) -> int:
         """How many such runs are intact at least, by the q-gram lemma (Jokinen and Ukkonen 1991)."""
         width = self.seed_words
@@ -86,18 +101,16 @@ def remove_repeated_passages(docs: DataFrame, search: Search = Search()) -> Data
     `passages`, which may overlap. Each has its `start` and `end` in code points of the original text, the
     same for the document `source_id`, `n_words` and `n_edits`. A null text stays null and has no words.
     """
-    texts = keyed_texts(docs)
+    texts, size = keyed_texts(docs), F.octet_length("text").alias("size")
 
-    def computed(compute: Callable, result: pa.DataType, *columns: str) -> Column:
+    def computed(compute: Callable, result: pa.DataType, *columns: Column | str) -> Column:
         return in_chunks(lambda *values: compute(search, *values), result)(*columns)
 
-    def aligned(anchors: DataFrame, least_seeds: int, wording: DataFrame, stage: Stage) -> DataFrame:
-        chained = computed(partial(_chain, least_seeds=least_seeds), _PER_SOURCE, "anchors")
-        per_document = anchors.groupBy(KEY).agg(F.collect_list("anchor").alias("anchors"))
+    def aligned(per_document: DataFrame, chained: Column, wording: DataFrame, stage: Stage) -> DataFrame:
         found = computed(_align, _PASSAGES, "text", "source_text", "chains")
         with workspace(docs.sparkSession) as briefly:
             pairs, parts = briefly(per_document.select(*KEY, F.inline(chained))), []
-            wanted = by_hash(pairs.select(SOURCE).distinct())
+            wanted = briefly(pairs.select(SOURCE).distinct())
             sources = briefly(wording.toDF(*SOURCE, "source_text").join(wanted, SOURCE, "semi"))
             for part in range(_SLICES):
                 own = pairs.where(F.pmod("variant", F.lit(_SLICES)) == part)
@@ -107,24 +120,30 @@ def remove_repeated_passages(docs: DataFrame, search: Search = Search()) -> Data
 
     with workspace(docs.sparkSession) as stage:
         with workspace(docs.sparkSession) as briefly:
-            short = with_first_occurrence(texts, partial(_short_seeds, search), briefly)
+            hashed = briefly(texts.select(*KEY, F.xxhash64("text").alias("digest"), size))
+            short = with_first_occurrence(texts, _bytes(hashed), partial(_short_seeds, search), briefly)
             shared = short.where(F.col("n_shared") >= search.least_seeds)
-            involved = stage(texts.dropDuplicates(KEY).join(shared, KEY).join(_copies(texts, briefly), KEY, "left"))
+            involved = stage(texts.dropDuplicates(KEY).join(shared, KEY).join(_copies(hashed, briefly), KEY, "left"))
         # Long seeds are not needed for a copy, which matches as a whole, nor where too few short ones lie together.
         is_dense = computed(_has_dense_run, pa.bool_(), "matches")
-        open_to_doubt = involved.where(F.isnull("original") & is_dense).select(*KEY, "text", "matches")
+        has_enough = F.col("n_shared") > search.min_words - search.seed_words
+        open_to_doubt = involved.where(F.isnull("original") & has_enough & is_dense)
         with workspace(docs.sparkSession) as briefly:
-            long = with_first_occurrence(briefly(open_to_doubt), partial(_long_seeds, search), stage)
+            doubtful = briefly(open_to_doubt.select(*KEY, "text", "matches", size))
+            long = with_first_occurrence(doubtful.drop("size"), _bytes(doubtful), partial(_long_seeds, search), stage)
 
-        whole_text = F.array("original", "variant", F.lit(0), F.regexp_count("text", F.lit(WORD)), F.lit(0))
-        anchors = _anchors(involved, search.seed_words).union(_anchors(long, search.min_words))
-        anchors = anchors.union(involved.where(F.isnotnull("original")).select(*KEY, whole_text))
+        matched = involved.join(by_hash(long.select(*KEY, F.col("matches").alias("long"))), KEY, "left")
+        chained = computed(_chain_matches, _PER_SOURCE, F.struct(*KEY, "original"), "matches", "long")
         wording = involved.select(*KEY, "text")
-        with_first = aligned(anchors, search.least_seeds, wording, stage)
+        with_first = aligned(matched, chained, wording, stage)
 
         cuts = with_first.groupBy(KEY).agg(F.collect_list(F.array("at", F.col("at") + F.col("n_words"))).alias("cuts"))
         originals = involved.where(F.isnull("original")).join(by_hash(cuts), KEY, "left")
-        with_others = aligned(further_anchors(search, originals, stage), 1, wording, stage)
+        anchors = further_anchors(search, originals, stage)
+        concerned = anchors.select(KEY).union(anchors.selectExpr("anchor[0]", "int(anchor[1])")).distinct()
+        wording = stage(wording.join(stage(concerned), KEY, "semi"))
+        further = anchors.groupBy(KEY).agg(F.collect_list("anchor").alias("anchors"))
+        with_others = aligned(further, computed(_chain_anchors, _PER_SOURCE, "anchors"), wording, stage)
         passage = F.struct(*_REPORTED, id_of(F.col("source_doc")).alias("source_id"))
         per_document = with_first.union(with_others).groupBy(KEY)
         found = staged(per_document.agg(F.sort_array(F.collect_set(passage)).alias("found")))
@@ -135,9 +154,13 @@ def remove_repeated_passages(docs: DataFrame, search: Search = Search()) -> Data
     return unpacked(rows, **remainder, passages=F.coalesce("found", F.array()))
 
 
-def _copies(texts: DataFrame, stage: Stage) -> DataFrame:
+def _bytes(texts: DataFrame) -> int:
+    return texts.agg(F.sum("size")).first()[0] or 0
+
+
+def _copies(digests: DataFrame, stage: Stage) -> DataFrame:
     """The documents whose whole text an earlier one has, with that `original`."""
-    hashed, text = stage(texts.select(*KEY, F.xxhash64("text").alias("digest")).distinct()), ["variant", "digest"]
+    hashed, text = digests.select(*KEY, "digest").distinct(), ["variant", "digest"]
     firsts = hashed.groupBy(text).agg(F.min("doc").alias("original"), F.count("*").alias("n")).where("n > 1")
     return hashed.join(stage(firsts), text).where("doc > original").select(*KEY, "original")
 
@@ -149,20 +172,10 @@ def _dense_starts(search: Search, places: np.ndarray) -> np.ndarray:
     return starts[places[steps:] - starts == steps]
 
 
-def _has_dense_run(search: Search, matches: pa.ListArray) -> np.ndarray:
+def _has_dense_run(search: Search, matches: pa.Array) -> np.ndarray:
     """Whether the shared seeds are somewhere as close together as those of a verbatim passage must be."""
-    far_apart = np.arange(len(matches)) << 32
-    return np.bincount(_dense_starts(search, shared_places(matches, far_apart)) >> 32, minlength=len(matches)) > 0
-
-
-def _anchors(shared: DataFrame, width: int) -> DataFrame:
-    """Each unbroken run of seeds in the `matches` with other documents, as (source key, start, end, shift)."""
-    foreign = shared.select(*KEY, F.inline("matches")).where("doc != source_doc OR variant != source_variant")
-    bits = foreign.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(MATCH_SEEDS - 1))))
-    runs = bits.where("getbit(seeds & ~(seeds << 1), bit) = 1")
-    start, n_seeds = F.expr("origin + bit"), F.expr("bit_count((seeds >> bit) & ~((seeds >> bit) + 1))")
-    anchor = F.array(*SOURCE, start, start + n_seeds + width - 1, F.expr("source_at - origin"))
-    return runs.select(*KEY, anchor.alias("anchor"))
+    places = Matches(matches).places(np.arange(len(matches)) * APART)
+    return np.bincount(_dense_starts(search, places) // APART, minlength=len(matches)) > 0
 
 
 def _short_seeds(search: Search, texts: pa.Array) -> pa.ListArray:
@@ -170,10 +183,10 @@ def _short_seeds(search: Search, texts: pa.Array) -> pa.ListArray:
     return _seed_lists(words, window_hashes(words.fingerprints(), width), words.window_starts(width))
 
 
-def _long_seeds(search: Search, texts: pa.Array, matches: pa.ListArray) -> pa.ListArray:
+def _long_seeds(search: Search, texts: pa.Array, matches: pa.Array) -> pa.ListArray:
     """The runs of `min_words` words in which every short seed is shared."""
     words = Words(texts, lower=True)
-    starts = _dense_starts(search, shared_places(matches, words.first))
+    starts = _dense_starts(search, Matches(matches).places(words.first))
     return _seed_lists(words, window_hashes(words.fingerprints(), search.min_words), starts)
 
 
@@ -183,31 +196,86 @@ def _seed_lists(words: Words, runs: np.ndarray, starts: np.ndarray) -> pa.ListAr
     return words.listed(owner, pa.StructArray.from_arrays(columns, _SEEDS.value_type.names))
 
 
-def _chain(search: Search, anchor_lists: pa.ListArray, least_seeds: int) -> list[list[tuple]]:
-    """For each document and source, the chains of their matches, if these hold at least so many seeds."""
-    anchors, owner = anchor_lists.flatten().flatten().to_numpy().reshape(-1, 5), owners_of(anchor_lists)
-    pair = as_bytes(np.c_[owner, anchors[:, :2]], np.ones_like(owner)).dictionary_encode().indices.to_numpy()
-    enough = np.bincount(pair, anchors[:, 3] - anchors[:, 2] - search.seed_words + 1)[pair] >= least_seeds
-
-    def of_document(own: np.ndarray) -> list[tuple]:
-        seeds = defaultdict(list)
-        for doc, variant, start, end, shift in own.tolist():
-            seeds[doc, variant].append(Match(start, end, start + shift, end + shift))
-        return [(*source, list(chains(condensed(runs, search.min_words)))) for source, runs in seeds.items()]
-
-    later_documents = np.searchsorted(owner[enough], np.arange(1, len(anchor_lists)))
-    return [of_document(own) for own in np.split(anchors[enough], later_documents)]
-
-
-def _align(search: Search, texts: pa.Array, sources: pa.Array, chain_lists: pa.ListArray) -> pa.ListArray:
+def _anchors(keys: pa.StructArray, packed: pa.Array, width: int) -> np.ndarray:
+    """Each unbroken run of seeds in the matches with other documents, as (owner, source key, start, end, shift)."""
+    matches = Matches(packed)
+    foreign = matches.is_foreign(keys)[matches.match]
+    match, starts = matches.match[foreign], matches.starts[foreign]
+    own, ends = matches.records.take(match), starts + matches.lengths[foreign] + width - 1
+    return np.c_[matches.owner[match], *(own[name] for name in SOURCE), starts, ends, own["source_at"] - own["origin"]]
+
+
+def _whole_texts(keys: pa.StructArray, runs: np.ndarray) -> np.ndarray:
+    """An anchor over all words of each document that has an `original`. Its last seed is shared like the others."""
+    ends, copies = np.zeros(len(keys), np.int64), np.flatnonzero(keys.field("original").is_valid())
+    np.maximum.at(ends, runs[:, 0], runs[:, 4])
+    source, zeros = (keys.field(name).take(copies).to_numpy() for name in ("original", "variant")), 0 * copies
+    return np.c_[copies, *source, zeros, ends[copies], zeros]
+
+
+def _chain_matches(search: Search, keys: pa.StructArray, short: pa.Array, long: pa.Array) -> list[list[tuple]]:
+    """The chains with each source that has enough seeds for a passage, and one of them where a passage may lie."""
+    width, runs = search.seed_words, _anchors(keys, short, search.seed_words)
+    anchors = np.concatenate([runs, _anchors(keys, long, search.min_words), _whole_texts(keys, runs)])
+    n_seeds, may_repeat = anchors[:, 4] - anchors[:, 3] - width + 1, np.ones(len(anchors), bool)
+    may_repeat[: len(runs)] = may_be_repeat(search, runs[:, 0] * APART + runs[:, 3], n_seeds[: len(runs)])
+    pair = as_bytes(anchors[:, :3], np.ones_like(n_seeds)).dictionary_encode().indices.to_numpy()
+    enough = (np.bincount(pair, n_seeds) >= search.least_seeds) & (np.bincount(pair, may_repeat) > 0)
+    return _chained(search, anchors[enough[pair]], len(keys))
+
+
+def _chain_anchors(search: Search, anchor_lists: pa.ListArray) -> list[list[tuple]]:
+    anchors = np.c_[owners_of(anchor_lists), anchor_lists.flatten().flatten().to_numpy().reshape(-1, 5)]
+    return _chained(search, anchors, len(anchor_lists))
+
+
+def _chained(search: Search, anchors: np.ndarray, n_documents: int) -> list[list[tuple]]:
+    """For each document and source, the chains of their anchors."""
+    owner, doc, variant, start, end, shift = anchors[np.lexsort(anchors.T[3::-1])].T
+    links = np.c_[np.arange(len(start)), start, end, start + shift, end + shift].astype(_LINK.base)
+    begins, long = np.flatnonzero(changes(owner, doc, variant)), search.min_words
+    source_place, per_document = np.cumsum(changes(start + shift, end + shift)), [[] for _ in range(n_documents)]
+    for first, stop in pairwise([*begins.tolist(), len(links)]):
+        own = links[first:stop]
+        # Short anchors that all match the same words of the source are a chain each, as they stand.
+        if len(own) > 1 and (source_place[first] < source_place[stop - 1] or end[first] - start[first] >= long):
+            found = chains(condensed([Match(*link) for link in own[:, 1:].tolist()], long))
+            own = np.array([(number, *match[:4]) for number, chain in enumerate(found) for match in chain], own.dtype)
+        per_document[owner[first]].append((int(doc[first]), int(variant[first]), own.tobytes()))
+    return per_document
+
+
+def _may_be_long(search: Search, links: np.ndarray, chain: np.ndarray, *sides: tuple) -> np.ndarray:
+    """Whether each chain may align enough words. A side is all words, and each link's first word and their number."""
+    (text, first, count), (source, source_first, source_count) = sides
+    _, start, end, source_start, source_end = links.T
+    behind = np.array([len(text) - first - start, start, len(source) - source_first - source_start, source_start])
+    ahead = np.array([first + end, count - end, source_first + source_end, source_count - source_end])
+
+    def gained(step: int, places: np.ndarray) -> np.ndarray:
+        extend = partial(exact_extensions, text[::step].copy(), source[::step].copy(), limit=search.min_words)
+        return np.concatenate([extend(part) for part in np.array_split(places, len(links) // _BATCH + 1, axis=1)])
+
+    begins = np.flatnonzero(changes(chain))
+    low, high = start - gained(-1, behind), end + gained(1, ahead)
+    return np.maximum.reduceat(high, begins) - np.minimum.reduceat(low, begins) >= search.min_words
+
+
+def _align(search: Search, texts: pa.Array, sources: pa.Array, packed_chains: pa.Array) -> pa.ListArray:
     distinct = sources.dictionary_encode()
     words, source_words = Words(texts, lower=True), Words(distinct.dictionary, lower=True)
-    hashes, source_hashes = (np.split(side.fingerprints(), side.first[1:-1]) for side in (words, source_words))
-    found, source_of = [], distinct.indices.to_numpy()
-    anchors = map(Match._make, chain_lists.flatten().flatten().flatten().to_numpy().reshape(-1, 5).tolist())
-    all_chains = (list(islice(anchors, length)) for length in chain_lists.flatten().value_lengths().to_numpy())
-    for owner, n_chains in enumerate(chain_lists.value_lengths().to_numpy()):
-        text, source, own = hashes[owner], source_hashes[source_of[owner]], list(islice(all_chains, n_chains))
+    hashes, source_hashes, source_of = words.fingerprints(), source_words.fingerprints(), distinct.indices.to_numpy()
+    links, pair = from_bytes(packed_chains, _LINK), packed_owners(packed_chains, _LINK)
+    chain = np.cumsum(changes(pair, links[:, 0])) - 1
+    own_side = hashes, words.first[pair], words.counts[pair]
+    source_side = source_hashes, source_words.first[source_of[pair]], source_words.counts[source_of[pair]]
+    stays = _may_be_long(search, links, chain, own_side, source_side)[chain]
+
+    found = []
+    for owner, own in groupby(np.c_[pair, links][stays].tolist(), itemgetter(0)):
+        own = [[Match(*link[2:]) for link in matches] for _, matches in groupby(own, itemgetter(1))]
+        text = hashes[words.first[owner] : words.first[owner + 1]]
+        source = source_hashes[source_words.first[source_of[owner]] : source_words.first[source_of[owner] + 1]]
         found += [(owner, *passage) for passage in passages(text, source, own, search.min_words, search.min_identity)]
     owner, start, end, source_start, source_end, edits = np.array(found, np.int64).reshape(-1, 6).T
     here, there = words.first[owner], source_words.first[source_of[owner]]

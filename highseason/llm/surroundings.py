@@ -4,10 +4,14 @@ Seeds whose first occurrences lie side by side form a hub. A document that has s
 arrangement is a member of that hub, with the words around them. A passage begins and ends with a short run of
 equal words, so inside a task an index of such runs tells which members can share one. Only those are aligned, and
 only the pairs that would cut more words become rows.
+
+Where one word or two are said over and over, every place has the same seed and would be a member of its own. Such a
+looping seed is a hub by itself, and one member holds all its places that lie together.
 """
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -17,19 +21,36 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from highseason.llm.chaining import LAST_RUN, extensions, most_edits, nearby
-from highseason.llm.occurrences import MATCH_SEEDS, SOURCE, shared_places
+from highseason.llm.chaining import LAST_RUN, LONGEST_SKIP, extension_bounds, extensions, most_edits, nearby
+from highseason.llm.density import APART, may_be_repeat, may_be_source
+from highseason.llm.occurrences import MATCH_SEEDS, SOURCE, Matches
 from highseason.llm.rows import KEY
-from highseason.llm.words import Words, as_bytes, chunks, covered_by, in_chunks, offsets_of, owners_of, scrambled
+from highseason.llm.words import (
+    Words,
+    as_bytes,
+    changes,
+    chunks,
+    covered_by,
+    from_bytes,
+    in_chunks,
+    offsets_of,
+    owners_of,
+    ranges,
+    row_hashes,
+)
 from highseason.sources.staging import Stage
 
 # Members are shuffled a slice of the hubs at a time, and a task compares about so many with so many.
 _SLICES, _BLOCK = 4, 8192
-# About so many entries of the index are listed at once, and so many pairs are aligned at once.
+# About so many entries of the index are listed at once, and so many pairs are looked at.
 _LISTED, _BATCH = 1 << 19, 32768
+# About so many seeds are extended at once, which keeps their words in the processor's cache.
+_EXTENDED = 4096
+# A seed loops if it repeats itself after so many words. This bit of a member's `seeds` says so.
+_PERIOD, _LOOPS = 2, 1 << MATCH_SEEDS
 
 _PLACES = pa.list_(pa.struct({"hub": pa.int64(), "origin": pa.int32(), "seeds": pa.int64(), "is_open": pa.bool_()}))
-# `words` are short hashes, 0 beyond the text. A member is open if it has an uncut word.
+# `words` are short hashes, 0 beyond the text. A member is open if a passage with an uncut word may have its seeds.
 _DIGEST = pa.struct({"words": pa.binary(), "uncut": pa.binary(), "places": _PLACES})
 _MEMBERS = "doc long, variant int, hub long, origin int, seeds long, is_open boolean, words binary, uncut binary"
 _ANCHORS = "doc long, variant int, anchor array<long>"
@@ -42,7 +63,7 @@ def further_anchors(search, texts: DataFrame, stage: Stage) -> DataFrame:
         search: What counts as a passage (`substring_dedup.Search`).
         texts: Each `text` with the `matches` of its shared seeds, and the `cuts` so far as first word and end.
     """
-    digest = in_chunks(lambda *values: _digests(search, *values), _DIGEST)("text", "matches", "cuts")
+    digest = in_chunks(lambda *values: _digests(search, *values), _DIGEST)(F.struct(*KEY), "text", "matches", "cuts")
     digests = stage(texts.select(*KEY, digest.alias("digest")).select(*KEY, "digest.*"))
     places = digests.select(F.inline("places"))
     sizes = places.groupBy("hub").agg(
@@ -62,26 +83,50 @@ def _context(search) -> int:
     return 2 * nearby(search.min_words) + MATCH_SEEDS + search.seed_words - 1
 
 
-def _digests(search, texts: pa.Array, match_lists: pa.ListArray, cuts: pa.ListArray) -> pa.StructArray:
-    """Each text's words, and its places where shared seeds lie as close together as those of a passage."""
-    words, owner, matches = Words(texts, lower=True), owners_of(match_lists), match_lists.flatten()
+def _digests(search, keys: pa.StructArray, texts: pa.Array, packed: pa.Array, cuts: pa.ListArray) -> pa.StructArray:
+    """Each text's places where shared seeds lie as close together as those of a passage; if any, its words too."""
+    words, matches, width = Words(texts, lower=True), Matches(packed), search.seed_words
     hashes = (words.fingerprints() % 65534 + 2).astype(np.uint16)
     starts, ends = cuts.flatten().flatten().to_numpy().reshape(-1, 2).T + words.first[owners_of(cuts)]
     is_uncut = ~covered_by(starts, ends, len(hashes))
 
-    origin, first, end = words.first[owner] + matches.field("origin").to_numpy(), *words.first[[owner, owner + 1]]
-    span, seeds_at = int(2 * search.min_words * (2 - search.min_identity)), shared_places(match_lists, words.first)
-    low, high = np.searchsorted(seeds_at, np.clip([origin - span, origin + MATCH_SEEDS + span], first, end))
-    dense, start = high - low >= search.least_seeds, origin - nearby(search.min_words)
-    uncut_before, uncut_after = offsets_of(is_uncut)[np.clip([start, start + _context(search)], first, end)]
-
-    hub = np.zeros(len(owner), np.uint64)
-    for name in (*SOURCE, "source_at"):
-        hub = scrambled(hub + matches.field(name).to_numpy().astype(np.uint64))
-    columns = [hub.view(np.int64), matches.field("origin"), matches.field("seeds"), uncut_after > uncut_before]
-    places = words.listed(owner[dense], pa.StructArray.from_arrays(columns, _PLACES.value_type.names).filter(dense))
-    tables = (as_bytes(values, words.counts) for values in (hashes, is_uncut))
-    return pa.StructArray.from_arrays([*tables, places], _DIGEST.names)
+    owner, lengths = matches.owner[matches.match], matches.lengths
+    apart, may_gain = owner * APART + matches.starts, matches.is_foreign(keys)[matches.match]
+    may_gain[may_gain] = may_be_repeat(search, apart[may_gain], lengths[may_gain])
+    start, reach = words.first[owner] + matches.starts, nearby(search.min_words)
+    around = np.clip([start - reach, start + lengths + width - 1 + reach], *words.first[[owner, owner + 1]])
+    may_gain &= np.less(*offsets_of(is_uncut)[around])
+
+    dense = np.flatnonzero(may_gain | may_be_source(search, apart, lengths))
+    run, at = dense.repeat(lengths[dense]), ranges(start[dense], lengths[dense])
+    loops = np.full(len(at), width > _PERIOD)
+    for step in range(_PERIOD, width):
+        loops &= hashes[at + step] == hashes[at + step - _PERIOD]
+    owner, places = _places(matches, matches.match[run], at - words.first[owner[run]], loops, may_gain[run])
+    is_needed = words.per_text(owner) > 0
+    tables = (as_bytes(values[is_needed[words.owner]], words.counts * is_needed) for values in (hashes, is_uncut))
+    return pa.StructArray.from_arrays([*tables, words.listed(owner, places)], _DIGEST.names)
+
+
+def _places(
+    matches: Matches, match: np.ndarray, at: np.ndarray, loops: np.ndarray, is_open: np.ndarray
+) -> tuple[np.ndarray, pa.StructArray]:
+    """The owners, in ascending order, and the places that hold these seeds of the matches."""
+    hub = row_hashes(*(matches.records[name] for name in (*SOURCE, "source_at")))[match]
+    owner, origin = matches.owner[match], matches.records["origin"][match]
+    looping = np.flatnonzero(loops)
+    hub[looping] = row_hashes(hub[looping], at[looping] - origin[looping])
+    looping = looping[np.lexsort((at[looping], hub[looping], owner[looping]))]
+    is_new = changes(owner[looping], hub[looping]) | (np.diff(at[looping], prepend=0) > _PERIOD)
+    first = at[looping][is_new][np.cumsum(is_new) - 1]
+    origin[looping] = at[looping] - (at[looping] - first) % MATCH_SEEDS
+
+    order, seeds = np.concatenate([np.flatnonzero(~loops), looping]), 1 << (at - origin) | loops * _LOOPS
+    begins = np.flatnonzero(changes(owner[order], hub[order], origin[order]))
+    chosen, united = order[begins], (np.bitwise_or.reduceat(values[order], begins) for values in (seeds, is_open))
+    places = pa.StructArray.from_arrays([hub[chosen].view(np.int64), origin[chosen], *united], _PLACES.value_type.names)
+    by_owner = np.argsort(owner[chosen], kind="stable")
+    return owner[chosen][by_owner], places.take(by_owner)
 
 
 def _members(search, part: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,21 +184,22 @@ class _Members:
 
     def __init__(self, rows: pa.Table):
         rows = rows.sort_by([(name, "ascending") for name in ("tile", *KEY, "origin")])
-        tile, doc, variant, is_own = (rows[name].to_numpy() for name in ("tile", *KEY, "is_own"))
-        tile, rank = np.cumsum(_changes(tile)) - 1, np.cumsum(_changes(tile, doc, variant))
+        tile, doc, variant, seeds, is_own = (rows[name].to_numpy() for name in ("tile", *KEY, "seeds", "is_own"))
+        tile, rank = np.cumsum(changes(tile)) - 1, np.cumsum(changes(tile, doc, variant))
         sources = rows.append_column("row", pa.array(np.arange(len(rows)))).filter(rows["is_source"])
         earliest = sources.group_by(["tile", "seeds", "words"], use_threads=False).aggregate([("row", "min")])
-        is_source, starts = np.zeros_like(is_own), np.flatnonzero(_changes(tile))
+        is_source, starts = np.zeros_like(is_own), np.flatnonzero(changes(tile))
         is_source[earliest["row_min"].to_numpy()] = True
         is_own = is_own & (rank > np.minimum.reduceat(np.where(is_source, rank, len(rows)), starts)[tile])
         is_source &= rank < np.maximum.reduceat(rank * is_own, starts)[tile]
+        is_source &= seeds & np.bitwise_or.reduceat(seeds * is_own, starts)[tile] != 0
 
         stays = is_own | is_source
         self.tile, self.rank, self.is_own, self.is_source = tile[stays], rank[stays], is_own[stays], is_source[stays]
         numbers = (rows[name].to_numpy()[stays] for name in (*KEY, "origin", "seeds"))
         self.doc, self.variant, self.origin, self.seeds = numbers
         self.words, uncut = (
-            np.frombuffer(b"".join(rows[name].to_pylist()), kind).reshape(len(rows), -1)[stays]
+            from_bytes(rows[name], kind).reshape(len(rows), -1)[stays]
             for name, kind in (("words", np.uint16), ("uncut", np.uint8))
         )
         # For each word, the first from there on that is uncut; beyond the last word if there is none.
@@ -162,69 +208,119 @@ class _Members:
         self.next_uncut = np.minimum.accumulate(places[:, ::-1], axis=1)[:, ::-1]
 
 
-def _changes(*columns: np.ndarray) -> np.ndarray:
-    """Whether each row is the first, or differs from the one before it."""
-    changes = np.ones(len(columns[0]), bool)
-    changes[1:] = reduce(np.logical_or, (column[1:] != column[:-1] for column in columns))
-    return changes
-
-
 def _compare(search, rows: pa.Table) -> pa.Table:
     """In each tile, the shared seeds that extend to a passage with an uncut word."""
     members, width, reach = _Members(rows), search.seed_words, nearby(search.min_words)
     words, source_words = members.words, np.maximum(members.words, 1)
     sides, source_sides = (sliding_window_view(table, reach, axis=1) for table in (words, source_words))
 
-    found = [np.zeros((6, 0), np.int64)]
-    for here, there in _pairs(search, members):
-        common = members.seeds[here] & members.seeds[there]
-        here, there, bit = _run_ends(words, source_words, here, there, common, reach, width)
-        after = bit + reach + width
-        back, edits_before, goes_back = extensions(sides[here, bit, ::-1], source_sides[there, bit, ::-1])
-        on, edits_after, goes_on = extensions(sides[here, after], source_sides[there, after])
-        start, end, length = bit + reach - back, after + on, back + width + on
-        is_alike = length - edits_before - edits_after >= search.min_identity * length
-        gains = members.next_uncut[here, start] < end
-        counts = (length >= search.min_words) & gains & (is_alike | goes_back | goes_on)
-        found.append(_widest(np.array([here, there, bit, start, end, is_alike])[:, counts]))
-
-    here, there, bit = _widest(np.concatenate(found, axis=1))[:3]
-    at, shift = members.origin[here] + bit, members.origin[there] - members.origin[here]
-    anchors = np.transpose([members.doc[there], members.variant[there], at, at + width, shift]).tolist()
+    def beside(seeds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        here, there, bit, source_bit = seeds
+        yield sides[here, bit][:, ::-1], source_sides[there, source_bit][:, ::-1]
+        yield sides[here, bit + reach + width], source_sides[there, source_bit + reach + width]
+
+    def span(seeds: np.ndarray, back: np.ndarray, on: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        start, end = seeds[2] + reach - back, seeds[2] + reach + width + on
+        return start, end, (end - start >= search.min_words) & (members.next_uncut[seeds[0], start] < end)
+
+    def promising(seeds: np.ndarray) -> np.ndarray:
+        return seeds[:, span(seeds, *starmap(extension_bounds, beside(seeds)))[2]]
+
+    found = [np.zeros((7, 0), np.int64)]
+    ends = (_run_ends(words, source_words, seeds, reach, width) for seeds in _common_seeds(search, members))
+    for seeds in _rebatched(map(promising, _rebatched(ends, _EXTENDED)), _EXTENDED):
+        (back, edits_before, goes_back), (on, edits_after, goes_on) = starmap(extensions, beside(seeds))
+        start, end, gains = span(seeds, back, on)
+        is_alike = end - start - edits_before - edits_after >= search.min_identity * (end - start)
+        found.append(_widest(np.array([*seeds, start, end, is_alike])[:, gains & (is_alike | goes_back | goes_on)]))
+
+    here, there, bit, source_bit = _widest(np.concatenate(found, axis=1))[:4]
+    at, source_at = members.origin[here] + bit, members.origin[there] + source_bit
+    anchors = np.transpose([members.doc[there], members.variant[there], at, at + width, source_at - at]).tolist()
     columns = [members.doc[here], members.variant[here], pa.array(anchors, pa.list_(pa.int64()))]
     return pa.table(columns, [*KEY, "anchor"])
 
 
-def _run_ends(
-    words: np.ndarray,
-    source_words: np.ndarray,
-    here: np.ndarray,
-    there: np.ndarray,
-    common: np.ndarray,
-    reach: int,
-    width: int,
-) -> np.ndarray:
-    """The pairs with each of their `common` seeds that begins a run of equal words, or ends a long one."""
-    found, edges = [], common & ~(common << 1 & common >> 1)
-    while len(edges):
-        bit = np.bitwise_count((edges & -edges) - 1).astype(np.int64)
-        at = bit + reach
-        stays = words[here, at - 1] != source_words[there, at - 1]
-        last = np.flatnonzero(~stays & (words[here, at + width] != source_words[there, at + width]))
-        before = at[last, None] - np.arange(1, reach // 2 + 1)
-        stays[last] = (words[here[last, None], before] == source_words[there[last, None], before]).all(axis=1)
-        found.append([here[stays], there[stays], bit[stays]])
-        more = (edges := edges & edges - 1) != 0
-        here, there, edges = here[more], there[more], edges[more]
-    return np.concatenate(found, axis=1)
+def _rebatched(tables: Iterator[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """The columns of some tables in batches of about this size."""
+    waiting, count = [], 0
+    for table in tables:
+        waiting.append(table)
+        if (count := count + table.shape[1]) >= size:
+            yield from np.array_split(np.concatenate(waiting, axis=1), count // size, axis=1)
+            waiting, count = [], 0
+    if waiting:
+        yield np.concatenate(waiting, axis=1)
+
+
+def _common_seeds(search, members: _Members) -> Iterator[np.ndarray]:
+    """In batches, the pairs and their two bits of each seed at which a run of equal words may begin or end."""
+    loops = _Loops(search, members)
+    for here, there in _pairs(search, members):
+        common = members.seeds[here] & members.seeds[there]
+        is_loop = common >= _LOOPS
+        edges = np.where(is_loop, 0, common & ~(common << 1 & common >> 1))
+        pair, bit = np.divmod(np.flatnonzero(_bits(edges)), MATCH_SEEDS)
+        yield np.array([here[pair], there[pair], bit, bit])
+        yield from loops.common_seeds(here[is_loop], there[is_loop])
+
+
+def _bits(masks: np.ndarray) -> np.ndarray:
+    return np.unpackbits(masks.astype("<u4").view(np.uint8), bitorder="little").view(bool).reshape(-1, MATCH_SEEDS)
+
+
+class _Loops:
+    """The members of looping seeds. Any place of one equals any place of another, up to where either loop ends."""
+
+    def __init__(self, search, members: _Members):
+        is_loop, reach = members.seeds >= _LOOPS, nearby(search.min_words)
+        words, self._row, self._seeds = members.words[is_loop], np.cumsum(is_loop) - 1, _bits(members.seeds[is_loop])
+        breaks = np.pad(words[:, _PERIOD:] != words[:, :-_PERIOD], ((0, 0), (1, 1)), constant_values=True)
+        start = reach - breaks[:, reach::-1].argmax(axis=1, keepdims=True)
+        end = reach + _PERIOD + breaks[:, reach + 1 :].argmax(axis=1, keepdims=True)
+        at = reach + np.arange(MATCH_SEEDS)
+        self._edges = self._seeds & ((at == start) | (at + search.seed_words == end))
+        self._is_long = (end - start >= search.min_words).ravel()
+
+        def bitmap(first: np.ndarray, count: int) -> np.ndarray:
+            chosen = np.take_along_axis(words, np.clip(first + np.arange(count), 0, words.shape[1] - 1), axis=1)
+            return np.bitwise_or.reduce((chosen > 0).astype(np.uint64) << chosen % 64, axis=1)
+
+        self._inside = bitmap(start, _PERIOD)
+        self._beside = bitmap(start - LONGEST_SKIP, LONGEST_SKIP), bitmap(end, LONGEST_SKIP)
+
+    def common_seeds(self, here: np.ndarray, there: np.ndarray) -> Iterator[np.ndarray]:
+        """The ends of either loop with all places of the other, if both are long or an alignment can outlast one."""
+        own, other = self._row[here], self._row[there]
+        may_last = self._is_long[own] & self._is_long[other]
+        for side in self._beside:
+            may_last |= side[own] & side[other] | (side[own] | side[other]) & self._inside[own] != 0
+        pairs, step = np.flatnonzero(may_last), _BATCH // (2 * MATCH_SEEDS)
+        for some in (pairs[start : start + step] for start in range(0, len(pairs), step)):
+            rows, columns = (own[some], slice(None), None), (other[some], None)
+            meet = self._edges[rows] & self._seeds[columns] | self._seeds[rows] & self._edges[columns]
+            pair, *bits = np.nonzero(meet)
+            yield np.array([here[some][pair], there[some][pair], *bits])
+
+
+def _run_ends(words: np.ndarray, source_words: np.ndarray, seeds: np.ndarray, reach: int, width: int) -> np.ndarray:
+    """Those of the common seeds that begin a run of equal words, or end a long one."""
+    (here, there), (at, source_at), back = seeds[:2], seeds[2:] + reach, np.arange(1, reach // 2 + 1)
+    stays = words[here, at - 1] != source_words[there, source_at - 1]
+    last = np.flatnonzero(~stays & (words[here, at + width] != source_words[there, source_at + width]))
+    for steps in (back[-1:], back):
+        before = words[here[last, None], at[last, None] - steps]
+        last = last[(before == source_words[there[last, None], source_at[last, None] - steps]).all(axis=1)]
+    stays[last] = True
+    return seeds[:, stays]
 
 
 def _widest(found: np.ndarray) -> np.ndarray:
     """Of the passages around one seed, the two that cover all others, and those that only the whole texts decide."""
-    here, there, bit, start, end, is_alike = found
+    here, there, bit, source_bit, start, end, is_alike = found
     seed, stays = here * MATCH_SEEDS + bit, is_alike == 0
     for edge in (start, -end):
-        order = np.lexsort((there, start - end, edge, -is_alike, seed))
+        order = np.lexsort((there * MATCH_SEEDS + source_bit, start - end, edge, -is_alike, seed))
         stays[order[np.diff(seed[order], prepend=-1) != 0]] = True
     return found[:, stays]
 
@@ -249,18 +345,19 @@ def _pairs(search, members: _Members) -> Iterator[tuple[np.ndarray, np.ndarray]]
     index = _indexed(members, run)
     probes = _probes(index, members, run, search.min_words)
     listed_before = offsets_of(index.count[probes])[:-1]
-    batch = np.maximum.accumulate(listed_before * _changes(index.member[probes])) // _LISTED
-    for own in np.split(probes, np.flatnonzero(_changes(batch)))[1:]:
+    batch = np.maximum.accumulate(listed_before * changes(index.member[probes])) // _LISTED
+    for own in np.split(probes, np.flatnonzero(changes(batch)))[1:]:
         counts = index.count[own]
-        other = index.sources[np.repeat(index.first[own] - offsets_of(counts)[:-1], counts) + np.arange(counts.sum())]
+        other = index.sources[ranges(index.first[own], counts)]
         # A run lies no further from its counterpart than there are edits between it and the seed.
         low, high = index.low[own], index.high[own]
         drift = most_edits(np.maximum(high + run - reach - search.seed_words, reach + MATCH_SEEDS - 1 - low))
+        drift += (members.seeds[index.member[own]] >= _LOOPS) * (MATCH_SEEDS - 1)
         fits = (index.high[other] >= (low - drift).repeat(counts)) & (index.low[other] <= (high + drift).repeat(counts))
         here, there = index.member[own].repeat(counts)[fits], index.member[other[fits]]
         fits = (members.tile[here] == members.tile[there]) & (members.seeds[here] & members.seeds[there] != 0)
         pairs = np.sort(here[fits] * len(members.words) + there[fits])
-        pairs = pairs[_changes(pairs)]
+        pairs = pairs[changes(pairs)]
         for start in range(0, len(pairs), _BATCH):
             yield np.divmod(pairs[start : start + _BATCH], len(members.words))
 
@@ -273,23 +370,25 @@ def _indexed(members: _Members, run: int) -> _Index:
     for step in range(run):
         codes <<= 16
         codes |= words[:, step : step + places]
+    is_listed, differs = (words[:, :places] != 0) & (words[:, run - 1 :] != 0), codes[:, 1:] != codes[:, :-1]
+    is_listed[:, 1:-1] &= differs[:, 1:] | differs[:, :-1]
     codes *= 0x5851F42D4C957F2D
     codes &= -1 << (member_bits + place_bits)
     codes |= np.arange(len(words))[:, None] << place_bits
     codes |= np.arange(places)
-    codes = codes[(words[:, :places] != 0) & (words[:, run - 1 :] != 0)]
+    codes = codes[is_listed]
     codes.sort()
 
-    is_new = _changes(codes >> (member_bits + place_bits))
+    is_new = changes(codes >> (member_bits + place_bits))
     codes = codes[~(is_new & np.roll(is_new, -1))]
-    is_lowest = _changes(codes >> place_bits)
+    is_lowest = changes(codes >> place_bits)
     low, high = (codes[end] & ((1 << place_bits) - 1) for end in (is_lowest, np.roll(is_lowest, -1)))
     entries = codes[is_lowest] >> place_bits
     code, member = entries >> member_bits, entries & ((1 << member_bits) - 1)
     is_source = members.is_source[member]
     before = offsets_of(is_source)[:-1]
-    first = np.maximum.accumulate(before * _changes(code))
-    count = np.maximum.accumulate(before * _changes(code, members.rank[member])) - first
+    first = np.maximum.accumulate(before * changes(code))
+    count = np.maximum.accumulate(before * changes(code, members.rank[member])) - first
     return _Index(member, low, high, first, count, np.flatnonzero(is_source))
 
 

@@ -3,6 +3,7 @@
 import math
 import re
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -124,6 +125,12 @@ def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each start."""
+    before = offsets_of(lengths)
+    return np.repeat(starts - before[:-1], lengths) + np.arange(before[-1])
+
+
 def owners_of(lists: pa.ListArray) -> np.ndarray:
     """For each element, the number of its list."""
     return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
@@ -136,15 +143,46 @@ def as_bytes(rows: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
 
 
+def from_bytes(values: pa.Array | pa.ChunkedArray, kind: np.dtype | type) -> np.ndarray:
+    """The rows that `as_bytes` packed, one value after another. A null holds none."""
+    values = pa.chunked_array(values).cast(pa.large_binary()).fill_null(b"").combine_chunks()
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1, values.offset * 8)
+    return np.frombuffer(data[offsets[0] : offsets[-1]], kind)
+
+
+def packed_owners(values: pa.Array | pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    """For each row that `from_bytes` gives, the number of its value."""
+    return np.repeat(np.arange(len(values)), pc.binary_length(values).fill_null(0).to_numpy() // kind.itemsize)
+
+
 def hashed(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
     """The finaliser of SplitMix64 (Steele, Lea and Flood 2014)."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
+    return values
+
+
+def row_hashes(*columns: np.ndarray) -> np.ndarray:
+    """A hash of each row of some columns of integers."""
+    hashes = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        hashes = scrambled(hashes + column.astype(np.uint64))
+    return hashes
+
+
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row is the first, or differs from the one before it."""
+    differs = np.ones(len(columns[0]), bool)
+    differs[1:] = reduce(np.logical_or, (column[1:] != column[:-1] for column in columns))
+    return differs
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:

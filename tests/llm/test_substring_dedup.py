@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from highseason.llm import chaining, queries, surroundings
+from highseason.llm import chaining, density, queries, surroundings
 from highseason.llm.chaining import Match, chains, condensed
 from highseason.llm.substring_dedup import Search, remove_repeated_passages
 from highseason.llm.words import Words
@@ -165,6 +165,25 @@ def test_a_repeated_passage_is_not_stored_word_by_word_and_a_split_hub_loses_not
     assert max(stored) < sum(row.n_words for row in found) / 20
 
 
+def test_words_said_over_and_over_are_cut_without_a_member_for_each_place(spark, monkeypatch):
+    rng, dealt, in_tiles = random.Random(10), [], surroundings._in_tiles
+    chorus = ["la"] * 20 + ["ti", "do"] * 10 + ["mi"] * 20
+    cases = [(["fa", "so"] * 160, 0), *[(["fa", "so"] * 160, 320)] * 40]
+    cases += [(chorus[:20], 0), (chorus[20:40], 0), (chorus[40:], 0), (chorus, 0)]
+    cases += [(substituted(rng, chorus, [19, 20, 39, 40]), 60)]
+
+    def counting(*arguments):
+        members = in_tiles(*arguments)
+        dealt.append(members.count())
+        return members
+
+    monkeypatch.setattr(surroundings, "_in_tiles", counting)
+    monkeypatch.setattr(surroundings, "_BLOCK", 512)
+    found = deduplicated(spark, rng, [own for own, _ in cases])
+    assert [row.n_removed_words for row in found] == [removed for _, removed in cases]
+    assert sum(dealt) < sum(row.n_words for row in found) / 10
+
+
 def one_tile(table, uncut):
     """Members with these words, all of which have the seeds of words 70 to 81."""
     shared = {"tile": 0, "variant": 0, "origin": 0, "seeds": 0b111111111 << 7, "is_own": True, "is_source": True}
@@ -198,6 +217,66 @@ def test_the_index_finds_what_aligning_all_members_finds(monkeypatch, vocabulary
     assert len(expected) > 50 and sorted(found, key=str) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize("refrain", [[2], [2, 3]])
+def test_loops_give_what_aligning_all_their_places_gives(monkeypatch, refrain):
+    rng, rows = np.random.default_rng(11), []
+    for doc in range(80):
+        before, after = rng.integers(2, 40, size=(2, 100)).repeat(rng.integers(1, 25, size=100), axis=1)
+        loop = np.resize(refrain, rng.choice([8, 30, 45, 120]) + rng.integers(5))
+        text = np.pad(np.concatenate([before := before[: rng.integers(90)], loop, after[: rng.integers(90)]]), 161)
+        for origin in range(0, len(loop) - 3, 32):
+            table = text[161 + len(before) + origin - 63 :][:161].astype(np.uint16)
+            seeds = sum(1 << bit for bit in range(0, min(32, len(loop) - 3 - origin), len(refrain)))
+            place = {"tile": 0, "doc": doc, "variant": 0, "origin": origin, "seeds": seeds | surroundings._LOOPS}
+            roles = {"is_own": True, "is_source": True}
+            rows.append(place | roles | {"words": bytes(table), "uncut": bytes(np.packbits(table > 0))})
+
+    def all_places(_, members):
+        member, bit = np.nonzero(surroundings._bits(members.seeds))
+        own, other = np.nonzero(members.doc[member, None] > members.doc[member])
+        seeds = np.array([member[own], member[other], bit[own], bit[other]])
+        return [seeds[:, members.is_source[seeds[1]]]]
+
+    found = surroundings._compare(Search(), pa.Table.from_pylist(rows)).to_pylist()
+    monkeypatch.setattr(surroundings, "_common_seeds", all_places)
+    expected = surroundings._compare(Search(), pa.Table.from_pylist(rows)).to_pylist()
+    assert len(expected) > 50 and sorted(found, key=str) == sorted(expected, key=str)
+
+
+@pytest.mark.parametrize("search", [Search(), Search(20, 0.9), Search(30, 0.7), Search(8, 1)])
+def test_no_intact_seed_of_a_passage_or_of_its_source_is_ruled_out(search):
+    rng, width = random.Random(12), search.seed_words
+    for _ in range(500):
+        length = rng.randrange(search.min_words, rng.choice([2, 5]) * search.min_words)
+        source = list(range(length))
+        places = range(rng.randrange(width), length, rng.choice([1, width]))
+        for at in sorted(rng.sample(places, int(length - search.min_identity * length)), reverse=True):
+            source[at : at + 1] = rng.choice([[], [-1], [-1, at]])
+        intact = [at for at, word in enumerate(source) if source[at : at + width] == list(range(word, word + width))]
+        intact = [at for at in intact if source[at] >= 0]
+        for allows, seeds in ((density.may_be_source, intact), (density.may_be_repeat, [source[at] for at in intact])):
+            starts = np.array([*seeds, *set(rng.sample(range(-50, length + 50), rng.choice([0, 5]))) - set(seeds)])
+            assert allows(search, starts + 50, np.ones_like(starts))[: len(seeds)].all()
+
+
+def test_scattered_seeds_are_ruled_out():
+    starts = np.concatenate([np.arange(0, 1000, 10), *(text * density.APART + np.arange(6) for text in (1, 2))])
+    for allows in (density.may_be_source, density.may_be_repeat):
+        assert not allows(Search(), starts, np.ones_like(starts)).any()
+
+
+def test_an_extension_is_only_called_exact_if_aligning_it_gives_no_more():
+    rng = np.random.default_rng(13)
+    text = rng.integers(2, 40, size=30_000).astype(np.uint64)
+    changed = np.where(rng.random(30_000) < rng.random(300).repeat(100), 50, text)
+    source = np.delete(changed, rng.integers(30_000, size=3))
+    at, left, source_left = rng.integers(29_000, size=2000), *rng.integers(150, size=(2, 2000))
+    places = np.array([at, left, np.maximum(at - rng.integers(4, size=2000), 0), source_left])
+    used = chaining.exact_extensions(text, source, places, 50)
+    aligned = np.array([chaining._extension(text[a:][:n], source[b:][:m])[0] for a, n, b, m in places.T])
+    assert 0.2 < np.mean(used < 50) < 0.8 and (used == aligned)[used < 50].all()
+
+
 def test_words_of_any_length_have_the_same_fingerprint_only_if_they_are_equal():
     plain = ["a" * length for length in range(1, 42)]
     distinct = plain + [f"{word[:at]}\0{word[at + 1 :]}" for word in plain for at in range(len(word))]
@@ -214,6 +293,17 @@ def test_extending_many_pairs_at_once_gives_what_each_gives_alone():
     assert list(zip(used, edits)) == [chaining._best_step(*pair)[::2] for pair in zip(texts[:, :63], sources)]
 
 
+@pytest.mark.parametrize("vocabulary", [4, 60_000])
+def test_no_extension_goes_beyond_its_bound(vocabulary):
+    rng = np.random.default_rng(14)
+    texts = rng.integers(2, vocabulary, size=(3000, 100))
+    changed = np.where(rng.random(texts.shape) < rng.random((3000, 1)) ** 4, 1, texts)
+    sources = np.array([np.delete(row, rng.integers(60) + np.arange(rng.integers(25)))[:63] for row in changed])
+    for pair in ((texts[:, :63], sources), (sources, texts[:, :63])):
+        assert (chaining.extensions(*pair)[0] <= chaining.extension_bounds(*pair)).all()
+    assert not chaining.extension_bounds(2 * texts, 2 * texts + 1).any()
+
+
 def test_the_first_chain_is_the_best_of_all_chains():
     def gap_cost(one, other):
         return chaining._GAP_COST * (other.start - one.end + other.source_start - one.source_end)
